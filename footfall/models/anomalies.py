@@ -7,13 +7,13 @@ successes share its value. Accounts with little history lean on the habits of al
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.logins import account_timeline, succeeded
 from footfall.functions.times import SECOND, micros, micros_between, utc_hour_of_day
-from footfall.operators.skew import lookup
-from footfall.operators.timeline import EarlierMax
+from footfall.operators.skew import SkewJoin, lookup
+from footfall.operators.timeline import EarlierMax, small_table
 
 HABITS = ("hour", "address", "pace")
 HOURS_PER_BAND = 3
@@ -49,8 +49,8 @@ def score_attempts(attempts: DataFrame, habits: DataFrame) -> DataFrame:
     scored = lookup(attempts, totals, ["user_id"], "left", salt_by="seq")
     for habit in HABITS:
         learned = habits.where(F.col("habit") == habit).withColumnRenamed("value", habit)
-        own = learned.groupBy("user_id", habit).agg(F.sum("logins").alias("logins"))
-        scored = lookup(scored, own, ["user_id", habit], "left", salt_by="seq")
+        own = learned.select("user_id", habit, "logins")
+        scored = SkewJoin(attempts, ["user_id", habit], "seq").join(scored, own, "left")
         if habit == "address":
             scored = scored.withColumn("share", F.lit(NEW_ADDRESS_CHANCE))
         else:
@@ -64,7 +64,7 @@ def score_attempts(attempts: DataFrame, habits: DataFrame) -> DataFrame:
 
 def _shares(learned: DataFrame, habit: str) -> DataFrame:
     bands = learned.groupBy(habit).agg(F.sum("logins").alias("logins"))
-    share = F.col("logins") / F.sum("logins").over(Window.partitionBy(F.lit(0)))
+    share = F.col("logins") / F.sum("logins").over(small_table(habit))
     return bands.select(habit, share.alias("share"))
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.events import views
 from footfall.functions.times import DAY, HOUR, floor_div, micros, micros_between
+from footfall.operators.timeline import small_table
 
 HISTORY_DAYS = 3
 DAY_WEIGHT_DECAY = 0.6
@@ -44,7 +45,7 @@ def _fit(history: DataFrame, days: int) -> DataFrame:
     volumes = history.groupBy("category_id").agg(F.sum(F.col("views") * weight).alias("volume"))
     by_hour = history.groupBy("hour").agg(F.sum("views").alias("views"))
     # The rhythm has one row for each hour of the day.
-    share = F.col("views") / F.sum("views").over(Window.partitionBy(F.lit(0)))
+    share = F.col("views") / F.sum("views").over(small_table("hour"))
     rhythm = F.broadcast(by_hour.select("hour", share.alias("share")))
     expected = F.col("volume") * F.coalesce("share", F.lit(0.0))
     return (

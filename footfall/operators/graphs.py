@@ -11,38 +11,30 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import lookup
+from footfall.operators.skew import SkewJoin, lookup
 from footfall.sinks.scratch import Stage
 
 STEPS_PER_STAGE = 6
+MOVES_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that has an edge (``src``, ``dst``) to another.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the member of
-    its neighbourhood with the smallest hash. The graph shrinks by a constant factor each time, so
-    even a long chain takes a logarithmic number of passes. A label is one of the component's nodes.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves towards the member
+    of its neighbourhood with the smallest hash. The graph shrinks by a constant factor each time,
+    so even a long chain takes a logarithmic number of passes. A label is one of the nodes.
     """
     graph = Stage(_undirected(edges))
-    merges = []
-    for salt in itertools.count():
-        if graph.size == 0:
-            break
-        ends = F.array("src", "dst")
-        smaller = F.when(F.xxhash64("src", F.lit(salt)) < F.xxhash64("dst", F.lit(salt)), F.col("src"))
-        choices = graph.rows.select(
-            F.explode(ends).alias("node"), smaller.otherwise(F.col("dst")).alias("choice")
-        )
-        target = F.min_by("choice", F.xxhash64("choice", F.lit(salt))).alias("component")
-        merge = Stage(choices.groupBy("node").agg(target))
+    merges: list[Stage] = []
+    while graph.size:
+        merge = Stage(_merge_targets(graph, salt=len(merges)))
         merges.append(merge)
         moved = graph.rows
         for end in ("src", "dst"):
-            renamed = merge.rows.toDF(end, "moved")
-            moved = lookup(moved, renamed, [end], table_bytes=merge.bytes)
-            moved = moved.drop(end).withColumnRenamed("moved", end)
-        graph = _succeed(graph, _undirected(moved))
+            targets = merge.rows.toDF(end, f"new_{end}")
+            moved = SkewJoin(graph.rows, [end]).join(moved, targets, table_bytes=merge.bytes)
+        graph = _succeed(graph, _undirected(moved.select("new_src", "new_dst").toDF("src", "dst")))
 
     labels, labels_bytes = graph.rows.toDF("node", "component"), 0
     for merge in reversed(merges):
@@ -54,6 +46,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_targets(graph: Stage, salt: int) -> DataFrame:
+    """Where each node arrives by moving to its smallest neighbour a few times."""
+    src, dst, choice = (F.xxhash64(name, F.lit(salt)) for name in ("src", "dst", "choice"))
+    choices = graph.rows.select(
+        F.explode(F.array("src", "dst")).alias("node"),
+        F.when(src < dst, F.col("src")).otherwise(F.col("dst")).alias("choice"),
+    )
+    steps = choices.groupBy("node").agg(F.min_by("choice", choice).alias("component"))
+    onward, targets = SkewJoin(steps, ["component"], salt_by="node"), steps
+    for _ in range(MOVES_PER_PASS - 1):
+        # There are at most twice as many nodes as edges.
+        targets = onward.join(targets, steps.toDF("component", "next"), "left", 2 * graph.bytes)
+        targets = targets.select("node", F.col("next").alias("component"))
+    return targets
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ordered = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
     return edges.where(F.col("src") != F.col("dst")).select(*ordered).distinct()
@@ -76,7 +84,7 @@ def bipartite_core(links: DataFrame, degrees: dict[str, str], min_links: int) ->
         for side, degree in degrees.items():
             counted = kept.groupBy(side).agg(F.count("*").alias(degree))
             strong = counted.where(F.col(degree) >= min_links)
-            kept = lookup(kept, strong, [side], table_bytes=core.bytes)
+            kept = SkewJoin(core.rows, [side]).join(kept, strong, table_bytes=core.bytes)
         peeled = Stage(kept.select(*links.columns))
         if peeled.size == core.size:
             peeled.discard()
@@ -88,10 +96,11 @@ def bipartite_core(links: DataFrame, degrees: dict[str, str], min_links: int) ->
 def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The least number of edges (``depth``) from any origin to every ``node`` it can reach."""
     reached = Stage(origins.toDF("node").distinct().withColumn("depth", F.lit(0)))
+    by_source = SkewJoin(edges, ["src"])
     for depth in itertools.count():
         known = reached.size
         frontier = reached.rows.where(F.col("depth") == depth).select(F.col("node").alias("src"))
-        steps = lookup(edges, frontier, ["src"], "left_semi", reached.bytes)
+        steps = by_source.join(edges, frontier, "left_semi", reached.bytes)
         candidates = reached.rows.union(steps.select("dst", F.lit(depth + 1)))
         reached = _succeed(reached, candidates.groupBy("node").agg(F.min("depth").alias("depth")))
         if reached.size == known:
@@ -109,7 +118,9 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and less than 1, got {damping}")
-    moves = Stage(edges)
+    # Edges are stored by target, so each task adds up most of a node's inflow before the shuffle.
+    moves = Stage(edges.repartitionByRange("dst", "src"))
+    by_source = SkewJoin(moves.rows, ["src"])
     out_weights = nodes.toDF("node").withColumn("out_weight", F.lit(0))
     out_weights = out_weights.union(moves.rows.select("src", "weight"))
     start = out_weights.groupBy("node").agg(F.sum("out_weight").alias("out_weight"))
@@ -129,7 +140,7 @@ def page_rank(
             shares = scores.select(
                 F.col("node").alias("src"), F.try_divide("score", "out_weight").alias("share")
             )
-            flows = lookup(moves.rows, shares, ["src"], table_bytes=ranks.bytes).select(
+            flows = by_source.join(moves.rows, shares, table_bytes=ranks.bytes).select(
                 F.col("dst").alias("node"), (F.col("share") * F.col("weight") * damping).alias("score")
             )
             scores = (

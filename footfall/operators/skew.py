@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 from collections.abc import Sequence
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 
 from footfall.session import shuffle_partitions
 
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 20
+SLICES_PER_PARTITION = 8
+MAX_SLICES = 65_536
+SAMPLES_PER_SLICE = 16
+LEAST_SLICES_OF_HOT_KEY = 4
 MAX_BROADCAST_BYTES = 64 << 20
 
 _SALT = "_salt"
-_LONG_RANGE = (-(2**63), 2**63 - 1)
+_SALT_RANGE = {"_lowest": -(2**63), "_highest": 2**63 - 1}
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class HotKeys:
         cuts = []
         for _, group in itertools.groupby(sorted(map(tuple, sample)), key=lambda point: point[0]):
             points = list(group)
-            if len(points) >= 2 * SAMPLES_PER_SLICE:
+            if len(points) >= LEAST_SLICES_OF_HOT_KEY * SAMPLES_PER_SLICE:
                 cuts += points[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
         return cls(tuple(keys), tuple(cuts))
 
@@ -55,17 +57,20 @@ class HotKeys:
         hashes = ", ".join(f"{value}L" for value in sorted({cut[0] for cut in self.cuts}))
         return F.expr(f"{_key_hash_sql(self.keys)} IN ({hashes})")
 
-    def slice_at(self, position: Sequence[Column]) -> Column:
-        """A row's slice, by binary search. It rises with the position, and is 0 for cold keys."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        point = F.array(_key_hash(self.keys), *position)
-        strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(cuts, further) <= point, further).otherwise(passed)
+    def with_slice(self, rows: DataFrame, name: str, position: Sequence[Column]) -> DataFrame:
+        """Add the number of cuts at or before each row. All rows of a cold key get the same.
 
-        return F.when(self.is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        This is a binary search with one projection per step, which stays inside generated code.
+        """
+        point = F.array(_key_hash(self.keys), *position)
+        searching = rows.withColumns({"_point": point, name: F.lit(0)})
+        for level in reversed(range(len(self.cuts).bit_length())):
+            stride = 1 << level
+            middles = json.dumps(self.cuts[stride - 1 :: 2 * stride])
+            middle = f"get(from_json('{middles}', 'array<array<bigint>>'), {name})"
+            step = f"2 * {name} + if({middle} <= _point, 1, 0)"
+            searching = searching.withColumn(name, F.expr(step))
+        return searching.drop("_point")
 
 
 def _key_hash_sql(keys: Sequence[str]) -> str:
@@ -76,6 +81,40 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.expr(_key_hash_sql(keys))
 
 
+class SkewJoin:
+    """Joins skewed rows to tables of any size that have one row, or a few, per key.
+
+    A table whose measured size bound is small is broadcast. Otherwise the rows of hot keys are
+    salted by a column that tells them apart, or by all columns, and only those keys' rows of the
+    table are copied, once per salt. The hot keys are looked for once, among the rows ``like``.
+    """
+
+    def __init__(self, like: DataFrame, keys: Sequence[str], salt_by: str | None = None) -> None:
+        self._like = like
+        self._keys = list(keys)
+        self._content = [salt_by] if salt_by else like.columns
+
+    @functools.cached_property
+    def _hot(self) -> HotKeys:
+        return HotKeys.find(self._like, self._keys, [F.xxhash64(*self._content)])
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", table_bytes: int | None = None
+    ) -> DataFrame:
+        """Join on the keys. ``how`` is an inner or a left join type."""
+        keys = self._keys
+        if table_bytes is not None and table_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), keys, how)
+        if not self._hot:
+            return rows.join(table, keys, how)
+        copies = table.withColumns({key: table[key].cast(rows.schema[key].dataType) for key in keys})
+        for name, edge in _SALT_RANGE.items():
+            copies = self._hot.with_slice(copies, name, [F.lit(edge)])
+        copies = copies.withColumn(_SALT, F.explode(F.sequence(*_SALT_RANGE))).drop(*_SALT_RANGE)
+        salted = self._hot.with_slice(rows, _SALT, [F.xxhash64(*self._content)])
+        return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -84,23 +123,8 @@ def lookup(
     table_bytes: int | None = None,
     salt_by: str | None = None,
 ) -> DataFrame:
-    """Join skewed rows to a table of any size that has one row, or a few, per key.
-
-    A table whose measured size bound ``table_bytes`` is small is broadcast. Otherwise the rows of
-    hot keys are salted by a column that tells them apart, or by all columns, and only those keys'
-    rows of the table are copied, once per salt. ``how`` is an inner or a left join type.
-    """
-    if table_bytes is not None and table_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    content = [F.xxhash64(*([salt_by] if salt_by else rows.columns))]
-    hot = HotKeys.find(rows, keys, content)
-    if not hot:
-        return rows.join(table, list(keys), how)
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    lowest, highest = (hot.slice_at([F.lit(edge)]) for edge in _LONG_RANGE)
-    copies = table.withColumns(same_types).withColumn(_SALT, F.explode(F.sequence(lowest, highest)))
-    salted = rows.withColumn(_SALT, hot.slice_at(content))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    """A single :class:`SkewJoin`. It samples ``rows``, which should be cheap to read again."""
+    return SkewJoin(rows, keys, salt_by).join(rows, table, how, table_bytes)
 
 
 def attach_totals(

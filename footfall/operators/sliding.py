@@ -95,6 +95,12 @@ def clip_spans(spans: DataFrame, first: Column | None = None, last: Column | Non
     return spans.where(F.col("first") <= F.col("last"))
 
 
+def covered_windows(spans: DataFrame, window: SlidingWindow) -> DataFrame:
+    """The ``window_end`` of every window that some span covers."""
+    numbers = spans.select("first", "last").distinct().select(F.explode(F.sequence("first", "last")))
+    return numbers.distinct().select(window.end(F.col("col")).alias("window_end"))
+
+
 def window_counts(
     spans: DataFrame, keys: Sequence[str], window: SlidingWindow, count: str
 ) -> DataFrame:
@@ -134,7 +140,7 @@ def window_ranking(
     heat = [*groups, "block", "lane"]
     pieces = split_spans(spans, length).withColumn("lane", F.pmod(F.xxhash64(key), F.lit(lanes)))
     contenders = _contenders(_spread(pieces, heat), heat, key, length, top)
-    counts = _sweep(contenders, [*heat, key], window, count).select("window_end", *groups, key, count)
+    counts = _sweep(contenders, [key, *heat], window, count).select("window_end", *groups, key, count)
     ranked = first_rows(counts, ["window_end", *groups], [F.desc(count), key], top)
     return ranked.select("window_end", *groups, "rank_no", key, count)
 
@@ -162,7 +168,7 @@ def _contenders(
     weight of all its pieces, so the test is exact.
     """
     covers_block = F.col("last") - F.col("first") == length - 1
-    bounds = pieces.groupBy(*heat, key).agg(
+    bounds = pieces.groupBy(key, *heat).agg(
         F.sum(F.when(covers_block, F.col("weight")).otherwise(0)).alias("at_least"),
         F.sum("weight").alias("at_most"),
         F.collect_list(F.struct("first", "last", "weight")).alias("pieces"),

@@ -24,6 +24,14 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def small_table(column: str) -> WindowSpec:
+    """A window over all rows of a table of bounded size, given any one of its columns.
+
+    Spark warns about every window without a partition, which would flood a stream's log.
+    """
+    return Window.partitionBy(F.hash(column).bitwiseAND(0))
+
+
 class Scan(ABC):
     """A window function that can be put together from slices."""
 
@@ -185,8 +193,7 @@ class Timeline:
             for name in order
         ]
         hot = HotKeys.find(rows if like is None else like, keys, position)
-        sliced = rows.withColumn(_SLICE, hot.slice_at(position) if hot else F.lit(0))
-        return cls(sliced, tuple(order), hot)
+        return cls(hot.with_slice(rows, _SLICE, position), tuple(order), hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -218,7 +225,7 @@ class Timeline:
     def _carries(self, rows: DataFrame, scans: dict[str, Scan], window: WindowSpec) -> DataFrame:
         keys = self._hot.keys
         order = F.struct(*self._order)
-        slices = Window.partitionBy(*keys or [F.lit(0)]).orderBy(_SLICE)
+        slices = (Window.partitionBy(*keys) if keys else small_table(_SLICE)).orderBy(_SLICE)
         return (
             rows.where(self._hot.is_hot())
             .withColumns({name: scan.contribution(name, window) for name, scan in scans.items()})

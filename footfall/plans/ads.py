@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import ads
 from footfall.plans.common import output_dir, run_to_end, table_feed
-from footfall.sinks.scratch import store
+from footfall.sinks.scratch import store, write_parquet
 from footfall.sources.tables import read_table
 from footfall.streaming.ads import AdBlacklistJob, AdStatisticsJob
 
@@ -18,8 +18,8 @@ def ad_clicks_tagged(spark: SparkSession, data_dir: str, output: str | None = No
     click_log = read_table(spark, data_dir, "ad_click_log")
     tagged = store(ads.tag_clicks(click_log), f"{folder}/tagged")
     passed = tagged.where(F.col("status") == ads.PASS).select(*click_log.columns)
-    passed.write.parquet(f"{folder}/passed")
-    ads.cap_warnings(tagged).write.parquet(f"{folder}/warnings")
+    write_parquet(passed, f"{folder}/passed")
+    write_parquet(ads.cap_warnings(tagged), f"{folder}/warnings")
     return tagged.select("seq", "user_id", "ad_id", "ts", "click_no", "status")
 
 

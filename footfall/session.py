@@ -16,13 +16,17 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Unlike Spark's default, these timestamps have statistics, so filters on time can skip data.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving master, sizes and ``spark.checkpoint.dir`` to the deployment."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **PARQUET_SETTINGS,
+        **STATE_STORE_SETTINGS,
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return builder.getOrCreate()

@@ -69,7 +69,7 @@ class SlidingCountTable(KeyedTable):
     def _update_counts(self, batch_id: int) -> None:
         spans = self._spans
         fresh, stored = spans.fresh_and_nearby(batch_id)
-        self.write(changed_counts(fresh, stored, spans.keys, spans.window, self._count), batch_id)
+        self.upsert(changed_counts(fresh, stored, spans.keys, spans.window, self._count), batch_id)
 
 
 class VisitorBitmapTable(KeyedTable):
@@ -86,7 +86,7 @@ class VisitorBitmapTable(KeyedTable):
         words = bitmaps.join(stored.withColumnRenamed("bits", "stored"), self.key, "left")
         grown = words.where(~has_bits(F.col("stored"), F.col("bits")))
         merged = F.col("bits").bitwiseOR(F.coalesce("stored", F.lit(0)))
-        self.write(grown.withColumn("bits", merged), batch_id)
+        self.upsert(grown.withColumn("bits", merged), batch_id)
 
     def visitors(self, period: timedelta) -> DataFrame:
         """Visitors per period: the set bits in the union of the stored bitmaps that it covers."""

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import PARQUET_SETTINGS, default_settings
 from footfall.sinks.files import Location
 
 
@@ -30,20 +31,19 @@ def _local_root() -> str:
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and read it back. An existing table is an error, not replaced."""
-    write_parquet(rows, path, partition_by)
+    """Write a new Parquet table and read it back. An existing table is an error, not replaced.
+
+    Rebalancing gathers each partition into few files, and still splits a large one over tasks.
+    """
+    balanced = rows.hint("rebalance", partition_by) if partition_by else rows
+    write_parquet(balanced, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write Parquet files, optionally in one folder per value of a column.
-
-    Rebalancing gathers small values into few files and still splits a large one over many tasks.
-    """
-    if partition_by is None:
-        rows.write.parquet(path)
-    else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    """Write Parquet files to a new folder, optionally with a subfolder per value of a column."""
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.parquet(path, partitionBy=partition_by)
 
 
 class Stage:
@@ -56,7 +56,7 @@ class Stage:
     def __init__(self, rows: DataFrame, **measures: Column) -> None:
         spark = rows.sparkSession
         self._location = Location(spark, scratch_dir(spark, "stage"))
-        self._location.publish(rows.write.parquet)
+        self._location.publish(functools.partial(write_parquet, rows))
         self.rows = spark.read.schema(rows.schema).parquet(self._location.path)
         measures.update(size=F.count("*"), bytes=F.sum(_row_bytes(rows)))
         measured = self.rows.agg(*[measure.alias(name) for name, measure in measures.items()])

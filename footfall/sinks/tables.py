@@ -7,6 +7,7 @@ does nothing, and a replayed batch can read exactly what it saw the first time.
 from __future__ import annotations
 
 import functools
+import operator
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -14,19 +15,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.times import HOUR, micros, period_no
+from footfall.functions.times import MINUTE, micros, period_no
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import write_parquet
 
-MERGE_EVERY = 32
-MAX_LISTED_HOURS = 1_000
+MERGE_EVERY = 16
+
+# A read near some times lists the periods that hold them, and filters on a few ranges of those.
+NEAR_PERIOD = 10 * MINUTE
+MAX_PERIODS = 10_000
+MAX_RANGES = 16
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame, which the optimizer removes from any plan."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields]
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 class BatchTable:
@@ -42,11 +47,22 @@ class BatchTable:
     def batch_ids(self) -> list[int]:
         """The batches written so far, in order."""
         names = [name.partition("=") for name in self.folder.names()]
-        return sorted(int(number) for label, _, number in names if label == "batch_id")
+        return sorted(int(number) for column, _, number in names if column == "batch_id")
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is there already."""
-        self._publish(rows.select(*self.columns), batch_id)
+    def labels(self) -> list[str]:
+        """The labels of the batches that were given one."""
+        files = [self.folder / f"batch_id={number}/_label.json" for number in self.batch_ids()]
+        return [file.read_json() for file in files if file.exists()]
+
+    def write(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
+        """Add a batch, and with it any label, unless the batch is there already."""
+
+        def fill(path: str) -> None:
+            write_parquet(rows.select(*self.columns), path, self._partition_by)
+            if label is not None:
+                Location(self._spark, f"{path}/_label.json").publish_json(label)
+
+        (self.folder / f"batch_id={batch_id}").publish(fill)
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -59,26 +75,14 @@ class BatchTable:
         reader = self._spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
         return reader.parquet(*[f"{self.folder.path}/batch_id={number}" for number in batch_ids])
 
-    def labels(self) -> list[str]:
-        """The labels of the batches that were given one."""
-        files = [self.folder / f"batch_id={number}/_label.json" for number in self.batch_ids()]
-        return [file.read_json() for file in files if file.exists()]
-
-    def _publish(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
-        def write(path: str) -> None:
-            write_parquet(rows, path, self._partition_by)
-            if label is not None:
-                Location(self._spark, f"{path}/_label.json").publish_json(label)
-
-        (self.folder / f"batch_id={batch_id}").publish(write)
-
 
 class HistoryTable(BatchTable):
-    """A table that its job reads back in every batch, at a cost that does not grow with its age.
+    """A table that its job reads back in every batch, without reading all of it.
 
-    Rows carry the hour of their ``time`` column, so that a read skips other hours. Every
-    ``MERGE_EVERY`` batches are also copied into one folder under ``_merged``, sorted by hour, and
-    so are every ``MERGE_EVERY`` of those. ``reduce`` may shrink the rows on the way.
+    Reads are limited to ranges of the ``time`` column, which Parquet's statistics turn into skipped
+    data. To keep the number of files low, every ``MERGE_EVERY`` batches are also copied into one
+    folder under ``_merged``, and so are every ``MERGE_EVERY`` of those. ``reduce`` combines the
+    rows of several batches.
     """
 
     def __init__(
@@ -89,55 +93,55 @@ class HistoryTable(BatchTable):
         reduce: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         super().__init__(folder, schema)
-        self._stored_schema += ", hour_no bigint"
         self._time = time
         self._reduce = reduce
 
-    def write(self, rows: DataFrame, batch_id: int, *, label: str | None = None) -> None:
+    def write(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
         """Add a batch, unless it is there already. Batches are numbered from 0 without gaps."""
-        self._publish(self._with_hour(rows), batch_id, label)
-        span = 1
-        while (batch_id + 1) % (span * MERGE_EVERY) == 0:
-            span *= MERGE_EVERY
-        if span > 1:
-            first = batch_id + 1 - span
-            merged = self._with_hour(self._read_range(first, batch_id, F.lit(True)))
+        super().write(rows, batch_id, label)
+        length = 1
+        while (batch_id + 1) % (length * MERGE_EVERY) == 0:
+            length *= MERGE_EVERY
+        if length > 1:
+            first = batch_id + 1 - length
+            merged = self._read_range(first, batch_id).hint("rebalance")
             merged = merged.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            in_order = merged.sortWithinPartitions(self._time or self.columns[0])
             target = self.folder / f"_merged/{first}-{batch_id}"
-            target.publish(merged.sortWithinPartitions("hour_no").write.parquet)
+            target.publish(functools.partial(write_parquet, in_order))
 
-    def read(self, before: int | None = None, hours: Column | None = None) -> DataFrame:
-        """The table as it was ``before`` a batch, restricted by :meth:`near` or :meth:`since`."""
+    def read(self, before: int | None = None, during: Column | None = None) -> DataFrame:
+        """The table as it was ``before`` a batch, or is now; ``during`` is a condition on time."""
         last = max(self.batch_ids(), default=-1) if before is None else before - 1
-        return self._read_range(0, last, F.lit(True) if hours is None else hours)
+        return self._read_range(0, last, during)
+
+    def read_since(self, before: int, moment: int | None) -> DataFrame:
+        """The rows from a moment in epoch microseconds on; without one, all rows."""
+        return self.read(before, None if moment is None else self._from(moment))
 
-    def read_near(
-        self, before: int, times: DataFrame, reach: timedelta = timedelta(0)
-    ) -> DataFrame:
-        """At least the rows within ``reach`` of any of the timestamps in a one-column DataFrame."""
+    def read_near(self, before: int, times: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
+        """At least the rows within ``reach`` of any timestamp in a DataFrame of one column."""
         if before == 0:
             return self.read(before)
-        hours = times.select(period_no(times.columns[0], HOUR)).dropna().distinct()
-        listed = hours.limit(MAX_LISTED_HOURS + 1).collect()
-        if len(listed) > MAX_LISTED_HOURS:
+        periods = times.select(period_no(times.columns[0], NEAR_PERIOD)).distinct()
+        numbers = sorted(number for (number,) in periods.limit(MAX_PERIODS + 1).collect())
+        if len(numbers) > MAX_PERIODS:
             return self.read(before)
-        margin = -(-reach // HOUR)
-        wanted = {hour + step for (hour,) in listed for step in range(-margin, margin + 1)}
-        return self.read(before, F.col("hour_no").isin(sorted(wanted)))
+        length, margin = micros(NEAR_PERIOD), micros(reach)
+        ranges = [
+            self._from(first * length - margin) & ~self._from((last + 1) * length + margin)
+            for first, last in covering_ranges(numbers, MAX_RANGES)
+        ]
+        return self.read(before, functools.reduce(operator.or_, ranges, F.lit(False)))
 
-    def read_since(self, before: int, moment: int | None) -> DataFrame:
-        """At least the rows from a moment in epoch microseconds on; all rows without one."""
-        hours = None if moment is None else F.col("hour_no") >= moment // micros(HOUR)
-        return self.read(before, hours)
-
-    def _with_hour(self, rows: DataFrame) -> DataFrame:
-        hour = period_no(self._time, HOUR) if self._time else F.lit(None).cast("long")
-        return rows.select(*self.columns, hour.alias("hour_no"))
+    def _from(self, moment: int) -> Column:
+        return F.expr(f"`{self._time}` >= timestamp_micros({moment}L)")
 
-    def _read_range(self, first: int, last: int, hours: Column) -> DataFrame:
+    def _read_range(self, first: int, last: int, during: Column | None = None) -> DataFrame:
         """Read the batches of a range from as few folders as possible."""
-        merges = [tuple(map(int, name.split("-"))) for name in self._merge_names()]
-        longest = {start: end for start, end in sorted(merges) if end <= last}
+        names = (self.folder / "_merged").names() if last + 1 >= MERGE_EVERY else []
+        merges = sorted(tuple(map(int, name.split("-"))) for name in names if name[0].isdigit())
+        longest = {start: end for start, end in merges if end <= last}
         parts, singles = [], []
         while first <= last:
             if first in longest:
@@ -147,17 +151,23 @@ class HistoryTable(BatchTable):
                 singles.append(first)
             first = longest.get(first, first) + 1
         rows = functools.reduce(DataFrame.unionByName, parts, self.read_batches(singles))
-        rows = rows.where(hours)
+        if during is not None:
+            rows = rows.where(during)
         if self._reduce and len(parts) + len(singles) > 1:
             rows = self._reduce(rows)
         return rows.select(*self.columns)
 
-    def _merge_names(self) -> list[str]:
-        return [name for name in (self.folder / "_merged").names() if name[0].isdigit()]
+
+def covering_ranges(numbers: Sequence[int], most: int) -> list[tuple[int, int]]:
+    """At most ``most`` inclusive ranges that cover sorted numbers, leaving out the widest gaps."""
+    gaps = [(low, high) for low, high in zip(numbers, numbers[1:]) if high > low + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1]
+    edges = [*numbers[:1], *[edge for gap in sorted(widest) for edge in gap], *numbers[-1:]]
+    return list(zip(edges[::2], edges[1::2]))
 
 
 class KeyedTable(HistoryTable):
-    """A table of upserts and deletions, in which a key's row from the latest batch counts.
+    """A log of upserts and deletions, in which a key's row from the latest batch counts.
 
     The ``time`` of a key must never change.
     """
@@ -168,16 +178,16 @@ class KeyedTable(HistoryTable):
         super().__init__(folder, f"{schema}, deleted boolean", time, self._latest)
         self.key = list(key)
 
-    def write(self, rows: DataFrame, batch_id: int, *, deleted: DataFrame | None = None) -> None:
-        """Upsert ``rows`` and take back the ``deleted`` rows. A batch names each key once."""
-        changes = rows.withColumn("deleted", F.lit(False)).select(*self.columns)
+    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+        """Set the keys of ``rows`` and take back the ``deleted``. A batch names each key once."""
+        changes = rows.withColumn("deleted", F.lit(False))
         if deleted is not None:
-            deletions = deleted.withColumn("deleted", F.lit(True)).select(*self.columns)
-            changes = changes.union(deletions)
-        super().write(changes, batch_id)
+            deletions = deleted.withColumn("deleted", F.lit(True))
+            changes = changes.select(*self.columns).union(deletions.select(*self.columns))
+        self.write(changes, batch_id)
 
-    def read(self, before: int | None = None, hours: Column | None = None) -> DataFrame:
-        return super().read(before, hours).where(~F.col("deleted")).drop("deleted")
+    def read(self, before: int | None = None, during: Column | None = None) -> DataFrame:
+        return super().read(before, during).where("NOT deleted").drop("deleted")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.key]
@@ -204,7 +214,7 @@ class Carry:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Leave rows for the next batch, and free those of this run that no replay can need."""
-        self._written[batch_id] = self._folder / str(batch_id)
-        self._written[batch_id].publish(rows.select(*self.columns).write.parquet)
+        target = self._written[batch_id] = self._folder / str(batch_id)
+        target.publish(functools.partial(write_parquet, rows.select(*self.columns)))
         if superseded := self._written.pop(batch_id - 2, None):
             superseded.discard()

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import lookup
+from footfall.operators.timeline import small_table
 from footfall.sinks.files import Location
 
 ORIGIN = "origin"
@@ -70,7 +71,7 @@ def number_lines(lines: DataFrame, start: int) -> DataFrame:
         .groupBy(ORIGIN)
         .agg(F.count("*").alias("lines"), F.min("_row").alias("first_row"))
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy(F.lit(0)).orderBy(ORIGIN))
+    lines_so_far = F.sum("lines").over(small_table("lines").orderBy(ORIGIN))
     shift = lines_so_far - F.col("lines") - F.col("first_row") + start
     shifted = lookup(scanned, blocks.select(ORIGIN, shift.alias("_shift")), [ORIGIN], "left")
     return shifted.withColumn("seq", F.col("_row") + F.col("_shift")).drop(ORIGIN, "_row", "_shift")

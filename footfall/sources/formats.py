@@ -62,16 +62,17 @@ class LineFormat:
         """
         width = 1 + max(position for position, _ in self.fields.values())
         split = lines.withColumn("_parts", F.split("raw_line", self.separator, width + 1))
-        values = {
-            name: kind.read(F.get("_parts", position), zone)
+        values = [
+            kind.read(F.get("_parts", position), zone).alias(name)
             for name, (position, kind) in self.fields.items()
-        }
+        ]
         reason = F.when(F.col("_parts").isNull() | (F.size("_parts") < width), "too_few_fields")
         for name, (_, kind) in self.fields.items():
             if kind.reason:
                 reason = reason.when(F.col(name).isNull(), kind.reason)
+        # Filters cannot be pushed below a generator, where they would parse each line again.
         return (
-            split.withColumns(values)
+            split.select("*", F.inline(F.array(F.struct(*values))))
             .withColumn("reason", reason)
             .withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
             .drop("_parts")

@@ -28,15 +28,19 @@ class LineIntake:
         self._strict = strict
 
     def accept(self, parsed: DataFrame, batch: Batch) -> DataFrame:
-        """The batch's well-formed rows, cached."""
+        """The batch's well-formed rows, cached. Their event times advance the batch's clock."""
         rows = batch.hold(self._identify(parsed, batch))
-        counts = rows.agg(F.count(self.quarantine.columns[0]), F.count("reason")).first()
-        for name, count in zip(("received", "rejected"), counts):
-            batch.memo[name] = batch.previous.get(name, 0) + count
-        if counts[1]:
+        received, rejected, latest = rows.agg(
+            F.count(self.quarantine.columns[0]),
+            F.count("reason"),
+            F.max(F.when(F.col("reason").isNull(), F.unix_micros("ts"))),
+        ).first()
+        batch.add(received=received, rejected=rejected)
+        batch.advance_clock(latest)
+        if rejected:
             rejects = rows.where(F.col("reason").isNotNull()).select(*self.quarantine.columns)
             if self._strict:
-                raise MalformedInputError(f"{counts[1]} malformed rows, such as {rejects.first()}")
+                raise MalformedInputError(f"{rejected} malformed rows, such as {rejects.first()}")
             self.quarantine.write(rejects, batch.id)
         return rows.where(F.col("reason").isNull()).drop("reason", "raw_line", "payload")
 

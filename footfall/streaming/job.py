@@ -58,10 +58,20 @@ class Batch:
         """The greatest event time so far, in epoch microseconds."""
         return self.memo.get("clock")
 
-    def advance_clock(self, events: DataFrame) -> None:
-        """Move the clock to the greatest ``ts`` among these events, if that is later."""
-        latest = F.greatest(F.max(F.unix_micros("ts")), F.lit(self.clock).cast("long"))
-        self.memo["clock"] = events.agg(latest).first()[0]
+    def advance_clock(self, moment: int | None) -> None:
+        """Move the clock to a moment, if that is later."""
+        if moment is not None and (self.clock is None or moment > self.clock):
+            self.memo["clock"] = moment
+
+    def hold_events(self, events: DataFrame) -> DataFrame:
+        """Cache the batch's events, and advance the clock to their greatest ``ts``."""
+        self.advance_clock(self.hold(events).agg(F.max(F.unix_micros("ts"))).first()[0])
+        return events
+
+    def add(self, **counts: int) -> None:
+        """Add to the job's named totals."""
+        for name, count in counts.items():
+            self.memo[name] = self.memo.get(name, 0) + count
 
 
 @dataclass

@@ -61,7 +61,6 @@ class LoginWarningJob(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         lines = self.intake.accept(rows, batch)
-        batch.advance_clock(lines)
         behind = F.coalesce(F.col("clock") - F.unix_micros("ts"), F.lit(0))
         fresh = with_clock(lines, start=batch.clock_before).where(behind <= micros(self.disorder))
         events = batch.hold(fresh.select(*self._pending.columns).union(self._pending.read(batch.id)))
@@ -171,7 +170,7 @@ class LoginLockoutJob(StreamJob):
         return events.select(*self._recent.columns)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        batch.advance_clock(batch.hold(rows))
+        batch.hold_events(rows)
         self._archive.write(rows, batch.id)
         too_old = _older("ts", batch.clock_before, self.horizon)
         in_reach = ~_older("lock_ts", batch.clock_before, self.horizon)
@@ -212,7 +211,7 @@ class LoginLockoutJob(StreamJob):
     def _reconcile(self, raised: DataFrame, found: DataFrame, batch: Batch) -> None:
         found, key = batch.hold(found), self.lockouts.key
         new, undone = found.join(raised, key, "left_anti"), raised.join(found, key, "left_anti")
-        self.lockouts.write(new, batch.id, deleted=undone)
+        self.lockouts.upsert(new, batch.id, deleted=undone)
 
     def _trim(self, events: DataFrame, batch: Batch) -> DataFrame:
         """The events within the horizon, and the failures with which each account enters it."""

@@ -47,7 +47,7 @@ class Matcher:
         candidates = batch.hold(candidates.union(waiting.withColumn("is_new", F.lit(False))))
         summary = self._partners.read_near(batch.id + 1, candidates.select("ts"), reach)
         judged = batch.hold(interval.match(candidates, summary))
-        self.waiting.write(
+        self.waiting.upsert(
             judged.where("is_new AND NOT matched"),
             batch.id,
             deleted=judged.where("matched AND NOT is_new"),
@@ -76,19 +76,19 @@ class AbandonedCartsJob(StreamJob):
         return having(steps, "user_id", "item_id", "ts").drop("category_id", "received_at")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        batch.advance_clock(batch.hold(rows))
+        batch.hold_events(rows)
         carts, purchases = rows.where(is_behavior(CART)), rows.where(is_behavior(PURCHASE))
         judged = self._matcher.advance(carts, purchases, batch)
         overdue = judged.where(self._is_due(batch.clock_before))
         due = self._undue_carts(batch.id + 1, batch).where(self._is_due(batch.clock))
-        self.alerts.write(
+        self.alerts.upsert(
             due.union(overdue.where("is_new AND NOT matched").select(*due.columns)),
             batch.id,
             deleted=overdue.where("matched AND NOT is_new"),
         )
 
     def close(self, batch: Batch) -> None:
-        self.alerts.write(self._undue_carts(batch.id, batch), batch.id)
+        self.alerts.upsert(self._undue_carts(batch.id, batch), batch.id)
 
     def _is_due(self, clock: int | None) -> Column:
         return F.lit(False) if clock is None else F.unix_micros("ts") + micros(self.within) <= clock

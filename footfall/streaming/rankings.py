@@ -12,16 +12,23 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import items, pages
 from footfall.analytics.events import views
-from footfall.functions.times import MILLISECOND, SECOND, interval_text, micros
+from footfall.functions.times import MILLISECOND, SECOND, micros
 from footfall.operators.lateness import Patience, with_clock
 from footfall.operators.ranking import first_rows
-from footfall.operators.sliding import SlidingWindow, clip_spans, row_spans, window_ranking
+from footfall.operators.sliding import (
+    SlidingWindow,
+    clip_spans,
+    covered_windows,
+    row_spans,
+    window_ranking,
+)
+from footfall.sinks.counts import SpanTable
 from footfall.sinks.tables import Carry, HistoryTable, KeyedTable
 from footfall.sinks.text import write_reports
 from footfall.sources import formats
 from footfall.sources.tables import LINES, MESSAGES, SCHEMAS
 from footfall.streaming.intake import LineIntake, MessageIntake
-from footfall.streaming.job import Batch, StreamJob, watermarked
+from footfall.streaming.job import Batch, StreamJob
 
 _PLACE = ["window_end", "rank_no"]
 
@@ -106,7 +113,7 @@ class RankingJob(ClosingWindowsJob):
             ranking = batch.hold(ranking)
             changes = ranking.join(self.revisable(self.ranking, batch), ranking.columns, "left_anti")
             ranking = ranking.join(changes, "window_end", "left_semi")
-        self.ranking.write(ranking, batch.id)
+        self.ranking.upsert(ranking, batch.id)
         self.write_reports(self.render(self.ranking.read_batches([batch.id])), batch, "window_end")
 
     def result(self) -> DataFrame:
@@ -134,7 +141,6 @@ class HotItemsJob(RankingJob):
 
     def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
         events = self.intake.accept(rows, batch)
-        batch.advance_clock(events)
         arrival = ["broker_ts", "partition_id", "msg_offset"]
         viewed = views(with_clock(events, arrival, start=batch.clock_before))
         return row_spans(viewed, [self.key], self.windows, self.patience.first_accepted(self.windows))
@@ -168,7 +174,6 @@ class HotPagesJob(PageWindowsJob, RankingJob):
 
     def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
         requests = self.intake.accept(rows, batch)
-        batch.advance_clock(requests)
         stamped = with_clock(requests, start=batch.clock_before)
         return row_spans(stamped, [self.key], self.windows, self.patience.first_accepted(self.windows))
 
@@ -195,8 +200,7 @@ class LivePageReportsJob(PageWindowsJob):
         return pages.requests(self.feed.stream(self.spark, SCHEMAS["access_log"]))
 
     def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        batch.advance_clock(batch.hold(rows))
-        stamped = with_clock(rows, start=batch.clock_before)
+        stamped = with_clock(batch.hold_events(rows), start=batch.clock_before)
         return pages.edition_spans(stamped, self.windows, self.patience)
 
     def publish(self, spans: DataFrame, batch: Batch) -> None:
@@ -229,35 +233,37 @@ class LivePageReportsJob(PageWindowsJob):
 class LandedHotItemsJob(StreamJob):
     """Keep the item ranking current from the landed behaviour table, with late views of any age.
 
-    Spark's state store holds the counts. They only rise, so a window's new leaders are among its
-    old leaders and the items that just changed, and a late view never makes the job read a whole
-    window again. ``retention`` bounds the state by ignoring views later than that.
+    Counts only rise, so a window's new leaders are among its old leaders and the items that were
+    just viewed. A late view therefore never makes the job rank a whole window again.
     """
 
     window: timedelta = items.ITEM_WINDOW.size
     slide: timedelta = items.ITEM_WINDOW.slide
     top: int = items.TOP_ITEMS
-    retention: timedelta | None = None
 
     def open(self) -> None:
+        self.windows = SlidingWindow(self.window, self.slide)
         schema = "window_end timestamp, rank_no int, item_id bigint, views bigint"
         self.ranking = KeyedTable(self.outputs / "ranking", schema, _PLACE, time="window_end")
+        self._spans = SpanTable(self.state / "item_spans", "item_id bigint", self.windows)
 
     def stream(self) -> DataFrame:
         viewed = views(self.feed.stream(self.spark, SCHEMAS["user_behavior"]), "item_id", "ts")
-        window = F.window("ts", interval_text(self.window), interval_text(self.slide))
-        counts = watermarked(viewed, self.retention).groupBy(window, "item_id").count()
-        return counts.select("window.end", "item_id", "count").toDF("window_end", "item_id", "views")
+        return viewed.select("item_id", "ts")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        challengers = batch.hold(self._leaders(rows))
-        holders = self.ranking.read_near(batch.id, challengers.select("window_end"))
-        candidates = challengers.unionByName(holders).groupBy("window_end", "item_id")
-        ranking = self._leaders(candidates.agg(F.max("views").alias("views")))
-        self.ranking.write(ranking.join(holders, ranking.columns, "left_anti"), batch.id)
-
-    def _leaders(self, counts: DataFrame) -> DataFrame:
-        return first_rows(counts, ["window_end"], [F.desc("views"), "item_id"], self.top)
+        self._spans.add(rows, batch.id)
+        fresh, stored = self._spans.fresh_and_nearby(batch.id)
+        viewed = fresh.select("item_id").distinct()
+        spans = fresh.union(stored.join(viewed, "item_id", "left_semi"))
+        # These counts are whole wherever the batch changes them, and never too high elsewhere.
+        challengers = window_ranking(spans, "item_id", self.windows, "views", self.top)
+        holders = self.ranking.read_near(batch.id, fresh.select("first_end"), self.window)
+        known = challengers.join(covered_windows(fresh, self.windows), "window_end", "left_semi")
+        candidates = known.unionByName(holders).groupBy("window_end", "item_id")
+        counts = candidates.agg(F.max("views").alias("views"))
+        ranking = first_rows(counts, ["window_end"], [F.desc("views"), "item_id"], self.top)
+        self.ranking.upsert(ranking.join(holders, ranking.columns, "left_anti"), batch.id)
 
     def result(self) -> DataFrame:
         return self.ranking.read()

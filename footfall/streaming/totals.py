@@ -73,7 +73,7 @@ class KeyTotalsJob(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.totals.write(rows, batch.id)
+        self.totals.upsert(rows, batch.id)
 
     def result(self) -> DataFrame:
         return self.totals.read()

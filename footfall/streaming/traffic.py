@@ -47,7 +47,6 @@ class UniqueVisitorsJob(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         events = self.intake.accept(rows, batch)
-        batch.advance_clock(events)
         closes_at = F.unix_micros("window_end") + micros(self.disorder)
         visits = visitors.visits(with_clock(events, start=batch.clock_before), self.window)
         punctual = visits.where(F.col("clock").isNull() | (F.col("clock") < closes_at))
@@ -60,7 +59,7 @@ class UniqueVisitorsJob(StreamJob):
         self._write_counts(self._open.read(batch.id), batch)
 
     def _write_counts(self, users: DataFrame, batch: Batch) -> None:
-        self.counts.write(users.groupBy("window_end").agg(F.count("*").alias("visitors")), batch.id)
+        self.counts.upsert(users.groupBy("window_end").agg(F.count("*").alias("visitors")), batch.id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -102,7 +101,7 @@ class BitmapVisitorsJob(StreamJob):
             so_far.withColumn("seq", F.lit(-(2**63)))
         )
         latest = increments.groupBy("window_end").agg(F.sum("visitors").alias("visitors"))
-        self.counts.write(latest, batch.id)
+        self.counts.upsert(latest, batch.id)
         self.updates.write(visitors.with_visitors_so_far(visits, increments, ["seq"]), batch.id)
 
     def result(self) -> DataFrame:
@@ -130,7 +129,7 @@ class ApproxVisitorsJob(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.counts.write(rows, batch.id)
+        self.counts.upsert(rows, batch.id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -175,7 +174,7 @@ class SlidingVisitorsJob(StreamJob):
             F.sum("views").alias("views"),
             F.bool_or("changed").alias("changed"),
         )
-        self.counts.write(totals.where("changed"), batch.id)
+        self.counts.upsert(totals.where("changed"), batch.id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
