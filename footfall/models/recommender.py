@@ -105,11 +105,12 @@ def _learn_tastes(seen: DataFrame, shelves: DataFrame) -> DataFrame:
 
 
 def evaluate_hits(seen: DataFrame, later_views: DataFrame, **lists: DataFrame) -> DataFrame:
-    """One row: the users who later view something new, and the share for whom each list had it."""
+    """One row: the known users who later view something new, and each list's share of hits."""
     pair = ["user_id", "item_id"]
     news = later_views.select(*pair).distinct().join(seen, pair, "left_anti")
     for name, recommended in lists.items():
         news = news.join(recommended.select(*pair, F.lit(1).alias(name)), pair, "left")
     per_user = news.groupBy("user_id").agg(*[F.max(name).alias(name) for name in lists])
+    per_user = per_user.join(seen.select("user_id").distinct(), "user_id", "left_semi")
     rates = [F.try_divide(F.count(name), F.count("*")).alias(name) for name in lists]
     return per_user.agg(F.count("*").alias("test_users"), *rates)

@@ -15,15 +15,15 @@ from footfall.operators.skew import SkewJoin, lookup
 from footfall.sinks.scratch import Stage
 
 STEPS_PER_STAGE = 6
-MOVES_PER_PASS = 4
+HOOKS_FOLLOWED = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that has an edge (``src``, ``dst``) to another.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves towards the member
-    of its neighbourhood with the smallest hash. The graph shrinks by a constant factor each time,
-    so even a long chain takes a logarithmic number of passes. A label is one of the nodes.
+    Each pass hooks every node to its neighbour with the smallest hash, as in Borůvka's algorithm,
+    and contracts the trees that this forms. With fresh hashes the graph shrinks by a constant
+    factor each time, so even a long chain takes few passes. A label is one of the nodes.
     """
     graph = Stage(_undirected(edges))
     merges: list[Stage] = []
@@ -47,19 +47,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(graph: Stage, salt: int) -> DataFrame:
-    """Where each node arrives by moving to its smallest neighbour a few times."""
-    src, dst, choice = (F.xxhash64(name, F.lit(salt)) for name in ("src", "dst", "choice"))
-    choices = graph.rows.select(
-        F.explode(F.array("src", "dst")).alias("node"),
-        F.when(src < dst, F.col("src")).otherwise(F.col("dst")).alias("choice"),
-    )
-    steps = choices.groupBy("node").agg(F.min_by("choice", choice).alias("component"))
-    onward, targets = SkewJoin(steps, ["component"], salt_by="node"), steps
-    for _ in range(MOVES_PER_PASS - 1):
+    """Where each node arrives by following a few hooks.
+
+    A tree ends in two nodes that hook to each other, so the smaller of the last two stops names it.
+    """
+    both_ways = graph.rows.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
+    nearest = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(salt)))
+    hooks = both_ways.groupBy("node").agg(nearest.alias("stop"))
+    by_stop, walks = SkewJoin(hooks, ["stop"], salt_by="node"), hooks
+    for _ in range(HOOKS_FOLLOWED - 1):
         # There are at most twice as many nodes as edges.
-        targets = onward.join(targets, steps.toDF("component", "next"), "left", 2 * graph.bytes)
-        targets = targets.select("node", F.col("next").alias("component"))
-    return targets
+        walks = by_stop.join(walks, hooks.toDF("stop", "next"), "left", 2 * graph.bytes)
+        walks = walks.select("node", F.col("stop").alias("before"), F.col("next").alias("stop"))
+    return walks.select("node", F.least("before", "stop").alias("component"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -69,12 +69,13 @@ def deliver(inbox, content, name=None):
     """Add an Arrow table, or text, to a folder as its newest file."""
     inbox.mkdir(exist_ok=True)
     number = len(list(inbox.iterdir()))
-    path = inbox / (name or f"part-{number}")
+    hidden = inbox / ".incoming"
     if isinstance(content, str):
-        path.write_text(content, encoding="utf-8")
+        hidden.write_text(content, encoding="utf-8")
     else:
-        pq.write_table(content, path)
-    os.utime(path, (epoch(number), epoch(number)))
+        pq.write_table(content, hidden)
+    os.utime(hidden, (epoch(number), epoch(number)))
+    hidden.rename(inbox / (name or f"part-{number}"))
 
 
 def cut(table, parts):
