@@ -24,7 +24,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session, leaving master, sizes and ``spark.checkpoint.dir`` to the deployment."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # A stream plans and compiles the same dozens of small queries in every batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
         **PARQUET_SETTINGS,
         **STATE_STORE_SETTINGS,
     }
