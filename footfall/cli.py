@@ -134,9 +134,9 @@ def _add_job_options(options: argparse.ArgumentParser, job: type[StreamJob]) ->
 
 def _feed(arguments: argparse.Namespace) -> Feed:
     if arguments.kafka:
-        return TopicFeed(*arguments.kafka, max_messages=arguments.batch_limit)
+        return TopicFeed(*arguments.kafka, batch_limit=arguments.batch_limit)
     path = arguments.text or arguments.input
-    return FileFeed(path, text=bool(arguments.text), max_files=arguments.batch_limit)
+    return FileFeed(path, text=bool(arguments.text), batch_limit=arguments.batch_limit)
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -19,7 +19,7 @@ def ad_clicks_tagged(spark: SparkSession, data_dir: str, output: str | None = No
     tagged = store(ads.tag_clicks(click_log), f"{folder}/tagged")
     passed = tagged.where(F.col("status") == ads.PASS).select(*click_log.columns)
     write_parquet(passed, f"{folder}/passed")
-    write_parquet(ads.cap_warnings(tagged), f"{folder}/warnings")
+    write_parquet(ads.cap_warnings(tagged).hint("rebalance"), f"{folder}/warnings")
     return tagged.select("seq", "user_id", "ad_id", "ts", "click_no", "status")
 
 

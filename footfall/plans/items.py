@@ -11,7 +11,7 @@ from footfall.sinks.counts import SlidingCountTable
 from footfall.sinks.files import Location
 from footfall.sinks.text import store_reports
 from footfall.sources.feeds import StoredTopicFeed, TopicFeed
-from footfall.sources.tables import daily_loads, read_table
+from footfall.sources.tables import daily_loads, read_table, table_path
 from footfall.streaming.rankings import HotItemsJob, LandedHotItemsJob
 
 
@@ -85,7 +85,7 @@ def hot_items_live_subscription(
     Give ``topic`` to read from a broker; without it, the stored copy of the topic stands in.
     """
     folder = output_dir(spark, output)
-    feed = topic or StoredTopicFeed(table_feed(data_dir, "behavior_topic"))
+    feed = topic or StoredTopicFeed(table_path(data_dir, "behavior_topic"))
     return HotItemsJob(spark, feed, folder, f"{folder}/_checkpoint").catch_up()
 
 

@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from footfall.sinks.scratch import store
 
 
+def in_window_ranges(rows: DataFrame) -> DataFrame:
+    """Give each task a range of windows. This samples the rows, so they should be stored."""
+    return rows.repartitionByRange("window_end")
+
+
 def write_reports(reports: DataFrame, path: str, order: Sequence[str] = ("window_end",)) -> None:
-    """Write the ``report`` column to a new folder. Read in name order, the files are in ``order``.
+    """Write the ``report`` column, from rows :func:`in_window_ranges`, to a new folder.
 
-    Sorting reads ``reports`` twice, so it should be stored or cached.
+    Read one after another by name, the files hold the reports in ``order``.
     """
     without_last_line_feed = F.left("report", F.length("report") - 1)
-    reports.orderBy(*order).select(without_last_line_feed).write.text(path)
+    reports.sortWithinPartitions(*order).select(without_last_line_feed).write.text(path)
 
 
 def store_reports(reports: DataFrame, folder: str) -> DataFrame:
     """Store reports as a ``table`` and as ``text`` in a folder, and return the table."""
     stored = store(reports, f"{folder}/table")
-    write_reports(stored, f"{folder}/text")
+    write_reports(in_window_ranges(stored), f"{folder}/text")
     return stored

@@ -7,7 +7,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,11 @@ from footfall.sinks.files import Location
 ORIGIN = "origin"
 
 
+@runtime_checkable
 class Feed(Protocol):
-    """Anything that can deliver a stream of rows."""
+    """Anything that can deliver a stream of rows, at most ``batch_limit`` units at a time."""
+
+    batch_limit: int | None
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """A streaming DataFrame of the given schema."""
@@ -31,18 +34,18 @@ class FileFeed:
     """A file, or a folder whose files arrive in the order of their modification times.
 
     Parquet files hold the job's input schema. With ``text``, the files hold plain log lines, which
-    the job numbers in arrival order. ``max_files`` bounds a batch; without it a batch takes
-    whatever has arrived, which is the fastest way through a backlog.
+    the job numbers in arrival order. ``batch_limit`` is the most files in a batch. Without it a
+    batch takes whatever has arrived, which is the fastest way through a backlog.
     """
 
     path: str
     text: bool = False
-    max_files: int | None = None
+    batch_limit: int | None = None
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        if self.batch_limit:
+            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
         path = str(self.path)
         if Location(spark, path).is_file():
             # Spark streams from folders and patterns only, so name the file by a pattern.
@@ -89,7 +92,7 @@ class TopicFeed:
     topic: str
     group: str
     starting_offsets: Mapping[int, int] | None = None
-    max_messages: int | None = None
+    batch_limit: int | None = None
 
     def options(self) -> dict[str, str]:
         """The options of Spark's Kafka source."""
@@ -102,8 +105,8 @@ class TopicFeed:
             "subscribe": self.topic,
             "startingOffsets": start,
         }
-        if self.max_messages:
-            options["maxOffsetsPerTrigger"] = str(self.max_messages)
+        if self.batch_limit:
+            options["maxOffsetsPerTrigger"] = str(self.batch_limit)
         return options
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
@@ -121,18 +124,17 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class StoredTopicFeed:
+class StoredTopicFeed(FileFeed):
     """A stored copy of a topic, as seen by a consumer group that subscribed at ``joined_at``.
 
     The group starts at the offsets that were the latest at that moment, so it gets only what the
     broker took from then on. Without ``joined_at`` it was there before the first message.
     """
 
-    files: FileFeed
     joined_at: datetime | None = None
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        messages = self.files.stream(spark, schema)
+        messages = super().stream(spark, schema)
         if self.joined_at is None:
             return messages
         return messages.where(F.col("broker_ts") >= self.joined_at)

@@ -53,7 +53,7 @@ class ClickCapJob(StreamJob):
         clicks = unwind_totals(self.intake.accept(rows, batch), ads.CAP_GROUP, F.lit(1))
         relevant = clicks.where(F.col("total").between(1, self.cap + 1))
         tagged = batch.hold(relevant.withColumn("status", ads.cap_status(F.col("total"), self.cap)))
-        self.warnings.write(ads.cap_warnings(tagged, self.cap), batch.id)
+        self.warnings.write(ads.cap_warnings(tagged, self.cap).hint("rebalance"), batch.id)
         self.take_passed(tagged.where(F.col("status") == ads.PASS), batch)
 
     @abstractmethod

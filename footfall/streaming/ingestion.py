@@ -92,7 +92,7 @@ class IngestBehaviorTopicJob(IngestJob):
 
     def open(self) -> None:
         super().open()
-        self.intake = MessageIntake(self.outputs, self.state, self.strict)
+        self.intake = MessageIntake(self.line_format, self.outputs, self.state, self.strict)
 
     def stream(self) -> DataFrame:
-        return self.line_format.decode(self.feed.stream(self.spark, MESSAGES))
+        return self.feed.stream(self.spark, MESSAGES)

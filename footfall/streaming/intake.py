@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, period_start
+from footfall.functions.times import period_start
 from footfall.operators.bitmaps import build_bitmaps, merge_bitmaps, unset_in
 from footfall.sinks.files import Location
-from footfall.sinks.tables import BatchTable, HistoryTable
+from footfall.sinks.tables import NEAR_PERIOD, BatchTable, HistoryTable
 from footfall.sources.feeds import ORIGIN, number_lines
+from footfall.sources.formats import LineFormat
 from footfall.sources.tables import LINES, MESSAGES
 from footfall.streaming.job import Batch, JobError
 
@@ -27,51 +28,55 @@ class LineIntake:
         self.quarantine = BatchTable(outputs / "quarantine", f"{self.schema}, reason string")
         self._strict = strict
 
-    def accept(self, parsed: DataFrame, batch: Batch) -> DataFrame:
+    def accept(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """The batch's well-formed rows, cached. Their event times advance the batch's clock."""
-        rows = batch.hold(self._identify(parsed, batch))
-        received, rejected, latest = rows.agg(
+        if ORIGIN in rows.columns:
+            rows = number_lines(batch.hold(rows), start=batch.previous.get("received", 0))
+        return self._sort_out(batch.hold(rows), batch)
+
+    def _sort_out(self, parsed: DataFrame, batch: Batch) -> DataFrame:
+        is_good = F.col("reason").isNull()
+        received, rejected, latest = parsed.agg(
             F.count(self.quarantine.columns[0]),
             F.count("reason"),
-            F.max(F.when(F.col("reason").isNull(), F.unix_micros("ts"))),
+            F.max(F.when(is_good, F.unix_micros("ts"))),
         ).first()
         batch.add(received=received, rejected=rejected)
         batch.advance_clock(latest)
         if rejected:
-            rejects = rows.where(F.col("reason").isNotNull()).select(*self.quarantine.columns)
+            rejects = parsed.where(~is_good).select(*self.quarantine.columns)
             if self._strict:
                 raise MalformedInputError(f"{rejected} malformed rows, such as {rejects.first()}")
-            self.quarantine.write(rejects, batch.id)
-        return rows.where(F.col("reason").isNull()).drop("reason", "raw_line", "payload")
-
-    def _identify(self, parsed: DataFrame, batch: Batch) -> DataFrame:
-        if ORIGIN not in parsed.columns:
-            return parsed
-        return number_lines(parsed, start=batch.previous.get("received", 0))
+            self.quarantine.write(rejects.hint("rebalance"), batch.id)
+        return parsed.where(is_good).drop("reason", "raw_line", "payload")
 
 
 class MessageIntake(LineIntake):
-    """The same for decoded messages, of which it lets each through once, however often delivered.
+    """The same for raw messages, of which it decodes each once, however often it is delivered.
 
     Offsets already seen are kept as one bit each. Unlike a highest offset per partition, that
     stays right when messages arrive out of order.
     """
 
     schema = MESSAGES
-    _KEYS = ("partition_id", "broker_hour")
+    _KEYS = ("partition_id", "broker_period")
 
-    def __init__(self, outputs: Location, state: Location, strict: bool = False) -> None:
+    def __init__(
+        self, line_format: LineFormat, outputs: Location, state: Location, strict: bool = False
+    ) -> None:
         super().__init__(outputs, strict)
+        self._format = line_format
         self._seen = HistoryTable(
             state / "seen_offsets",
-            "partition_id bigint, broker_hour timestamp, word bigint, bits bigint",
-            time="broker_hour",
+            "partition_id bigint, broker_period timestamp, word bigint, bits bigint",
+            time="broker_period",
             reduce=lambda words: merge_bitmaps(words, self._KEYS),
         )
 
-    def _identify(self, parsed: DataFrame, batch: Batch) -> DataFrame:
-        messages = parsed.dropDuplicates(["partition_id", "msg_offset"])
-        messages = batch.hold(messages.withColumn("broker_hour", period_start("broker_ts", HOUR)))
-        seen = self._seen.read_near(batch.id, messages.select("broker_hour"))
-        self._seen.write(build_bitmaps(messages, self._KEYS, "msg_offset"), batch.id)
-        return unset_in(messages, seen, self._KEYS, "msg_offset").drop("broker_hour")
+    def accept(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        messages = rows.withColumn("broker_period", period_start("broker_ts", NEAR_PERIOD))
+        seen = self._seen.read_near(batch.id, messages.select("broker_period"))
+        unseen = unset_in(messages.distinct(), seen, self._KEYS, "msg_offset")
+        decoded = batch.hold(self._format.decode(unseen))
+        self._seen.write(build_bitmaps(decoded, self._KEYS, "msg_offset"), batch.id)
+        return self._sort_out(decoded, batch).drop("broker_period")

@@ -7,6 +7,7 @@ so a replay completes the missing outputs and repeats nothing.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field, fields
@@ -18,36 +19,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import interval_text
+from footfall.functions.times import SECOND, interval_text
 from footfall.session import STATE_STORE_SETTINGS, default_settings
 from footfall.sinks.files import Location
 from footfall.sinks.tables import BatchTable, no_rows
 from footfall.sources.feeds import Feed
 
+# The clock of a finished job's last batch, which is past every window and deadline.
+END_OF_TIME = 2**62
+
+logger = logging.getLogger(__name__)
+
 
 class JobError(RuntimeError):
     """A job cannot go on without giving wrong results."""
 
 
 class Batch:
-    """One micro-batch: its number, its cached DataFrames, and a few numbers for the next one."""
+    """One micro-batch: its number, its cached DataFrames, and a ``memo`` for the next one."""
 
-    def __init__(self, batch_id: int, previous: dict[str, Any], is_last: bool = False) -> None:
+    def __init__(self, batch_id: int, previous: dict[str, int], is_last: bool) -> None:
         self.id = batch_id
         self.is_last = is_last
         self.previous = previous
-        self.memo = dict(previous)
+        self.memo = {**previous, "clock": END_OF_TIME} if is_last else dict(previous)
         self._held: list[DataFrame] = []
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Cache rows until the batch ends. A lost executor's share is computed again."""
-        self._held.append(rows.persist())
-        return rows
-
-    def release(self) -> None:
-        for rows in reversed(self._held):
-            rows.unpersist()
-
     @property
     def clock_before(self) -> int | None:
         """The greatest event time of all earlier batches, in epoch microseconds."""
@@ -63,15 +60,24 @@ class Batch:
         if moment is not None and (self.clock is None or moment > self.clock):
             self.memo["clock"] = moment
 
+    def add(self, **counts: int) -> None:
+        """Add to the job's named totals."""
+        for name, count in counts.items():
+            self.memo[name] = self.memo.get(name, 0) + count
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Cache rows until the batch ends. A lost executor's share is computed again."""
+        self._held.append(rows.persist())
+        return rows
+
     def hold_events(self, events: DataFrame) -> DataFrame:
         """Cache the batch's events, and advance the clock to their greatest ``ts``."""
         self.advance_clock(self.hold(events).agg(F.max(F.unix_micros("ts"))).first()[0])
         return events
 
-    def add(self, **counts: int) -> None:
-        """Add to the job's named totals."""
-        for name, count in counts.items():
-            self.memo[name] = self.memo.get(name, 0) + count
+    def release(self) -> None:
+        for rows in reversed(self._held):
+            rows.unpersist()
 
 
 @dataclass
@@ -79,7 +85,8 @@ class StreamJob(ABC):
     """A job that reads ``feed``, writes under ``output`` and resumes from ``checkpoint``.
 
     The fields that subclasses add are the job's settings. They are fixed for the life of a
-    checkpoint, except for those declared with ``compare=False``.
+    checkpoint, except for those declared with ``compare=False``. With ``console_rows``, that many
+    rows of whatever a batch writes are also printed, under the name of their table.
     """
 
     spark: SparkSession = field(compare=False)
@@ -91,6 +98,7 @@ class StreamJob(ABC):
     def __post_init__(self) -> None:
         self.outputs = Location(self.spark, self.output)
         self.state = Location(self.spark, self.checkpoint)
+        self._ending = self.state / "ending.json"
         self._failure: Exception | None = None
         self._may_replay = False
         self.open()
@@ -107,20 +115,68 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Write everything that follows from one micro-batch."""
 
-    def close(self, batch: Batch) -> None:
-        """Write what was still waiting for later input when the input ended."""
-
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main output, as stored so far."""
 
-    def start(self, every: timedelta = timedelta(seconds=1)) -> StreamingQuery:
+    def start(self, every: timedelta = SECOND) -> StreamingQuery:
         """Run until the returned query is stopped, looking for new input at the given pace."""
-        return self._start(processingTime=interval_text(every))
+        self._refuse_if_finished()
+        return self._start(None, processingTime=interval_text(every))
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, and stop. Open windows and matches stay open."""
-        query = self._start(availableNow=True)
+        self._refuse_if_finished()
+        self._drain(None)
+        return self.result()
+
+    def finish(self) -> DataFrame:
+        """Process all input, and close all windows and matches because it has ended for good.
+
+        A backfill, which starts afresh and has no batch limit, does both in a single batch.
+        Otherwise one more batch, without rows, does the closing.
+        """
+        self._check_locations()
+        if not self._ending.exists():
+            feeds = [value for value in vars(self).values() if isinstance(value, Feed)]
+            is_backfill = not self._has_run() and not any(feed.batch_limit for feed in feeds)
+            if not is_backfill:
+                self._drain(None)
+            self._ending.publish_json({"last_batch": self._batches_done(), "backfill": is_backfill})
+        ending = self._ending.read_json()
+        last = ending["last_batch"]
+        if ending["backfill"] and self._batches_done() <= last:
+            self._drain(last)
+        if self._batches_done() <= last:
+            self._run_batch(no_rows(self.spark, self.stream().schema), last, is_last=True)
+        return self.result()
+
+    def _has_run(self) -> bool:
+        return (self.state / "stream").exists()
+
+    def _batches_done(self) -> int:
+        return sum(name.endswith(".json") for name in (self.state / "memos").names())
+
+    def _refuse_if_finished(self) -> None:
+        if self._ending.exists():
+            raise JobError(f"the job at {self.checkpoint} was finished and takes no more input")
+
+    def _check_locations(self) -> None:
+        """Refuse to mix a checkpoint with other settings, or with another run's output."""
+        settings = {f.name: str(getattr(self, f.name)) for f in fields(self) if f.compare}
+        settings["job"] = type(self).__name__
+        record, claim = self.state / "job.json", self.outputs / "_job.json"
+        if not claim.exists() and not self._has_run():
+            record.publish_json({"id": uuid.uuid4().hex, "settings": settings})
+            claim.publish_json(record.read_json())
+        original = record.read_json() if record.exists() else None
+        if not claim.exists() or claim.read_json() != original:
+            raise JobError(f"{self.output} was not written from the checkpoint {self.checkpoint}")
+        if original["settings"] != settings:
+            raise JobError(f"the checkpoint was made with {original['settings']}, not {settings}")
+
+    def _drain(self, last_batch: int | None) -> None:
+        query = self._start(last_batch, availableNow=True)
         try:
             query.awaitTermination()
         except StreamingQueryException:
@@ -129,75 +185,52 @@ class StreamJob(ABC):
             raise
         finally:
             query.stop()
-        return self.result()
 
-    def finish(self) -> DataFrame:
-        """Catch up, then close all windows and matches because the input has ended for good."""
-        ended = self.state / "ended.json"
-        if not ended.exists():
-            self.catch_up()
-            memos = [name for name in (self.state / "memos").names() if name.endswith(".json")]
-            ended.publish_json({"batches": len(memos)})
-        self._run_batch(ended.read_json()["batches"], None)
-        return self.result()
+    def _start(self, last_batch: int | None, **trigger: Any) -> StreamingQuery:
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
+            try:
+                # The union moves the rows to the job's own session, where adaptive execution is on.
+                rows = no_rows(self.spark, rows.schema).union(rows)
+                if last_batch is None or batch_id <= last_batch:
+                    self._run_batch(rows, batch_id, is_last=batch_id == last_batch)
+                elif rows.count():
+                    self._refuse_if_finished()
+            except Exception as failure:
+                self._failure = failure
+                raise
 
-    def _start(self, **trigger: Any) -> StreamingQuery:
         self._check_locations()
-        self._failure = None
-        self._may_replay = (self.state / "stream").exists()
+        self._failure, self._may_replay = None, self._has_run()
         with default_settings(self.spark, STATE_STORE_SETTINGS):
             return (
                 self.stream()
                 .writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.state.path}/stream")
-                .foreachBatch(lambda rows, batch_id: self._run_batch(batch_id, rows))
+                .foreachBatch(on_batch)
                 .trigger(**trigger)
                 .start()
             )
 
-    def _check_locations(self) -> None:
-        """Refuse to mix a checkpoint with other settings, or with another run's output."""
-        if (self.state / "ended.json").exists():
-            raise JobError(f"the job at {self.checkpoint} was finished and takes no more input")
-        settings = {f.name: str(getattr(self, f.name)) for f in fields(self) if f.compare}
-        record, claim = self.state / "job.json", self.outputs / "_job.json"
-        if not record.exists() and not claim.exists():
-            record.publish_json({"id": uuid.uuid4().hex, "settings": settings})
-        if record.exists() and not (self.state / "stream").exists():
-            claim.publish_json(record.read_json())
-        if not (record.exists() and claim.exists() and claim.read_json() == record.read_json()):
-            raise JobError(f"{self.output} was not written from the checkpoint {self.checkpoint}")
-        if (original := record.read_json()["settings"]) != settings:
-            raise JobError(f"the checkpoint was made with {original}, not with {settings}")
-
-    def _run_batch(self, batch_id: int, rows: DataFrame | None) -> None:
+    def _run_batch(self, rows: DataFrame, batch_id: int, is_last: bool) -> None:
         memos = self.state / "memos"
         previous = (memos / f"{batch_id - 1}.json").read_json() if batch_id else {}
-        batch = Batch(batch_id, previous, is_last=rows is None)
+        batch = Batch(batch_id, previous, is_last)
         try:
-            if rows is None:
-                self.close(batch)
-            else:
-                # The union moves the rows to the job's own session, where adaptive execution is on.
-                rows = no_rows(self.spark, rows.schema).union(rows)
-                if self._may_replay:
-                    # Spark's state store needs every batch evaluated, even if no write is left.
-                    batch.hold(rows).count()
-                    self._may_replay = False
-                self.process(rows, batch)
+            if self._may_replay:
+                # Spark's state store needs every batch evaluated, even if no write is left to do.
+                batch.hold(rows).count()
+                self._may_replay = False
+            self.process(rows, batch)
             (memos / f"{batch_id}.json").publish_json(batch.memo)
-        except Exception as failure:
-            self._failure = failure
-            raise
         finally:
             batch.release()
+        logger.info("%s finished batch %d: %s", type(self).__name__, batch_id, batch.memo)
         if self.console_rows:
             self._print_outputs(batch_id)
 
     def _print_outputs(self, batch_id: int) -> None:
         for name, table in vars(self).items():
-            is_output = isinstance(table, BatchTable) and not name.startswith("_")
-            if is_output and batch_id in table.batch_ids():
+            if isinstance(table, BatchTable) and not name.startswith("_"):
                 print(f"{name}, batch {batch_id}")
                 written = table.read_batches([batch_id]).select(*table.columns)
                 written.show(self.console_rows, truncate=False)

@@ -63,19 +63,17 @@ class LoginWarningJob(StreamJob):
         lines = self.intake.accept(rows, batch)
         behind = F.coalesce(F.col("clock") - F.unix_micros("ts"), F.lit(0))
         fresh = with_clock(lines, start=batch.clock_before).where(behind <= micros(self.disorder))
-        events = batch.hold(fresh.select(*self._pending.columns).union(self._pending.read(batch.id)))
+        events = fresh.select(*self._pending.columns).union(self._pending.read(batch.id))
 
-        self._warn(self.matches(events).where(_older("closing_ts", batch.clock, self.disorder)), batch)
-        is_settled = _older("ts", batch.clock, self.disorder)
-        needed = self.still_needed(events.where(is_settled), batch).select(*events.columns)
-        self._pending.write(needed.union(events.where(~is_settled)), batch.id)
+        now_settled = _older("closing_ts", batch.clock, self.disorder)
+        settled_before = _older("closing_ts", batch.clock_before, self.disorder)
+        due = self.matches(batch.hold(events)).where(now_settled & ~settled_before)
+        self.warnings.write(due.withColumn("msg", F.lit(logins.LOGIN_WARNING)), batch.id)
 
-    def close(self, batch: Batch) -> None:
-        self._warn(self.matches(self._pending.read(batch.id)), batch)
-
-    def _warn(self, matches: DataFrame, batch: Batch) -> None:
-        unreported = matches.where(~_older("closing_ts", batch.clock_before, self.disorder))
-        self.warnings.write(unreported.withColumn("msg", F.lit(logins.LOGIN_WARNING)), batch.id)
+        if not batch.is_last:
+            is_settled = _older("ts", batch.clock, self.disorder)
+            needed = self.still_needed(events.where(is_settled), batch).select(*events.columns)
+            self._pending.write(needed.union(events.where(~is_settled)), batch.id)
 
     def result(self) -> DataFrame:
         return self.warnings.read()
@@ -139,6 +137,14 @@ class LoginSequenceJob(LoginWarningJob):
         )
 
 
+def _of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    return lookup(rows, accounts, ["user_id"], "left_semi")
+
+
+def _replace_accounts(rows: DataFrame, accounts: DataFrame, theirs: DataFrame) -> DataFrame:
+    return lookup(rows, accounts, ["user_id"], "left_anti").unionByName(theirs)
+
+
 @dataclass(kw_only=True)
 class LoginLockoutJob(StreamJob):
     """Raise one lockout for each unbroken run of failed logins, with late events of any age.
@@ -170,48 +176,31 @@ class LoginLockoutJob(StreamJob):
         return events.select(*self._recent.columns)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        batch.hold_events(rows)
-        self._archive.write(rows, batch.id)
+        self._archive.write(batch.hold_events(rows), batch.id)
         too_old = _older("ts", batch.clock_before, self.horizon)
         in_reach = ~_older("lock_ts", batch.clock_before, self.horizon)
         edge = None if batch.clock_before is None else batch.clock_before - micros(self.horizon)
 
         events = rows.where(~too_old).union(self._recent.read(batch.id))
-        raised = self.lockouts.read_since(batch.id, edge).where(in_reach)
+        found = logins.lockouts(events, self.failures).where(in_reach)
+        raised = self.lockouts.read_since(batch.id, edge)
         stale = rows.where(too_old).select("user_id").union(self._stale.read(batch.id)).distinct()
-        if (batch.id + 1) % self.recheck_every == 0:
-            histories, raised_for_stale = self._full_record(stale, batch.id + 1, batch)
-            events = lookup(events, stale, ["user_id"], "left_anti")
-            found = self._search(events).where(in_reach).unionByName(self._search(histories))
-            raised = raised.join(stale, "user_id", "left_anti").unionByName(raised_for_stale)
-            events, stale = events.unionByName(histories), no_rows(self.spark, stale.schema)
-        else:
-            found = self._search(events).where(in_reach)
-
-        self._reconcile(raised, found, batch)
-        self._stale.write(stale, batch.id)
-        self._recent.write(self._trim(events, batch), batch.id)
-
-    def close(self, batch: Batch) -> None:
-        stale = self._stale.read(batch.id)
-        if not stale.isEmpty():
-            histories, raised = self._full_record(stale, batch.id, batch)
-            self._reconcile(raised, self._search(histories), batch)
-
-    def _search(self, events: DataFrame) -> DataFrame:
-        return logins.lockouts(events, self.failures)
-
-    def _full_record(
-        self, accounts: DataFrame, batches: int, batch: Batch
-    ) -> tuple[DataFrame, DataFrame]:
-        """Some accounts' events from the first ``batches``, and the lockouts raised for them."""
-        events = batch.hold(lookup(self._archive.read(batches), accounts, ["user_id"], "left_semi"))
-        return events, self.lockouts.read(batch.id).join(accounts, "user_id", "left_semi")
-
-    def _reconcile(self, raised: DataFrame, found: DataFrame, batch: Batch) -> None:
+
+        is_due = batch.is_last or (batch.id + 1) % self.recheck_every == 0
+        if is_due and not stale.isEmpty():
+            archived = self._archive.read(batch.id + 1)
+            histories = batch.hold(_of_accounts(archived, stale))
+            events = _replace_accounts(events, stale, histories)
+            found = _replace_accounts(batch.hold(found), stale, logins.lockouts(histories, self.failures))
+            raised = _replace_accounts(raised, stale, _of_accounts(self.lockouts.read(batch.id), stale))
+            stale = no_rows(self.spark, stale.schema)
+
         found, key = batch.hold(found), self.lockouts.key
         new, undone = found.join(raised, key, "left_anti"), raised.join(found, key, "left_anti")
         self.lockouts.upsert(new, batch.id, deleted=undone)
+        if not batch.is_last:
+            self._stale.write(stale, batch.id)
+            self._recent.write(self._trim(events, batch), batch.id)
 
     def _trim(self, events: DataFrame, batch: Batch) -> DataFrame:
         """The events within the horizon, and the failures with which each account enters it."""

@@ -79,26 +79,19 @@ class AbandonedCartsJob(StreamJob):
         batch.hold_events(rows)
         carts, purchases = rows.where(is_behavior(CART)), rows.where(is_behavior(PURCHASE))
         judged = self._matcher.advance(carts, purchases, batch)
-        overdue = judged.where(self._is_due(batch.clock_before))
-        due = self._undue_carts(batch.id + 1, batch).where(self._is_due(batch.clock))
-        self.alerts.upsert(
-            due.union(overdue.where("is_new AND NOT matched").select(*due.columns)),
-            batch.id,
-            deleted=overdue.where("matched AND NOT is_new"),
-        )
 
-    def close(self, batch: Batch) -> None:
-        self.alerts.upsert(self._undue_carts(batch.id, batch), batch.id)
+        was_due = self._is_due(batch.clock_before)
+        since = None if batch.clock_before is None else batch.clock_before - micros(self.within)
+        waiting = self._matcher.waiting.read_since(batch.id + 1, since)
+        now_due = waiting.where(self._is_due(batch.clock) & ~was_due)
+        came_overdue = judged.where(was_due).where("is_new AND NOT matched")
+        settled_late = judged.where(was_due).where("matched AND NOT is_new")
+        raised = now_due.union(came_overdue.select(*waiting.columns))
+        self.alerts.upsert(raised, batch.id, deleted=settled_late)
 
     def _is_due(self, clock: int | None) -> Column:
         return F.lit(False) if clock is None else F.unix_micros("ts") + micros(self.within) <= clock
 
-    def _undue_carts(self, batches: int, batch: Batch) -> DataFrame:
-        """The carts open after some ``batches`` whose deadline lay ahead when this batch began."""
-        clock = batch.clock_before
-        since = None if clock is None else clock - micros(self.within)
-        return self._matcher.waiting.read_since(batches, since).where(~self._is_due(clock))
-
     def result(self) -> DataFrame:
         return self.alerts.read()
 

@@ -24,7 +24,7 @@ from footfall.operators.sliding import (
 )
 from footfall.sinks.counts import SpanTable
 from footfall.sinks.tables import Carry, HistoryTable, KeyedTable
-from footfall.sinks.text import write_reports
+from footfall.sinks.text import in_window_ranges, write_reports
 from footfall.sources import formats
 from footfall.sources.tables import LINES, MESSAGES, SCHEMAS
 from footfall.streaming.intake import LineIntake, MessageIntake
@@ -64,16 +64,14 @@ class ClosingWindowsJob(StreamJob):
         """Publish what has changed among the closed windows, of which these are all the spans."""
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        spans = batch.hold(self.count(rows, batch).unionByName(self._alive.read(batch.id)))
-        alive = clip_spans(spans, first=self.patience.first_alive(self.windows, _clock(batch)))
-        merged = alive.groupBy(*self._alive.columns[:-1]).agg(F.sum("weight").alias("weight"))
-        self._alive.write(merged, batch.id)
-        first_open = self.patience.first_open(self.windows, _clock(batch))
-        self.publish(clip_spans(spans, last=first_open - 1), batch)
-
-    def close(self, batch: Batch) -> None:
-        first_open = self.patience.first_open(self.windows, _clock(batch))
-        self.publish(clip_spans(self._alive.read(batch.id), first=first_open), batch)
+        spans = self.count(rows, batch).unionByName(self._alive.read(batch.id))
+        clock = F.lit(batch.clock).cast("long")
+        if not batch.is_last:
+            alive = clip_spans(batch.hold(spans), self.patience.first_alive(self.windows, clock))
+            merged = alive.groupBy(*self._alive.columns[:-1]).agg(F.sum("weight").alias("weight"))
+            self._alive.write(merged, batch.id)
+            spans = clip_spans(spans, last=self.patience.first_open(self.windows, clock) - 1)
+        self.publish(spans, batch)
 
     def revisable(self, table: HistoryTable, batch: Batch) -> DataFrame:
         """What a table holds for the windows that had not expired when the batch began."""
@@ -83,15 +81,11 @@ class ClosingWindowsJob(StreamJob):
         return table.read_since(batch.id, since)
 
     def write_reports(self, reports: DataFrame, batch: Batch, *order: str) -> None:
-        """Write the batch's reports as text under ``reports``."""
+        """Write the batch's reports, already in ranges of windows, as text under ``reports``."""
         target = self.outputs / f"reports/batch_id={batch.id}"
         target.publish(lambda path: write_reports(reports, path, order))
 
 
-def _clock(batch: Batch) -> Column:
-    return F.lit(batch.clock).cast("long")
-
-
 class RankingJob(ClosingWindowsJob):
     """Keeps each closed window's ``ranking``, and writes a text report whenever one changes."""
 
@@ -109,12 +103,13 @@ class RankingJob(ClosingWindowsJob):
 
     def publish(self, spans: DataFrame, batch: Batch) -> None:
         ranking = window_ranking(spans, self.key, self.windows, self.measure, self.top)
-        if batch.id > 0 and not batch.is_last:
+        if batch.id > 0:
             ranking = batch.hold(ranking)
             changes = ranking.join(self.revisable(self.ranking, batch), ranking.columns, "left_anti")
             ranking = ranking.join(changes, "window_end", "left_semi")
         self.ranking.upsert(ranking, batch.id)
-        self.write_reports(self.render(self.ranking.read_batches([batch.id])), batch, "window_end")
+        published = in_window_ranges(self.ranking.read_batches([batch.id]))
+        self.write_reports(self.render(published), batch, "window_end")
 
     def result(self) -> DataFrame:
         return self.ranking.read()
@@ -134,10 +129,10 @@ class HotItemsJob(RankingJob):
 
     def open(self) -> None:
         super().open()
-        self.intake = MessageIntake(self.outputs, self.state)
+        self.intake = MessageIntake(formats.BEHAVIOR, self.outputs, self.state)
 
     def stream(self) -> DataFrame:
-        return formats.BEHAVIOR.decode(self.feed.stream(self.spark, MESSAGES))
+        return self.feed.stream(self.spark, MESSAGES)
 
     def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
         events = self.intake.accept(rows, batch)
@@ -223,7 +218,8 @@ class LivePageReportsJob(PageWindowsJob):
         )
         editions = windows.select("window_end", F.explode(due).alias("revision", "report"))
         self.editions.write(editions.where(F.col("report").isNotNull()), batch.id)
-        self.write_reports(self.editions.read_batches([batch.id]), batch, "window_end", "revision")
+        published = in_window_ranges(self.editions.read_batches([batch.id]))
+        self.write_reports(published, batch, "window_end", "revision")
 
     def result(self) -> DataFrame:
         return self.editions.read()

@@ -52,14 +52,10 @@ class UniqueVisitorsJob(StreamJob):
         punctual = visits.where(F.col("clock").isNull() | (F.col("clock") < closes_at))
         users = punctual.select(*self._open.columns).union(self._open.read(batch.id)).distinct()
         is_closed = closes_at <= F.lit(batch.clock)
-        self._open.write(batch.hold(users).where(~is_closed), batch.id)
-        self._write_counts(users.where(is_closed), batch)
-
-    def close(self, batch: Batch) -> None:
-        self._write_counts(self._open.read(batch.id), batch)
-
-    def _write_counts(self, users: DataFrame, batch: Batch) -> None:
-        self.counts.write(users.groupBy("window_end").agg(F.count("*").alias("visitors")), batch.id)
+        if not batch.is_last:
+            self._open.write(batch.hold(users).where(~is_closed), batch.id)
+        closed = users.where(is_closed).groupBy("window_end")
+        self.counts.write(closed.agg(F.count("*").alias("visitors")), batch.id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

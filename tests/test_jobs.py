@@ -114,7 +114,7 @@ def test_a_window_is_published_on_closing_revised_while_alive_and_then_final(mak
 
 def test_a_group_starts_at_the_latest_offsets_and_then_resumes(spark, inbox, tmp_path):
     def views_in_first_window():
-        topic = StoredTopicFeed(FileFeed(inbox), joined_at=at(1))
+        topic = StoredTopicFeed(inbox, joined_at=at(1))
         ranking = hot_items_live_subscription(spark, "", tmp_path / "group", topic)
         return [row[2:] for row in tuples(ranking) if row[0] == at(300)]
 

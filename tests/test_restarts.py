@@ -18,6 +18,7 @@ from footfall.plans import (
 from footfall.sinks import tables
 from footfall.sinks.files import Location
 from footfall.sources.feeds import FileFeed
+from footfall.sources.tables import table_path
 from footfall.streaming import ads, ingestion, logins, matching, rankings, totals, traffic
 from tests.helpers import assert_matches_sql, assert_rows, cut, deliver, run_sql, tuples
 
@@ -56,7 +57,7 @@ def restart(spark, tmp_path):
     """Makes a new job object, as a new process would, on the same folders."""
 
     def make(job, **settings):
-        feed = FileFeed(tmp_path / "inbox", max_files=1)
+        feed = FileFeed(tmp_path / "inbox", batch_limit=1)
         return job(spark, feed, tmp_path / "output", tmp_path / "checkpoint", **settings)
 
     return make
@@ -96,6 +97,16 @@ def test_result_survives_batches_stops_and_crashes(
     assert_matches_sql(limp(lambda: restart(job).finish(), monkeypatch), odd_shop, sql)
 
 
+def test_a_backfill_survives_crashes(spark, tmp_path, monkeypatch, odd_shop):
+    feed = FileFeed(table_path(odd_shop, "ad_click_lines"))
+
+    def backfill():
+        folders = tmp_path / "output", tmp_path / "checkpoint"
+        return ads.AdBlacklistJob(spark, feed, *folders, retention=timedelta(hours=1)).finish()
+
+    assert_matches_sql(limp(backfill, monkeypatch), odd_shop, ads_sql.AD_WARNINGS_FROM_LINES)
+
+
 def shuffled(table, seed=3):
     return table.take(random.Random(seed).sample(range(len(table)), len(table)))
 
