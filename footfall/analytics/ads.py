@@ -21,6 +21,7 @@ CAP_WARNING = "Click over {cap} times today."
 CAP_GROUP = ("user_id", "ad_id", "event_day")
 PROVINCE_WINDOW = SlidingWindow(HOUR, 5 * SECOND)
 TOP_ADS = 3
+TRIAL_CAPS = (5, 10, 20, 50, 100, 200)
 
 PASS, WARN, DROP = "pass", "warn", "drop"
 
@@ -35,9 +36,18 @@ def cap_status(click_no: Column, cap: int) -> Column:
     return F.when(click_no <= cap, PASS).when(click_no == cap + 1, WARN).otherwise(DROP)
 
 
-def tag_clicks(click_log: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
-    """Every click with its ``click_no`` for that user, ad and day, and its ``status``."""
-    timeline = Timeline.of(dated_clicks(click_log), CAP_GROUP, ["ts", "seq"])
+def tag_clicks(
+    click_log: DataFrame,
+    cap: int = DAILY_CAP,
+    day_of: str | None = "ts",
+    order: Sequence[str] = ("ts", "seq"),
+) -> DataFrame:
+    """Every click with its ``click_no`` for that user, ad and day, and its ``status``.
+
+    The count starts anew at UTC midnight of the column ``day_of``, or never if that is ``None``.
+    """
+    day = utc_day(day_of) if day_of else F.lit(None).cast("date")
+    timeline = Timeline.of(dated_clicks(click_log).withColumn("event_day", day), CAP_GROUP, order)
     numbered = timeline.scan(click_no=RunningCount()).rows
     return numbered.withColumn("status", cap_status(F.col("click_no"), cap))
 
@@ -103,7 +113,7 @@ def warnings_by_arrival_day(click_log: DataFrame, cap: int = DAILY_CAP) -> DataF
     )
 
 
-def compare_caps(click_log: DataFrame, caps: Sequence[int] = (5, 10, 20, 50, 100, 200)) -> DataFrame:
+def compare_caps(click_log: DataFrame, caps: Sequence[int] = TRIAL_CAPS) -> DataFrame:
     """What each of several caps would pass, block and warn about on every day."""
     excess = F.greatest(F.col("clicks") - F.col("cap"), F.lit(0))
     return (

@@ -33,7 +33,8 @@ def late_rows_by_wait(
         "log_name", F.coalesce(F.col("clock") - F.unix_micros("ts"), F.lit(0)).alias("behind")
     )
     # An uncounted row per log keeps an empty log in the result.
-    every_log = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(logs))), F.lit(None))
+    names = F.explode(F.lit(list(logs)))
+    every_log = rows.sparkSession.range(1, numPartitions=1).select(names, F.lit(None))
     late_rows = [
         F.struct(
             F.lit(wait).cast("long").alias("wait_ms"),
@@ -49,7 +50,7 @@ def late_rows_by_wait(
 def delay_quantiles(
     logs: Mapping[str, DataFrame], permilles: Sequence[int] = DELAY_PERMILLES, accuracy: int = 5_000
 ) -> DataFrame:
-    """Quantiles of the arrival delay per log and day, each off by ``1 / accuracy`` in rank at most."""
+    """Quantiles of the arrival delay per log and day, within ``1 / accuracy`` of their rank."""
     delay_ms = floor_div(micros_between("ts", "received_at"), micros(MILLISECOND))
     quantiles = F.percentile_approx(delay_ms, [permille / 1000 for permille in permilles], accuracy)
     by_permille = F.map_from_arrays(F.lit(list(permilles)), "quantiles")

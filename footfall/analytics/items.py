@@ -38,9 +38,9 @@ def rank_items(
     return window_ranking(spans, "item_id", window, "views", top)
 
 
-def item_reports(ranking: DataFrame) -> DataFrame:
-    """One console report for every window of an item ranking."""
-    text = report_text(ITEM_LINE, "item_id", "views")
+def item_reports(ranking: DataFrame, zone: str = "UTC") -> DataFrame:
+    """One console report for every window of an item ranking, with its time in ``zone``."""
+    text = report_text(ITEM_LINE, "item_id", "views", zone)
     return ranking.groupBy("window_end").agg(text.alias("report"))
 
 
@@ -100,8 +100,9 @@ def rising_items(behavior: DataFrame, period: timedelta = HOUR, top: int = TOP_I
         .agg(F.count("*").alias("views"))
     )
     period_before = Window.partitionBy("item_id").orderBy("period").rangeBetween(-1, -1)
+    previous_views = F.coalesce(F.sum("views").over(period_before), F.lit(0))
     risers = (
-        counts.withColumn("previous_views", F.coalesce(F.sum("views").over(period_before), F.lit(0)))
+        counts.withColumn("previous_views", previous_views)
         .withColumn("gain", F.col("views") - F.col("previous_views"))
         .where(F.col("gain") > 0)
         .withColumn("window_end", F.timestamp_micros((F.col("period") + 1) * micros(period)))

@@ -178,7 +178,7 @@ def failure_sequences(logins: DataFrame, successes: int = SUCCESSES_BETWEEN) ->
 
 
 def takeover_alerts(logins: DataFrame, failures: int = 3) -> DataFrame:
-    """Successes straight after a run of failures, from an address new to the account's successes."""
+    """Successes straight after a run of failures, from where the account never had one."""
     numbered = account_timeline(logins).scan(event_no=RunningCount())
     scanned = numbered.scan(pause_no=Previous(F.when(~failed(), F.col("event_no")))).rows
     run_length = F.col("event_no") - 1 - F.coalesce("pause_no", F.lit(0))

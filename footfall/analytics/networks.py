@@ -21,7 +21,8 @@ def attack_clusters(logins: DataFrame) -> DataFrame:
     Each address is stood in for by its smallest account, so a gateway shared by a million
     accounts adds a million edges rather than all their pairs.
     """
-    links = Stage(having(logins.where(failed()), "user_id", "ip").select("user_id", "ip").distinct())
+    failures = having(logins.where(failed()), "user_id", "ip")
+    links = Stage(failures.select("user_id", "ip").distinct())
     hubs = links.rows.groupBy("ip").agg(F.min("user_id").alias("hub"))
     spokes = Stage(
         lookup(links.rows, hubs, ["ip"], table_bytes=links.bytes).select(
@@ -59,7 +60,9 @@ def click_rings(click_log: DataFrame, min_clicks: int = 3, min_links: int = 3) -
     return bipartite_core(links, {"user_id": "user_links", "ad_id": "ad_links"}, min_links)
 
 
-def browse_rank(behavior: DataFrame, damping: float = 0.85, gap: timedelta = VISIT_GAP) -> DataFrame:
+def browse_rank(
+    behavior: DataFrame, damping: float = 0.85, gap: timedelta = VISIT_GAP
+) -> DataFrame:
     """Every viewed item's PageRank over the moves that users make from item to item."""
     viewed = views(behavior, "user_id", "item_id", "ts")
     moves = transitions(viewed, "user_id", "item_id", gap)

@@ -48,9 +48,9 @@ def rank_pages(
     return window_ranking(spans, "url", window, "requests", top)
 
 
-def page_reports(ranking: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """One console report for every window, and group, of a page ranking."""
-    text = report_text(PAGE_LINE, "url", "requests")
+def page_reports(ranking: DataFrame, groups: Sequence[str] = (), zone: str = "UTC") -> DataFrame:
+    """One console report for every window and group of a page ranking, with times in ``zone``."""
+    text = report_text(PAGE_LINE, "url", "requests", zone)
     return ranking.groupBy("window_end", *groups).agg(text.alias("report"))
 
 
@@ -109,8 +109,8 @@ def count_revisions(
     block = -(-patience.lateness // window.slide) + 1
     punctual = row_spans(stamped, ["url"], window, first=patience.first_on_time(window))
     revised_blocks = split_spans(late, block).select("url", "block").distinct()
-    near_revisions = split_spans(punctual, block).join(revised_blocks, ["url", "block"], "left_semi")
-    published = window_counts(near_revisions, ["url"], window, "requests").withColumns(
+    nearby = split_spans(punctual, block).join(revised_blocks, ["url", "block"], "left_semi")
+    published = window_counts(nearby, ["url"], window, "requests").withColumns(
         {"is_late": F.lit(0), "seq": F.lit(0).cast("long")}
     )
 

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from footfall.analytics.events import views
 from footfall.functions.bits import bit_of, has_bits
 from footfall.functions.times import DAY, HOUR, period_start, utc_day
-from footfall.operators.skew import attach_totals
+from footfall.operators.skew import attach_totals, lookup
 from footfall.operators.sliding import SlidingWindow
 from footfall.operators.timeline import RunningCount, Timeline
+from footfall.session import shuffle_partitions
+from footfall.sinks.scratch import Stage
 
-# Both sizes give a standard error of about 0.8%, in at most 16 KB and 256 KB.
+# Standard errors of about 0.8% in at most 16 KB, and of 1.1% in at most 128 KB.
 HLL_SIZE_LOG2 = 14
-THETA_SIZE_LOG2 = 14
+THETA_SIZE_LOG2 = 13
 
 # A membership filter with these settings admits about 0.4% of strangers.
 FILTER_BITS_PER_USER = 16
@@ -82,18 +84,20 @@ def estimated_overlap(sketches: DataFrame) -> DataFrame:
     """The estimated shared and combined audience of every two categories.
 
     Categories are numbered and each fetches its predecessors by number, so the work is one sketch
-    operation per row of the result, spread over as many tasks as there are categories.
+    operation per row of the result, whatever the number of users.
     """
-    numbered = Timeline.of(sketches, [], ["category_id"]).scan(number=RunningCount()).rows
-    first = numbered.select("number", F.col("category_id").alias("category_a"), "sketch")
-    second = numbered.where(F.col("number") > 1).select(
+    numbered = Stage(Timeline.of(sketches, [], ["category_id"]).scan(number=RunningCount()).rows)
+    first = numbered.rows.select("number", F.col("category_id").alias("category_a"), "sketch")
+    spread = numbered.rows.repartition(shuffle_partitions(sketches.sparkSession), "number")
+    second = spread.where(F.col("number") > 1).select(
         F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number"),
         F.col("category_id").alias("category_b"),
         F.col("sketch").alias("other"),
     )
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch", "other"))
     in_either = F.theta_sketch_estimate(F.theta_union("sketch", "other", THETA_SIZE_LOG2))
-    return first.join(second, "number").select(
+    pairs = lookup(second, first, ["number"], "left", numbered.bytes, salt_by="category_b")
+    return pairs.select(
         "category_a",
         "category_b",
         F.least(in_both, in_either).alias("in_both"),

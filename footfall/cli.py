@@ -72,8 +72,10 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions in :mod:`footfall.plans` that take a session and a data folder."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, query in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            if name[0] != "_" and list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]:
+        module = importlib.import_module(info.name)
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            is_public = query.__module__ == info.name and not name.startswith("_")
+            if is_public and list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]:
                 found[name] = query
     return found
 
@@ -122,7 +124,7 @@ def _add_job_options(options: argparse.ArgumentParser, job: type[StreamJob]) ->
         help="stop after what has arrived (the default); do so and close all windows; or run on",
     )
     options.add_argument(
-        "--every", type=parse_duration, default="1s", help="how often to look for input when running on"
+        "--every", type=parse_duration, default="1s", help="the pace of batches when running on"
     )
     for field in _settings(job):
         option = dict(_SETTING_OPTIONS[field.type])

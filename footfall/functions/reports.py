@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.times import utc_text
+from footfall.functions.times import time_text
 
 # The console's layout. The labels read "time", "item id", "views", "page URL" and "visits".
 RULE = "=" * 36
@@ -14,9 +14,9 @@ ITEM_LINE = "No%d:  商品ID=%s  浏览量=%d"
 PAGE_LINE = "Top%d:  页面URL=%s 访问量=%d"
 
 
-def report_text(line: str, key: str, count: str) -> Column:
+def report_text(line: str, key: str, count: str, zone: str = "UTC") -> Column:
     """An aggregate that renders the ranked rows of one ``window_end``, one ``line`` for each."""
     rendered = F.format_string(line, "rank_no", key, count).alias("text")
     lines = F.sort_array(F.collect_list(F.struct("rank_no", rendered)))["text"]
     layout = f"{RULE}\n{HEADING}\n%s\n{RULE}\n\n"
-    return F.format_string(layout, utc_text("window_end"), F.array_join(lines, "\n"))
+    return F.format_string(layout, time_text("window_end", zone), F.array_join(lines, "\n"))

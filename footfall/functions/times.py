@@ -13,6 +13,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# Epoch microseconds later than any event, with room left for arithmetic.
+END_OF_TIME = 2**62
+
 
 def micros(duration: timedelta) -> int:
     """The length of a duration in microseconds."""
@@ -59,8 +62,9 @@ def utc_hour_of_day(ts: Column | str) -> Column:
     return F.pmod(period_no(ts, HOUR), F.lit(24)).cast("int")
 
 
-def utc_text(ts: Column | str) -> Column:
-    """A timestamp as UTC text with at least one decimal, as in ``2024-02-27 09:05:00.0``."""
+def time_text(ts: Column | str, zone: str = "UTC") -> Column:
+    """A timestamp in a zone, with at least one decimal, as in ``2024-02-27 09:05:00.0``."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    text = F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch).cast("string")
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
+    text = F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc).cast("string")
     return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))

@@ -24,7 +24,7 @@ LEAST_SHARE = 0.001
 
 
 def describe_attempts(logins: DataFrame) -> DataFrame:
-    """Each attempt with its band of hours, its address and its band of time since the one before."""
+    """Each attempt with its band of hours, its address and the band of the pause before it."""
     timed = account_timeline(logins).scan(last_ts=EarlierMax(F.col("ts"))).rows
     pause = micros_between("last_ts", "ts") / micros(SECOND)
     values = {

@@ -21,7 +21,7 @@ def train_classifier(
     One featherweight example of each class acts as a prior, so there is a model even when the
     examples are all of one class, or there are none.
     """
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
         *[F.lit(0.0)] * len(features), F.col("id").cast("double"), F.lit(0.01)
     )
     weighted = examples.select(*features, F.col("label").cast("double"), F.lit(1.0).alias("weight"))
@@ -40,12 +40,12 @@ def score_users(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def evaluate_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """One row: the ``positives``, the ``negatives``, and the ROC ``auc`` if there are both."""
-    judged = scores.join(labels, "user_id").select("score", F.col("label").cast("double"))
-    positives, negatives = judged.agg(*[F.count_if(F.col("label") == c) for c in (1, 0)]).first()
+    known = scores.join(labels, "user_id").select("score", F.col("label").cast("double"))
+    positives, negatives = known.agg(*[F.count_if(F.col("label") == c) for c in (1, 0)]).first()
     auc = None
     if positives and negatives:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(judged)
-    return scores.sparkSession.range(0, 1, 1, 1).select(
+        auc = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(known)
+    return scores.sparkSession.range(1, numPartitions=1).select(
         F.lit(positives).cast("long").alias("positives"),
         F.lit(negatives).cast("long").alias("negatives"),
         F.lit(auc).cast("double").alias("auc"),

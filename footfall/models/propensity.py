@@ -8,11 +8,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.events import CART, FAVOURITE, PURCHASE, VIEW, having, is_behavior
+from footfall.analytics.events import BEHAVIORS, CART, PURCHASE, having, is_behavior
 from footfall.functions.times import DAY, micros, micros_between
 from footfall.models.classifier import train_classifier
 
-BEHAVIORS = {"views": VIEW, "favourites": FAVOURITE, "carts": CART, "purchases": PURCHASE}
 FEATURES = (*BEHAVIORS, "cart_rate", "purchase_rate")
 HALF_LIFE = 2 * DAY
 PRIOR_ACTIONS = 10

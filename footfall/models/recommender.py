@@ -9,7 +9,7 @@ to the history, without scoring every item for every user.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from footfall.operators.ranking import first_rows
 from footfall.operators.skew import attach_totals, lookup
 from footfall.operators.timeline import RunningCount, Timeline, small_table
+from footfall.session import shuffle_partitions
 from footfall.sinks.scratch import Stage, store
 
 # Part of all browsing ignores taste: this many items, plus this share of a user's history.
 AIMLESS_ITEMS = 2.0
 AIMLESS_SHARE = 0.5
 
+PLACES_PER_STRETCH = 1_000
+
 _WHOLE_SHOP = "all"
 _NO_CATEGORY = "unknown"
 
@@ -50,13 +53,12 @@ class Recommender:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Recommender:
         """Read a stored model."""
-        return cls(*[spark.read.parquet(f"{path}/{name}") for name in ("seen", "shelves", "tastes")])
+        return cls(*[spark.read.parquet(f"{path}/{table.name}") for table in fields(cls)])
 
     def recommend(self, top: int = 10, personal: bool = True) -> DataFrame:
         """Each user's best unseen items. Without ``personal``, simply the most popular ones."""
         tastes = self.tastes if personal else self.tastes.where(F.col("shelf") == _WHOLE_SHOP)
-        places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("seen") + top))
-        wanted = tastes.select("user_id", "shelf", "lift", places.alias("place"))
+        wanted = _places_to_read(tastes, top)
         offers = lookup(wanted, self.shelves, ["shelf", "place"], salt_by="user_id").select(
             "user_id", "item_id", (F.col("viewers") * F.col("lift")).alias("score")
         )
@@ -69,6 +71,17 @@ class Recommender:
         return best.select("user_id", "rank_no", "item_id")
 
 
+def _places_to_read(tastes: DataFrame, top: int) -> DataFrame:
+    """Each ``place`` at the head of a user's shelves. A crawler's is spread in stretches."""
+    depth = F.col("seen") + top
+    starts = F.sequence(F.lit(1).cast("long"), depth, F.lit(PLACES_PER_STRETCH))
+    stretches = tastes.withColumn("start", F.explode(starts)).repartition(
+        shuffle_partitions(tastes.sparkSession), "user_id", "start"
+    )
+    places = F.sequence("start", F.least(F.col("start") + PLACES_PER_STRETCH - 1, depth))
+    return stretches.select("user_id", "shelf", "lift", F.explode(places).alias("place"))
+
+
 def _stock_shelves(seen: DataFrame) -> DataFrame:
     """Put each item on the shelf of its most common category, and on that of the whole shop."""
     items = Stage(

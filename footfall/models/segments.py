@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.events import having, is_behavior
-from footfall.models.propensity import BEHAVIORS
+from footfall.analytics.events import BEHAVIORS, having, is_behavior
 
 SEGMENTS = 4
 ATTEMPTS = 10
@@ -16,7 +15,8 @@ ATTEMPTS = 10
 
 def activity_points(behavior: DataFrame) -> DataFrame:
     """Every user's ``ln(1 + n)`` for the number of rows of each behaviour."""
-    scaled = [F.log1p(F.count_if(is_behavior(kind))).alias(name) for name, kind in BEHAVIORS.items()]
+    counts = {name: F.count_if(is_behavior(kind)) for name, kind in BEHAVIORS.items()}
+    scaled = [F.log1p(count).alias(name) for name, count in counts.items()]
     return having(behavior, "user_id").groupBy("user_id").agg(*scaled)
 
 
@@ -48,10 +48,9 @@ def _with_features(points: DataFrame) -> DataFrame:
 
 def _fit(distinct: DataFrame, segments: int) -> KMeansModel:
     """Cluster the distinct points, weighted by their users; start afresh if a segment is empty."""
+    learner = KMeans(k=segments, weightCol="users", maxIter=100, tol=1e-3)
     for seed in range(ATTEMPTS):
-        start = "random" if seed else "k-means||"
-        learner = KMeans(k=segments, weightCol="users", initMode=start, seed=seed, maxIter=100, tol=1e-3)
-        model = learner.fit(distinct)
+        model = learner.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(distinct)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return model

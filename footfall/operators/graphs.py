@@ -6,13 +6,11 @@ nodes is broadcast only if its measured size allows; otherwise the edges of hubs
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import SkewJoin, lookup
-from footfall.sinks.scratch import Stage
+from footfall.sinks.scratch import Stage, row_bytes
 
 STEPS_PER_STAGE = 6
 HOOKS_FOLLOWED = 4
@@ -22,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that has an edge (``src``, ``dst``) to another.
 
     Each pass hooks every node to its neighbour with the smallest hash, as in Borůvka's algorithm,
-    and contracts the trees that this forms. With fresh hashes the graph shrinks by a constant
+    and merges the trees that this forms. With fresh hashes the graph shrinks by a constant
     factor each time, so even a long chain takes few passes. A label is one of the nodes.
     """
     graph = Stage(_undirected(edges))
@@ -34,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             targets = merge.rows.toDF(end, f"new_{end}")
             moved = SkewJoin(graph.rows, [end]).join(moved, targets, table_bytes=merge.bytes)
-        graph = _succeed(graph, _undirected(moved.select("new_src", "new_dst").toDF("src", "dst")))
+        graph = _replace(graph, _undirected(moved.select("new_src", "new_dst").toDF("src", "dst")))
 
     labels, labels_bytes = graph.rows.toDF("node", "component"), 0
     for merge in reversed(merges):
@@ -67,7 +65,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(*ordered).distinct()
 
 
-def _succeed(stage: Stage, rows: DataFrame, **measures: Column) -> Stage:
+def _replace(stage: Stage, rows: DataFrame, **measures: Column) -> Stage:
     successor = Stage(rows, **measures)
     stage.discard()
     return successor
@@ -95,16 +93,18 @@ def bipartite_core(links: DataFrame, degrees: dict[str, str], min_links: int) ->
 
 def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The least number of edges (``depth``) from any origin to every ``node`` it can reach."""
-    reached = Stage(origins.toDF("node").distinct().withColumn("depth", F.lit(0)))
     by_source = SkewJoin(edges, ["src"])
-    for depth in itertools.count():
-        known = reached.size
+    reached = Stage(origins.toDF("node").distinct().withColumn("depth", F.lit(0)))
+    depth, frontier_bytes = 0, reached.bytes
+    while frontier_bytes:
         frontier = reached.rows.where(F.col("depth") == depth).select(F.col("node").alias("src"))
-        steps = by_source.join(edges, frontier, "left_semi", reached.bytes)
-        candidates = reached.rows.union(steps.select("dst", F.lit(depth + 1)))
-        reached = _succeed(reached, candidates.groupBy("node").agg(F.min("depth").alias("depth")))
-        if reached.size == known:
-            break
+        steps = by_source.join(edges, frontier, "left_semi", frontier_bytes)
+        depth += 1
+        candidates = reached.rows.union(steps.select("dst", F.lit(depth)))
+        nearest = candidates.groupBy("node").agg(F.min("depth").alias("depth"))
+        new_bytes = F.sum(F.when(F.col("depth") == depth, row_bytes(nearest)))
+        reached = _replace(reached, nearest, frontier_bytes=new_bytes)
+        frontier_bytes = reached.measures["frontier_bytes"]
     return reached.rows
 
 
@@ -141,7 +141,8 @@ def page_rank(
                 F.col("node").alias("src"), F.try_divide("score", "out_weight").alias("share")
             )
             flows = by_source.join(moves.rows, shares, table_bytes=ranks.bytes).select(
-                F.col("dst").alias("node"), (F.col("share") * F.col("weight") * damping).alias("score")
+                F.col("dst").alias("node"),
+                (F.col("share") * F.col("weight") * damping).alias("score"),
             )
             scores = (
                 jumps.unionByName(flows, allowMissingColumns=True)
@@ -149,7 +150,7 @@ def page_rank(
                 .agg(*[F.sum(name).alias(name) for name in ("out_weight", "score", "previous")])
             )
         change = F.sum(F.abs(F.col("score") - F.col("previous")))
-        ranks = _succeed(ranks, scores, change=change, **masses)
+        ranks = _replace(ranks, scores, change=change, **masses)
 
     moves.discard()
     return ranks.rows.select("node", (F.col("score") / ranks.measures["total"]).alias("score"))

@@ -37,7 +37,8 @@ class PartnerInterval:
         at, none = F.unix_micros("ts"), F.lit(None).cast("long")
         slot_before = period_start(F.timestamp_micros(at - micros(self.length)), self.length)
         marks = F.stack(F.lit(2), period_start("ts", self.length), at, none, slot_before, none, at)
-        return self.merge(partners.select(*self.keys, marks.alias("slot", "latest", "next_earliest")))
+        marked = partners.select(*self.keys, marks.alias("slot", "latest", "next_earliest"))
+        return self.merge(marked)
 
     def merge(self, summaries: DataFrame) -> DataFrame:
         """Combine the summaries of several sets of partners."""
@@ -49,7 +50,8 @@ class PartnerInterval:
         """Add ``matched``: whether the summarised partners include one for the row."""
         start = F.unix_micros("ts") + micros(self.offset)
         slotted = rows.withColumn("slot", period_start(F.timestamp_micros(start), self.length))
-        matched = (F.col("latest") >= start) | (F.col("next_earliest") < start + micros(self.length))
+        end = start + micros(self.length)
+        matched = (F.col("latest") >= start) | (F.col("next_earliest") < end)
         return lookup(slotted, summary, [*self.keys, "slot"], "left").select(
             *rows.columns, F.coalesce(matched, F.lit(False)).alias("matched")
         )

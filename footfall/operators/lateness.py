@@ -1,4 +1,4 @@
-"""Lateness judged row by row, so that it does not depend on where batches are cut.
+"""Lateness decided row by row, so that it does not depend on where batches are cut.
 
 Spark's own watermark moves once per micro-batch. A row's *clock* is finer: the greatest event time
 among all rows that arrived before it. The same rule then holds on a stream and on stored history.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.session import shuffle_partitions
+from footfall.sinks.scratch import Stage
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 65_536
@@ -107,7 +108,8 @@ class SkewJoin:
             return rows.join(F.broadcast(table), keys, how)
         if not self._hot:
             return rows.join(table, keys, how)
-        copies = table.withColumns({key: table[key].cast(rows.schema[key].dataType) for key in keys})
+        same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+        copies = table.withColumns(same_types)
         for name, edge in _SALT_RANGE.items():
             copies = self._hot.with_slice(copies, name, [F.lit(edge)])
         copies = copies.withColumn(_SALT, F.explode(F.sequence(*_SALT_RANGE))).drop(*_SALT_RANGE)
@@ -130,12 +132,6 @@ def lookup(
 def attach_totals(
     rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to the totals of their few, large groups, such as one total per day.
-
-    Every such group is hot, so each total is copied once per shuffle partition and the rows pick
-    a copy by their content. Spark broadcasts the copies if it measures them to be small.
-    """
-    salts = shuffle_partitions(rows.sparkSession)
-    copies = totals.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    """Join rows to the totals of their groups, such as one per day, after measuring those."""
+    measured = Stage(totals)
+    return lookup(rows, measured.rows, keys, how, measured.bytes)

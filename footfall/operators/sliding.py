@@ -19,6 +19,8 @@ from footfall.functions.times import floor_div, micros
 from footfall.operators.ranking import first_rows
 from footfall.session import shuffle_partitions
 
+MAX_LANES = 1_024
+
 
 @dataclass(frozen=True)
 class SlidingWindow:
@@ -86,7 +88,9 @@ def once_per_member(spans: DataFrame, keys: Sequence[str], member: str) -> DataF
     )
 
 
-def clip_spans(spans: DataFrame, first: Column | None = None, last: Column | None = None) -> DataFrame:
+def clip_spans(
+    spans: DataFrame, first: Column | None = None, last: Column | None = None
+) -> DataFrame:
     """Restrict spans to a range of windows, which may be open on either side."""
     if first is not None:
         spans = spans.withColumn("first", F.greatest("first", first))
@@ -95,12 +99,6 @@ def clip_spans(spans: DataFrame, first: Column | None = None, last: Column | Non
     return spans.where(F.col("first") <= F.col("last"))
 
 
-def covered_windows(spans: DataFrame, window: SlidingWindow) -> DataFrame:
-    """The ``window_end`` of every window that some span covers."""
-    numbers = spans.select("first", "last").distinct().select(F.explode(F.sequence("first", "last")))
-    return numbers.distinct().select(window.end(F.col("col")).alias("window_end"))
-
-
 def window_counts(
     spans: DataFrame, keys: Sequence[str], window: SlidingWindow, count: str
 ) -> DataFrame:
@@ -110,15 +108,23 @@ def window_counts(
     return _sweep(pieces, partition, window, count).select("window_end", *keys, count)
 
 
+def touched_pieces(
+    fresh: DataFrame, stored: DataFrame, keys: Sequence[str], window: SlidingWindow
+) -> DataFrame:
+    """All spans, cut to the blocks in which their key has a ``fresh`` one, marked by ``news``."""
+    partition = [*keys, "block"]
+    additions = split_spans(fresh, window.overlap).withColumn("news", F.lit(1))
+    earlier = split_spans(stored, window.overlap).withColumn("news", F.lit(0))
+    blocks = additions.select(*partition).distinct()
+    return additions.unionByName(earlier.join(blocks, partition, "left_semi"))
+
+
 def changed_counts(
     fresh: DataFrame, stored: DataFrame, keys: Sequence[str], window: SlidingWindow, count: str
 ) -> DataFrame:
     """:func:`window_counts` of both sets of spans, but only where a ``fresh`` span adds to them."""
     partition = [*keys, "block"]
-    additions = split_spans(fresh, window.overlap).withColumn("news", F.lit(1))
-    earlier = split_spans(stored, window.overlap).withColumn("news", F.lit(0))
-    earlier = earlier.join(additions.select(*partition).distinct(), partition, "left_semi")
-    pieces = _spread(additions.unionByName(earlier), partition)
+    pieces = _spread(touched_pieces(fresh, stored, keys, window), partition)
     return _sweep(pieces, partition, window, count, "news").select("window_end", *keys, count)
 
 
@@ -136,11 +142,11 @@ def window_ranking(
     it is expanded to single windows. The lanes also spread a crowded period over the cluster.
     """
     length = max(1, window.overlap // 2)
-    lanes = max(1, shuffle_partitions(spans.sparkSession) // 2)
+    lanes = min(max(1, shuffle_partitions(spans.sparkSession) // 2), MAX_LANES)
     heat = [*groups, "block", "lane"]
     pieces = split_spans(spans, length).withColumn("lane", F.pmod(F.xxhash64(key), F.lit(lanes)))
     contenders = _contenders(_spread(pieces, heat), heat, key, length, top)
-    counts = _sweep(contenders, [key, *heat], window, count).select("window_end", *groups, key, count)
+    counts = _sweep(contenders, [key, *heat], window, count)
     ranked = first_rows(counts, ["window_end", *groups], [F.desc(count), key], top)
     return ranked.select("window_end", *groups, "rank_no", key, count)
 
@@ -165,7 +171,8 @@ def _contenders(
     """Drop the keys that ``top`` others beat in every window of their block.
 
     A key's count is at least the weight of its pieces that cover the whole block, and at most the
-    weight of all its pieces, so the test is exact.
+    weight of all its pieces, so the test is exact. The list of a key's pieces is bounded by the
+    window's shape, as there is one for each distinct span and not for each row.
     """
     covers_block = F.col("last") - F.col("first") == length - 1
     bounds = pieces.groupBy(key, *heat).agg(

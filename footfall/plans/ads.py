@@ -23,6 +23,17 @@ def ad_clicks_tagged(spark: SparkSession, data_dir: str, output: str | None = No
     return tagged.select("seq", "user_id", "ad_id", "ts", "click_no", "status")
 
 
+def ad_clicks_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks that may be billed: each user's first hundred per ad and day."""
+    passed = ads.passed_clicks(read_table(spark, data_dir, "ad_click_log"))
+    return passed.select("seq", "user_id", "ad_id", "province", "city", "ts")
+
+
+def ad_blacklist_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One warning for every user, ad and day of stored history that is over the cap."""
+    return ads.cap_warnings(ads.tag_clicks(read_table(spark, data_dir, "ad_click_log")))
+
+
 def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped clicks per province in the past hour, every five seconds."""
     return ads.province_counts(read_table(spark, data_dir, "ad_click_log"))

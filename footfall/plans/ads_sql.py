@@ -37,6 +37,15 @@ AD_CLICKS_TAGGED = f"""
     FROM {_STORED}
 """
 
+AD_CLICKS_CAPPED = f"""
+    SELECT seq, user_id, ad_id, province, city, make_timestamp(t) AS ts
+    FROM {_STORED} WHERE click_no <= 100
+"""
+
+AD_BLACKLIST_WARNINGS = f"""
+    SELECT seq, user_id, ad_id, ts, {_WARNING} FROM ({AD_CLICKS_TAGGED}) WHERE click_no = 101
+"""
+
 AD_CLICKS_BY_PROVINCE = _by_province(_STORED)
 
 AD_CLICKS_BY_PROVINCE_FROM_LINES = _by_province(_STREAMED)

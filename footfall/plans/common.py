@@ -22,9 +22,16 @@ def table_feed(data_dir: str, name: str) -> FileFeed:
     return FileFeed(table_path(data_dir, name))
 
 
+def job_at(
+    job: type[StreamJob], spark: SparkSession, feed: Feed, output: str | None, **settings: Any
+) -> StreamJob:
+    """A job that keeps its tables and its checkpoint in one folder."""
+    folder = output_dir(spark, output)
+    return job(spark, feed, folder, f"{folder}/_checkpoint", **settings)
+
+
 def run_to_end(
     job: type[StreamJob], spark: SparkSession, feed: Feed, output: str | None, **settings: Any
 ) -> DataFrame:
     """Stream an input that is complete through a job, and read back what the job stored."""
-    folder = output_dir(spark, output)
-    return job(spark, feed, folder, f"{folder}/_checkpoint", **settings).finish()
+    return job_at(job, spark, feed, output, **settings).finish()

@@ -54,7 +54,9 @@ def reached_within(wait: int) -> str:
 
 def counts(windows: str, key: str, count: str, where: str = "true") -> str:
     """Rows per window and key."""
-    return f"SELECT window_end, {key}, count(*) AS {count} FROM {windows} WHERE {where} GROUP BY ALL"
+    return f"""
+        SELECT window_end, {key}, count(*) AS {count} FROM {windows} WHERE {where} GROUP BY ALL
+    """
 
 
 def ranking(counted: str, key: str, count: str, top: int, groups: str = "window_end") -> str:
@@ -107,7 +109,9 @@ def well_formed(parsed: str) -> str:
 _ACCESS_TIME = "try_strptime(f[4], '%d/%m/%Y:%H:%M:%S')"
 
 BEHAVIOR_LINES = _behavior("behavior_lines")
-BEHAVIOR_MESSAGES = _behavior("(SELECT DISTINCT *, try(decode(payload)) AS raw_line FROM behavior_topic)")
+BEHAVIOR_MESSAGES = _behavior(
+    "(SELECT DISTINCT *, try(decode(payload)) AS raw_line FROM behavior_topic)"
+)
 AD_CLICK_LINES = _parsed(
     "ad_click_lines",
     separator=",",

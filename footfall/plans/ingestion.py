@@ -7,11 +7,12 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.plans.common import output_dir, table_feed
+from footfall.plans.common import job_at, output_dir, table_feed
 from footfall.sinks.scratch import store
 from footfall.sources import formats
 from footfall.sources.tables import read_table
 from footfall.streaming import ingestion
+from footfall.streaming.job import StreamJob
 
 LINE_TABLES = {
     "behavior_lines": formats.BEHAVIOR,
@@ -22,10 +23,9 @@ LINE_TABLES = {
 
 
 def _load(
-    job: type[ingestion.IngestJob], spark: SparkSession, data_dir: str, table: str, output: str | None
+    job: type[StreamJob], spark: SparkSession, data_dir: str, table: str, output: str | None
 ) -> DataFrame:
-    folder = output_dir(spark, output)
-    return job(spark, table_feed(data_dir, table), folder, f"{folder}/_checkpoint").catch_up()
+    return job_at(job, spark, table_feed(data_dir, table), output).catch_up()
 
 
 def ingest_behavior(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

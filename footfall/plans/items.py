@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics import ads, items
 from footfall.analytics.events import views
-from footfall.plans.common import output_dir, run_to_end, table_feed
+from footfall.plans.common import job_at, output_dir, run_to_end, table_feed
 from footfall.sinks.counts import SlidingCountTable
 from footfall.sinks.files import Location
 from footfall.sinks.text import store_reports
@@ -84,9 +84,8 @@ def hot_items_live_subscription(
     ``output`` belongs to the group and holds its offsets, so each call reads only newer messages.
     Give ``topic`` to read from a broker; without it, the stored copy of the topic stands in.
     """
-    folder = output_dir(spark, output)
     feed = topic or StoredTopicFeed(table_path(data_dir, "behavior_topic"))
-    return HotItemsJob(spark, feed, folder, f"{folder}/_checkpoint").catch_up()
+    return job_at(HotItemsJob, spark, feed, output).catch_up()
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

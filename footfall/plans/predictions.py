@@ -1,6 +1,7 @@
-"""Training the models on stored history, and judging them on what came after the cutoff.
+"""Training the models on stored history, and testing them on what came after the cutoff.
 
-Each query stores its ``model``, its predictions and a one-row JSON ``evaluation`` under ``output``.
+Under ``output`` the queries store their ``model``, and a one-row JSON ``evaluation`` if there is
+held-out data to compare with.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ def purchase_propensity(
     behavior = read_table(spark, data_dir, "user_behavior")
     model = propensity.train_propensity(behavior, cutoff)
     model.save(f"{folder}/model")
-    scores = store(score_users(model, propensity.user_features(behavior, cutoff)), f"{folder}/scores")
+    features = propensity.user_features(behavior, cutoff)
+    scores = store(score_users(model, features), f"{folder}/scores")
     outcomes = propensity.with_outcomes(scores.select("user_id"), behavior, cutoff)
     evaluate_scores(scores, outcomes).write.json(f"{folder}/evaluation")
     return scores
@@ -90,7 +92,8 @@ def traffic_forecast(
     actual = forecast.hourly_views(behavior, cutoff, days=1)
     forecast.evaluate_forecast(expected, history, actual).write.json(f"{folder}/evaluation")
     hour_end = F.unix_micros(F.lit(cutoff)) + (F.col("hour") + 1) * micros(HOUR)
-    return expected.select("category_id", F.timestamp_micros(hour_end).alias("window_end"), "forecast")
+    window_end = F.timestamp_micros(hour_end).alias("window_end")
+    return expected.select("category_id", window_end, "forecast")
 
 
 def login_anomaly_scores(

@@ -24,7 +24,9 @@ def _curve(views: str, order: str) -> str:
     """
 
 
-UNIQUE_VISITORS = f"SELECT window_end, count(DISTINCT user_id) AS visitors FROM {_HOURLY} GROUP BY ALL"
+UNIQUE_VISITORS = f"""
+    SELECT window_end, count(DISTINCT user_id) AS visitors FROM {_HOURLY} GROUP BY ALL
+"""
 
 BITMAP_VISITORS = _bitmap_counts(HOUR)
 
@@ -43,7 +45,9 @@ BITMAP_SIZE_ERROR = f"""
 
 RUNNING_VISITORS = _curve(_HOURLY, "t, seq")
 
-RUNNING_VISITORS_FROM_LINES = f"SELECT * EXCLUDE (bit_position) FROM ({_curve(_HOURLY_LINES, 'seq')})"
+RUNNING_VISITORS_FROM_LINES = f"""
+    SELECT seq, window_end, visitors FROM ({_curve(_HOURLY_LINES, "seq")})
+"""
 
 UNIQUE_VISITORS_FROM_LINES = f"""
     SELECT window_end, count(DISTINCT user_id) AS visitors

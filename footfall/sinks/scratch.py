@@ -58,7 +58,7 @@ class Stage:
         self._location = Location(spark, scratch_dir(spark, "stage"))
         self._location.publish(functools.partial(write_parquet, rows))
         self.rows = spark.read.schema(rows.schema).parquet(self._location.path)
-        measures.update(size=F.count("*"), bytes=F.sum(_row_bytes(rows)))
+        measures.update(size=F.count("*"), bytes=F.sum(row_bytes(rows)))
         measured = self.rows.agg(*[measure.alias(name) for name, measure in measures.items()])
         self.measures: dict[str, Any] = measured.first().asDict()
         self.size: int = self.measures["size"]
@@ -69,7 +69,7 @@ class Stage:
         self._location.discard()
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def row_bytes(rows: DataFrame) -> Column:
     """The width of a flat row: a word for each column and one for the nulls, plus its text."""
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)

@@ -7,19 +7,22 @@ does nothing, and a replayed batch can read exactly what it saw the first time.
 from __future__ import annotations
 
 import functools
-import operator
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.times import MINUTE, micros, period_no
+from footfall.functions.times import DAY, END_OF_TIME, MINUTE, micros, period_no
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import write_parquet
 
+# Half-open ranges of epoch microseconds.
+TimeRanges = Sequence[tuple[int, int]]
+
 MERGE_EVERY = 16
+MERGE_LEVELS = 3
 
 # A read near some times lists the periods that hold them, and filters on a few ranges of those.
 NEAR_PERIOD = 10 * MINUTE
@@ -46,8 +49,7 @@ class BatchTable:
 
     def batch_ids(self) -> list[int]:
         """The batches written so far, in order."""
-        names = [name.partition("=") for name in self.folder.names()]
-        return sorted(int(number) for column, _, number in names if column == "batch_id")
+        return _partition_numbers(self.folder, "batch_id")
 
     def labels(self) -> list[str]:
         """The labels of the batches that were given one."""
@@ -77,12 +79,11 @@ class BatchTable:
 
 
 class HistoryTable(BatchTable):
-    """A table that its job reads back in every batch, without reading all of it.
+    """A table that its job reads back in every batch, at a cost that does not grow with its age.
 
-    Reads are limited to ranges of the ``time`` column, which Parquet's statistics turn into skipped
-    data. To keep the number of files low, every ``MERGE_EVERY`` batches are also copied into one
-    folder under ``_merged``, and so are every ``MERGE_EVERY`` of those. ``reduce`` combines the
-    rows of several batches.
+    Every ``MERGE_EVERY`` batches are also copied into one folder under ``_merged``, and so are
+    every ``MERGE_EVERY`` of those. The copies are sorted by the ``time`` column and laid out by
+    day, so a read of some times opens only their days. ``reduce`` combines several batches' rows.
     """
 
     def __init__(
@@ -99,27 +100,22 @@ class HistoryTable(BatchTable):
     def write(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
         """Add a batch, unless it is there already. Batches are numbered from 0 without gaps."""
         super().write(rows, batch_id, label)
-        length = 1
-        while (batch_id + 1) % (length * MERGE_EVERY) == 0:
-            length *= MERGE_EVERY
-        if length > 1:
-            first = batch_id + 1 - length
-            merged = self._read_range(first, batch_id).hint("rebalance")
-            merged = merged.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            in_order = merged.sortWithinPartitions(self._time or self.columns[0])
-            target = self.folder / f"_merged/{first}-{batch_id}"
-            target.publish(functools.partial(write_parquet, in_order))
-
-    def read(self, before: int | None = None, during: Column | None = None) -> DataFrame:
-        """The table as it was ``before`` a batch, or is now; ``during`` is a condition on time."""
+        lengths = [MERGE_EVERY**level for level in range(1, MERGE_LEVELS + 1)]
+        if due := [length for length in lengths if (batch_id + 1) % length == 0]:
+            self._merge(batch_id + 1 - max(due), batch_id)
+
+    def read(self, before: int | None = None, during: TimeRanges | None = None) -> DataFrame:
+        """The table as it is, or was ``before`` a batch; all of it, or ``during`` some times."""
         last = max(self.batch_ids(), default=-1) if before is None else before - 1
         return self._read_range(0, last, during)
 
     def read_since(self, before: int, moment: int | None) -> DataFrame:
         """The rows from a moment in epoch microseconds on; without one, all rows."""
-        return self.read(before, None if moment is None else self._from(moment))
+        return self.read(before, None if moment is None else [(moment, END_OF_TIME)])
 
-    def read_near(self, before: int, times: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
+    def read_near(
+        self, before: int, times: DataFrame, reach: timedelta = timedelta(0)
+    ) -> DataFrame:
         """At least the rows within ``reach`` of any timestamp in a DataFrame of one column."""
         if before == 0:
             return self.read(before)
@@ -128,36 +124,62 @@ class HistoryTable(BatchTable):
         if len(numbers) > MAX_PERIODS:
             return self.read(before)
         length, margin = micros(NEAR_PERIOD), micros(reach)
-        ranges = [
-            self._from(first * length - margin) & ~self._from((last + 1) * length + margin)
+        during = [
+            (first * length - margin, (last + 1) * length + margin)
             for first, last in covering_ranges(numbers, MAX_RANGES)
         ]
-        return self.read(before, functools.reduce(operator.or_, ranges, F.lit(False)))
+        return self.read(before, during)
 
-    def _from(self, moment: int) -> Column:
-        return F.expr(f"`{self._time}` >= timestamp_micros({moment}L)")
+    def _merge(self, first: int, last: int) -> None:
+        day_no = period_no(self._time, DAY) if self._time else F.lit(0)
+        merged = self._read_range(first, last).withColumns(
+            {"batch_id": F.lit(last).cast("long"), "day_no": day_no}
+        )
+        in_order = merged.orderBy("day_no", self._time or self.columns[0], *self.columns)
+        target = self.folder / f"_merged/{first}-{last}"
+        target.publish(lambda path: write_parquet(in_order, path, "day_no"))
 
-    def _read_range(self, first: int, last: int, during: Column | None = None) -> DataFrame:
+    def _read_range(self, first: int, last: int, during: TimeRanges | None = None) -> DataFrame:
         """Read the batches of a range from as few folders as possible."""
         names = (self.folder / "_merged").names() if last + 1 >= MERGE_EVERY else []
         merges = sorted(tuple(map(int, name.split("-"))) for name in names if name[0].isdigit())
         longest = {start: end for start, end in merges if end <= last}
-        parts, singles = [], []
+        copies, singles = [], []
         while first <= last:
             if first in longest:
-                path = f"{self.folder.path}/_merged/{first}-{longest[first]}"
-                parts.append(self._spark.read.schema(self._stored_schema).parquet(path))
+                copies.append(self.folder / f"_merged/{first}-{longest[first]}")
             else:
                 singles.append(first)
             first = longest.get(first, first) + 1
-        rows = functools.reduce(DataFrame.unionByName, parts, self.read_batches(singles))
+
+        rows = self.read_batches(singles)
+        if days := [day for copy in copies for day in _day_folders(copy, during)]:
+            rows = rows.unionByName(self._spark.read.schema(self._stored_schema).parquet(*days))
         if during is not None:
-            rows = rows.where(during)
-        if self._reduce and len(parts) + len(singles) > 1:
+            conditions = [
+                f"`{self._time}` BETWEEN timestamp_micros({start}) AND timestamp_micros({end - 1})"
+                for start, end in during
+            ]
+            rows = rows.where(" OR ".join(conditions) or "false")
+        if self._reduce and len(copies) + len(singles) > 1:
             rows = self._reduce(rows)
         return rows.select(*self.columns)
 
 
+def _day_folders(copy: Location, during: TimeRanges | None) -> list[str]:
+    length = micros(DAY)
+    return [
+        f"{copy.path}/day_no={day}"
+        for day in _partition_numbers(copy, "day_no")
+        if during is None or any(start // length <= day <= end // length for start, end in during)
+    ]
+
+
+def _partition_numbers(folder: Location, column: str) -> list[int]:
+    names = [name.partition("=") for name in folder.names()]
+    return sorted(int(number) for name, _, number in names if name == column)
+
+
 def covering_ranges(numbers: Sequence[int], most: int) -> list[tuple[int, int]]:
     """At most ``most`` inclusive ranges that cover sorted numbers, leaving out the widest gaps."""
     gaps = [(low, high) for low, high in zip(numbers, numbers[1:]) if high > low + 1]
@@ -186,7 +208,7 @@ class KeyedTable(HistoryTable):
             changes = changes.select(*self.columns).union(deletions.select(*self.columns))
         self.write(changes, batch_id)
 
-    def read(self, before: int | None = None, during: Column | None = None) -> DataFrame:
+    def read(self, before: int | None = None, during: TimeRanges | None = None) -> DataFrame:
         return super().read(before, during).where("NOT deleted").drop("deleted")
 
     def _latest(self, versions: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ class AdBlacklistJob(ClickCapJob):
 
 @dataclass(kw_only=True)
 class AdStatisticsJob(ClickCapJob):
-    """From ad click lines to the capped clicks per province and sliding window, and the warnings."""
+    """From ad click lines to capped clicks per province and sliding window, and to warnings."""
 
     window: timedelta = ads.PROVINCE_WINDOW.size
     slide: timedelta = ads.PROVINCE_WINDOW.slide
@@ -85,7 +85,8 @@ class AdStatisticsJob(ClickCapJob):
     def open(self) -> None:
         super().open()
         windows = SlidingWindow(self.window, self.slide)
-        self.counts = SlidingCountTable(self.outputs / "counts", "province string", "clicks", windows)
+        folder = self.outputs / "counts"
+        self.counts = SlidingCountTable(folder, "province string", "clicks", windows)
 
     def take_passed(self, clicks: DataFrame, batch: Batch) -> None:
         self.counts.add(clicks, batch.id)

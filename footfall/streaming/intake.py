@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ class LineIntake:
     """Sorts parsed lines into records and a ``quarantine`` table, or fails if ``strict``."""
 
     schema = LINES
+    arrival: Sequence[str] = ("seq",)
 
     def __init__(self, outputs: Location, strict: bool = False) -> None:
         self.quarantine = BatchTable(outputs / "quarantine", f"{self.schema}, reason string")
@@ -59,6 +62,7 @@ class MessageIntake(LineIntake):
     """
 
     schema = MESSAGES
+    arrival = ("broker_ts", "partition_id", "msg_offset")
     _KEYS = ("partition_id", "broker_period")
 
     def __init__(

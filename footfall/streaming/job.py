@@ -19,15 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import SECOND, interval_text
+from footfall.functions.times import END_OF_TIME, SECOND, interval_text, micros
 from footfall.session import STATE_STORE_SETTINGS, default_settings
 from footfall.sinks.files import Location
 from footfall.sinks.tables import BatchTable, no_rows
 from footfall.sources.feeds import Feed
 
-# The clock of a finished job's last batch, which is past every window and deadline.
-END_OF_TIME = 2**62
-
 logger = logging.getLogger(__name__)
 
 
@@ -36,7 +33,10 @@ class JobError(RuntimeError):
 
 
 class Batch:
-    """One micro-batch: its number, its cached DataFrames, and a ``memo`` for the next one."""
+    """One micro-batch: its number, its cached DataFrames, and a ``memo`` for the next one.
+
+    In the last batch of a finished job the clock is past every window and deadline.
+    """
 
     def __init__(self, batch_id: int, previous: dict[str, int], is_last: bool) -> None:
         self.id = batch_id
@@ -55,6 +55,10 @@ class Batch:
         """The greatest event time so far, in epoch microseconds."""
         return self.memo.get("clock")
 
+    def behind_old_clock(self, age: timedelta) -> int | None:
+        """The moment ``age`` before :attr:`clock_before`, if there is one."""
+        return None if self.clock_before is None else self.clock_before - micros(age)
+
     def advance_clock(self, moment: int | None) -> None:
         """Move the clock to a moment, if that is later."""
         if moment is not None and (self.clock is None or moment > self.clock):

@@ -81,7 +81,7 @@ class LoginWarningJob(StreamJob):
 
 @dataclass(kw_only=True)
 class LoginFailJob(LoginWarningJob):
-    """Warn about every two failed logins of one user in a row that are less than ``within`` apart."""
+    """Warn about every two failed logins of one user in a row, less than ``within`` apart."""
 
     within: timedelta = logins.QUICK_RETRY
 
@@ -99,7 +99,7 @@ class LoginFailJob(LoginWarningJob):
 
 @dataclass(kw_only=True)
 class LoginSequenceJob(LoginWarningJob):
-    """Warn about two failures, optionally some successes, a non-failure and then a later failure."""
+    """Warn about two failures, optionally some successes, a non-failure and a later failure."""
 
     successes: int = logins.SUCCESSES_BETWEEN
 
@@ -123,7 +123,8 @@ class LoginSequenceJob(LoginWarningJob):
             event_no=RunningCount(),
             success_no=RunningCount(logins.succeeded()),
         )
-        numbered = batch.hold(timeline.rows.withColumn("is_pair", logins.ends_pair()).drop("before"))
+        numbered = timeline.rows.withColumn("is_pair", logins.ends_pair()).drop("before")
+        batch.hold(numbered)
         accounts = numbered.groupBy("user_id").agg(
             F.max(F.when(logins.failed(), F.col("success_no"))).alias("at_failure"),
             F.max(F.when(F.col("is_pair"), F.col("success_no"))).alias("at_pair"),
@@ -179,11 +180,10 @@ class LoginLockoutJob(StreamJob):
         self._archive.write(batch.hold_events(rows), batch.id)
         too_old = _older("ts", batch.clock_before, self.horizon)
         in_reach = ~_older("lock_ts", batch.clock_before, self.horizon)
-        edge = None if batch.clock_before is None else batch.clock_before - micros(self.horizon)
 
         events = rows.where(~too_old).union(self._recent.read(batch.id))
         found = logins.lockouts(events, self.failures).where(in_reach)
-        raised = self.lockouts.read_since(batch.id, edge)
+        raised = self.lockouts.read_since(batch.id, batch.behind_old_clock(self.horizon))
         stale = rows.where(too_old).select("user_id").union(self._stale.read(batch.id)).distinct()
 
         is_due = batch.is_last or (batch.id + 1) % self.recheck_every == 0
@@ -191,8 +191,10 @@ class LoginLockoutJob(StreamJob):
             archived = self._archive.read(batch.id + 1)
             histories = batch.hold(_of_accounts(archived, stale))
             events = _replace_accounts(events, stale, histories)
-            found = _replace_accounts(batch.hold(found), stale, logins.lockouts(histories, self.failures))
-            raised = _replace_accounts(raised, stale, _of_accounts(self.lockouts.read(batch.id), stale))
+            found_again = logins.lockouts(histories, self.failures)
+            found = _replace_accounts(batch.hold(found), stale, found_again)
+            ever_raised = _of_accounts(self.lockouts.read(batch.id), stale)
+            raised = _replace_accounts(raised, stale, ever_raised)
             stale = no_rows(self.spark, stale.schema)
 
         found, key = batch.hold(found), self.lockouts.key
@@ -207,7 +209,8 @@ class LoginLockoutJob(StreamJob):
         is_old = _older("ts", batch.clock, self.horizon)
         newest_first = [F.desc("ts"), F.desc("seq")]
         tail = first_rows(events.where(is_old), ["user_id"], newest_first, self.failures)
-        unbroken = F.bool_and(logins.failed()).over(Window.partitionBy("user_id").orderBy("rank_no"))
+        going_back = Window.partitionBy("user_id").orderBy("rank_no")
+        unbroken = F.bool_and(logins.failed()).over(going_back)
         runs = tail.withColumn("unbroken", unbroken).where("unbroken").select(*events.columns)
         return runs.union(events.where(~is_old))
 

@@ -46,13 +46,13 @@ class Matcher:
         candidates = rows.select(*waiting.columns).withColumn("is_new", F.lit(True))
         candidates = batch.hold(candidates.union(waiting.withColumn("is_new", F.lit(False))))
         summary = self._partners.read_near(batch.id + 1, candidates.select("ts"), reach)
-        judged = batch.hold(interval.match(candidates, summary))
+        checked = batch.hold(interval.match(candidates, summary))
         self.waiting.upsert(
-            judged.where("is_new AND NOT matched"),
+            checked.where("is_new AND NOT matched"),
             batch.id,
-            deleted=judged.where("matched AND NOT is_new"),
+            deleted=checked.where("matched AND NOT is_new"),
         )
-        return judged
+        return checked
 
 
 @dataclass(kw_only=True)
@@ -78,14 +78,14 @@ class AbandonedCartsJob(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         batch.hold_events(rows)
         carts, purchases = rows.where(is_behavior(CART)), rows.where(is_behavior(PURCHASE))
-        judged = self._matcher.advance(carts, purchases, batch)
+        checked = self._matcher.advance(carts, purchases, batch)
 
         was_due = self._is_due(batch.clock_before)
-        since = None if batch.clock_before is None else batch.clock_before - micros(self.within)
+        since = batch.behind_old_clock(self.within)
         waiting = self._matcher.waiting.read_since(batch.id + 1, since)
         now_due = waiting.where(self._is_due(batch.clock) & ~was_due)
-        came_overdue = judged.where(was_due).where("is_new AND NOT matched")
-        settled_late = judged.where(was_due).where("matched AND NOT is_new")
+        came_overdue = checked.where(was_due).where("is_new AND NOT matched")
+        settled_late = checked.where(was_due).where("matched AND NOT is_new")
         raised = now_due.union(came_overdue.select(*waiting.columns))
         self.alerts.upsert(raised, batch.id, deleted=settled_late)
 
@@ -108,7 +108,8 @@ class ClicksAfterViewJob(StreamJob):
 
     def open(self) -> None:
         offset = timedelta(microseconds=1) - self.within
-        self._matcher = Matcher(self.state, PartnerInterval(["user_id"], offset, self.within), _CLICK)
+        interval = PartnerInterval(["user_id"], offset, self.within)
+        self._matcher = Matcher(self.state, interval, _CLICK)
         self.clicks = BatchTable(self.outputs / "matched_clicks", _CLICK)
 
     def stream(self) -> DataFrame:
@@ -121,8 +122,8 @@ class ClicksAfterViewJob(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         batch.hold(rows)
-        judged = self._matcher.advance(rows.where("is_click"), rows.where("NOT is_click"), batch)
-        self.clicks.write(judged.where("matched"), batch.id)
+        checked = self._matcher.advance(rows.where("is_click"), rows.where("NOT is_click"), batch)
+        self.clicks.write(checked.where("matched"), batch.id)
 
     def result(self) -> DataFrame:
         return self.clicks.read()

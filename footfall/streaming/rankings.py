@@ -7,19 +7,19 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics import items, pages
 from footfall.analytics.events import views
-from footfall.functions.times import MILLISECOND, SECOND, micros
+from footfall.functions.times import MILLISECOND, SECOND
 from footfall.operators.lateness import Patience, with_clock
 from footfall.operators.ranking import first_rows
 from footfall.operators.sliding import (
     SlidingWindow,
     clip_spans,
-    covered_windows,
     row_spans,
+    touched_pieces,
     window_ranking,
 )
 from footfall.sinks.counts import SpanTable
@@ -35,7 +35,7 @@ _PLACE = ["window_end", "rank_no"]
 
 @dataclass(kw_only=True)
 class ClosingWindowsJob(StreamJob):
-    """Counts rows in sliding windows, and publishes each window from when it closes until it expires.
+    """Counts rows in sliding windows, and publishes each from when it closes until it expires.
 
     The state is the spans of the windows that have not expired, so it covers little more than one
     window's length however long the job runs.
@@ -65,8 +65,8 @@ class ClosingWindowsJob(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         spans = self.count(rows, batch).unionByName(self._alive.read(batch.id))
-        clock = F.lit(batch.clock).cast("long")
         if not batch.is_last:
+            clock = F.lit(batch.clock).cast("long")
             alive = clip_spans(batch.hold(spans), self.patience.first_alive(self.windows, clock))
             merged = alive.groupBy(*self._alive.columns[:-1]).agg(F.sum("weight").alias("weight"))
             self._alive.write(merged, batch.id)
@@ -75,10 +75,8 @@ class ClosingWindowsJob(StreamJob):
 
     def revisable(self, table: HistoryTable, batch: Batch) -> DataFrame:
         """What a table holds for the windows that had not expired when the batch began."""
-        since = batch.clock_before
-        if since is not None:
-            since -= micros(self.disorder + self.lateness)
-        return table.read_since(batch.id, since)
+        expired = batch.behind_old_clock(self.disorder + self.lateness)
+        return table.read_since(batch.id, expired)
 
     def write_reports(self, reports: DataFrame, batch: Batch, *order: str) -> None:
         """Write the batch's reports, already in ranges of windows, as text under ``reports``."""
@@ -91,21 +89,32 @@ class RankingJob(ClosingWindowsJob):
 
     key: ClassVar[str]
     measure: ClassVar[str]
+    intake: LineIntake
 
     def open(self) -> None:
         super().open()
         schema = f"window_end timestamp, rank_no int, {self.span_keys}, {self.measure} bigint"
         self.ranking = KeyedTable(self.outputs / "ranking", schema, _PLACE, time="window_end")
 
+    def counted(self, events: DataFrame) -> DataFrame:
+        """The events that count towards the ranking. The others only move the clock."""
+        return events
+
     @abstractmethod
     def render(self, ranking: DataFrame) -> DataFrame:
         """One report per window."""
 
+    def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        events = self.intake.accept(rows, batch)
+        stamped = with_clock(events, self.intake.arrival, start=batch.clock_before)
+        first = self.patience.first_accepted(self.windows)
+        return row_spans(self.counted(stamped), [self.key], self.windows, first)
+
     def publish(self, spans: DataFrame, batch: Batch) -> None:
         ranking = window_ranking(spans, self.key, self.windows, self.measure, self.top)
         if batch.id > 0:
-            ranking = batch.hold(ranking)
-            changes = ranking.join(self.revisable(self.ranking, batch), ranking.columns, "left_anti")
+            standing = self.revisable(self.ranking, batch)
+            changes = batch.hold(ranking).join(standing, ranking.columns, "left_anti")
             ranking = ranking.join(changes, "window_end", "left_semi")
         self.ranking.upsert(ranking, batch.id)
         published = in_window_ranges(self.ranking.read_batches([batch.id]))
@@ -134,11 +143,8 @@ class HotItemsJob(RankingJob):
     def stream(self) -> DataFrame:
         return self.feed.stream(self.spark, MESSAGES)
 
-    def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        events = self.intake.accept(rows, batch)
-        arrival = ["broker_ts", "partition_id", "msg_offset"]
-        viewed = views(with_clock(events, arrival, start=batch.clock_before))
-        return row_spans(viewed, [self.key], self.windows, self.patience.first_accepted(self.windows))
+    def counted(self, events: DataFrame) -> DataFrame:
+        return views(events)
 
     def render(self, ranking: DataFrame) -> DataFrame:
         return items.item_reports(ranking)
@@ -167,11 +173,6 @@ class HotPagesJob(PageWindowsJob, RankingJob):
     def stream(self) -> DataFrame:
         return formats.ACCESS.parse(self.feed.stream(self.spark, LINES))
 
-    def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        requests = self.intake.accept(rows, batch)
-        stamped = with_clock(requests, start=batch.clock_before)
-        return row_spans(stamped, [self.key], self.windows, self.patience.first_accepted(self.windows))
-
     def render(self, ranking: DataFrame) -> DataFrame:
         return pages.page_reports(ranking)
 
@@ -250,13 +251,11 @@ class LandedHotItemsJob(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         self._spans.add(rows, batch.id)
         fresh, stored = self._spans.fresh_and_nearby(batch.id)
-        viewed = fresh.select("item_id").distinct()
-        spans = fresh.union(stored.join(viewed, "item_id", "left_semi"))
+        touched = touched_pieces(fresh, stored, ["item_id"], self.windows)
         # These counts are whole wherever the batch changes them, and never too high elsewhere.
-        challengers = window_ranking(spans, "item_id", self.windows, "views", self.top)
-        holders = self.ranking.read_near(batch.id, fresh.select("first_end"), self.window)
-        known = challengers.join(covered_windows(fresh, self.windows), "window_end", "left_semi")
-        candidates = known.unionByName(holders).groupBy("window_end", "item_id")
+        challengers = window_ranking(touched, "item_id", self.windows, "views", self.top)
+        holders = self.ranking.read_near(batch.id, fresh.select("first_end"), 2 * self.window)
+        candidates = challengers.unionByName(holders).groupBy("window_end", "item_id")
         counts = candidates.agg(F.max("views").alias("views"))
         ranking = first_rows(counts, ["window_end"], [F.desc("views"), "item_id"], self.top)
         self.ranking.upsert(ranking.join(holders, ranking.columns, "left_anti"), batch.id)

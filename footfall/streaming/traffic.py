@@ -65,8 +65,8 @@ class UniqueVisitorsJob(StreamJob):
 class BitmapVisitorsJob(StreamJob):
     """From behaviour lines to a live visitor count per window, reported at every view.
 
-    ``bitmaps`` holds a bitmap of ``2 ** size_log2`` bits per window, ``counts`` each window's latest
-    count, and ``updates`` the count after every view. Users who share a bit count as one.
+    ``bitmaps`` holds a bitmap of ``2 ** size_log2`` bits per window, ``counts`` the latest
+    counts, and ``updates`` the count after every view. Users who share a bit count as one.
     """
 
     window: timedelta = HOUR
@@ -117,10 +117,11 @@ class ApproxVisitorsJob(StreamJob):
 
     def stream(self) -> DataFrame:
         viewed = views(self.feed.stream(self.spark, SCHEMAS["user_behavior"]), "user_id", "ts")
+        estimate = F.hll_sketch_estimate(visitor_sketch())
         return (
             watermarked(viewed, self.retention)
             .groupBy(F.window("ts", interval_text(self.window)))
-            .agg(F.count("*").alias("views"), F.hll_sketch_estimate(visitor_sketch()).alias("visitors"))
+            .agg(F.count("*").alias("views"), estimate.alias("visitors"))
             .select(F.col("window.end").alias("window_end"), "views", "visitors")
         )
 
@@ -157,8 +158,8 @@ class SlidingVisitorsJob(StreamJob):
         fresh, stored = self._spans.fresh_and_nearby(batch.id)
         known = stored.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
         covered_now = once_per_member(fresh.union(known), [], "user_id")
-        covered_before = once_per_member(known, [], "user_id").withColumn("weight", -F.col("weight"))
-        newcomers = covered_now.union(covered_before)
+        covered_before = once_per_member(known, [], "user_id")
+        newcomers = covered_now.union(covered_before.withColumn("weight", -F.col("weight")))
         viewed = fresh.groupBy("first", "last").agg(F.sum("weight").alias("weight"))
 
         so_far = self.counts.read_near(batch.id, fresh.select("first_end"), self.window)
@@ -178,7 +179,7 @@ class SlidingVisitorsJob(StreamJob):
 
 @dataclass(kw_only=True)
 class PageViewCountsJob(StreamJob):
-    """Keep a table of the latest request count per URL and sliding window, however late they come."""
+    """Keep a table of the latest request count per URL and window, with late rows of any age."""
 
     window: timedelta = pages.PAGE_WINDOW.size
     slide: timedelta = pages.PAGE_WINDOW.slide

@@ -19,6 +19,7 @@ ODD_IDS = [-1, 0, -(2**63), 2**63 - 1, 2**53 + 1, 2**53]
 URLS = ["/", "/a", "/A", "/a/", "/a?x=1,2", "/é", "/～", "/\U0001f600", '/"%s"', "/" + "x" * 900]
 STEPS_S = [0] * 6 + [1] * 6 + [2, 3, 3, 5, 5, 10, 60, 300]
 DELAYS_S = [0] * 40 + [1e-6, 0.5, 1, 2, 3, 3, 4, 5, 5.5, 6, 30, 61, 62, 400, 700, 3600, 9000]
+SPELLINGS = ["00{}", "+{}", " {}", "{} ", '"{}"', "{}.0", "\ufeff{}", "{}000", "{}\r", "", "٣"]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -128,13 +129,12 @@ def _access_fields(fields, ts):
 
 
 def _lines(rng, events, to_fields, separator):
-    spellings = ["00{}", "+{}", " {}", "{} ", '"{}"', "{}.0", "﻿{}", "{}000", "{}\r", "", "٣"]
     lines = []
     for seq, fields, ts, _ in events:
         parts = to_fields(fields, ts)
         if rng.random() < 0.08:
             position = rng.randrange(len(parts))
-            parts[position] = rng.choice(spellings).format(parts[position])
+            parts[position] = rng.choice(SPELLINGS).format(parts[position])
         if rng.random() < 0.04:
             parts = [*parts, "extra", ""][: rng.randrange(len(parts) + 3)]
         lines.append((seq, separator.join(parts)))

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,9 @@ from tests import awkward_shop
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, which no result may depend on."""
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    # Thousands of tiny queries run fastest without the JVM's optimising compiler.
+    options = "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+    os.environ.setdefault("_JAVA_OPTIONS", options)
     session = build_session(
         "footfall-tests",
         {
@@ -29,6 +32,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def started_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Runs a check for all selected cases of a parametrized test at once, and reports this one.
+
+    One small query leaves most cores idle, so independent cases share the session.
+    """
+
+    def run(check):
+        if request.node not in started_cases:
+            with ThreadPoolExecutor(min(6, os.cpu_count())) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        started_cases[case] = pool.submit(check, **case.callspec.params)
+        started_cases.pop(request.node).result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder that holds the sample tables at several sizes."""

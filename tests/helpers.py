@@ -24,14 +24,18 @@ def epoch(seconds):
     return int(at(seconds).timestamp())
 
 
-def tuples(result):
-    """The rows of a DataFrame or Arrow table as tuples, with all times in UTC."""
+def _in_utc(result):
     table = result if isinstance(result, pa.Table) else result.toArrow()
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
-    return list(zip(*[column.to_pylist() for column in columns]))
+    return pa.table(columns, table.column_names)
+
+
+def tuples(result):
+    """The rows of a DataFrame or Arrow table as tuples, with all times in UTC."""
+    return list(zip(*[column.to_pylist() for column in _in_utc(result).columns]))
 
 
 def assert_rows(result, expected):
@@ -50,9 +54,12 @@ def run_sql(data_dir, sql):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
-    assert_rows(result, tuples(expected))
+    """The result has the columns, types and rows that the SQL gives."""
+    found, expected = _in_utc(result), _in_utc(run_sql(data_dir, sql))
+    assert found.schema == expected.schema
+    order = [(name, "ascending") for name in found.column_names]
+    if not found.sort_by(order).equals(expected.sort_by(order)):
+        assert_rows(found, tuples(expected))
 
 
 def frame(spark, name, rows):

@@ -20,7 +20,8 @@ EVENT_TYPES = {"F": "fail", "S": "success", "o": None}
 
 @pytest.mark.parametrize("size_log2", [6, 29, 32])
 def test_positions_are_the_hash_of_the_decimal_text(spark, size_log2):
-    ids = [0, 2**63 - 1, -(2**63), *[s * (10**n + d) for n in range(19) for s in (1, -1) for d in (0, -1)]]
+    lengths = [10**digits + step for digits in range(19) for step in (0, -1)]
+    ids = [42, 543462, 2**63 - 1, -(2**63), *lengths, *[-user for user in lengths]]
     users = spark.createDataFrame([(user,) for user in [*ids, None]], "user_id bigint")
     expected = [
         (user, sum(ord(c) * 61**n for n, c in enumerate(reversed(str(user)))) % 2**size_log2)
@@ -60,6 +61,13 @@ def test_the_cap_warns_once_and_resets_at_midnight(spark):
     assert_rows(counts, [(1, 100, 0, 0), (2, 100, 1, 0), (3, 100, 1, 1), (4, 200, 2, 0)])
 
 
+def test_the_cap_can_count_in_arrival_order_without_a_reset(spark):
+    click_log = clicks(spark, {1: [86_400 * (70 - n) for n in range(70)]})
+    tagged = ads.tag_clicks(click_log, cap=2, day_of=None, order=["seq"])
+    kept = tagged.where("status <> 'drop'").select("seq", "status")
+    assert_rows(kept, [(0, "pass"), (1, "pass"), (2, "warn")])
+
+
 def test_a_purchase_goes_to_the_last_passed_click_of_under_a_day(spark):
     times = [-1, 0, 5, 86_400, 86_401]
     rows = [(seq, 1, None, None, "buy", at(time), at(time)) for seq, time in enumerate(times)]
@@ -88,8 +96,8 @@ def login_log(spark, histories, tmp_path_factory):
         for user, history in enumerate(histories)
         for index, letter in enumerate(history)
     ]
-    folder = write_tables({"login_log": as_table("login_log", rows)}, tmp_path_factory.mktemp("log"))
-    return read_table(spark, folder, "login_log")
+    tables = {"login_log": as_table("login_log", rows)}
+    return read_table(spark, write_tables(tables, tmp_path_factory.mktemp("log")), "login_log")
 
 
 def starts(histories, pattern):

@@ -17,7 +17,7 @@ BEHAVIOR_LINES = {
     "user_id,item_id,category_id,behavior,time": "bad_id",
     "9223372036854775808,1,1,pv,1": "bad_id",
     "7,1,2147483648,pv,1": "bad_id",
-    "﻿7,1,1,pv,1": "bad_id",
+    "\ufeff7,1,1,pv,1": "bad_id",
     " 7,1,1,pv,1": "bad_id",
     "7\n,1,1,pv,1": "bad_id",
     '"7",1,1,pv,1': "bad_id",

@@ -35,7 +35,8 @@ def stationary_scores(nodes, edges, damping=0.85):
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark, joins):
     chain, star = range(600), range(1000, 1400)
-    edges = [*zip(chain, chain[1:]), *[(1000, leaf) for leaf in star], (-1, 2**63 - 1), (5000, 5000)]
+    spokes = [(1000, leaf) for leaf in star]
+    edges = [*zip(chain, chain[1:]), *spokes, (-1, 2**63 - 1), (5000, 5000)]
     labels = dict(tuples(graphs.connected_components(edge_frame(spark, edges))))
     components = [{n for n in labels if labels[n] == label} for label in set(labels.values())]
     assert sorted(components, key=len) == [{-1, 2**63 - 1}, set(star), set(chain)]
@@ -70,6 +71,6 @@ def test_page_rank_with_a_hub_dead_ends_and_a_closed_loop(spark, joins):
 def test_item_browse_rank_is_the_stationary_distribution(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     viewed = common_sql.views("user_id", "item_id", "ts")
-    nodes = [item for (item,) in tuples(run_sql(data_dir, f"SELECT DISTINCT item_id FROM {viewed}"))]
+    nodes = run_sql(data_dir, f"SELECT DISTINCT item_id FROM {viewed}")["item_id"].to_pylist()
     expected = stationary_scores(nodes, tuples(run_sql(data_dir, journeys_sql.ITEM_MOVES)))
     assert dict(tuples(item_browse_rank(spark, data_dir))) == pytest.approx(expected, rel=1e-6)

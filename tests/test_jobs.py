@@ -58,7 +58,8 @@ def test_text_lines_are_numbered_by_file_and_line_across_splits_and_runs(spark,
     deliver(inbox, "\n".join(lines[:200]), "z.log")
     deliver(inbox, "\n".join(lines[200:400]), "a.log")
     job.catch_up()
-    assert [row[:2] for row in step(job, inbox, lines[400:])] == [(n, n) for n in range(600) if n % 50]
+    records = step(job, inbox, lines[400:])
+    assert [row[:2] for row in records] == [(n, n) for n in range(600) if n % 50]
     expected = [(n, "junk", "too_few_fields") for n in range(0, 600, 50)]
     assert_rows(job.intake.quarantine.read(), expected)
     days = {folder.name for folder in (tmp_path / "out" / "records").glob("*/event_day=*")}
@@ -68,8 +69,8 @@ def test_text_lines_are_numbered_by_file_and_line_across_splits_and_runs(spark,
 def test_loading_again_adds_nothing(spark, odd_shop, awkward_tables, tmp_path):
     records = tuples(ingest_behavior(spark, odd_shop, tmp_path))
     assert_rows(ingest_behavior(spark, odd_shop, tmp_path), records)
-    stored = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("records", "quarantine")]
-    assert sum(stored) == len(awkward_tables["behavior_lines"])
+    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("records", "quarantine")]
+    assert sum(table.count() for table in stored) == len(awkward_tables["behavior_lines"])
 
 
 def test_the_quarantine_reports_totals_per_log(spark, odd_shop, awkward_tables, tmp_path):

@@ -22,8 +22,7 @@ CUTOFF = int(EVENT_CUTOFF.timestamp()) * sql.SECOND
 
 
 def evaluation(folder):
-    (line,) = [line for f in (folder / "evaluation").glob("part-*") for line in f.read_text().split()]
-    return json.loads(line)
+    return json.loads("".join(file.read_text() for file in folder.glob("evaluation/part-*")))
 
 
 def area_under_roc(scores, labels):
@@ -48,7 +47,7 @@ def lists_of(recommendations):
 
 def test_recommendations_beat_popularity(spark, large_shop, tmp_path):
     lists = lists_of(predictions.item_recommendations(spark, large_shop, tmp_path))
-    seen, later = viewed_items(large_shop, f"t < {CUTOFF}"), viewed_items(large_shop, f"t >= {CUTOFF}")
+    seen, later = (viewed_items(large_shop, f"t {side} {CUTOFF}") for side in ("<", ">="))
     assert set(lists) == set(seen)
     assert all(len(set(lists[user]) - seen[user]) == 10 for user in seen)
 
@@ -81,7 +80,8 @@ def test_recommendations_are_the_best_of_all_unseen_items(spark, odd_shop, tmp_p
 def test_propensity_ranks_the_next_days_buyers(spark, large_shop, tmp_path):
     scores = dict(tuples(predictions.purchase_propensity(spark, large_shop, tmp_path)))
     query = f"""
-        SELECT user_id, count(*) FILTER (behavior = 'buy' AND t - {CUTOFF} BETWEEN 0 AND {sql.DAY - 1}) > 0
+        SELECT user_id,
+            count(*) FILTER (behavior = 'buy' AND t - {CUTOFF} BETWEEN 0 AND {sql.DAY - 1}) > 0
         FROM {sql.records("user_behavior", "user_id")} GROUP BY ALL HAVING min(t) < {CUTOFF}
     """
     buyers = dict(tuples(run_sql(large_shop, query)))
@@ -158,8 +158,8 @@ def test_a_burst_at_night_from_a_new_address_stands_out(spark):
 
 def test_every_attempt_gets_a_finite_anomaly_score(spark, odd_shop):
     scores = tuples(predictions.login_anomaly_scores(spark, odd_shop).select("seq", "score"))
-    attempts = tuples(run_sql(odd_shop, f"SELECT seq FROM {sql.records('login_log', 'user_id', 'ts')}"))
-    assert sorted(seq for seq, _ in scores) == sorted(seq for (seq,) in attempts)
+    attempts = run_sql(odd_shop, f"SELECT seq FROM {sql.records('login_log', 'user_id', 'ts')}")
+    assert sorted(seq for seq, _ in scores) == sorted(attempts["seq"].to_pylist())
     assert all(0 <= score < math.inf for _, score in scores)
 
 

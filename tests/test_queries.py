@@ -71,6 +71,8 @@ QUERIES = [
     (totals.running_sum_job, totals_sql.RUNNING_TOTALS),
     (totals.stream_key_totals, totals_sql.KEY_TOTALS),
     (ads.ad_clicks_tagged, ads_sql.AD_CLICKS_TAGGED),
+    (ads.ad_clicks_capped, ads_sql.AD_CLICKS_CAPPED),
+    (ads.ad_blacklist_warnings, ads_sql.AD_BLACKLIST_WARNINGS),
     (ads.ad_clicks_by_province, ads_sql.AD_CLICKS_BY_PROVINCE),
     (ads.ad_warnings_by_arrival_day, ads_sql.AD_WARNINGS_BY_ARRIVAL_DAY),
     (ads.ad_cap_sweep, ads_sql.AD_CAP_SWEEP),
@@ -107,8 +109,14 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"])
+@pytest.mark.parametrize("shop", ["small", "odd", "empty"])
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_agrees_with_its_sql(spark, request, shop, query, sql):
-    data_dir = request.getfixturevalue(shop)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_agrees_with_its_sql(
+    spark, side_by_side, small_shop, odd_shop, empty_shop, shop, query, sql
+):
+    data_dirs = {"small": small_shop, "odd": odd_shop, "empty": empty_shop}
+
+    def check(shop, query, sql):
+        assert_matches_sql(query(spark, data_dirs[shop]), data_dirs[shop], sql)
+
+    side_by_side(check)

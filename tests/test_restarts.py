@@ -1,5 +1,7 @@
 """Batch boundaries, stops and crashes leave every streaming job's result as it is."""
 
+import contextlib
+import itertools
 import random
 from datetime import timedelta
 
@@ -47,64 +49,76 @@ class Crash(Exception):
     """Stands for the loss of the whole application."""
 
 
-@pytest.fixture(autouse=True)
-def frequent_merges(monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
+class Site:
+    """The folders of one job, on which new job objects start as new processes would."""
 
+    crashing = set()
 
-@pytest.fixture
-def restart(spark, tmp_path):
-    """Makes a new job object, as a new process would, on the same folders."""
+    def __init__(self, spark, folder):
+        folder.mkdir(exist_ok=True)
+        self.spark, self.folder = spark, folder
+
+    def deliver(self, *parts):
+        for part in parts:
+            deliver(self.folder / "inbox", part)
 
-    def make(job, **settings):
-        feed = FileFeed(tmp_path / "inbox", batch_limit=1)
-        return job(spark, feed, tmp_path / "output", tmp_path / "checkpoint", **settings)
+    def start(self, job, feed=None, **settings):
+        feed = feed or FileFeed(self.folder / "inbox", batch_limit=1)
+        return job(self.spark, feed, self.folder / "output", self.folder / "checkpoint", **settings)
 
-    return make
+    def limp(self, run):
+        """Repeat a run until it completes, crashing it after every single thing that it writes."""
+        self.crashing.add(f"{self.folder}/")
+        for crashes in itertools.count():
+            with contextlib.suppress(Crash):
+                result = run()
+                break
+        self.crashing.remove(f"{self.folder}/")
+        assert crashes > 1
+        return result
 
 
-def limp(run, monkeypatch):
-    """Repeat a run until it completes, crashing it after every single thing that it writes."""
+@pytest.fixture(autouse=True)
+def frequent_merges_and_crashes(monkeypatch):
     publish = Location.publish
 
     def publish_and_crash(location, write):
-        if publish(location, write):
+        is_new = publish(location, write)
+        if is_new and location.path.startswith(tuple(Site.crashing)):
             raise Crash
-        return False
+        return is_new
+
+    monkeypatch.setattr(Location, "publish", publish_and_crash)
+    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
 
-    with monkeypatch.context() as patch:
-        patch.setattr(Location, "publish", publish_and_crash)
-        while True:
-            try:
-                return run()
-            except Crash:
-                continue
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
 
 
 @pytest.mark.parametrize(("job", "table", "sql"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
 def test_result_survives_batches_stops_and_crashes(
-    restart, tmp_path, monkeypatch, awkward_tables, odd_shop, job, table, sql
+    spark, side_by_side, tmp_path, awkward_tables, odd_shop, job, table, sql
 ):
-    rows = awkward_tables[table]
-    first, second, third, fourth = cut(rows, 4)
-    for part in (rows.slice(0, 0), first, second):
-        deliver(tmp_path / "inbox", part)
-    restart(job).catch_up()
-    deliver(tmp_path / "inbox", third)
-    limp(lambda: restart(job).catch_up(), monkeypatch)
-    deliver(tmp_path / "inbox", fourth)
-    restart(job).catch_up()
-    assert_matches_sql(limp(lambda: restart(job).finish(), monkeypatch), odd_shop, sql)
-
+    def check(job, table, sql):
+        site = Site(spark, tmp_path / job.__name__)
+        first, second, third, fourth = cut(awkward_tables[table], 4)
+        site.deliver(first.slice(0, 0), first, second)
+        site.start(job).catch_up()
+        site.deliver(third)
+        site.limp(lambda: site.start(job).catch_up())
+        site.deliver(fourth)
+        site.start(job).catch_up()
+        assert_matches_sql(site.limp(lambda: site.start(job).finish()), odd_shop, sql)
 
-def test_a_backfill_survives_crashes(spark, tmp_path, monkeypatch, odd_shop):
-    feed = FileFeed(table_path(odd_shop, "ad_click_lines"))
+    side_by_side(check)
 
-    def backfill():
-        folders = tmp_path / "output", tmp_path / "checkpoint"
-        return ads.AdBlacklistJob(spark, feed, *folders, retention=timedelta(hours=1)).finish()
 
-    assert_matches_sql(limp(backfill, monkeypatch), odd_shop, ads_sql.AD_WARNINGS_FROM_LINES)
+def test_a_backfill_survives_crashes(site, odd_shop):
+    feed, hour = FileFeed(table_path(odd_shop, "ad_click_lines")), timedelta(hours=1)
+    warnings = site.limp(lambda: site.start(ads.AdBlacklistJob, feed, retention=hour).finish())
+    assert_matches_sql(warnings, odd_shop, ads_sql.AD_WARNINGS_FROM_LINES)
 
 
 def shuffled(table, seed=3):
@@ -124,45 +138,48 @@ ANY_ORDER = (
     ("job", "table", "sql"),
     [pytest.param(*case, id=case[0].__name__) for case in JOBS if case[0] in ANY_ORDER],
 )
-def test_no_row_is_too_late(restart, tmp_path, awkward_tables, odd_shop, job, table, sql):
-    for part in cut(shuffled(awkward_tables[table]), 3):
-        deliver(tmp_path / "inbox", part)
-    assert_matches_sql(restart(job).finish(), odd_shop, sql)
+def test_no_row_is_too_late(
+    spark, side_by_side, tmp_path, awkward_tables, odd_shop, job, table, sql
+):
+    def check(job, table, sql):
+        site = Site(spark, tmp_path / job.__name__)
+        site.deliver(*cut(shuffled(awkward_tables[table]), 3))
+        assert_matches_sql(site.start(job).finish(), odd_shop, sql)
+
+    side_by_side(check)
 
 
-@pytest.mark.parametrize("arrange", [shuffled, lambda table: table], ids=["shuffled", "in order"])
+@pytest.mark.parametrize("order", ["shuffled", "as sent"])
 def test_lockouts_are_rechecked_beyond_the_horizon(
-    restart, tmp_path, awkward_tables, odd_shop, arrange
+    spark, side_by_side, tmp_path, awkward_tables, odd_shop, order
 ):
-    for part in cut(arrange(awkward_tables["login_log"]), 5):
-        deliver(tmp_path / "inbox", part)
-    job = restart(logins.LoginLockoutJob, horizon=timedelta(minutes=5), recheck_every=2)
-    assert_matches_sql(job.finish(), odd_shop, logins_sql.LOGIN_LOCKOUTS)
+    def check(order):
+        site, events = Site(spark, tmp_path / order), awkward_tables["login_log"]
+        site.deliver(*cut(shuffled(events) if order == "shuffled" else events, 5))
+        job = site.start(logins.LoginLockoutJob, horizon=timedelta(minutes=5), recheck_every=2)
+        assert_matches_sql(job.finish(), odd_shop, logins_sql.LOGIN_LOCKOUTS)
 
+    side_by_side(check)
 
-def test_clicks_match_views_whichever_stream_is_ahead(
-    restart, tmp_path, monkeypatch, awkward_tables, odd_shop
-):
+
+def test_clicks_match_views_whichever_stream_is_ahead(site, tmp_path, awkward_tables, odd_shop):
     def job():
-        return restart(matching.ClicksAfterViewJob, behavior_feed=FileFeed(tmp_path / "behavior"))
+        return site.start(matching.ClicksAfterViewJob, behavior_feed=FileFeed(tmp_path / "views"))
 
     clicks = cut(awkward_tables["ad_click_log"], 3)
     behavior = cut(awkward_tables["user_behavior"], 3)
     for number, (some_clicks, some_behavior) in enumerate(zip(clicks, reversed(behavior))):
-        deliver(tmp_path / "inbox", some_clicks)
-        deliver(tmp_path / "behavior", some_behavior)
+        site.deliver(some_clicks)
+        deliver(tmp_path / "views", some_behavior)
         if number == 1:
-            limp(lambda: job().catch_up(), monkeypatch)
+            site.limp(lambda: job().catch_up())
         job().catch_up()
     assert_matches_sql(job().finish(), odd_shop, journeys_sql.CLICKS_AFTER_VIEW)
 
 
-def test_live_reports_begin_and_end_alike_however_batches_are_cut(
-    restart, tmp_path, awkward_tables, odd_shop
-):
-    for part in cut(awkward_tables["access_log"], 6):
-        deliver(tmp_path / "inbox", part)
-    editions = restart(rankings.LivePageReportsJob).finish()
+def test_live_reports_begin_and_end_alike_however_batches_are_cut(site, awkward_tables, odd_shop):
+    site.deliver(*cut(awkward_tables["access_log"], 6))
+    editions = site.start(rankings.LivePageReportsJob).finish()
     expected = sorted(tuples(run_sql(odd_shop, pages_sql.FIRST_AND_REVISED_PAGE_REPORTS)))
     assert_rows(editions.where("revision = 0"), [row for row in expected if row[1] == 0])
     latest = {window: report for window, _, report in sorted(tuples(editions))}

@@ -71,9 +71,10 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_membership_filter(spark, data_dir):
+    clicks = sql.records("ad_click_log", "user_id", "ts")
     query = f"""
         SELECT day, user_id, count(*), bool_or(v.member) IS TRUE
-        FROM (SELECT {sql.day()} AS day, user_id FROM {sql.records("ad_click_log", "user_id", "ts")})
+        FROM (SELECT {sql.day()} AS day, user_id FROM {clicks})
         LEFT JOIN (
             SELECT DISTINCT {sql.day()} AS day, user_id, true AS member
             FROM {sql.views("user_id", "ts")}
