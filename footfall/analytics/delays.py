@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.events import having
+from footfall.analytics.events import having, stacked
 from footfall.functions.times import MILLISECOND, floor_div, micros, micros_between, utc_day
 from footfall.operators.lateness import with_clock
 
@@ -16,19 +15,11 @@ TRIAL_WAITS_MS = (0, 500, 1_000, 3_000, 5_500, 61_000, 600_000, 3_600_000)
 DELAY_PERMILLES = (500, 900, 950, 990, 995)
 
 
-def _stack(logs: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-    named = [
-        having(log, "ts").select(F.lit(name).alias("log_name"), "ts", *columns)
-        for name, log in logs.items()
-    ]
-    return functools.reduce(DataFrame.union, named)
-
-
 def late_rows_by_wait(
     logs: Mapping[str, DataFrame], waits_ms: Sequence[int] = TRIAL_WAITS_MS
 ) -> DataFrame:
     """For each named log and waiting time, the rows that are further behind the clock than that."""
-    rows = _stack(logs, "seq")
+    rows = having(stacked(logs, "seq", "ts"), "ts")
     lags = with_clock(rows, logs=["log_name"]).select(
         "log_name", F.coalesce(F.col("clock") - F.unix_micros("ts"), F.lit(0)).alias("behind")
     )
@@ -55,7 +46,7 @@ def delay_quantiles(
     quantiles = F.percentile_approx(delay_ms, [permille / 1000 for permille in permilles], accuracy)
     by_permille = F.map_from_arrays(F.lit(list(permilles)), "quantiles")
     return (
-        _stack(logs, "received_at")
+        having(stacked(logs, "ts", "received_at"), "ts")
         .groupBy("log_name", utc_day("received_at").alias("arrival_day"))
         .agg(F.count("*").alias("total_rows"), quantiles.alias("quantiles"))
         .select("*", F.explode(by_permille).alias("permille", "delay_ms"))

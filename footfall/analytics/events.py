@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,12 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def stacked(logs: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """Some columns of several logs as one table, with each row's ``log_name``."""
+    named = [log.select(F.lit(name).alias("log_name"), *columns) for name, log in logs.items()]
+    return functools.reduce(DataFrame.union, named)
+
+
 def views(behavior: DataFrame, *required: str) -> DataFrame:
     """The page views that have all the required columns."""
     return having(behavior.where(F.col("behavior") == VIEW), *required)

@@ -67,7 +67,7 @@ def frequent_items(behavior: DataFrame, share: float = 0.005, error: float = 0.0
         .groupBy(utc_day("ts").alias("event_day"))
         .agg(top.alias("top"), F.count("*").alias("day_views"))
         .select("event_day", F.inline("top").alias("item_id", "views"), "day_views")
-        .where(F.col("views") >= F.floor(F.col("day_views") * share))
+        .where(F.col("views") / F.col("day_views") >= share)
     )
 
 

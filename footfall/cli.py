@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import logging
 import pkgutil
 import re
 from collections.abc import Callable, Sequence
@@ -164,4 +165,6 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given on the command line."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
     arguments.run(SparkSession.getActiveSession() or build_session("footfall"), arguments)

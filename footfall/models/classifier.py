@@ -38,15 +38,11 @@ def score_users(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select("user_id", chance.alias("score"))
 
 
-def evaluate_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row: the ``positives``, the ``negatives``, and the ROC ``auc`` if there are both."""
-    known = scores.join(labels, "user_id").select("score", F.col("label").cast("double"))
+def evaluate_scores(labelled: DataFrame) -> dict[str, float | None]:
+    """The ``positives`` and ``negatives`` among scored rows, and the ROC ``auc`` if both occur."""
+    known = labelled.select("score", F.col("label").cast("double"))
     positives, negatives = known.agg(*[F.count_if(F.col("label") == c) for c in (1, 0)]).first()
     auc = None
     if positives and negatives:
         auc = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(known)
-    return scores.sparkSession.range(1, numPartitions=1).select(
-        F.lit(positives).cast("long").alias("positives"),
-        F.lit(negatives).cast("long").alias("negatives"),
-        F.lit(auc).cast("double").alias("auc"),
-    )
+    return {"positives": positives, "negatives": negatives, "auc": auc}

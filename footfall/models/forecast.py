@@ -57,13 +57,14 @@ def _fit(history: DataFrame, days: int) -> DataFrame:
 
 def evaluate_forecast(
     forecast: DataFrame, history: DataFrame, actual: DataFrame, days: int = HISTORY_DAYS
-) -> DataFrame:
-    """One row: the forecast's squared error, beside that of each category's flat hourly mean."""
+) -> dict[str, float | None]:
+    """The forecast's squared error, beside that of each category's flat hourly mean."""
     flat = history.groupBy("category_id").agg((F.sum("views") / (24 * days)).alias("flat"))
     outcomes = forecast.join(flat, "category_id").join(actual, ["category_id", "hour"], "left")
     seen = F.coalesce("views", F.lit(0))
-    return outcomes.agg(
+    errors = outcomes.agg(
         F.sum(seen).alias("views"),
         F.sum((F.col("forecast") - seen) ** 2).alias("squared_error"),
         F.sum((F.col("flat") - seen) ** 2).alias("flat_squared_error"),
     )
+    return errors.first().asDict()

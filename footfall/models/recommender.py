@@ -117,8 +117,10 @@ def _learn_tastes(seen: DataFrame, shelves: DataFrame) -> DataFrame:
     return lifted.union(overall)
 
 
-def evaluate_hits(seen: DataFrame, later_views: DataFrame, **lists: DataFrame) -> DataFrame:
-    """One row: the known users who later view something new, and each list's share of hits."""
+def evaluate_hits(
+    seen: DataFrame, later_views: DataFrame, **lists: DataFrame
+) -> dict[str, float | None]:
+    """The number of known users who later view something new, and each list's share of hits."""
     pair = ["user_id", "item_id"]
     news = later_views.select(*pair).distinct().join(seen, pair, "left_anti")
     for name, recommended in lists.items():
@@ -126,4 +128,4 @@ def evaluate_hits(seen: DataFrame, later_views: DataFrame, **lists: DataFrame) -
     per_user = news.groupBy("user_id").agg(*[F.max(name).alias(name) for name in lists])
     per_user = per_user.join(seen.select("user_id").distinct(), "user_id", "left_semi")
     rates = [F.try_divide(F.count(name), F.count("*")).alias(name) for name in lists]
-    return per_user.agg(F.count("*").alias("test_users"), *rates)
+    return per_user.agg(F.count("*").alias("test_users"), *rates).first().asDict()

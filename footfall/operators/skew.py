@@ -16,6 +16,7 @@ from footfall.sinks.scratch import Stage
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 65_536
+LEAST_ROWS_OF_SLICE = 200
 SAMPLES_PER_SLICE = 16
 LEAST_SLICES_OF_HOT_KEY = 4
 MAX_BROADCAST_BYTES = 64 << 20
@@ -29,9 +30,9 @@ class HotKeys:
     """Cut points that divide every oversized key into slices of about equal size.
 
     A cut is a key's hash followed by a position among that key's rows. The cuts come from a
-    sample whose size depends on the number of shuffle partitions, never on the input, and is
-    about a million triples of numbers at the most. They decide only which task handles a row, so
-    a poor sample can cost balance but cannot change a result.
+    sample of at most 128 rows per shuffle partition, and about a million in all, of a few numbers
+    each. They decide only which task handles a row, so a poor sample can cost balance but cannot
+    change a result.
     """
 
     keys: tuple[str, ...]
@@ -40,8 +41,12 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], position: Sequence[Column]) -> HotKeys:
         """Cut, along integer ``position`` columns, each key that would fill half a partition."""
-        slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
+        total = rows.count()
+        wanted = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        slices = min(wanted, MAX_SLICES, total // LEAST_ROWS_OF_SLICE)
+        if slices < LEAST_SLICES_OF_HOT_KEY:
+            return cls(tuple(keys), ())
+        fraction = slices * SAMPLES_PER_SLICE / total
         sample = rows.sample(fraction, seed=0).select(_key_hash(keys), *position).collect()
         cuts = []
         for _, group in itertools.groupby(sorted(map(tuple, sample)), key=lambda point: point[0]):

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import floor_div, micros
@@ -20,6 +20,7 @@ from footfall.operators.ranking import first_rows
 from footfall.session import shuffle_partitions
 
 MAX_LANES = 1_024
+MAX_COUNT_COLUMNS = 12
 
 
 @dataclass(frozen=True)
@@ -143,10 +144,20 @@ def window_ranking(
     """
     length = max(1, window.overlap // 2)
     lanes = min(max(1, shuffle_partitions(spans.sparkSession) // 2), MAX_LANES)
-    heat = [*groups, "block", "lane"]
-    pieces = split_spans(spans, length).withColumn("lane", F.pmod(F.xxhash64(key), F.lit(lanes)))
-    contenders = _contenders(_spread(pieces, heat), heat, key, length, top)
-    counts = _sweep(contenders, [key, *heat], window, count)
+    lane = F.col("block") * lanes + F.pmod(F.xxhash64(key), F.lit(lanes))
+    heat = ["lane", *groups]
+    pieces = _spread(split_spans(spans, length).withColumn("lane", lane), heat)
+    by_key = pieces.groupBy(key, *heat, "block")
+
+    if length <= MAX_COUNT_COLUMNS:
+        contenders = _contenders(_count_each_window(by_key, length), heat, key, top)
+        number = F.col("block") * length + F.col("offset")
+        counts = contenders.select("*", F.posexplode("counts").alias("offset", count))
+        counts = counts.where(F.col(count) > 0).withColumn("window_end", window.end(number))
+    else:
+        contenders = _contenders(_list_pieces(by_key, length), heat, key, top)
+        counts = _sweep(contenders.select("*", F.inline("pieces")), [key, *heat], window, count)
+
     ranked = first_rows(counts, ["window_end", *groups], [F.desc(count), key], top)
     return ranked.select("window_end", *groups, "rank_no", key, count)
 
@@ -165,32 +176,39 @@ def _spread(pieces: DataFrame, partition: Sequence[str]) -> DataFrame:
     return pieces.repartition(shuffle_partitions(pieces.sparkSession), *partition)
 
 
-def _contenders(
-    pieces: DataFrame, heat: Sequence[str], key: str, length: int, top: int
-) -> DataFrame:
-    """Drop the keys that ``top`` others beat in every window of their block.
+def _count_each_window(by_key: GroupedData, length: int) -> DataFrame:
+    """A key's ``counts`` in the windows of a short block, with the least and the greatest."""
+    sums = [
+        F.expr(f"sum(if(block * {length} + {offset} BETWEEN first AND last, weight, 0))")
+        for offset in range(length)
+    ]
+    bounds = {"at_least": F.array_min("counts"), "at_most": F.array_max("counts")}
+    return by_key.agg(F.array(*sums).alias("counts")).withColumns(bounds)
+
+
+def _list_pieces(by_key: GroupedData, length: int) -> DataFrame:
+    """A key's ``pieces`` in a long block, with bounds on its count in any of the block's windows.
 
-    A key's count is at least the weight of its pieces that cover the whole block, and at most the
-    weight of all its pieces, so the test is exact. The list of a key's pieces is bounded by the
-    window's shape, as there is one for each distinct span and not for each row.
+    The list is bounded by the window's shape, as it has one piece per span and not per row.
     """
     covers_block = F.col("last") - F.col("first") == length - 1
-    bounds = pieces.groupBy(key, *heat).agg(
+    return by_key.agg(
         F.sum(F.when(covers_block, F.col("weight")).otherwise(0)).alias("at_least"),
         F.sum("weight").alias("at_most"),
         F.collect_list(F.struct("first", "last", "weight")).alias("pieces"),
     )
 
+
+def _contenders(bounds: DataFrame, heat: Sequence[str], key: str, top: int) -> DataFrame:
+    """Drop the keys that, at their best, are beaten by ``top`` others at their worst."""
+
     def standing(bound: str) -> Column:
         return F.struct((-F.col(bound)).alias("behind"), key)
 
     by_floor = Window.partitionBy(*heat).orderBy(F.desc("at_least"), key)
     so_far = by_floor.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        bounds.withColumn("bar", F.nth_value(standing("at_least"), top).over(so_far))
-        .where(F.col("bar").isNull() | (standing("at_most") <= F.col("bar")))
-        .select(*heat, key, F.inline("pieces"))
-    )
+    barred = bounds.withColumn("bar", F.nth_value(standing("at_least"), top).over(so_far))
+    return barred.where(F.col("bar").isNull() | (standing("at_most") <= F.col("bar")))
 
 
 def _sweep(

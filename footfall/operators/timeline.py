@@ -32,6 +32,11 @@ def small_table(column: str) -> WindowSpec:
     return Window.partitionBy(F.hash(column).bitwiseAND(0))
 
 
+def _ordered(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    window = Window.partitionBy(*partition) if partition else small_table(order[0])
+    return window.orderBy(*order)
+
+
 class Scan(ABC):
     """A window function that can be put together from slices."""
 
@@ -203,8 +208,8 @@ class Timeline:
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per named scan. A later call may use the columns of an earlier one."""
         keys = self._hot.keys
-        partition = [*keys, _SLICE] if self._hot or not keys else keys
-        window = Window.partitionBy(*partition).orderBy(*self._order)
+        partition = [*keys, _SLICE] if self._hot else keys
+        window = _ordered(partition, self._order)
         rows = self._rows.withColumns({name: scan.value for name, scan in scans.items()})
         if self._hot:
             # One carry per slice of a hot key: at most two for each cut, whatever the input size.
@@ -225,7 +230,7 @@ class Timeline:
     def _carries(self, rows: DataFrame, scans: dict[str, Scan], window: WindowSpec) -> DataFrame:
         keys = self._hot.keys
         order = F.struct(*self._order)
-        slices = (Window.partitionBy(*keys) if keys else small_table(_SLICE)).orderBy(_SLICE)
+        slices = _ordered(keys, [_SLICE])
         return (
             rows.where(self._hot.is_hot())
             .withColumns({name: scan.contribution(name, window) for name, scan in scans.items()})

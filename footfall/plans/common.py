@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sinks.files import Location
 from footfall.sinks.scratch import scratch_dir
 from footfall.sources.feeds import Feed, FileFeed
 from footfall.sources.tables import table_path
 from footfall.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 def output_dir(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller chose, or else a new one on shared storage."""
-    return scratch_dir(spark, "output") if output is None else str(output)
+    folder = scratch_dir(spark, "output") if output is None else str(output)
+    logger.info("writing to %s", folder)
+    return folder
+
+
+def report(spark: SparkSession, path: str, figures: dict[str, Any]) -> None:
+    """Log a few figures, and keep them as a JSON file."""
+    logger.info("%s: %s", path, figures)
+    Location(spark, path).publish_json(figures)
 
 
 def table_feed(data_dir: str, name: str) -> FileFeed:

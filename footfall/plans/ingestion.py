@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.plans.common import job_at, output_dir, table_feed
+from footfall.analytics.quality import intake_totals, malformed_lines
+from footfall.plans.common import job_at, output_dir, report, table_feed
 from footfall.sinks.scratch import store
 from footfall.sources import formats
 from footfall.sources.tables import read_table
@@ -58,19 +56,7 @@ def ingest_logins(spark: SparkSession, data_dir: str, output: str | None = None)
 def ingest_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The malformed lines of all four logs with their reasons, stored with totals per log."""
     folder = output_dir(spark, output)
-    checked = functools.reduce(
-        DataFrame.union,
-        [
-            line_format.parse(read_table(spark, data_dir, name)).select(
-                F.lit(name).alias("log_name"), "seq", "raw_line", "reason"
-            )
-            for name, line_format in LINE_TABLES.items()
-        ],
-    )
-    rejects = store(checked.where(F.col("reason").isNotNull()), f"{folder}/quarantine", "log_name")
-    received = checked.groupBy("log_name").agg(F.count("*").alias("received"))
-    rejected = rejects.groupBy("log_name").agg(F.count("*").alias("rejected"))
-    totals = received.join(rejected, "log_name", "left").fillna(0)
-    accepted = (F.col("received") - F.col("rejected")).alias("accepted")
-    totals.select("log_name", accepted, "rejected").write.json(f"{folder}/totals")
+    logs = {name: read_table(spark, data_dir, name) for name in LINE_TABLES}
+    rejects = store(malformed_lines(logs, LINE_TABLES), f"{folder}/quarantine", "log_name")
+    report(spark, f"{folder}/totals.json", intake_totals(logs, rejects))
     return rejects

@@ -1,7 +1,7 @@
 """Training the models on stored history, and testing them on what came after the cutoff.
 
-Under ``output`` the queries store their ``model``, and a one-row JSON ``evaluation`` if there is
-held-out data to compare with.
+Under ``output`` the queries store their ``model``, and an ``evaluation.json`` if there is held-out
+data to compare with.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from footfall.functions.times import DAY, HOUR, micros
 from footfall.models import anomalies, forecast, fraud, propensity, segments
 from footfall.models.classifier import evaluate_scores, score_users
 from footfall.models.recommender import Recommender, evaluate_hits
-from footfall.plans.common import output_dir
+from footfall.plans.common import output_dir, report
 from footfall.sinks.scratch import store
 from footfall.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def item_recommendations(
         hit_rate=recommended,
         popularity_hit_rate=model.recommend(personal=False),
     )
-    evaluation.write.json(f"{folder}/evaluation")
+    report(spark, f"{folder}/evaluation.json", evaluation)
     return recommended
 
 
@@ -52,8 +52,8 @@ def purchase_propensity(
     model.save(f"{folder}/model")
     features = propensity.user_features(behavior, cutoff)
     scores = store(score_users(model, features), f"{folder}/scores")
-    outcomes = propensity.with_outcomes(scores.select("user_id"), behavior, cutoff)
-    evaluate_scores(scores, outcomes).write.json(f"{folder}/evaluation")
+    outcomes = propensity.with_outcomes(scores, behavior, cutoff)
+    report(spark, f"{folder}/evaluation.json", evaluate_scores(outcomes))
     return scores
 
 
@@ -68,7 +68,7 @@ def click_fraud_scores(
     model = fraud.train_fraud_model(features, known)
     model.save(f"{folder}/model")
     scores = store(score_users(model, features), f"{folder}/scores")
-    evaluate_scores(scores, held_out).write.json(f"{folder}/evaluation")
+    report(spark, f"{folder}/evaluation.json", evaluate_scores(scores.join(held_out, "user_id")))
     return scores
 
 
@@ -90,7 +90,8 @@ def traffic_forecast(
     history = store(forecast.hourly_views(behavior, cutoff - days * DAY, days), f"{folder}/history")
     expected = store(forecast.forecast_views(history), f"{folder}/forecast")
     actual = forecast.hourly_views(behavior, cutoff, days=1)
-    forecast.evaluate_forecast(expected, history, actual).write.json(f"{folder}/evaluation")
+    errors = forecast.evaluate_forecast(expected, history, actual)
+    report(spark, f"{folder}/evaluation.json", errors)
     hour_end = F.unix_micros(F.lit(cutoff)) + (F.col("hour") + 1) * micros(HOUR)
     window_end = F.timestamp_micros(hour_end).alias("window_end")
     return expected.select("category_id", window_end, "forecast")

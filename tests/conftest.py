@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from footfall.operators import skew
 from footfall.session import build_session
 from tests import awkward_shop
 
@@ -32,6 +33,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def tiny_slices(monkeypatch):
+    """Lets a key of some sixty rows count as hot, so that small tables exercise the slicing."""
+    monkeypatch.setattr(skew, "LEAST_ROWS_OF_SLICE", skew.SAMPLES_PER_SLICE)
+
+
 @pytest.fixture(scope="session")
 def started_cases():
     return {}

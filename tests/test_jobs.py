@@ -75,8 +75,9 @@ def test_loading_again_adds_nothing(spark, odd_shop, awkward_tables, tmp_path):
 
 def test_the_quarantine_reports_totals_per_log(spark, odd_shop, awkward_tables, tmp_path):
     rejected = tuples(ingest_quarantine(spark, odd_shop, tmp_path).groupBy("log_name").count())
-    totals = spark.read.json(f"{tmp_path}/totals").select("log_name", "accepted", "rejected")
-    assert_rows(totals, [(log, len(awkward_tables[log]) - n, n) for log, n in rejected])
+    assert json.loads((tmp_path / "totals.json").read_text()) == {
+        log: {"accepted": len(awkward_tables[log]) - n, "rejected": n} for log, n in rejected
+    }
 
 
 def test_a_strict_load_fails_before_it_writes_and_can_be_resumed_leniently(make, inbox):

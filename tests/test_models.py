@@ -22,7 +22,7 @@ CUTOFF = int(EVENT_CUTOFF.timestamp()) * sql.SECOND
 
 
 def evaluation(folder):
-    return json.loads("".join(file.read_text() for file in folder.glob("evaluation/part-*")))
+    return json.loads((folder / "evaluation.json").read_text())
 
 
 def area_under_roc(scores, labels):

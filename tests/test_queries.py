@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its plain SQL."""
 
+import re
+
 import pytest
 
 from footfall.plans import (
@@ -26,7 +28,7 @@ from footfall.plans import (
     visitors,
     visitors_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
 
 QUERIES = [
     (ingestion.ingest_behavior, ingestion_sql.BEHAVIOR_RECORDS),
@@ -117,6 +119,8 @@ def test_query_agrees_with_its_sql(
     data_dirs = {"small": small_shop, "odd": odd_shop, "empty": empty_shop}
 
     def check(shop, query, sql):
-        assert_matches_sql(query(spark, data_dirs[shop]), data_dirs[shop], sql)
+        result = query(spark, data_dirs[shop])
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+        assert_matches_sql(result, data_dirs[shop], sql)
 
     side_by_side(check)

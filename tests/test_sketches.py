@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from footfall.analytics.sketches import frequent_items
 from footfall.plans import common_sql as sql
 from footfall.plans import delays, sketches
 from tests.helpers import run_sql, tuples
@@ -58,6 +59,17 @@ def test_frequent_items(spark, data_dir):
         assert abs(estimate - views) <= math.ceil(total / 1000)
 
 
+@pytest.mark.parametrize(
+    ("day_views", "views"), [(599, 2), (600, 3), (400_000, 1599), (400_000, 2000)]
+)
+def test_an_item_at_the_threshold_among_far_more_items_than_counters(spark, day_views, views):
+    behavior = spark.range(day_views).selectExpr(
+        f"if(id < {views}, -1, id) AS item_id", "'pv' AS behavior", "timestamp_seconds(0) AS ts"
+    )
+    found = tuples(frequent_items(behavior).select("item_id"))
+    assert found == ([(-1,)] if 200 * views >= day_views else [])
+
+
 def test_audience_overlap(spark, data_dir):
     viewed = sql.views("user_id", "category_id")
     query = f"SELECT category_id, list(DISTINCT user_id) FROM {viewed} GROUP BY ALL"

@@ -17,9 +17,10 @@ from footfall.operators.sliding import (
     window_ranking,
 )
 from footfall.sinks.text import store_reports
-from tests.helpers import assert_rows, at, frame, tuples
+from footfall.sources.tables import read_table
+from tests.helpers import assert_rows, at, frame, plan_of, tuples
 
-SHAPES = [(60, 5), (60, 60), (10, 5), (35, 5), (25, 10)]
+SHAPES = [(60, 5), (120, 2), (75, 2), (60, 60), (10, 5), (35, 5), (25, 10)]
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,13 @@ def test_impossible_windows_are_refused(size, slide):
         sliding(size, slide)
 
 
+def test_the_item_ranking_reads_three_columns_and_shuffles_three_times(spark, small_shop):
+    plan = plan_of(items.rank_items(read_table(spark, small_shop, "user_behavior")))
+    assert "EqualTo(behavior,pv)" in plan
+    assert "struct<item_id:bigint,behavior:string,ts:timestamp>" in plan
+    assert plan.count("Exchange") == 3
+
+
 def viewed(spark, item_ids):
     rows = [(seq, 1, item, 1, "pv", at(0), at(0)) for seq, item in enumerate(item_ids)]
     return frame(spark, "user_behavior", rows)
@@ -103,6 +111,11 @@ def test_item_reports_are_written_as_text_in_order(spark, tmp_path):
     assert "".join(file.read_text(encoding="utf-8") for file in files) == "".join(texts)
 
 
+def test_reports_can_show_local_time(spark):
+    reports = items.item_reports(items.rank_items(viewed(spark, [7])), zone="Asia/Shanghai")
+    assert "时间: 2024-02-27 20:05:00.0\n" in min(tuples(reports))[1]
+
+
 def test_page_reports_keep_urls_and_fractions_of_a_second(spark):
     log = frame(spark, "access_log", [(1, None, "GET", "/a%sb", at(0), at(0))])
     ((_, text),) = tuples(pages.page_reports(pages.rank_pages(log, sliding(0.25, 0.25))))
