@@ -28,6 +28,7 @@ JOBS: dict[str, type[StreamJob]] = {
     "ingest-ad-clicks": ingestion.IngestAdClicksJob,
     "ingest-logins": ingestion.IngestLoginsJob,
     "hot-items": rankings.HotItemsJob,
+    "hot-items-from-lines": rankings.HotItemsFromLinesJob,
     "landed-hot-items": rankings.LandedHotItemsJob,
     "hot-pages": rankings.HotPagesJob,
     "live-page-reports": rankings.LivePageReportsJob,
@@ -162,9 +163,9 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.show(truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command given on the command line."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command given on the command line, in a new session unless one is given."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or build_session("footfall"), arguments)
+    arguments.run(spark or build_session("footfall"), arguments)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from footfall.operators.skew import lookup
 from footfall.operators.timeline import small_table
 from footfall.sinks.files import Location
+from footfall.sources.tables import LINES, MESSAGES
 
 ORIGIN = "origin"
 
@@ -43,6 +44,8 @@ class FileFeed:
     batch_limit: int | None = None
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        if self.text and schema != LINES:
+            raise ValueError(f"text files hold log lines, but the job reads rows of {schema}")
         reader = spark.readStream
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
@@ -110,6 +113,8 @@ class TopicFeed:
         return options
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        if schema != MESSAGES:
+            raise ValueError(f"a topic holds messages, but the job reads rows of {schema}")
         return as_messages(spark.readStream.format("kafka").options(**self.options()).load())
 
 

@@ -38,7 +38,7 @@ class ClosingWindowsJob(StreamJob):
     """Counts rows in sliding windows, and publishes each from when it closes until it expires.
 
     The state is the spans of the windows that have not expired, so it covers little more than one
-    window's length however long the job runs.
+    window's length however long the job runs. Reports show their times in ``zone``.
     """
 
     span_keys: ClassVar[str]
@@ -48,6 +48,7 @@ class ClosingWindowsJob(StreamJob):
     disorder: timedelta
     lateness: timedelta
     top: int
+    zone: str = "UTC"
 
     def open(self) -> None:
         self.windows = SlidingWindow(self.window, self.slide)
@@ -89,10 +90,10 @@ class RankingJob(ClosingWindowsJob):
 
     key: ClassVar[str]
     measure: ClassVar[str]
-    intake: LineIntake
 
     def open(self) -> None:
         super().open()
+        self.intake = LineIntake(self.outputs)
         schema = f"window_end timestamp, rank_no int, {self.span_keys}, {self.measure} bigint"
         self.ranking = KeyedTable(self.outputs / "ranking", schema, _PLACE, time="window_end")
 
@@ -125,8 +126,8 @@ class RankingJob(ClosingWindowsJob):
 
 
 @dataclass(kw_only=True)
-class HotItemsJob(RankingJob):
-    """From a topic of behaviour messages to the most viewed items of every sliding window."""
+class HotItemsFromLinesJob(RankingJob):
+    """From behaviour log lines to the most viewed items of every sliding window."""
 
     span_keys, key, measure = "item_id bigint", "item_id", "views"
 
@@ -136,18 +137,25 @@ class HotItemsJob(RankingJob):
     lateness: timedelta = 5 * SECOND
     top: int = items.TOP_ITEMS
 
-    def open(self) -> None:
-        super().open()
-        self.intake = MessageIntake(formats.BEHAVIOR, self.outputs, self.state)
-
     def stream(self) -> DataFrame:
-        return self.feed.stream(self.spark, MESSAGES)
+        return formats.BEHAVIOR.parse(self.feed.stream(self.spark, LINES))
 
     def counted(self, events: DataFrame) -> DataFrame:
         return views(events)
 
     def render(self, ranking: DataFrame) -> DataFrame:
-        return items.item_reports(ranking)
+        return items.item_reports(ranking, self.zone)
+
+
+class HotItemsJob(HotItemsFromLinesJob):
+    """From a topic of behaviour messages to the most viewed items of every sliding window."""
+
+    def open(self) -> None:
+        super().open()
+        self.intake = MessageIntake(formats.BEHAVIOR, self.outputs, self.state)
+
+    def stream(self) -> DataFrame:
+        return self.feed.stream(self.spark, MESSAGES)
 
 
 @dataclass(kw_only=True)
@@ -162,19 +170,18 @@ class PageWindowsJob(ClosingWindowsJob):
 
 
 class HotPagesJob(PageWindowsJob, RankingJob):
-    """From access log lines to the most requested URLs of every sliding window."""
+    """From access log lines to the most requested URLs of every sliding window.
 
-    span_keys, key, measure = "url string", "url", "requests"
+    The lines' times are read in ``zone``.
+    """
 
-    def open(self) -> None:
-        super().open()
-        self.intake = LineIntake(self.outputs)
+    span_keys, key, measure = "url string", "url", "requests"
 
     def stream(self) -> DataFrame:
-        return formats.ACCESS.parse(self.feed.stream(self.spark, LINES))
+        return formats.ACCESS.parse(self.feed.stream(self.spark, LINES), self.zone)
 
     def render(self, ranking: DataFrame) -> DataFrame:
-        return pages.page_reports(ranking)
+        return pages.page_reports(ranking, zone=self.zone)
 
 
 class LivePageReportsJob(PageWindowsJob):
@@ -201,7 +208,7 @@ class LivePageReportsJob(PageWindowsJob):
 
     def publish(self, spans: DataFrame, batch: Batch) -> None:
         rankings = window_ranking(spans, "url", self.windows, "requests", self.top, ["edition"])
-        versions = pages.page_reports(rankings, ["edition"]).unionByName(
+        versions = pages.page_reports(rankings, ["edition"], self.zone).unionByName(
             self.revisable(self.editions, batch), allowMissingColumns=True
         )
         windows = versions.groupBy("window_end").agg(

@@ -1,5 +1,11 @@
-"""Fixtures shared by all tests."""
+"""Shared fixtures, and running the tests of a module side by side.
 
+One small Spark query leaves most cores idle, so a module's tests run in a few threads on one
+session. Each gets its own ``tmp_path`` and ``site``; all other fixtures are shared. Tests that use
+``monkeypatch`` or ``capsys`` run on their own, and so do all tests with ``--threads 1``.
+"""
+
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,6 +15,41 @@ import pytest
 from footfall.operators import skew
 from footfall.session import build_session
 from tests import awkward_shop
+from tests.helpers import Site
+
+OUTCOME = pytest.StashKey()
+
+
+def pytest_addoption(parser):
+    parser.addoption("--threads", type=int, help="how many tests to run at once")
+
+
+def can_share(test):
+    return not {"monkeypatch", "capsys"} & set(test.fixturenames)
+
+
+def arguments_of(test, request):
+    given = getattr(test, "callspec", None)
+    folder = request.getfixturevalue("tmp_path_factory").mktemp(test.originalname[:40])
+    own = {"tmp_path": folder, "site": Site(request.getfixturevalue("spark"), folder)}
+    own.update(given.params if given else {})
+    names = inspect.signature(test.function).parameters
+    return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    threads = pyfuncitem.config.getoption("threads", None) or min(6, os.cpu_count())
+    if threads == 1 or not can_share(pyfuncitem):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        tests = [t for t in pyfuncitem.session.items if t.path == pyfuncitem.path and can_share(t)]
+        calls = [(test, arguments_of(test, pyfuncitem.funcargs["request"])) for test in tests]
+        with ThreadPoolExecutor(threads) as pool:
+            for test, arguments in calls:
+                test.stash[OUTCOME] = pool.submit(test.function, **arguments)
+    pyfuncitem.stash[OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -33,62 +74,46 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def tiny_slices(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def tiny_slices(request):
     """Lets a key of some sixty rows count as hot, so that small tables exercise the slicing."""
-    monkeypatch.setattr(skew, "LEAST_ROWS_OF_SLICE", skew.SAMPLES_PER_SLICE)
-
-
-@pytest.fixture(scope="session")
-def started_cases():
-    return {}
+    patch = pytest.MonkeyPatch()
+    patch.setattr(skew, "LEAST_ROWS_OF_SLICE", skew.SAMPLES_PER_SLICE)
+    request.addfinalizer(patch.undo)
 
 
 @pytest.fixture
-def side_by_side(request, started_cases):
-    """Runs a check for all selected cases of a parametrized test at once, and reports this one.
-
-    One small query leaves most cores idle, so independent cases share the session.
-    """
-
-    def run(check):
-        if request.node not in started_cases:
-            with ThreadPoolExecutor(min(6, os.cpu_count())) as pool:
-                for case in request.session.items:
-                    if case.function is request.function:
-                        started_cases[case] = pool.submit(check, **case.callspec.params)
-        started_cases.pop(request.node).result()
-
-    return run
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
-    """The folder that holds the sample tables at several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def awkward_tables():
+    return awkward_shop.make_tables(seed=7)
 
 
 @pytest.fixture(scope="session")
-def small_shop(sample_tables):
-    return str(sample_tables / "sf0.01")
+def odd_shop(awkward_tables, tmp_path_factory):
+    return awkward_shop.write_tables(awkward_tables, tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
-def large_shop(sample_tables):
-    return str(sample_tables / "sf0.1")
+def empty_shop(awkward_tables, tmp_path_factory):
+    emptied = {name: table.slice(0, 0) for name, table in awkward_tables.items()}
+    return awkward_shop.write_tables(emptied, tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session")
-def awkward_tables():
-    return awkward_shop.make_tables(seed=7)
+def small_shop():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def odd_shop(awkward_tables, tmp_path_factory):
-    return awkward_shop.write_tables(awkward_tables, tmp_path_factory.mktemp("odd"))
+def large_shop():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
 @pytest.fixture(scope="session")
-def empty_shop(awkward_tables, tmp_path_factory):
-    emptied = {name: table.slice(0, 0) for name, table in awkward_tables.items()}
-    return awkward_shop.write_tables(emptied, tmp_path_factory.mktemp("empty"))
+def shops(odd_shop, empty_shop, small_shop, large_shop):
+    """Every folder of tables by name, for parametrized tests."""
+    return {"odd": odd_shop, "empty": empty_shop, "small": small_shop, "large": large_shop}

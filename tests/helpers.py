@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from footfall.sources.feeds import FileFeed
 from footfall.sources.tables import SCHEMAS, table_path
 from tests.awkward_shop import as_table
 
@@ -72,17 +73,34 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def deliver(inbox, content, name=None):
-    """Add an Arrow table, or text, to a folder as its newest file."""
-    inbox.mkdir(exist_ok=True)
-    number = len(list(inbox.iterdir()))
-    hidden = inbox / ".incoming"
-    if isinstance(content, str):
-        hidden.write_text(content, encoding="utf-8")
-    else:
-        pq.write_table(content, hidden)
-    os.utime(hidden, (epoch(number), epoch(number)))
-    hidden.rename(inbox / (name or f"part-{number}"))
+class Site:
+    """The folders of one streaming job, on which new job objects start as new processes would."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder
+        self.inbox, self.output, self.checkpoint = folder / "in", folder / "out", folder / "state"
+
+    def start(self, job, feed=None, text=False, **settings):
+        """A job that takes the inbox's files one per batch."""
+        feed = feed or FileFeed(self.inbox, text=text, batch_limit=1)
+        return job(self.spark, feed, self.output, self.checkpoint, **settings)
+
+    def deliver(self, *contents, name=None):
+        """Add Arrow tables, or lists of lines, to the inbox as its newest files."""
+        self.inbox.mkdir(parents=True, exist_ok=True)
+        for content in contents:
+            number, hidden = len(list(self.inbox.iterdir())), self.inbox / ".incoming"
+            if isinstance(content, pa.Table):
+                pq.write_table(content, hidden)
+            else:
+                hidden.write_text("\n".join(content), encoding="utf-8")
+            os.utime(hidden, (epoch(number), epoch(number)))
+            hidden.rename(self.inbox / (name or f"part-{number}"))
+
+    def step(self, job, content):
+        """Deliver one file, and return the job's sorted result after it."""
+        self.deliver(content)
+        return sorted(tuples(job.catch_up()))
 
 
 def cut(table, parts):

@@ -67,9 +67,9 @@ def test_page_rank_with_a_hub_dead_ends_and_a_closed_loop(spark, joins):
     assert scores == pytest.approx(stationary_scores(range(95), edges, damping=0.3), rel=1e-6)
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"])
-def test_item_browse_rank_is_the_stationary_distribution(spark, request, shop):
-    data_dir = request.getfixturevalue(shop)
+@pytest.mark.parametrize("shop", ["small", "odd", "empty"])
+def test_item_browse_rank_is_the_stationary_distribution(spark, shops, shop):
+    data_dir = shops[shop]
     viewed = common_sql.views("user_id", "item_id", "ts")
     nodes = run_sql(data_dir, f"SELECT DISTINCT item_id FROM {viewed}")["item_id"].to_pylist()
     expected = stationary_scores(nodes, tuples(run_sql(data_dir, journeys_sql.ITEM_MOVES)))

@@ -15,33 +15,18 @@ from footfall.streaming.intake import MalformedInputError
 from footfall.streaming.job import JobError
 from footfall.streaming.logins import LoginFailJob, LoginLockoutJob, LoginSequenceJob
 from footfall.streaming.matching import AbandonedCartsJob
-from footfall.streaming.rankings import HotItemsJob
+from footfall.streaming.rankings import HotItemsFromLinesJob, HotItemsJob, HotPagesJob
 from footfall.streaming.totals import RunningSumJob
 from footfall.streaming.traffic import ApproxVisitorsJob, BitmapVisitorsJob, UniqueVisitorsJob
 from tests.awkward_shop import as_table
-from tests.helpers import assert_rows, at, deliver, epoch, frame, tuples
+from tests.helpers import assert_rows, at, epoch, frame, tuples
 
 SECOND = timedelta(seconds=1)
 
 
-@pytest.fixture
-def inbox(tmp_path):
-    return tmp_path / "inbox"
-
-
-@pytest.fixture
-def make(spark, inbox, tmp_path):
-    def make_job(job, text=False, **settings):
-        feed = FileFeed(inbox, text=text)
-        return job(spark, feed, tmp_path / "output", tmp_path / "checkpoint", **settings)
-
-    return make_job
-
-
-def step(job, inbox, content):
-    """Deliver one file and return the job's result after it."""
-    deliver(inbox, "\n".join(content) if isinstance(content, list) else content)
-    return sorted(tuples(job.catch_up()))
+def report_lines(site):
+    files = sorted(site.output.glob("reports/*/part-*"))
+    return [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
 
 
 def messages(*views):
@@ -50,19 +35,19 @@ def messages(*views):
     return as_table("behavior_topic", rows)
 
 
-def test_text_lines_are_numbered_by_file_and_line_across_splits_and_runs(spark, inbox, tmp_path):
+def test_text_lines_are_numbered_by_file_and_line_across_splits_and_runs(spark, site):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    job = IngestLoginsJob(session, FileFeed(inbox, text=True), tmp_path / "out", tmp_path / "state")
+    job = IngestLoginsJob(session, FileFeed(site.inbox, text=True), site.output, site.checkpoint)
     lines = [f"{n},192.0.2.1,fail,{epoch(200 * n)}" if n % 50 else "junk" for n in range(600)]
-    deliver(inbox, "\n".join(lines[:200]), "z.log")
-    deliver(inbox, "\n".join(lines[200:400]), "a.log")
+    site.deliver(lines[:200], name="z.log")
+    site.deliver(lines[200:400], name="a.log")
     job.catch_up()
-    records = step(job, inbox, lines[400:])
+    records = site.step(job, lines[400:])
     assert [row[:2] for row in records] == [(n, n) for n in range(600) if n % 50]
     expected = [(n, "junk", "too_few_fields") for n in range(0, 600, 50)]
     assert_rows(job.intake.quarantine.read(), expected)
-    days = {folder.name for folder in (tmp_path / "out" / "records").glob("*/event_day=*")}
+    days = {folder.name for folder in site.output.glob("records/*/event_day=*")}
     assert days == {"event_day=2024-02-27", "event_day=2024-02-28"}
 
 
@@ -80,49 +65,64 @@ def test_the_quarantine_reports_totals_per_log(spark, odd_shop, awkward_tables,
     }
 
 
-def test_a_strict_load_fails_before_it_writes_and_can_be_resumed_leniently(make, inbox):
-    deliver(inbox, "7,192.0.2.1,fail,1\n7,192.0.2.1,fail,soon")
-    strict = make(IngestLoginsJob, text=True, strict=True)
+def test_a_strict_load_fails_before_it_writes_and_can_be_resumed_leniently(site):
+    site.deliver(["7,192.0.2.1,fail,1", "7,192.0.2.1,fail,soon"])
+    strict = site.start(IngestLoginsJob, text=True, strict=True)
     with pytest.raises(MalformedInputError, match="bad_time"):
         strict.catch_up()
     assert strict.result().count() == 0
-    assert make(IngestLoginsJob, text=True).catch_up().count() == 1
+    assert site.start(IngestLoginsJob, text=True).catch_up().count() == 1
 
 
-def test_a_redelivered_bad_message_is_quarantined_once_with_its_bytes(make, inbox):
-    job, message = make(IngestBehaviorTopicJob), (3, 64, at(0), b"\xfe\xff")
+def test_a_redelivered_bad_message_is_quarantined_once_with_its_bytes(site):
+    job, message = site.start(IngestBehaviorTopicJob), (3, 64, at(0), b"\xfe\xff")
     for _ in range(2):
-        assert step(job, inbox, as_table("behavior_topic", [message, message])) == []
+        assert site.step(job, as_table("behavior_topic", [message, message])) == []
     assert_rows(job.intake.quarantine.read(), [(*message, "invalid_utf8")])
 
 
-def test_a_window_is_published_on_closing_revised_while_alive_and_then_final(make, inbox, tmp_path):
-    job = make(HotItemsJob, window=10 * SECOND, slide=10 * SECOND, disorder=SECOND, top=1)
-    assert step(job, inbox, messages((0, 7, 1), (1, 9, 10))) == []
-    assert step(job, inbox, messages((2, 9, 11))) == [(at(10), 1, 7, 1)]
-    assert step(job, inbox, messages((3, 8, 2))) == [(at(10), 1, 7, 1)]
+def test_a_window_is_published_on_closing_revised_while_alive_and_then_final(site):
+    job = site.start(HotItemsJob, window=10 * SECOND, slide=10 * SECOND, disorder=SECOND, top=1)
+    assert site.step(job, messages((0, 7, 1), (1, 9, 10))) == []
+    assert site.step(job, messages((2, 9, 11))) == [(at(10), 1, 7, 1)]
+    assert site.step(job, messages((3, 8, 2))) == [(at(10), 1, 7, 1)]
     revised = [(at(10), 1, 8, 2)]
-    assert step(job, inbox, messages((4, 8, 3), (5, 9, 16), (6, 8, 4))) == revised
+    assert site.step(job, messages((4, 8, 3), (5, 9, 16), (6, 8, 4))) == revised
     assert_rows(job.finish(), [*revised, (at(20), 1, 9, 3)])
-
-    files = sorted((tmp_path / "output" / "reports").glob("*/part-*"))
-    lines = [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
-    assert [line for line in lines if line.startswith("No")] == [
+    assert [line for line in report_lines(site) if line.startswith("No")] == [
         "No1:  商品ID=7  浏览量=1",
         "No1:  商品ID=8  浏览量=2",
         "No1:  商品ID=9  浏览量=3",
     ]
 
 
-def test_a_group_starts_at_the_latest_offsets_and_then_resumes(spark, inbox, tmp_path):
+def test_items_can_be_ranked_from_log_files(site):
+    site.deliver([f"1,{item},1,pv,{epoch(0)}" for item in (4, 5, 5)])
+    job = site.start(HotItemsFromLinesJob, text=True, window=SECOND, slide=SECOND)
+    assert_rows(job.finish(), [(at(1), 1, 5, 2), (at(1), 2, 4, 1)])
+
+
+def test_page_times_are_read_and_reported_in_one_zone(site):
+    site.deliver(["192.0.2.7 - - 27/02/2024:20:00:00 +0800 GET /"])
+    job = site.start(HotPagesJob, text=True, window=SECOND, slide=SECOND, zone="Asia/Shanghai")
+    assert_rows(job.finish(), [(at(1), 1, "/", 1)])
+    assert "时间: 2024-02-27 20:00:01.0" in report_lines(site)
+
+
+def test_a_feed_of_the_wrong_kind_is_refused(site):
+    with pytest.raises(ValueError, match="text files hold log lines"):
+        site.start(RunningSumJob, text=True).catch_up()
+
+
+def test_a_group_starts_at_the_latest_offsets_and_then_resumes(spark, site):
     def views_in_first_window():
-        topic = StoredTopicFeed(inbox, joined_at=at(1))
-        ranking = hot_items_live_subscription(spark, "", tmp_path / "group", topic)
+        topic = StoredTopicFeed(site.inbox, joined_at=at(1))
+        ranking = hot_items_live_subscription(spark, "", site.output, topic)
         return [row[2:] for row in tuples(ranking) if row[0] == at(300)]
 
-    deliver(inbox, messages((0, 6, 0), (1, 7, 0), (2, 9, 301)))
+    site.deliver(messages((0, 6, 0), (1, 7, 0), (2, 9, 301)))
     assert views_in_first_window() == [(7, 1)]
-    deliver(inbox, messages((3, 7, 0)))
+    site.deliver(messages((3, 7, 0)))
     assert views_in_first_window() == [(7, 2)]
 
 
@@ -143,39 +143,39 @@ def test_kafka_options_and_records(spark):
     assert tuples(records) == [(2, 5, at(0), b"x")]
 
 
-def test_an_hour_is_counted_once_when_any_line_closes_it(make, inbox):
-    job = make(UniqueVisitorsJob, text=True)
-    assert step(job, inbox, [f"7,1,1,pv,{epoch(0)}", f"9,1,1,buy,{epoch(3600)}"]) == []
+def test_an_hour_is_counted_once_when_any_line_closes_it(site):
+    job = site.start(UniqueVisitorsJob, text=True)
+    assert site.step(job, [f"7,1,1,pv,{epoch(0)}", f"9,1,1,buy,{epoch(3600)}"]) == []
     lines = [f"007,1,1,pv,{epoch(1)}", f"8,1,1,pv,{epoch(2)}", f"9,1,1,buy,{epoch(3601)}"]
-    assert step(job, inbox, [*lines, f"10,1,1,pv,{epoch(3)}"]) == [(at(3600), 2)]
+    assert site.step(job, [*lines, f"10,1,1,pv,{epoch(3)}"]) == [(at(3600), 2)]
     assert_rows(job.finish(), [(at(3600), 2)])
 
 
-def test_stored_bitmaps_and_counts_follow_the_views(make, inbox):
-    job = make(BitmapVisitorsJob, text=True, size_log2=6)
-    step(job, inbox, [f"20,1,1,pv,{epoch(0)}", f"20,1,1,pv,{epoch(3600)}"])
-    updates = step(job, inbox, [f"33,1,1,pv,{epoch(5)}", f"21,1,1,pv,{epoch(6)}"])
+def test_stored_bitmaps_and_counts_follow_the_views(site):
+    job = site.start(BitmapVisitorsJob, text=True, size_log2=6)
+    site.step(job, [f"20,1,1,pv,{epoch(0)}", f"20,1,1,pv,{epoch(3600)}"])
+    updates = site.step(job, [f"33,1,1,pv,{epoch(5)}", f"21,1,1,pv,{epoch(6)}"])
     assert [visitors for *_, visitors in updates] == [1, 1, 1, 2]
     assert_rows(job.counts.read(), [(at(3600), 2), (at(7200), 1)])
     assert_rows(job.bitmaps.visitors(timedelta(hours=1)), [(at(3600), 2), (at(7200), 1)])
 
 
-def test_the_cap_splits_clicks_names_itself_and_prints_both_outputs(make, inbox, capsys):
-    job = make(AdBlacklistJob, text=True, cap=2, console_rows=5)
+def test_the_cap_splits_clicks_names_itself_and_prints_both_outputs(site, capsys):
+    job = site.start(AdBlacklistJob, text=True, cap=2, console_rows=5)
     click = f"7,31,north,lakeside,{epoch(0)}"
-    assert step(job, inbox, [click, "junk"]) == []
+    assert site.step(job, [click, "junk"]) == []
     warning = [(3, 7, 31, at(0), "Click over 2 times today.")]
-    assert step(job, inbox, [click] * 3) == warning
+    assert site.step(job, [click] * 3) == warning
     assert_rows(job.passed.read().select("seq"), [(0,), (2,)])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("passed, batch 0", "warnings, batch 1", "over 2 times"))
 
 
-def test_retention_forgets_old_days_without_warning_twice(make, inbox):
-    job = make(AdBlacklistJob, text=True, cap=1, retention=timedelta(hours=1))
+def test_retention_forgets_old_days_without_warning_twice(site):
+    job = site.start(AdBlacklistJob, text=True, cap=1, retention=timedelta(hours=1))
     old, new = (f"7,31,north,lakeside,{epoch(time)}" for time in (0, 200_000))
     for lines in ([old, old], [new], [old, old, new]):
-        warnings = step(job, inbox, lines)
+        warnings = site.step(job, lines)
     assert [seq for seq, *_ in warnings] == [1, 5]
     assert_rows(job.passed.read().select("seq"), [(0,), (2,)])
 
@@ -185,87 +185,86 @@ def logins(history, start=0):
     return [f"7,192.0.2.1,{kinds[kind]},{epoch(start + n)}" for n, kind in enumerate(history)]
 
 
-def test_a_success_within_the_disorder_still_separates_two_failures(make, inbox):
-    job = make(LoginFailJob, text=True)
-    assert step(job, inbox, logins("F") + logins("FF", start=2)) == []
-    assert step(job, inbox, logins("S", start=1)) == []
+def test_a_success_within_the_disorder_still_separates_two_failures(site):
+    job = site.start(LoginFailJob, text=True)
+    assert site.step(job, logins("F") + logins("FF", start=2)) == []
+    assert site.step(job, logins("S", start=1)) == []
     assert_rows(job.finish(), [(1, 7, at(2), at(3), "login fail")])
 
 
-def test_an_unfinished_sequence_is_kept_without_all_events_since(spark, make, inbox, tmp_path):
-    job = make(LoginSequenceJob, text=True)
-    assert step(job, inbox, logins("S" * 50 + "FF" + "S" * 200)) == []
-    assert spark.read.parquet(f"{tmp_path}/checkpoint/pending_events/0").count() < 20
-    warnings = step(job, inbox, logins("FSSSS", start=900))
+def test_an_unfinished_sequence_is_kept_without_all_events_since(spark, site):
+    job = site.start(LoginSequenceJob, text=True)
+    assert site.step(job, logins("S" * 50 + "FF" + "S" * 200)) == []
+    assert spark.read.parquet(f"{site.checkpoint}/pending_events/0").count() < 20
+    warnings = site.step(job, logins("FSSSS", start=900))
     assert [row[:2] for row in warnings] == [(50, False), (50, True)]
 
 
-def test_a_late_success_takes_a_lockout_back(make, inbox):
+def test_a_late_success_takes_a_lockout_back(site):
     def events(*rows):
         return as_table("login_log", [(seq, 7, None, kind, at(t), at(t)) for seq, kind, t in rows])
 
-    job, lockout = make(LoginLockoutJob, failures=2), [(0, 7, at(0), 1, at(2))]
-    assert step(job, inbox, events((0, "fail", 0), (1, "fail", 2))) == lockout
-    assert step(job, inbox, events((2, "fail", 3))) == lockout
+    job, lockout = site.start(LoginLockoutJob, failures=2), [(0, 7, at(0), 1, at(2))]
+    assert site.step(job, events((0, "fail", 0), (1, "fail", 2))) == lockout
+    assert site.step(job, events((2, "fail", 3))) == lockout
     assert job.lockouts.read_batches([1]).count() == 0
-    assert step(job, inbox, events((3, "success", 1))) == [(1, 7, at(2), 2, at(3))]
+    assert site.step(job, events((3, "success", 1))) == [(1, 7, at(2), 2, at(3))]
 
 
-def test_a_cart_is_reported_at_its_deadline_until_a_late_purchase_settles_it(make, inbox):
+def test_a_cart_is_reported_at_its_deadline_until_a_late_purchase_settles_it(site):
     def action(seq, item, behavior, time):
         return as_table("user_behavior", [(seq, 7, item, 1, behavior, at(time), at(time))])
 
-    job = make(AbandonedCartsJob)
-    assert step(job, inbox, action(0, 1, "cart", 0)) == []
-    assert step(job, inbox, action(1, 1, "buy", 1800)) == [(0, 7, 1, at(0))]
-    assert step(job, inbox, action(2, 1, "buy", 1799)) == []
+    job = site.start(AbandonedCartsJob)
+    assert site.step(job, action(0, 1, "cart", 0)) == []
+    assert site.step(job, action(1, 1, "buy", 1800)) == [(0, 7, 1, at(0))]
+    assert site.step(job, action(2, 1, "buy", 1799)) == []
 
 
-def test_visitor_sketches_are_extended_after_a_restart(make, inbox):
+def test_visitor_sketches_are_extended_after_a_restart(site):
     for users in (range(30), range(20, 50)):
         views = as_table("user_behavior", [(n, n, 1, 1, "pv", at(n), at(n)) for n in users])
-        counts = step(make(ApproxVisitorsJob), inbox, views)
+        counts = site.step(site.start(ApproxVisitorsJob), views)
     assert counts == [(at(3600), 60, 50)]
 
 
-def test_a_started_job_takes_files_as_they_arrive(make, inbox):
-    job = make(RunningSumJob)
-    deliver(inbox, as_table("keyed_values", [(0, 1, 10), (1, 2, -4)]))
+def test_a_started_job_takes_files_as_they_arrive(site):
+    job = site.start(RunningSumJob)
+    site.deliver(as_table("keyed_values", [(0, 1, 10), (1, 2, -4)]))
     query = job.start(every=SECOND / 10)
     try:
         query.processAllAvailable()
-        deliver(inbox, as_table("keyed_values", [(2, 1, None), (3, 1, 6)]))
+        site.deliver(as_table("keyed_values", [(2, 1, None), (3, 1, 6)]))
         query.processAllAvailable()
     finally:
         query.stop()
     assert_rows(job.result(), [(0, 1, 10), (1, 2, -4), (2, 1, 10), (3, 1, 16)])
 
 
-def test_a_checkpoint_refuses_other_settings_other_outputs_and_input_after_the_end(
-    spark, make, inbox, tmp_path
-):
-    job = make(UniqueVisitorsJob, text=True)
-    step(job, inbox, [f"7,1,1,pv,{epoch(0)}"])
+def test_a_checkpoint_refuses_other_settings_other_outputs_and_input_after_the_end(site):
+    job = site.start(UniqueVisitorsJob, text=True)
+    site.step(job, [f"7,1,1,pv,{epoch(0)}"])
     with pytest.raises(JobError, match="was made with"):
-        make(UniqueVisitorsJob, text=True, window=SECOND).catch_up()
-    for output, checkpoint in (("output", "other"), ("other", "checkpoint")):
+        site.start(UniqueVisitorsJob, text=True, window=SECOND).catch_up()
+    other = site.folder / "other"
+    for output, checkpoint in ((site.output, other), (other, site.checkpoint)):
         with pytest.raises(JobError, match="not written from"):
-            UniqueVisitorsJob(spark, job.feed, tmp_path / output, tmp_path / checkpoint).catch_up()
+            UniqueVisitorsJob(site.spark, job.feed, output, checkpoint).catch_up()
     assert tuples(job.finish()) == tuples(job.finish()) == [(at(3600), 1)]
     with pytest.raises(JobError, match="was finished"):
         job.catch_up()
 
 
-def test_a_job_runs_from_the_command_line_on_a_single_file(spark, inbox, tmp_path):
-    deliver(inbox, "\n".join(logins("FFSF") + logins("F", start=9)), "logins [1].log")
-    locations = ["--output", f"{tmp_path}/output", "--checkpoint", f"{tmp_path}/checkpoint"]
-    options = ["--text", f"{inbox}/logins [1].log", "--within", "10s", "--until", "finished"]
-    main(["job", "login-fail", *locations, *options])
-    assert_rows(spark.read.parquet(f"{tmp_path}/output/warnings").select("first_seq"), [(0,), (3,)])
+def test_a_job_runs_from_the_command_line_on_a_single_file(spark, site):
+    site.deliver(logins("FFSF") + logins("F", start=9), name="logins [1].log")
+    locations = ["--output", str(site.output), "--checkpoint", str(site.checkpoint)]
+    options = ["--text", f"{site.inbox}/logins [1].log", "--within", "10s", "--until", "finished"]
+    main(["job", "login-fail", *locations, *options], spark)
+    assert_rows(spark.read.parquet(f"{site.output}/warnings").select("first_seq"), [(0,), (3,)])
 
 
 def test_a_query_runs_from_the_command_line(spark, odd_shop, tmp_path, capsys):
-    main(["query", "traffic_rollup", "--data", odd_shop, "--output", str(tmp_path)])
+    main(["query", "traffic_rollup", "--data", odd_shop, "--output", str(tmp_path)], spark)
     assert "period_start" in capsys.readouterr().out
     assert (tmp_path / "traffic" / "event_day=2024-03-01").is_dir()
 

@@ -113,14 +113,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("shop", ["small", "odd", "empty"])
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_agrees_with_its_sql(
-    spark, side_by_side, small_shop, odd_shop, empty_shop, shop, query, sql
-):
-    data_dirs = {"small": small_shop, "odd": odd_shop, "empty": empty_shop}
-
-    def check(shop, query, sql):
-        result = query(spark, data_dirs[shop])
-        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
-        assert_matches_sql(result, data_dirs[shop], sql)
-
-    side_by_side(check)
+def test_query_agrees_with_its_sql(spark, shops, shop, query, sql):
+    result = query(spark, shops[shop])
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+    assert_matches_sql(result, shops[shop], sql)

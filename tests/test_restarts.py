@@ -22,7 +22,7 @@ from footfall.sinks.files import Location
 from footfall.sources.feeds import FileFeed
 from footfall.sources.tables import table_path
 from footfall.streaming import ads, ingestion, logins, matching, rankings, totals, traffic
-from tests.helpers import assert_matches_sql, assert_rows, cut, deliver, run_sql, tuples
+from tests.helpers import Site, assert_matches_sql, assert_rows, cut, run_sql, tuples
 
 JOBS = [
     (ingestion.IngestAccessLogJob, "access_lines", ingestion_sql.ACCESS_RECORDS),
@@ -49,75 +49,51 @@ class Crash(Exception):
     """Stands for the loss of the whole application."""
 
 
-class Site:
-    """The folders of one job, on which new job objects start as new processes would."""
+CRASHING_FOLDERS = set()
 
-    crashing = set()
 
-    def __init__(self, spark, folder):
-        folder.mkdir(exist_ok=True)
-        self.spark, self.folder = spark, folder
-
-    def deliver(self, *parts):
-        for part in parts:
-            deliver(self.folder / "inbox", part)
-
-    def start(self, job, feed=None, **settings):
-        feed = feed or FileFeed(self.folder / "inbox", batch_limit=1)
-        return job(self.spark, feed, self.folder / "output", self.folder / "checkpoint", **settings)
-
-    def limp(self, run):
-        """Repeat a run until it completes, crashing it after every single thing that it writes."""
-        self.crashing.add(f"{self.folder}/")
-        for crashes in itertools.count():
-            with contextlib.suppress(Crash):
-                result = run()
-                break
-        self.crashing.remove(f"{self.folder}/")
-        assert crashes > 1
-        return result
-
-
-@pytest.fixture(autouse=True)
-def frequent_merges_and_crashes(monkeypatch):
+@pytest.fixture(scope="module", autouse=True)
+def frequent_merges_and_crashes():
     publish = Location.publish
 
     def publish_and_crash(location, write):
         is_new = publish(location, write)
-        if is_new and location.path.startswith(tuple(Site.crashing)):
+        if is_new and location.path.startswith(tuple(CRASHING_FOLDERS)):
             raise Crash
         return is_new
 
-    monkeypatch.setattr(Location, "publish", publish_and_crash)
-    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "publish", publish_and_crash)
+        patch.setattr(tables, "MERGE_EVERY", 2)
+        yield
 
 
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
+def limp(site, run):
+    """Repeat a run until it completes, crashing it after every single thing that it writes."""
+    CRASHING_FOLDERS.add(f"{site.folder}/")
+    for crashes in itertools.count():
+        with contextlib.suppress(Crash):
+            result = run()
+            CRASHING_FOLDERS.remove(f"{site.folder}/")
+            assert crashes > 1
+            return result
 
 
 @pytest.mark.parametrize(("job", "table", "sql"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_result_survives_batches_stops_and_crashes(
-    spark, side_by_side, tmp_path, awkward_tables, odd_shop, job, table, sql
-):
-    def check(job, table, sql):
-        site = Site(spark, tmp_path / job.__name__)
-        first, second, third, fourth = cut(awkward_tables[table], 4)
-        site.deliver(first.slice(0, 0), first, second)
-        site.start(job).catch_up()
-        site.deliver(third)
-        site.limp(lambda: site.start(job).catch_up())
-        site.deliver(fourth)
-        site.start(job).catch_up()
-        assert_matches_sql(site.limp(lambda: site.start(job).finish()), odd_shop, sql)
-
-    side_by_side(check)
+def test_result_survives_batches_stops_and_crashes(site, awkward_tables, odd_shop, job, table, sql):
+    first, second, third, fourth = cut(awkward_tables[table], 4)
+    site.deliver(first.slice(0, 0), first, second)
+    site.start(job).catch_up()
+    site.deliver(third)
+    limp(site, lambda: site.start(job).catch_up())
+    site.deliver(fourth)
+    site.start(job).catch_up()
+    assert_matches_sql(limp(site, lambda: site.start(job).finish()), odd_shop, sql)
 
 
 def test_a_backfill_survives_crashes(site, odd_shop):
     feed, hour = FileFeed(table_path(odd_shop, "ad_click_lines")), timedelta(hours=1)
-    warnings = site.limp(lambda: site.start(ads.AdBlacklistJob, feed, retention=hour).finish())
+    warnings = limp(site, lambda: site.start(ads.AdBlacklistJob, feed, retention=hour).finish())
     assert_matches_sql(warnings, odd_shop, ads_sql.AD_WARNINGS_FROM_LINES)
 
 
@@ -138,41 +114,32 @@ ANY_ORDER = (
     ("job", "table", "sql"),
     [pytest.param(*case, id=case[0].__name__) for case in JOBS if case[0] in ANY_ORDER],
 )
-def test_no_row_is_too_late(
-    spark, side_by_side, tmp_path, awkward_tables, odd_shop, job, table, sql
-):
-    def check(job, table, sql):
-        site = Site(spark, tmp_path / job.__name__)
-        site.deliver(*cut(shuffled(awkward_tables[table]), 3))
-        assert_matches_sql(site.start(job).finish(), odd_shop, sql)
-
-    side_by_side(check)
+def test_no_row_is_too_late(site, awkward_tables, odd_shop, job, table, sql):
+    site.deliver(*cut(shuffled(awkward_tables[table]), 3))
+    assert_matches_sql(site.start(job).finish(), odd_shop, sql)
 
 
 @pytest.mark.parametrize("order", ["shuffled", "as sent"])
-def test_lockouts_are_rechecked_beyond_the_horizon(
-    spark, side_by_side, tmp_path, awkward_tables, odd_shop, order
-):
-    def check(order):
-        site, events = Site(spark, tmp_path / order), awkward_tables["login_log"]
-        site.deliver(*cut(shuffled(events) if order == "shuffled" else events, 5))
-        job = site.start(logins.LoginLockoutJob, horizon=timedelta(minutes=5), recheck_every=2)
-        assert_matches_sql(job.finish(), odd_shop, logins_sql.LOGIN_LOCKOUTS)
+def test_lockouts_are_rechecked_beyond_the_horizon(site, awkward_tables, odd_shop, order):
+    events = awkward_tables["login_log"]
+    site.deliver(*cut(shuffled(events) if order == "shuffled" else events, 5))
+    job = site.start(logins.LoginLockoutJob, horizon=timedelta(minutes=5), recheck_every=2)
+    assert_matches_sql(job.finish(), odd_shop, logins_sql.LOGIN_LOCKOUTS)
 
-    side_by_side(check)
 
+def test_clicks_match_views_whichever_stream_is_ahead(site, awkward_tables, odd_shop):
+    other = Site(site.spark, site.folder / "behavior")
 
-def test_clicks_match_views_whichever_stream_is_ahead(site, tmp_path, awkward_tables, odd_shop):
     def job():
-        return site.start(matching.ClicksAfterViewJob, behavior_feed=FileFeed(tmp_path / "views"))
+        return site.start(matching.ClicksAfterViewJob, behavior_feed=FileFeed(other.inbox))
 
     clicks = cut(awkward_tables["ad_click_log"], 3)
     behavior = cut(awkward_tables["user_behavior"], 3)
     for number, (some_clicks, some_behavior) in enumerate(zip(clicks, reversed(behavior))):
         site.deliver(some_clicks)
-        deliver(tmp_path / "views", some_behavior)
+        other.deliver(some_behavior)
         if number == 1:
-            site.limp(lambda: job().catch_up())
+            limp(site, lambda: job().catch_up())
         job().catch_up()
     assert_matches_sql(job().finish(), odd_shop, journeys_sql.CLICKS_AFTER_VIEW)
 

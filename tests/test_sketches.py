@@ -11,10 +11,7 @@ from footfall.plans import common_sql as sql
 from footfall.plans import delays, sketches
 from tests.helpers import run_sql, tuples
 
-
-@pytest.fixture(params=["large_shop", "odd_shop", "empty_shop"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+every_shop = pytest.mark.parametrize("shop", ["large", "odd", "empty"])
 
 
 def keyed(result, width):
@@ -24,7 +21,9 @@ def keyed(result, width):
     return by_key
 
 
-def test_hourly_visitors(spark, data_dir):
+@every_shop
+def test_hourly_visitors(spark, shops, shop):
+    data_dir = shops[shop]
     hours = sql.windowed(sql.views("user_id", "ts"), sql.HOUR, sql.HOUR)
     query = f"SELECT window_end, count(*), count(DISTINCT user_id) FROM {hours} GROUP BY ALL"
     exact = keyed(run_sql(data_dir, query), 1)
@@ -35,7 +34,9 @@ def test_hourly_visitors(spark, data_dir):
     }
 
 
-def test_rolling_visitors(spark, data_dir):
+@every_shop
+def test_rolling_visitors(spark, shops, shop):
+    data_dir = shops[shop]
     days = sql.windowed(sql.views("user_id", "category_id", "ts"), sql.DAY, sql.HOUR)
     query = f"SELECT window_end, category_id, count(DISTINCT user_id) FROM {days} GROUP BY ALL"
     exact = keyed(run_sql(data_dir, query), 2)
@@ -43,7 +44,9 @@ def test_rolling_visitors(spark, data_dir):
     assert estimated == {key: pytest.approx(count, rel=0.05, abs=2) for key, count in exact.items()}
 
 
-def test_frequent_items(spark, data_dir):
+@every_shop
+def test_frequent_items(spark, shops, shop):
+    data_dir = shops[shop]
     query = f"""
         SELECT *, CAST(sum(views) OVER (PARTITION BY day) AS BIGINT) FROM (
             SELECT {sql.day()} AS day, item_id, count(*) AS views
@@ -70,7 +73,9 @@ def test_an_item_at_the_threshold_among_far_more_items_than_counters(spark, day_
     assert found == ([(-1,)] if 200 * views >= day_views else [])
 
 
-def test_audience_overlap(spark, data_dir):
+@every_shop
+def test_audience_overlap(spark, shops, shop):
+    data_dir = shops[shop]
     viewed = sql.views("user_id", "category_id")
     query = f"SELECT category_id, list(DISTINCT user_id) FROM {viewed} GROUP BY ALL"
     audiences = {category: set(users) for category, users in tuples(run_sql(data_dir, query))}
@@ -82,7 +87,9 @@ def test_audience_overlap(spark, data_dir):
         assert 0 <= in_both <= in_either
 
 
-def test_membership_filter(spark, data_dir):
+@every_shop
+def test_membership_filter(spark, shops, shop):
+    data_dir = shops[shop]
     clicks = sql.records("ad_click_log", "user_id", "ts")
     query = f"""
         SELECT day, user_id, count(*), bool_or(v.member) IS TRUE
@@ -100,7 +107,9 @@ def test_membership_filter(spark, data_dir):
     assert sum(strangers) <= 0.01 * len(strangers) + 3
 
 
-def test_delay_quantiles(spark, data_dir):
+@every_shop
+def test_delay_quantiles(spark, shops, shop):
+    data_dir = shops[shop]
     query = " UNION ALL ".join(
         f"""SELECT '{log}', {sql.day("epoch_us(received_at)")}, list(epoch_us(received_at) - t)
         FROM {sql.records(log, "ts")} GROUP BY ALL"""

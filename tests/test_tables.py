@@ -16,12 +16,8 @@ from footfall.sources.tables import daily_loads, read_table
 from tests.helpers import assert_matches_sql, assert_rows, at, plan_of
 
 
-@pytest.fixture
-def folder(spark, tmp_path):
-    return Location(spark, tmp_path / "table")
-
-
-def test_a_batch_is_written_once_and_a_failed_write_shows_nothing(spark, folder):
+def test_a_batch_is_written_once_and_a_failed_write_shows_nothing(spark, tmp_path):
+    folder = Location(spark, tmp_path)
     table = BatchTable(folder, "id bigint")
     with pytest.raises(Exception, match="disk full"):
         table.write(spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) AS id"), 0)
@@ -31,7 +27,8 @@ def test_a_batch_is_written_once_and_a_failed_write_shows_nothing(spark, folder)
     assert_rows(spark.read.parquet(folder.path), [(0, 0), (1, 0)])
 
 
-def test_upserts_and_deletions_survive_merges(spark, folder, monkeypatch):
+def test_upserts_and_deletions_survive_merges(spark, tmp_path, monkeypatch):
+    folder = Location(spark, tmp_path)
     monkeypatch.setattr(tables, "MERGE_EVERY", 2)
     table = KeyedTable(folder, "key int, value int", ["key"])
     states = [{}]
@@ -47,7 +44,8 @@ def test_upserts_and_deletions_survive_merges(spark, folder, monkeypatch):
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 3
 
 
-def test_a_read_near_some_times_leaves_out_the_rest(spark, folder):
+def test_a_read_near_some_times_leaves_out_the_rest(spark, tmp_path):
+    folder = Location(spark, tmp_path)
     table = KeyedTable(folder, "ts timestamp, n int", ["ts"], time="ts")
     hours = spark.createDataFrame([(at(3600 * n), n) for n in range(48)], "ts timestamp, n int")
     table.upsert(hours, 0)
@@ -70,7 +68,8 @@ def test_covering_ranges(numbers, most, ranges):
     assert covering_ranges(numbers, most) == ranges
 
 
-def test_a_run_removes_only_the_state_that_it_wrote(spark, folder):
+def test_a_run_removes_only_the_state_that_it_wrote(spark, tmp_path):
+    folder = Location(spark, tmp_path)
     Carry(folder, "id bigint").write(spark.range(1), 0)
     resumed = Carry(folder, "id bigint")
     for batch in range(4):
@@ -87,15 +86,17 @@ def test_stages_lie_in_the_shared_folder_and_know_their_size(spark):
     assert (stage.size, stage.bytes) == (10, 1240)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def loads(spark, odd_shop):
     first, second = daily_loads(read_table(spark, odd_shop, "user_behavior"))
     return [second, first, second]
 
 
 def test_loads_count_once_in_any_order_even_after_an_interruption(
-    folder, loads, odd_shop, monkeypatch
+    spark, tmp_path, loads, odd_shop, monkeypatch
 ):
+    folder = Location(spark, tmp_path)
+
     def add(day, load):
         table = SlidingCountTable(folder, "item_id bigint", "views", items.ITEM_WINDOW)
         table.add_load(views(load, "item_id", "ts"), str(day))
@@ -108,8 +109,8 @@ def test_loads_count_once_in_any_order_even_after_an_interruption(
     assert_matches_sql(add(*loads[2]).read(), odd_shop, items_sql.ITEM_VIEW_COUNTS)
 
 
-def test_a_repeated_load_leaves_the_bitmaps_unchanged(folder, loads, odd_shop):
-    table = VisitorBitmapTable(folder)
+def test_a_repeated_load_leaves_the_bitmaps_unchanged(spark, tmp_path, loads, odd_shop):
+    table = VisitorBitmapTable(Location(spark, tmp_path))
     for _, load in loads:
         table.add(visitors.visitor_bitmaps(load))
     assert table.read_batches([2]).count() == 0
