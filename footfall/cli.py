@@ -19,7 +19,7 @@ from footfall.session import build_session
 from footfall.sinks.scratch import store
 from footfall.sources.feeds import Feed, FileFeed, TopicFeed
 from footfall.streaming import ads, ingestion, logins, matching, rankings, totals, traffic
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import JobError, StreamJob
 
 JOBS: dict[str, type[StreamJob]] = {
     "ingest-behavior": ingestion.IngestBehaviorJob,
@@ -59,6 +59,13 @@ def parse_duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: float(match[1])})
 
 
+def format_duration(duration: timedelta) -> str:
+    """A duration in the largest unit that divides it, as :func:`parse_duration` reads it."""
+    counts = {unit: duration / timedelta(**{name: 1}) for unit, name in _UNITS.items()}
+    unit = next((unit for unit in reversed(counts) if counts[unit].is_integer()), "ms")
+    return f"{counts[unit]:g}{unit}"
+
+
 # How a job's setting is read from the command line, by the annotation of its field.
 _SETTING_OPTIONS = {
     "int": {"type": int},
@@ -68,6 +75,25 @@ _SETTING_OPTIONS = {
     "timedelta | None": {"type": parse_duration, "metavar": "DURATION"},
     "Feed": {"type": FileFeed, "metavar": "PATH", "required": True},
 }
+_SETTING_HELP = {
+    "console_rows": "print this many rows of whatever each batch writes",
+    "strict": "fail on a malformed line instead of setting it aside",
+    "zone": "the time zone of access log times and of reports",
+    "window": "the length of a window",
+    "slide": "the time from one window to the next",
+    "disorder": "how long to wait for rows that are out of order",
+    "lateness": "how much longer late rows may revise a published window",
+    "retention": "forget state, and ignore rows, this far behind; otherwise keep all",
+    "top": "the number of places in a ranking",
+    "size_log2": "the bits in a bitmap, as a power of two",
+    "cap": "the clicks that one user may make on one ad in a day",
+    "within": "the time within which two events match",
+    "successes": "the successes that the longer form of the sequence holds",
+    "failures": "the failures in a row that raise a lockout",
+    "horizon": "how far back every batch searches",
+    "recheck_every": "the batches between searches of older events",
+    "behavior_feed": "the Parquet file or folder in which the views arrive",
+}
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -129,10 +155,14 @@ def _add_job_options(options: argparse.ArgumentParser, job: type[StreamJob]) ->
         "--every", type=parse_duration, default="1s", help="the pace of batches when running on"
     )
     for field in _settings(job):
-        option = dict(_SETTING_OPTIONS[field.type])
-        if field.default is not dataclasses.MISSING:
-            option.update(default=field.default, help="default: %(default)s")
-        options.add_argument(f"--{field.name.replace('_', '-')}", **option)
+        default = None if field.default is dataclasses.MISSING else field.default
+        shown = format_duration(default) if isinstance(default, timedelta) else default
+        options.add_argument(
+            f"--{field.name.replace('_', '-')}",
+            default=default,
+            help=_SETTING_HELP[field.name] + (f" (default: {shown})" if default else ""),
+            **_SETTING_OPTIONS[field.type],
+        )
     options.set_defaults(run=_run_job, job=job)
 
 
@@ -168,4 +198,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    arguments.run(spark or build_session("footfall"), arguments)
+    try:
+        arguments.run(spark or build_session("footfall"), arguments)
+    except JobError as refusal:
+        raise SystemExit(f"footfall: {refusal}") from None

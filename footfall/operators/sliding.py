@@ -140,23 +140,24 @@ def window_ranking(
     """The ``top`` keys of every window and group, by count descending and then by key.
 
     Keys compete first in hash lanes of a block of windows, where the long tail drops out before
-    it is expanded to single windows. The lanes also spread a crowded period over the cluster.
+    it is expanded to single windows. A key drops out only if it cannot rank, so the result is
+    exact. The lanes also spread a crowded period over the cluster.
     """
     length = max(1, window.overlap // 2)
     lanes = min(max(1, shuffle_partitions(spans.sparkSession) // 2), MAX_LANES)
     lane = F.col("block") * lanes + F.pmod(F.xxhash64(key), F.lit(lanes))
-    heat = ["lane", *groups]
-    pieces = _spread(split_spans(spans, length).withColumn("lane", lane), heat)
-    by_key = pieces.groupBy(key, *heat, "block")
+    rivals = ["lane", *groups]
+    pieces = _spread(split_spans(spans, length).withColumn("lane", lane), rivals)
+    by_key = pieces.groupBy(key, *rivals, "block")
 
     if length <= MAX_COUNT_COLUMNS:
-        contenders = _contenders(_count_each_window(by_key, length), heat, key, top)
+        contenders = _contenders(_count_each_window(by_key, length), rivals, key, top)
         number = F.col("block") * length + F.col("offset")
         counts = contenders.select("*", F.posexplode("counts").alias("offset", count))
         counts = counts.where(F.col(count) > 0).withColumn("window_end", window.end(number))
     else:
-        contenders = _contenders(_list_pieces(by_key, length), heat, key, top)
-        counts = _sweep(contenders.select("*", F.inline("pieces")), [key, *heat], window, count)
+        contenders = _contenders(_list_pieces(by_key, length), rivals, key, top)
+        counts = _sweep(contenders.select("*", F.inline("pieces")), [key, *rivals], window, count)
 
     ranked = first_rows(counts, ["window_end", *groups], [F.desc(count), key], top)
     return ranked.select("window_end", *groups, "rank_no", key, count)
@@ -199,13 +200,13 @@ def _list_pieces(by_key: GroupedData, length: int) -> DataFrame:
     )
 
 
-def _contenders(bounds: DataFrame, heat: Sequence[str], key: str, top: int) -> DataFrame:
+def _contenders(bounds: DataFrame, rivals: Sequence[str], key: str, top: int) -> DataFrame:
     """Drop the keys that, at their best, are beaten by ``top`` others at their worst."""
 
     def standing(bound: str) -> Column:
         return F.struct((-F.col(bound)).alias("behind"), key)
 
-    by_floor = Window.partitionBy(*heat).orderBy(F.desc("at_least"), key)
+    by_floor = Window.partitionBy(*rivals).orderBy(F.desc("at_least"), key)
     so_far = by_floor.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     barred = bounds.withColumn("bar", F.nth_value(standing("at_least"), top).over(so_far))
     return barred.where(F.col("bar").isNull() | (standing("at_most") <= F.col("bar")))

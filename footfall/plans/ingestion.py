@@ -1,16 +1,30 @@
-"""Loading the raw logs into typed tables."""
+"""Loading the raw logs into typed tables.
+
+Loading into the same ``output`` again adds only new files. The settings are ``text_dir`` (read a
+folder of plain log files instead of the stored lines), ``strict`` (fail on a malformed line) and,
+for the access log, the ``zone`` of its times.
+"""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics.quality import intake_totals, malformed_lines
 from footfall.plans.common import job_at, output_dir, report, table_feed
 from footfall.sinks.scratch import store
 from footfall.sources import formats
+from footfall.sources.feeds import FileFeed
 from footfall.sources.tables import read_table
-from footfall.streaming import ingestion
-from footfall.streaming.job import StreamJob
+from footfall.streaming.ingestion import (
+    IngestAccessLogJob,
+    IngestAdClicksJob,
+    IngestBehaviorJob,
+    IngestBehaviorTopicJob,
+    IngestJob,
+    IngestLoginsJob,
+)
 
 LINE_TABLES = {
     "behavior_lines": formats.BEHAVIOR,
@@ -20,37 +34,52 @@ LINE_TABLES = {
 }
 
 
-def _load(
-    job: type[StreamJob], spark: SparkSession, data_dir: str, table: str, output: str | None
+def ingest_behavior(
+    spark: SparkSession, data_dir: str, output: str | None = None, **settings: Any
 ) -> DataFrame:
-    return job_at(job, spark, table_feed(data_dir, table), output).catch_up()
-
-
-def ingest_behavior(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The well-formed behaviour lines, as loaded into a typed table."""
-    return _load(ingestion.IngestBehaviorJob, spark, data_dir, "behavior_lines", output)
+    return _load(IngestBehaviorJob, spark, data_dir, "behavior_lines", output, **settings)
 
 
 def ingest_behavior_topic(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **settings: Any
 ) -> DataFrame:
     """The well-formed behaviour messages, each loaded once into a typed table."""
-    return _load(ingestion.IngestBehaviorTopicJob, spark, data_dir, "behavior_topic", output)
+    return _load(IngestBehaviorTopicJob, spark, data_dir, "behavior_topic", output, **settings)
 
 
-def ingest_access_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_access_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, **settings: Any
+) -> DataFrame:
     """The well-formed access lines, as loaded into a typed table."""
-    return _load(ingestion.IngestAccessLogJob, spark, data_dir, "access_lines", output)
+    return _load(IngestAccessLogJob, spark, data_dir, "access_lines", output, **settings)
 
 
-def ingest_ad_clicks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_ad_clicks(
+    spark: SparkSession, data_dir: str, output: str | None = None, **settings: Any
+) -> DataFrame:
     """The well-formed ad click lines, as loaded into a typed table."""
-    return _load(ingestion.IngestAdClicksJob, spark, data_dir, "ad_click_lines", output)
+    return _load(IngestAdClicksJob, spark, data_dir, "ad_click_lines", output, **settings)
 
 
-def ingest_logins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_logins(
+    spark: SparkSession, data_dir: str, output: str | None = None, **settings: Any
+) -> DataFrame:
     """The well-formed login lines, as loaded into a typed table."""
-    return _load(ingestion.IngestLoginsJob, spark, data_dir, "login_lines", output)
+    return _load(IngestLoginsJob, spark, data_dir, "login_lines", output, **settings)
+
+
+def _load(
+    job: type[IngestJob],
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    output: str | None,
+    text_dir: str | None = None,
+    **settings: Any,
+) -> DataFrame:
+    feed = FileFeed(text_dir, text=True) if text_dir else table_feed(data_dir, table)
+    return job_at(job, spark, feed, output, **settings).catch_up()
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's stream-to-stream joins drop late rows and pair every row of a key with every other. These
 jobs keep a summary of the one side and the unmatched rows of the other, and read back only the
-hours that a batch touches.
+times that a batch touches.
 """
 
 from __future__ import annotations

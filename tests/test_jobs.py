@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from footfall.cli import JOBS, build_parser, find_queries, main
-from footfall.plans.ingestion import ingest_behavior, ingest_quarantine
+from footfall.plans.ingestion import ingest_access_log, ingest_behavior, ingest_quarantine
 from footfall.plans.items import hot_items_live_subscription
 from footfall.sources.feeds import FileFeed, StoredTopicFeed, TopicFeed, as_messages
 from footfall.streaming.ads import AdBlacklistJob
@@ -58,6 +58,12 @@ def test_loading_again_adds_nothing(spark, odd_shop, awkward_tables, tmp_path):
     assert sum(table.count() for table in stored) == len(awkward_tables["behavior_lines"])
 
 
+def test_access_log_files_are_loaded_in_their_zone(spark, site):
+    site.deliver(["192.0.2.7 - - 27/02/2024:20:00:00 +0800 GET /a"])
+    records = ingest_access_log(spark, "", text_dir=site.inbox, zone="Asia/Shanghai", strict=True)
+    assert_rows(records, [(0, "192.0.2.7", None, at(0), "GET", "/a")])
+
+
 def test_the_quarantine_reports_totals_per_log(spark, odd_shop, awkward_tables, tmp_path):
     rejected = tuples(ingest_quarantine(spark, odd_shop, tmp_path).groupBy("log_name").count())
     assert json.loads((tmp_path / "totals.json").read_text()) == {

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import skew
 from footfall.operators.ranking import first_rows
 from footfall.operators.skew import MAX_BROADCAST_BYTES, HotKeys, attach_totals, lookup
 from footfall.operators.timeline import (
@@ -110,6 +111,13 @@ def test_salted_joins_equal_the_plain_join(spark, how):
     assert_rows(attach_totals(rows, table, ["key"], how), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_the_search_for_a_salt_is_not_inlined_into_the_join(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "SLICES_PER_PARTITION", 128)
+    joined = lookup(skewed(spark), spark.range(-1, 9).toDF("key"), ["key"], how)
+    assert plan_of(joined).count("if (") < 40
+
+
 def test_only_a_table_measured_as_small_is_broadcast(spark):
     rows, table = skewed(spark, 6000), spark.range(9).toDF("key")
     assert "_salt" not in plan_of(lookup(rows, table, ["key"], table_bytes=MAX_BROADCAST_BYTES))
