@@ -64,18 +64,22 @@ class Location:
             self._fs.delete(self._path, True)
             self._made_here = False
 
-    def publish_json(self, value: Any) -> bool:
-        """Publish a small JSON file."""
+    def publish_bytes(self, content: bytes) -> bool:
+        """Publish a small file."""
 
         def write(path: str) -> None:
             stream = self._fs.create(Location(self.spark, path)._path, False)
             try:
-                stream.write(json.dumps(value).encode())
+                stream.write(content)
             finally:
                 stream.close()
 
         return self.publish(write)
 
+    def publish_json(self, value: Any) -> bool:
+        """Publish a small JSON file."""
+        return self.publish_bytes(json.dumps(value).encode())
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._path)
