@@ -9,6 +9,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from footfall.session import PARQUET_SETTINGS, default_settings
 from footfall.sinks.files import Location
@@ -70,7 +79,24 @@ class Stage:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The width of a flat row: a word for each column and one for the nulls, plus its text."""
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    return sum(lengths, F.lit(8 * (len(rows.columns) + 1)))
+    """The width of a row: a word for each value and one for the nulls, plus what those point to."""
+    names = [f"`{name.replace('`', '``')}`" for name in rows.columns]
+    return _fields_bytes([F.col(name) for name in names], rows.schema)
+
+
+def _fields_bytes(values: list[Column], kind: StructType) -> Column:
+    contents = (_content_bytes(value, field.dataType) for value, field in zip(values, kind))
+    known = (F.coalesce(content, F.lit(0)) for content in contents if content is not None)
+    return sum(known, F.lit(8 * (len(values) + 1)).cast("long"))
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column | None:
+    if isinstance(kind, StringType | BinaryType):
+        return F.octet_length(value)
+    if isinstance(kind, StructType):
+        return _fields_bytes([value[name] for name in kind.names], kind)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.size(value) * 8 + 16
+    if isinstance(kind, ArrayType | MapType):
+        return F.size(value) * 16 + F.octet_length(value.cast("string"))
+    return None
