@@ -15,13 +15,12 @@ import re
 import sys
 from array import array
 
-import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import with_fields
-from footfall.llm.vocabulary import Memo, Vocabulary, symbols_to_bytes
+from footfall.llm.vocabulary import LONGEST_MEMO_KEY, Memo, Vocabulary, symbols_to_bytes
 from footfall.llm.workers import map_texts
 
 CHARACTERS_AT_ONCE = 1 << 18
@@ -53,12 +52,9 @@ class PrefixCounter:
             if left in self._origins and right in self._origins:
                 if self._stay_apart((left, right), rank):
                     self._origins[vocabulary.merged[rank]] = (rank, left, right)
-        self._endings = ahocorasick.Automaton()
-        for token in self._origins:
-            spelling = symbols_to_bytes(vocabulary.tokens[token]).decode("latin-1")
-            self._endings.add_word(spelling, (token, len(spelling)))
-        self._endings.make_automaton()
+        self._ids = {symbols_to_bytes(vocabulary.tokens[token]): token for token in self._origins}
         self._fits = Memo(self._stay_apart)
+        self._word_tables = Memo(self._fill_table)
         self._field_steps = Memo(self._steps_of_field)
 
     def __call__(self, text: str) -> np.ndarray:
@@ -81,10 +77,10 @@ class PrefixCounter:
         Their merges are undone, latest first. Whichever two parts then touch must not have been
         able to merge sooner than the merge just undone.
         """
-        left, right = pair
-        while self._vocabulary.ranks[left].get(right, limit) >= limit:
-            left_rank, _, left_edge = self._origins[left]
-            right_rank, right_edge, _ = self._origins[right]
+        (left, right), ranks, origins = pair, self._vocabulary.ranks, self._origins
+        while ranks[left].get(right, limit) >= limit:
+            left_rank, _, left_edge = origins[left]
+            right_rank, right_edge, _ = origins[right]
             if left_rank > right_rank:
                 left, limit = left_edge, left_rank
             elif right_rank >= 0:
@@ -93,33 +89,51 @@ class PrefixCounter:
                 return True
         return False
 
-    def _word_counts(self, word: bytes, base: int) -> list[int]:
-        """The count after each character of a word, on top of ``base`` tokens before it."""
-        fits, last, counts, done = self._fits, [-1], [base], 0
-        for end, (token, length) in self._endings.iter(word.decode("latin-1")):
-            if end == done and (length > done or fits[last[-length], token]):
-                last.append(token)
-                counts.append(counts[-length] + 1)
-                done += 1
-        if not word.isascii():
-            counts = list(itertools.compress(counts, word.translate(_STARTS_CHARACTER) + b"\1"))
-        return counts[1:]
+    def _fill_table(self, word: bytes) -> bytes:
+        """For each byte of a word, the last token and the count of the prefix that it ends.
+
+        The table of a known word that this one begins with is carried on, not filled again.
+        """
+        known = min(len(word) - 1, LONGEST_MEMO_KEY)
+        while known and word[:known] not in self._word_tables:
+            known -= 1
+        table = array("i", self._word_tables.get(word[:known], b""))
+        token_of, fits = self._ids.get, self._fits
+        for end in range(known + 1, len(word) + 1):
+            for start in range(end - 1, 0, -1):
+                token = token_of(word[start:end])
+                if token is not None and fits[table[2 * start - 2], token]:
+                    table.extend((token, table[2 * start - 1] + 1))
+                    break
+            else:
+                table.extend((token_of(word[:end]), 1))
+        return table.tobytes()
+
+    def _word_counts(self, word: bytes) -> list[int]:
+        """The count after each character of a word."""
+        counts = array("i", self._word_tables[word])[1::2].tolist()
+        if word.isascii():
+            return counts
+        return list(itertools.compress(counts, word[1:].translate(_STARTS_CHARACTER) + b"\1"))
 
     def _steps_of_field(self, field: str) -> bytes:
         """By how much each character of a field changes the count, as 16-bit integers."""
         counts = [0]
         for word in self._vocabulary.words(field):
-            counts += self._word_counts(word, counts[-1])
+            own = self._word_counts(word)
+            counts += map(counts[-1].__add__, own) if counts[-1] else own
             if word in _LONG_CONTRACTIONS:
                 counts[-2] = counts[-3] + 1
         # White space gives up its last character to what follows, but not if it ends the prefix.
         spaces = len(field) - len(field.lstrip(_SPACES))
         if spaces > 1:
-            counts[spaces] = self._word_counts(field[:spaces].encode(), 0)[-1]
+            counts[spaces] = self._word_counts(field[:spaces].encode())[-1]
         return array("h", map(operator.sub, counts[1:], counts)).tobytes()
 
 
-def with_prefix_counts(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+def with_prefix_counts(
+    docs: DataFrame, tokenizer_path: str, text_column: str = "text"
+) -> DataFrame:
     """Add ``prefix_tokens``, the table of counts for all prefixes, to store and query later.
 
     It has one entry more than the text has code points, so null and empty texts give ``[0]``. A
