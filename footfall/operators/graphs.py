@@ -6,14 +6,19 @@ nodes is broadcast only if its measured size allows; otherwise the edges of hubs
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import SkewJoin, lookup
-from footfall.sinks.scratch import Stage, row_bytes
+from footfall.sinks.scratch import Stage
 
 STEPS_PER_STAGE = 6
 HOOKS_FOLLOWED = 4
+HOPS_PER_STAGE = 4
+LAYERS_PER_STAGE = 2
+MAX_PILED_STAGES = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,37 +80,84 @@ def bipartite_core(links: DataFrame, degrees: dict[str, str], min_links: int) ->
     """The largest set of links in which every node has at least ``min_links``.
 
     ``degrees`` maps each of the two node columns to the name for its number of links in the core.
+    A stage peels several layers and writes only the nodes that it newly removes. The links are
+    written again only once half of them are gone, or many stages have piled up.
     """
-    core = Stage(links)
+    left, right = degrees
+    core, removed = Stage(links), []
+    joins = {side: SkewJoin(core.rows, [side]) for side in degrees}
+
+    def join(rows: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+        return joins[nodes.columns[0]].join(rows, nodes, how, core.bytes)
+
+    def weak(side: str, gone: DataFrame) -> DataFrame:
+        """The nodes with too few links once the other side's are gone, and all their ``links``."""
+        marked = join(core.rows.select(left, right), gone.toDF(gone.columns[0], "lost"), "left")
+        counted = marked.groupBy(side).agg(F.count("*").alias("links"), F.count("lost").alias("n"))
+        return counted.where(F.col("links") - F.col("n") < min_links).drop("n")
+
+    def survivors(gone: DataFrame) -> DataFrame:
+        kept = join(join(core.rows, gone, "left_anti"), weak(left, gone), "left_anti")
+        return kept.select(*links.columns)
+
     while True:
-        kept = core.rows
-        for side, degree in degrees.items():
-            counted = kept.groupBy(side).agg(F.count("*").alias(degree))
-            strong = counted.where(F.col(degree) >= min_links)
-            kept = SkewJoin(core.rows, [side]).join(kept, strong, table_bytes=core.bytes)
-        peeled = Stage(kept.select(*links.columns))
-        if peeled.size == core.size:
-            peeled.discard()
-            return kept.select(*links.columns, *degrees.values())
-        core.discard()
-        core = peeled
+        nothing = core.rows.select(right, F.lit(0).cast("long").alias("links")).limit(0)
+        known = gone = _all_rows(removed, nothing)
+        for _ in range(LAYERS_PER_STAGE):
+            gone = weak(right, weak(left, gone))
+        removed.append(Stage(gone.join(known, right, "left_anti"), links=F.sum("links")))
+        is_stable = not removed[-1].size
+        lost = sum(stage.measures["links"] or 0 for stage in removed)
+        if is_stable or 2 * lost >= core.size or len(removed) >= MAX_PILED_STAGES:
+            core = _replace(core, survivors(_all_rows(removed, nothing)))
+            joins = {side: SkewJoin(core.rows, [side]) for side in degrees}
+            while removed:
+                removed.pop().discard()
+        if is_stable:
+            break
+
+    counted = core.rows
+    for side, degree in degrees.items():
+        counted = join(counted, core.rows.groupBy(side).agg(F.count("*").alias(degree)), "inner")
+    return counted.select(*links.columns, *degrees.values())
 
 
 def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """The least number of edges (``depth``) from any origin to every ``node`` it can reach."""
-    by_source = SkewJoin(edges, ["src"])
-    reached = Stage(origins.toDF("node").distinct().withColumn("depth", F.lit(0)))
-    depth, frontier_bytes = 0, reached.bytes
-    while frontier_bytes:
-        frontier = reached.rows.where(F.col("depth") == depth).select(F.col("node").alias("src"))
-        steps = by_source.join(edges, frontier, "left_semi", frontier_bytes)
-        depth += 1
-        candidates = reached.rows.union(steps.select("dst", F.lit(depth)))
-        nearest = candidates.groupBy("node").agg(F.min("depth").alias("depth"))
-        new_bytes = F.sum(F.when(F.col("depth") == depth, row_bytes(nearest)))
-        reached = _replace(reached, nearest, frontier_bytes=new_bytes)
-        frontier_bytes = reached.measures["frontier_bytes"]
-    return reached.rows
+    """The least number of edges (``depth``) from any origin to every ``node`` it can reach.
+
+    A stage takes several steps and writes only the nodes that it newly reaches. The edges into
+    reached nodes are dropped once that frees a good share of them, or many stages have piled up.
+    """
+    unused = Stage(edges.select("src", "dst"), targets=F.approx_count_distinct("dst"))
+    reached = [Stage(origins.toDF("node").distinct().withColumn("depth", F.lit(0)))]
+    recent, depth, has_frontier = reached[:], 0, bool(reached[0].size)
+    while has_frontier and unused.size:
+        by_source = SkewJoin(unused.rows, ["src"])
+        walks = [reached[-1].rows.where(F.col("depth") == depth)]
+        for depth in range(depth + 1, depth + HOPS_PER_STAGE + 1):
+            sources = walks[-1].select(F.col("node").alias("src"))
+            steps = by_source.join(
+                unused.rows, sources, "left_semi", max(unused.bytes, reached[-1].bytes)
+            )
+            walks.append(steps.selectExpr("dst AS node", f"{depth} AS depth").distinct())
+        nearest = functools.reduce(DataFrame.union, walks[1:]).groupBy("node")
+        nearest = nearest.agg(F.min("depth").alias("depth"))
+        new = nearest.join(_all_rows(recent, nearest.limit(0)), "node", "left_anti")
+        reached.append(Stage(new, deepest=F.max("depth")))
+        recent.append(reached[-1])
+        has_frontier = reached[-1].measures["deepest"] == depth
+        many = 2 * sum(stage.size for stage in recent) >= unused.measures["targets"]
+        if has_frontier and (many or len(recent) >= MAX_PILED_STAGES):
+            known = _all_rows(recent, nearest.limit(0)).selectExpr("node AS dst")
+            size = sum(stage.bytes for stage in recent)
+            rest = lookup(unused.rows, known, ["dst"], "left_anti", size)
+            unused, recent = _replace(unused, rest, targets=F.approx_count_distinct("dst")), []
+    unused.discard()
+    return _all_rows(reached[1:], reached[0].rows)
+
+
+def _all_rows(stages: list[Stage], first: DataFrame) -> DataFrame:
+    return functools.reduce(DataFrame.union, [stage.rows for stage in stages], first)
 
 
 def page_rank(
