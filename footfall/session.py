@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -16,9 +15,6 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Unlike Spark's default, these timestamps have statistics, so filters on time can skip data.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving master, sizes and ``spark.checkpoint.dir`` to the deployment."""
@@ -28,7 +24,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.codegen.useIdInClassName": "false",
-        **PARQUET_SETTINGS,
+        # Unlike Spark's default, these timestamps have statistics, so time filters can skip data.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         **STATE_STORE_SETTINGS,
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
@@ -40,14 +37,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session has not set itself."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+def prefer_rocksdb(spark: SparkSession) -> None:
+    """Choose the state store of a session that has not chosen one itself, once and for good."""
+    for name, value in STATE_STORE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

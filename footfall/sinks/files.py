@@ -42,6 +42,13 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def create(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new location that nobody else knows of, which needs no rename."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        write(self.path)
+        self._made_here = True
+
     def publish(self, write: Callable[[str], None]) -> bool:
         """Have ``write`` fill a hidden sibling, then give it this name in one rename.
 
@@ -59,7 +66,7 @@ class Location:
         return True
 
     def discard(self) -> None:
-        """Remove what this very object published. Whatever was there before is left alone."""
+        """Remove what this very object made. Whatever was there before is left alone."""
         if self._made_here:
             self._fs.delete(self._path, True)
             self._made_here = False

@@ -5,6 +5,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +22,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from footfall.session import PARQUET_SETTINGS, default_settings
 from footfall.sinks.files import Location
 
+_PASSING: ContextVar[list[Stage] | None] = ContextVar("passing stages", default=None)
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """The name of a new folder under the cluster's ``spark.checkpoint.dir``."""
@@ -30,13 +34,14 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _local_root()
+        root = _local_root().name
     return f"{root.rstrip('/')}/footfall/{label}-{uuid.uuid4().hex}"
 
 
 @functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="footfall-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="footfall-", ignore_cleanup_errors=True)
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -51,8 +56,7 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Parquet files to a new folder, optionally with a subfolder per value of a column."""
-    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by)
 
 
 class Stage:
@@ -65,7 +69,9 @@ class Stage:
     def __init__(self, rows: DataFrame, **measures: Column) -> None:
         spark = rows.sparkSession
         self._location = Location(spark, scratch_dir(spark, "stage"))
-        self._location.publish(functools.partial(write_parquet, rows))
+        self._location.create(functools.partial(write_parquet, rows))
+        if (passing := _PASSING.get()) is not None:
+            passing.append(self)
         self.rows = spark.read.schema(rows.schema).parquet(self._location.path)
         measures.update(size=F.count("*"), bytes=F.sum(row_bytes(rows)))
         measured = self.rows.agg(*[measure.alias(name) for name, measure in measures.items()])
@@ -78,6 +84,19 @@ class Stage:
         self._location.discard()
 
 
+@contextmanager
+def passing_stages() -> Iterator[None]:
+    """Free, at the end of a block, every stage made in it. Its results must be stored by then."""
+    stages: list[Stage] = []
+    token = _PASSING.set(stages)
+    try:
+        yield
+    finally:
+        _PASSING.reset(token)
+        for stage in stages:
+            stage.discard()
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The width of a row: a word for each value and one for the nulls, plus what those point to."""
     names = [f"`{name.replace('`', '``')}`" for name in rows.columns]
