@@ -11,7 +11,7 @@ from footfall.analytics.events import views
 from footfall.functions.reports import ITEM_LINE, report_text
 from footfall.functions.times import HOUR, MINUTE, micros, period_no, utc_day
 from footfall.operators.ranking import first_rows
-from footfall.operators.skew import lookup
+from footfall.operators.skew import attach_totals
 from footfall.operators.sliding import (
     SlidingWindow,
     distinct_spans,
@@ -68,7 +68,7 @@ def rank_items_by_visitors(
 def without_users(behavior: DataFrame, flagged: DataFrame) -> DataFrame:
     """Drop what users did on the days for which ``flagged`` lists ``event_day`` and ``user_id``."""
     dated = behavior.withColumn("event_day", utc_day("ts"))
-    kept = lookup(dated, flagged, ["event_day", "user_id"], "left_anti", salt_by="seq")
+    kept = attach_totals(dated, flagged, ["event_day", "user_id"], "left_anti")
     return kept.select(*behavior.columns)
 
 

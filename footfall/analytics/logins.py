@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.events import having
 from footfall.functions.times import HOUR, MINUTE, SECOND, micros, micros_between
-from footfall.operators.skew import lookup
+from footfall.operators.skew import attach_totals
 from footfall.operators.sliding import SlidingWindow, distinct_spans, row_spans, window_counts
 from footfall.operators.timeline import Following, Previous, RunningCount, Timeline
 
@@ -200,7 +200,7 @@ def spraying_addresses(
     failures = having(logins.where(failed()), "user_id", "ip", "ts")
     reach = failures.groupBy("ip").agg(F.count_distinct("user_id").alias("accounts"))
     suspects = reach.where(F.col("accounts") >= min_accounts).select("ip")
-    attempts = lookup(failures, suspects, ["ip"], "left_semi", salt_by="seq")
+    attempts = attach_totals(failures, suspects, ["ip"], "left_semi")
     account_spans = distinct_spans(attempts, ["ip"], "user_id", window)
     accounts = window_counts(account_spans, ["ip"], window, "accounts")
     totals = window_counts(row_spans(attempts, ["ip"], window), ["ip"], window, "failures")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.ranking import first_rows
 from footfall.operators.skew import attach_totals, lookup
-from footfall.operators.timeline import RunningCount, Timeline, small_table
+from footfall.operators.timeline import RunningCount, Timeline
 from footfall.session import shuffle_partitions
 from footfall.sinks.scratch import Stage, store
 
@@ -103,7 +103,7 @@ def _learn_tastes(seen: DataFrame, shelves: DataFrame) -> DataFrame:
     """How much likelier than by aimless browsing each user is to pick from each shelf."""
     homes = shelves.where(F.col("shelf") != _WHOLE_SHOP)
     sizes = homes.groupBy("shelf").agg(F.sum("viewers").alias("viewers"))
-    share = F.col("viewers") / F.sum("viewers").over(small_table("shelf"))
+    share = F.col("viewers") / sizes.agg(F.sum("viewers")).scalar()
     visits = (
         lookup(seen.drop("shelf"), homes.select("item_id", "shelf"), ["item_id"])
         .groupBy("user_id", "shelf")

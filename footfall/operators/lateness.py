@@ -6,16 +6,19 @@ among all rows that arrived before it. The same rule then holds on a stream and
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import micros
+from footfall.operators.skew import MAX_SLICES, HotKeys
 from footfall.operators.sliding import SlidingWindow
-from footfall.operators.timeline import EarlierMax, Timeline
+from footfall.operators.timeline import EarlierMax, Timeline, position_of
+from footfall.session import shuffle_partitions
 
 
 def with_clock(
@@ -23,14 +26,31 @@ def with_clock(
     arrival: Sequence[str] = ("seq",),
     logs: Sequence[str] = (),
     start: int | None = None,
+    time: str = "ts",
 ) -> DataFrame:
-    """Add ``clock``, in epoch microseconds; null for the first row to arrive.
+    """Add ``clock``, the greatest earlier ``time`` in epoch microseconds; null for the first row.
 
     ``logs`` are columns whose values each have their own clock, and ``start`` is the clock that
-    earlier batches left behind.
+    earlier batches left behind. A single log is cut into one range of the arrival order per task,
+    and only the ranges' borders and greatest times are collected.
     """
-    timeline = Timeline.of(rows, logs, arrival).scan(clock=EarlierMax(F.unix_micros("ts")))
-    return timeline.rows.withColumn("clock", F.greatest("clock", F.lit(start).cast("long")))
+    moment = F.unix_micros(time)
+    if logs:
+        timeline = Timeline.of(rows, logs, arrival).scan(clock=EarlierMax(moment))
+        return timeline.rows.withColumn("clock", F.greatest("clock", F.lit(start).cast("long")))
+
+    ranges = min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    position = position_of(rows, arrival[0])
+    ranged = HotKeys.at_quantiles(rows, position, ranges).with_slice(rows, "_range", [position])
+    peaks = dict(ranged.groupBy("_range").agg(F.max(moment)).collect())
+    clocks = [start]
+    for number in range(ranges - 1):
+        clocks.append(max({clocks[-1], peaks.get(number)} - {None}, default=None))
+    at_border = F.expr(f"from_json('{json.dumps(clocks)}', 'array<bigint>')[_range]")
+    in_order = Window.partitionBy("_range").orderBy(*arrival)
+    within = F.max(moment).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spread = ranged.repartitionById(ranges, "_range")
+    return spread.withColumn("clock", F.greatest(within, at_border)).drop("_range")
 
 
 @dataclass(frozen=True)
@@ -60,6 +80,10 @@ class Patience:
         """The first of a row's own windows that it reaches before it closes."""
         return F.greatest(window.first(), self.first_open(window, F.col("clock")))
 
+    def last_closed(self, window: SlidingWindow) -> Column:
+        """The last of a row's own windows that closed before it came."""
+        return F.least(self.first_on_time(window) - 1, window.last())
+
     def first_accepted(self, window: SlidingWindow) -> Column:
         """The first of a row's own windows that still counts it."""
         return F.greatest(window.first(), self.first_alive(window, F.col("clock")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import itertools
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +14,7 @@ from footfall.session import shuffle_partitions
 from footfall.sinks.scratch import Stage
 
 SLICES_PER_PARTITION = 8
-MAX_SLICES = 65_536
+MAX_SLICES = 16_384
 LEAST_ROWS_OF_SLICE = 200
 SAMPLES_PER_SLICE = 16
 LEAST_SLICES_OF_HOT_KEY = 4
@@ -29,10 +28,10 @@ _SALT_RANGE = {"_lowest": -(2**63), "_highest": 2**63 - 1}
 class HotKeys:
     """Cut points that divide every oversized key into slices of about equal size.
 
-    A cut is a key's hash followed by a position among that key's rows. The cuts come from a
-    sample of at most 128 rows per shuffle partition, and about a million in all, of a few numbers
-    each. They decide only which task handles a row, so a poor sample can cost balance but cannot
-    change a result.
+    A cut is a key's hash followed by a position among that key's rows. The executors choose the
+    cuts from a sample of 128 rows per shuffle partition, and only the cuts are collected, a few
+    thousand at most. They decide only which task handles a row, so a poor sample can cost balance
+    but cannot change a result.
     """
 
     keys: tuple[str, ...]
@@ -46,14 +45,20 @@ class HotKeys:
         slices = min(wanted, MAX_SLICES, total // LEAST_ROWS_OF_SLICE)
         if slices < LEAST_SLICES_OF_HOT_KEY:
             return cls(tuple(keys), ())
-        fraction = slices * SAMPLES_PER_SLICE / total
-        sample = rows.sample(fraction, seed=0).select(_key_hash(keys), *position).collect()
-        cuts = []
-        for _, group in itertools.groupby(sorted(map(tuple, sample)), key=lambda point: point[0]):
-            points = list(group)
-            if len(points) >= LEAST_SLICES_OF_HOT_KEY * SAMPLES_PER_SLICE:
-                cuts += points[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-        return cls(tuple(keys), tuple(cuts))
+        sample = rows.sample(slices * SAMPLES_PER_SLICE / total, seed=0)
+        points = F.sort_array(F.collect_list(F.array(_key_hash(keys), *position)))
+        by_key = sample.groupBy(_key_hash(keys).alias("_hash")).agg(points.alias("points"))
+        hot = by_key.where(F.size("points") >= LEAST_SLICES_OF_HOT_KEY * SAMPLES_PER_SLICE)
+        spaced = f"filter(points, (point, place) -> place > 0 AND place % {SAMPLES_PER_SLICE} = 0)"
+        cuts = hot.selectExpr(f"explode({spaced})").collect()
+        return cls(tuple(keys), tuple(sorted(tuple(cut) for (cut,) in cuts)))
+
+    @classmethod
+    def at_quantiles(cls, rows: DataFrame, position: Column, slices: int) -> HotKeys:
+        """Cut all rows, as if of one key, into equal slices. This takes one pass and no sample."""
+        shares = F.expr(f"from_json('{[n / slices for n in range(slices)]}', 'array<double>')")
+        (borders,) = rows.agg(F.percentile_approx(position, shares, 10 * slices)).first()
+        return cls((), tuple((0, border) for border in (borders or [])[1:]))
 
     def __bool__(self) -> bool:
         return bool(self.cuts)
@@ -80,7 +85,7 @@ class HotKeys:
 
 
 def _key_hash_sql(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or '0'})"
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ single slice, and an input without hot keys gets the plain window and nothing el
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,17 +24,11 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def small_table(column: str) -> WindowSpec:
-    """A window over all rows of a table of bounded size, given any one of its columns.
-
-    Spark warns about every window without a partition, which would flood a stream's log.
-    """
-    return Window.partitionBy(F.hash(column).bitwiseAND(0))
-
-
-def _ordered(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    window = Window.partitionBy(*partition) if partition else small_table(order[0])
-    return window.orderBy(*order)
+def position_of(rows: DataFrame, name: str) -> Column:
+    """An integer or timestamp column as a 64-bit number in the same order."""
+    if isinstance(rows.schema[name].dataType, TimestampType):
+        return F.unix_micros(name)
+    return F.col(name).cast("long")
 
 
 class Scan(ABC):
@@ -103,6 +97,19 @@ class EarlierMax(Scan):
         return F.greatest(self.within(value, rows), carry)
 
 
+class EarlierMin(EarlierMax):
+    """The least value among the rows before each row; null for the first."""
+
+    def within(self, value: str, rows: WindowSpec) -> Column:
+        return F.min(value).over(rows.rowsBetween(*_BEFORE))
+
+    def summary(self, contribution: str, order: Column) -> Column:
+        return F.min(contribution)
+
+    def complete(self, value: str, rows: WindowSpec, carry: Column) -> Column:
+        return F.least(self.within(value, rows), carry)
+
+
 class _Neighbour(Scan):
     """The ``nth`` non-null value on one side of each row.
 
@@ -172,11 +179,16 @@ class Following(_Neighbour):
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered per key. Successive scans share one shuffle and one sort."""
+    """Rows ordered per key. Successive scans share one shuffle and one sort of all rows.
+
+    If a key is hot, each scan also passes once over the hot keys' rows for its carries. Those are
+    worked out for good before another scan builds on them, so the plan never doubles.
+    """
 
     _rows: DataFrame
     _order: tuple[str, ...]
     _hot: HotKeys
+    _settled: Callable[[], DataFrame] | None = None
 
     @classmethod
     def of(
@@ -191,12 +203,7 @@ class Timeline:
         The ``order`` columns are integers or timestamps, never null. Hot keys are looked for at
         once; where ``rows`` is costly, ``like`` names cheaper rows with the same distribution.
         """
-        position = [
-            F.unix_micros(name)
-            if isinstance(rows.schema[name].dataType, TimestampType)
-            else F.col(name).cast("long")
-            for name in order
-        ]
+        position = [position_of(rows, name) for name in order]
         hot = HotKeys.find(rows if like is None else like, keys, position)
         return cls(hot.with_slice(rows, _SLICE, position), tuple(order), hot)
 
@@ -209,28 +216,33 @@ class Timeline:
         """Add one column per named scan. A later call may use the columns of an earlier one."""
         keys = self._hot.keys
         partition = [*keys, _SLICE] if self._hot else keys
-        window = _ordered(partition, self._order)
-        rows = self._rows.withColumns({name: scan.value for name, scan in scans.items()})
-        if self._hot:
+        window = Window.partitionBy(*partition).orderBy(*self._order)
+        rows = self._settled() if self._settled else self._rows
+        rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
+        if not self._hot:
+            results = {name: scan.within(name, window) for name, scan in scans.items()}
+            return replace(self, _rows=rows.withColumns(results))
+
+        def completed(carries: DataFrame) -> DataFrame:
             # One carry per slice of a hot key: at most two for each cut, whatever the input size.
-            carries = F.broadcast(self._carries(rows, scans, window))
             own = F.struct(*partition) == F.col("_owner")
-            scanned = rows.join(carries, own, "left").withColumns(
-                {
-                    name: scan.complete(name, window, F.col(f"_carry_{name}"))
-                    for name, scan in scans.items()
-                }
-            )
-        else:
-            scanned = rows.withColumns(
-                {name: scan.within(name, window) for name, scan in scans.items()}
-            )
-        return replace(self, _rows=scanned.select(*rows.columns))
+            results = {
+                name: scan.complete(name, window, F.col(f"_carry_{name}"))
+                for name, scan in scans.items()
+            }
+            joined = rows.join(F.broadcast(carries), own, "left")
+            return joined.withColumns(results).select(*rows.columns)
+
+        def settled() -> DataFrame:
+            return completed(rows.sparkSession.createDataFrame(carries.toArrow(), carries.schema))
+
+        carries = self._carries(rows, scans, window)
+        return replace(self, _rows=completed(carries), _settled=settled)
 
     def _carries(self, rows: DataFrame, scans: dict[str, Scan], window: WindowSpec) -> DataFrame:
         keys = self._hot.keys
         order = F.struct(*self._order)
-        slices = _ordered(keys, [_SLICE])
+        slices = Window.partitionBy(*keys).orderBy(_SLICE)
         return (
             rows.where(self._hot.is_hot())
             .withColumns({name: scan.contribution(name, window) for name, scan in scans.items()})

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import skew
+from footfall.operators.lateness import with_clock
 from footfall.operators.ranking import first_rows
 from footfall.operators.skew import MAX_BROADCAST_BYTES, HotKeys, attach_totals, lookup
 from footfall.operators.timeline import (
@@ -17,6 +18,8 @@ from footfall.operators.timeline import (
     RunningSum,
     Timeline,
 )
+from footfall.plans.journeys import user_sessions
+from footfall.plans.logins import login_fail_sequence
 from tests.helpers import assert_rows, plan_of, tuples
 
 SCHEMA = "key string, tick bigint, seq bigint, value bigint"
@@ -88,6 +91,24 @@ def test_even_keys_get_one_shuffle_and_no_join(spark):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("query", [login_fail_sequence, user_sessions])
+def test_scans_of_a_hot_key_do_not_double_the_plan(spark, odd_shop, query):
+    plan = plan_of(query(spark, odd_shop))
+    assert "_carry" in plan and plan.count("FileScan") == 2
+
+
+@pytest.mark.parametrize("start", [None, 40_000_000])
+def test_the_clock_is_the_greatest_earlier_time(spark, start):
+    rows = sorted(make_rows(EVEN, 0.3), key=lambda row: row[1:3])
+    timed = spark.createDataFrame(rows, SCHEMA).withColumn("ts", F.timestamp_seconds("value"))
+    clock, expected = start, []
+    for *_, seq, value in rows:
+        expected.append((seq, clock))
+        if value is not None and (clock is None or value * 10**6 > clock):
+            clock = value * 10**6
+    assert_rows(with_clock(timed, ["tick", "seq"], start=start).select("seq", "clock"), expected)
+
+
 def skewed(spark, size=90_000):
     """A third of the rows are copies of one event: the same key at the same time."""
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key")
