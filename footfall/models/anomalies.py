@@ -1,8 +1,9 @@
 """How unusual each login attempt is for its account.
 
-An account's habits are learned from its successful logins only, so that a long attack does not
-become normal. An attempt's surprise under a habit is ``-log2`` of how often the account's *other*
-successes share its value. Accounts with little history lean on the habits of all accounts.
+An attempt's surprise under a habit is ``-log2`` of how often the account's *earlier* successes
+share its value. Failures teach nothing, so a long attack does not become normal, and later logins
+change no score, so a takeover cannot hide its beginning. An account with little history leans on
+the earlier successes of all accounts.
 """
 
 from __future__ import annotations
@@ -12,15 +13,14 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.logins import account_timeline, succeeded
 from footfall.functions.times import SECOND, micros, micros_between, utc_hour_of_day
-from footfall.operators.skew import SkewJoin, lookup
-from footfall.operators.timeline import EarlierMax, small_table
+from footfall.operators.timeline import EarlierMax, RunningCount, Timeline
 
 HABITS = ("hour", "address", "pace")
 HOURS_PER_BAND = 3
 PACE_BAND_RATIO = 8
 PRIOR_LOGINS = 2.0
 NEW_ADDRESS_CHANCE = 0.25
-LEAST_SHARE = 0.001
+USUAL_BANDS = 8
 
 
 def describe_attempts(logins: DataFrame) -> DataFrame:
@@ -37,40 +37,49 @@ def describe_attempts(logins: DataFrame) -> DataFrame:
 
 
 def learn_habits(attempts: DataFrame) -> DataFrame:
-    """Successful ``logins`` per account, ``habit`` and ``value``."""
+    """What the attempts teach in the end: successful ``logins`` per account, habit and value."""
     traits = attempts.where(succeeded()).unpivot("user_id", list(HABITS), "habit", "value")
     return traits.groupBy("user_id", "habit", "value").agg(F.count("*").alias("logins"))
 
 
-def score_attempts(attempts: DataFrame, habits: DataFrame) -> DataFrame:
-    """Each attempt that the habits were learned from, with its surprises in bits and their sum."""
-    of_hour = habits.where(F.col("habit") == "hour")
-    totals = of_hour.groupBy("user_id").agg(F.sum("logins").alias("all_logins"))
-    scored = lookup(attempts, totals, ["user_id"], "left", salt_by="seq")
-    for habit in HABITS:
-        learned = habits.where(F.col("habit") == habit).withColumnRenamed("value", habit)
-        own = learned.select("user_id", habit, "logins")
-        scored = SkewJoin(attempts, ["user_id", habit], "seq").join(scored, own, "left")
-        if habit == "address":
-            scored = scored.withColumn("share", F.lit(NEW_ADDRESS_CHANCE))
-        else:
-            # Hours and pauses fall into a few dozen bands at most.
-            scored = scored.join(F.broadcast(_shares(learned, habit)), habit, "left")
-        scored = scored.withColumn(f"{habit}_surprise", _surprise()).drop("logins", "share")
-    surprises = [F.col(f"{habit}_surprise") for habit in HABITS]
-    score = sum(surprises, F.lit(0.0)).alias("score")
-    return scored.select("seq", "user_id", "ip", "event_type", "ts", *surprises, score)
-
-
-def _shares(learned: DataFrame, habit: str) -> DataFrame:
-    bands = learned.groupBy(habit).agg(F.sum("logins").alias("logins"))
-    share = F.col("logins") / F.sum("logins").over(small_table(habit))
-    return bands.select(habit, share.alias("share"))
+def score_attempts(attempts: DataFrame) -> DataFrame:
+    """Each attempt with its surprises in bits, and their sum as its ``score``.
 
+    An attempt is entered in eight tallies: its account's and the whole shop's, overall and for each
+    of its traits. One running count over all tallies gives what came before it in each.
+    """
+    owners = {"own": F.col("user_id"), "shop": F.lit(0).cast("long")}
+    traits = {"any": F.lit(""), **{habit: F.col(habit) for habit in HABITS}}
+    entries = {
+        f"{owner}_{trait}": (who.alias("owner"), value.alias("value"))
+        for owner, who in owners.items()
+        for trait, value in traits.items()
+    }
+    tallies = F.array(*[F.struct(F.lit(name).alias("tally"), *entries[name]) for name in entries])
+    entered = attempts.select("seq", "ts", succeeded().alias("success"), F.inline(tallies))
+    timeline = Timeline.of(entered, ["tally", "owner", "value"], ["ts", "seq"])
+    counted = timeline.scan(successes=RunningCount(F.col("success")), tries=RunningCount()).rows
+
+    def of(tally: str, count: Column) -> Column:
+        return F.max(F.when(F.col("tally") == tally, count))
+
+    before = F.col("successes") - F.col("success").cast("int")
+    counts = counted.groupBy("seq").agg(
+        *[of(tally, before).alias(tally) for tally in entries],
+        of("shop_address", F.col("tries")).alias("address_tries"),
+    )
+    surprises = {f"{habit}_surprise": _surprise(habit) for habit in HABITS}
+    scored = attempts.join(counts, "seq").withColumns(surprises)
+    score = sum(map(F.col, surprises), F.lit(0.0)).alias("score")
+    return scored.select("seq", "user_id", "ip", "event_type", "ts", *surprises, score)
 
-def _surprise() -> Column:
-    def others(logins: str) -> Column:
-        return F.coalesce(logins, F.lit(0)) - succeeded().cast("int")
 
-    prior = F.greatest("share", F.lit(LEAST_SHARE)) * PRIOR_LOGINS
-    return F.log2((others("all_logins") + PRIOR_LOGINS) / (others("logins") + prior))
+def _surprise(habit: str) -> Column:
+    alike = F.col(f"shop_{habit}") + 1
+    if habit == "address":
+        # An owner is unlikely to turn up at an address from which logins mostly fail.
+        usual = NEW_ADDRESS_CHANCE * alike / F.col("address_tries")
+    else:
+        usual = alike / (F.col("shop_any") + USUAL_BANDS)
+    own = F.col(f"own_{habit}") + PRIOR_LOGINS * usual
+    return F.log2((F.col("own_any") + PRIOR_LOGINS) / own)

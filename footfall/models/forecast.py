@@ -8,58 +8,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.events import views
-from footfall.functions.times import DAY, HOUR, floor_div, micros, micros_between
-from footfall.operators.timeline import small_table
+from footfall.functions.times import HOUR, floor_div, micros, micros_between
+from footfall.sinks.scratch import Stage
 
-HISTORY_DAYS = 3
+RECENT_DAYS = 3
 DAY_WEIGHT_DECAY = 0.6
 SURGE_FACTOR = 2.0
 SURGE_ALLOWANCE = 3.0
 
 
-def hourly_views(behavior: DataFrame, start: datetime, days: int) -> DataFrame:
-    """Views per category, ``day`` and ``hour``, both counted from 0 at ``start``."""
-    hours = floor_div(micros_between(F.lit(start), "ts"), micros(HOUR))
-    return (
-        views(behavior, "category_id")
-        .where((F.col("ts") >= start) & (F.col("ts") < start + days * DAY))
-        .groupBy("category_id", floor_div(hours, 24).alias("day"), (hours % 24).alias("hour"))
-        .agg(F.count("*").alias("views"))
-    )
+def hourly_views(behavior: DataFrame, cutoff: datetime) -> DataFrame:
+    """Views per category, ``day`` and ``hour``. Day 0 begins at the cutoff."""
+    hours = floor_div(micros_between(F.lit(cutoff), "ts"), micros(HOUR))
+    day, hour = floor_div(hours, 24).alias("day"), F.pmod(hours, F.lit(24)).alias("hour")
+    viewed = views(behavior, "category_id", "ts")
+    return viewed.groupBy("category_id", day, hour).agg(F.count("*").alias("views"))
 
 
-def forecast_views(history: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
-    """The ``forecast`` per category and ``hour`` for the day after some :func:`hourly_views`.
+def forecast_views(history: DataFrame) -> DataFrame:
+    """The ``forecast`` per recently viewed category and ``hour`` of day 0, from all days before.
 
     It is the category's daily volume times the whole shop's share of that hour. An item on offer
     makes a surge that will not repeat, so hours far above a first fit are trimmed for the second.
     """
     ceiling = F.col("forecast") * SURGE_FACTOR + SURGE_ALLOWANCE
-    trimmed = history.join(_fit(history, days), ["category_id", "hour"])
-    return _fit(trimmed.withColumn("views", F.least("views", ceiling)), days)
+    trimmed = history.join(_fit(history), ["category_id", "hour"])
+    fitted = _fit(Stage(trimmed.withColumn("views", F.least("views", ceiling))).rows)
+    return fitted.join(history.where(F.col("day") >= -RECENT_DAYS), "category_id", "left_semi")
+
 
+def _fit(history: DataFrame) -> DataFrame:
+    # A day weighs less the older it is, and the less of it the log holds: one that is known only
+    # from a few stray views says nothing about a whole day's volume.
+    age = history.agg(F.max("day")).scalar() - F.col("day")
+    days = history.groupBy("day").agg(F.sum("views").alias("views"))
+    days = days.select("day", (DAY_WEIGHT_DECAY**age * F.col("views")).alias("weight"))
+    volumes = history.join(days, "day").groupBy("category_id")
+    volumes = volumes.agg(F.sum(F.col("views") * F.col("weight")).alias("weighted"))
+    volume = F.col("weighted") / days.agg(F.sum("weight")).scalar()
 
-def _fit(history: DataFrame, days: int) -> DataFrame:
-    all_weights = sum(DAY_WEIGHT_DECAY**age for age in range(days))
-    weight = F.pow(F.lit(DAY_WEIGHT_DECAY), days - 1 - F.col("day")) / all_weights
-    volumes = history.groupBy("category_id").agg(F.sum(F.col("views") * weight).alias("volume"))
-    by_hour = history.groupBy("hour").agg(F.sum("views").alias("views"))
     # The rhythm has one row for each hour of the day.
-    share = F.col("views") / F.sum("views").over(small_table("hour"))
-    rhythm = F.broadcast(by_hour.select("hour", share.alias("share")))
-    expected = F.col("volume") * F.coalesce("share", F.lit(0.0))
+    rhythm = F.broadcast(history.groupBy("hour").agg(F.sum("views").alias("in_hour")))
+    share = F.zeroifnull("in_hour") / history.agg(F.sum("views")).scalar()
     return (
         volumes.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(rhythm, "hour", "left")
-        .select("category_id", "hour", expected.alias("forecast"))
+        .select("category_id", "hour", (volume * share).alias("forecast"))
     )
 
 
 def evaluate_forecast(
-    forecast: DataFrame, history: DataFrame, actual: DataFrame, days: int = HISTORY_DAYS
+    forecast: DataFrame, history: DataFrame, actual: DataFrame
 ) -> dict[str, float | None]:
-    """The forecast's squared error, beside that of each category's flat hourly mean."""
-    flat = history.groupBy("category_id").agg((F.sum("views") / (24 * days)).alias("flat"))
+    """The forecast's squared error, beside that of each category's recent hourly mean."""
+    recent = history.where(F.col("day") >= -RECENT_DAYS).groupBy("category_id")
+    flat = recent.agg((F.sum("views") / (24 * RECENT_DAYS)).alias("flat"))
     outcomes = forecast.join(flat, "category_id").join(actual, ["category_id", "hour"], "left")
     seen = F.coalesce("views", F.lit(0))
     errors = outcomes.agg(

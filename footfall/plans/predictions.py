@@ -11,13 +11,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.analytics.events import views
-from footfall.functions.times import DAY, HOUR, micros
+from footfall.analytics.events import having, views
+from footfall.functions.times import HOUR, micros
 from footfall.models import anomalies, forecast, fraud, propensity, segments
 from footfall.models.classifier import evaluate_scores, score_users
 from footfall.models.recommender import Recommender, evaluate_hits
 from footfall.plans.common import output_dir, report
-from footfall.sinks.scratch import store
+from footfall.sinks.scratch import Stage, passing_stages, store
 from footfall.sources.tables import read_table
 
 EVENT_CUTOFF = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -30,8 +30,9 @@ def item_recommendations(
     """Ten unseen items for every user, with the hit rate beside that of plain popularity."""
     folder = output_dir(spark, output)
     viewed = views(read_table(spark, data_dir, "user_behavior"), "user_id", "item_id")
-    model = Recommender.train(viewed.where(F.col("ts") < cutoff), f"{folder}/model")
-    recommended = store(model.recommend(), f"{folder}/recommendations")
+    with passing_stages():
+        model = Recommender.train(viewed.where(F.col("ts") < cutoff), f"{folder}/model")
+        recommended = store(model.recommend(), f"{folder}/recommendations")
     evaluation = evaluate_hits(
         model.seen,
         viewed.where(F.col("ts") >= cutoff),
@@ -86,10 +87,11 @@ def traffic_forecast(
 ) -> DataFrame:
     """Each category's expected views in each of the 24 hours from the cutoff."""
     folder = output_dir(spark, output)
-    behavior, days = read_table(spark, data_dir, "user_behavior"), forecast.HISTORY_DAYS
-    history = store(forecast.hourly_views(behavior, cutoff - days * DAY, days), f"{folder}/history")
-    expected = store(forecast.forecast_views(history), f"{folder}/forecast")
-    actual = forecast.hourly_views(behavior, cutoff, days=1)
+    counted = forecast.hourly_views(read_table(spark, data_dir, "user_behavior"), cutoff)
+    counted = store(counted, f"{folder}/hourly_views")
+    history, actual = counted.where("day < 0"), counted.where("day = 0")
+    with passing_stages():
+        expected = store(forecast.forecast_views(history), f"{folder}/forecast")
     errors = forecast.evaluate_forecast(expected, history, actual)
     report(spark, f"{folder}/evaluation.json", errors)
     hour_end = F.unix_micros(F.lit(cutoff)) + (F.col("hour") + 1) * micros(HOUR)
@@ -100,9 +102,16 @@ def traffic_forecast(
 def login_anomaly_scores(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """How surprising each login attempt's hour, address and pace are for its account, in bits."""
+    """How surprising each login's hour, address and pace are after its account's earlier ones.
+
+    The scores are in bits. Staff verdicts play no part in them, and only serve to evaluate them.
+    """
     folder = output_dir(spark, output)
-    attempts = anomalies.describe_attempts(read_table(spark, data_dir, "login_log"))
-    attempts = store(attempts, f"{folder}/attempts")
-    habits = store(anomalies.learn_habits(attempts), f"{folder}/model")
-    return anomalies.score_attempts(attempts, habits)
+    with passing_stages():
+        attempts = Stage(anomalies.describe_attempts(read_table(spark, data_dir, "login_log"))).rows
+        store(anomalies.learn_habits(attempts), f"{folder}/model")
+        scores = store(anomalies.score_attempts(attempts), f"{folder}/scores")
+    verdicts = having(read_table(spark, data_dir, "login_labels"), "is_attack")
+    verdicts = verdicts.select("seq", F.col("is_attack").cast("double").alias("label"))
+    report(spark, f"{folder}/evaluation.json", evaluate_scores(scores.join(verdicts, "seq")))
+    return scores

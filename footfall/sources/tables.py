@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, datetime, time, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY, utc_day
+from footfall.functions.times import utc_day
+from footfall.sinks.files import Location
+from footfall.sinks.scratch import scratch_dir, write_parquet
 
 LINES = "seq bigint, raw_line string"
 MESSAGES = "partition_id bigint, msg_offset bigint, broker_ts timestamp, payload binary"
@@ -26,6 +27,8 @@ SCHEMAS = {
     "login_log": f"seq bigint, user_id bigint, ip string, event_type string, {_TIMES}",
     "keyed_values": "seq bigint, key_id bigint, amount bigint",
     "clicker_labels": "user_id bigint, is_fraud boolean, reviewed_on date",
+    "login_labels": "seq bigint, is_attack boolean, reviewed_on date",
+    "consumer_offsets": "seq bigint, group_id string, partition_id bigint, next_offset bigint",
     "behavior_topic": MESSAGES,
     "behavior_lines": LINES,
     "access_lines": LINES,
@@ -44,9 +47,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def daily_loads(log: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """A log as it was delivered: one load per UTC day of ``received_at``, oldest first."""
-    days = log.select(utc_day("received_at")).distinct().collect()
-    for (day,) in sorted(days):
-        start = datetime.combine(day, time(), timezone.utc)
-        yield day, log.where((F.col("received_at") >= start) & (F.col("received_at") < start + DAY))
+def daily_loads(log: DataFrame, *columns: str) -> Iterator[tuple[date, DataFrame]]:
+    """Some columns of a log as it was delivered: a load per UTC day of ``received_at``, in order.
+
+    The log is read once and stored by day. A load can be read until the last one has been taken.
+    """
+    spark, dated = log.sparkSession, log.select(*columns, utc_day("received_at").alias("day"))
+    folder = Location(spark, scratch_dir(spark, "loads"))
+    folder.create(lambda path: write_parquet(dated, path, "day"))
+    for name in sorted(name for name in folder.names() if name.startswith("day=")):
+        load = spark.read.schema(dated.drop("day").schema).parquet((folder / name).path)
+        yield date.fromisoformat(name.removeprefix("day=")), load
+    folder.discard()

@@ -21,6 +21,19 @@ STEPS_S = [0] * 6 + [1] * 6 + [2, 3, 3, 5, 5, 10, 60, 300]
 DELAYS_S = [0] * 40 + [1e-6, 0.5, 1, 2, 3, 3, 4, 5, 5.5, 6, 30, 61, 62, 400, 700, 3600, 9000]
 SPELLINGS = ["00{}", "+{}", " {}", "{} ", '"{}"', "{}.0", "\ufeff{}", "{}000", "{}\r", "", "٣"]
 
+# A group that was wound back and then failed, one beyond both ends, and one that never succeeded.
+COMMITS = [
+    (1, "reports", 0, 200),
+    (2, "reports", 0, 100),
+    (3, "reports", 0, None),
+    (4, "reports", 1, 60),
+    (5, "reports", 2, 2**32 + 40),
+    (6, "Reports", 0, 10**9),
+    (7, "Reports", 1, 59),
+    (8, "Reports", 2, 2**32 - 3),
+    (9, "idle", 7, None),
+]
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -93,6 +106,10 @@ def make_tables(seed, size=900):
         "ad_click_lines": _lines(rng, clicks, _comma_fields, ","),
         "login_lines": _lines(rng, logins, _comma_fields, ","),
         "behavior_topic": _messages(rng, behavior),
+        "consumer_offsets": COMMITS,
+        "login_labels": [
+            (seq, rng.choice([True, False, None]), date(2024, 3, 4)) for seq, *_ in logins[::9]
+        ],
     }
     return {name: as_table(name, table_rows) for name, table_rows in rows.items()}
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.ml import PipelineModel
 
-from footfall.models import anomalies, segments
+from footfall.models import anomalies, forecast, segments
 from footfall.models.recommender import Recommender
 from footfall.plans import common_sql as sql
 from footfall.plans import predictions
@@ -146,16 +146,49 @@ def test_the_forecast_beats_a_flat_line(spark, small_shop, tmp_path):
     assert evaluation(tmp_path)["flat_squared_error"] == pytest.approx(flat_error)
 
 
+def test_views_older_than_three_days_shape_the_forecast(spark):
+    def daily_forecast(*rows):
+        history = spark.createDataFrame(rows, "category_id int, day long, hour long, views long")
+        return dict(tuples(forecast.forecast_views(history).groupBy("category_id").sum("forecast")))
+
+    recent = [(1, day, 20, 100) for day in (-3, -2, -1)]
+    assert daily_forecast(*recent) == {1: pytest.approx(100)}
+    with_older = daily_forecast(*recent, (1, -4, 20, 150), (2, -4, 20, 9), (1, -1500, 0, 1))
+    assert with_older.keys() == {1} and 102 < with_older[1] < 120
+
+
+def anomaly_scores(spark, logins):
+    attempts = anomalies.describe_attempts(frame(spark, "login_log", logins))
+    return dict(tuples(anomalies.score_attempts(attempts).select("seq", "score")))
+
+
 def test_a_burst_at_night_from_a_new_address_stands_out(spark):
     # A made-up account that logs in daily at noon, and a made-up attack on it.
     usual = [(n, 1, "192.0.2.1", "success", at(86_400 * n), at(0)) for n in range(30)]
-    attack = [(100 + n, 1, "203.0.113.9", "fail", at(140_000 + n), at(0)) for n in range(50)]
-    attempts = anomalies.describe_attempts(frame(spark, "login_log", usual + attack))
-    scored = anomalies.score_attempts(attempts, anomalies.learn_habits(attempts))
-    scores = dict(tuples(scored.select("seq", "score")))
+    attack = [(100 + n, 1, "203.0.113.9", "fail", at(2_645_600 + n), at(0)) for n in range(50)]
+    scores = anomaly_scores(spark, usual + attack)
     assert min(scores[seq] for seq, *_ in attack) > max(scores[seq] for seq, *_ in usual)
 
 
+def test_a_takeover_cannot_make_its_first_login_normal(spark):
+    # A made-up owner, and a made-up intruder who goes on to log in as often.
+    usual = [(n, 1, "192.0.2.1", "success", at(86_400 * n), at(0)) for n in range(30)]
+    nights = [at(86_400 * n + 54_000) for n in range(30, 60)]
+    intruder = [(100 + n, 1, "203.0.113.9", "success", ts, at(0)) for n, ts in enumerate(nights)]
+    early, late = (anomaly_scores(spark, usual + more) for more in (intruder[:1], intruder))
+    assert early == {seq: late[seq] for seq in early}
+    assert late[100] > 10 + late[29]
+
+
+def test_anomaly_scores_agree_with_verdicts_that_they_never_saw(spark, small_shop, tmp_path):
+    scored = predictions.login_anomaly_scores(spark, small_shop, tmp_path)
+    scores = dict(tuples(scored.select("seq", "score")))
+    verdicts = run_sql(small_shop, "SELECT seq, is_attack FROM login_labels WHERE is_attack NOTNULL")
+    auc = area_under_roc(scores, {seq: label for seq, label in tuples(verdicts) if seq in scores})
+    assert evaluation(tmp_path)["auc"] == pytest.approx(auc)
+    assert auc > 0.7
+
+
 def test_every_attempt_gets_a_finite_anomaly_score(spark, odd_shop):
     scores = tuples(predictions.login_anomaly_scores(spark, odd_shop).select("seq", "score"))
     attempts = run_sql(odd_shop, f"SELECT seq FROM {sql.records('login_log', 'user_id', 'ts')}")
