@@ -16,7 +16,8 @@ from footfall.plans.common import job_at, output_dir, report, table_feed
 from footfall.sinks.scratch import store
 from footfall.sources import formats
 from footfall.sources.feeds import FileFeed
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table, table_path
+from footfall.streaming.consumers import ConsumerGroupsJob
 from footfall.streaming.ingestion import (
     IngestAccessLogJob,
     IngestAdClicksJob,
@@ -48,6 +49,15 @@ def ingest_behavior_topic(
     return _load(IngestBehaviorTopicJob, spark, data_dir, "behavior_topic", output, **settings)
 
 
+def consumer_group_resume_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, **settings: Any
+) -> DataFrame:
+    """Deliver each consumer group's backlog of the topic once, and show where each one stands."""
+    feed = table_feed(data_dir, "behavior_topic")
+    settings.setdefault("committed", table_path(data_dir, "consumer_offsets"))
+    return job_at(ConsumerGroupsJob, spark, feed, output, **settings).catch_up()
+
+
 def ingest_access_log(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings: Any
 ) -> DataFrame:

@@ -32,3 +32,22 @@ MALFORMED_LINES = " UNION ALL ".join(
         ("login_lines", sql.LOGIN_LINES),
     )
 )
+
+CONSUMER_GROUP_PROGRESS = f"""
+    WITH ranges AS (
+        SELECT partition_id, min(msg_offset) AS first_offset, max(msg_offset) + 1 AS end_offset
+        FROM behavior_topic GROUP BY ALL
+    ), commits AS (
+        SELECT group_id, partition_id, arg_max(next_offset, seq) AS committed
+        FROM consumer_offsets WHERE next_offset IS NOT NULL GROUP BY ALL
+    ), starts AS (
+        SELECT *, NOT coalesce(committed BETWEEN first_offset AND end_offset, false) AS was_reset,
+            if(was_reset, end_offset, committed) AS start_offset
+        FROM (SELECT * FROM (SELECT DISTINCT group_id FROM consumer_offsets), ranges)
+        LEFT JOIN commits USING (group_id, partition_id)
+    )
+    SELECT group_id, partition_id, start_offset, was_reset, end_offset,
+        count(*) FILTER (msg_offset >= start_offset) AS messages,
+        count(reason) FILTER (msg_offset >= start_offset) AS malformed
+    FROM starts JOIN {sql.BEHAVIOR_MESSAGES} USING (partition_id) GROUP BY ALL
+"""

@@ -10,8 +10,9 @@ from footfall.plans.common import job_at, output_dir, run_to_end, table_feed
 from footfall.sinks.counts import SlidingCountTable
 from footfall.sinks.files import Location
 from footfall.sinks.text import store_reports
-from footfall.sources.feeds import StoredTopicFeed, TopicFeed
-from footfall.sources.tables import daily_loads, read_table, table_path
+from footfall.sources.feeds import EARLIEST
+from footfall.sources.offsets import Subscription
+from footfall.sources.tables import daily_loads, read_table
 from footfall.streaming.rankings import HotItemsJob, LandedHotItemsJob
 
 
@@ -63,8 +64,9 @@ def item_view_counts_merge(
     """Views per item and sliding hour, kept in a table by merging one load per arrival day."""
     folder = Location(spark, output_dir(spark, output)) / "counts"
     table = SlidingCountTable(folder, "item_id bigint", "views", items.ITEM_WINDOW)
-    for day, load in daily_loads(read_table(spark, data_dir, "user_behavior")):
-        table.add_load(views(load, "item_id", "ts"), name=day.isoformat())
+    viewed = views(read_table(spark, data_dir, "user_behavior"), "item_id", "ts")
+    for day, load in daily_loads(viewed, "item_id", "ts"):
+        table.add_load(load, name=day.isoformat())
     return table.read()
 
 
@@ -77,15 +79,19 @@ def hot_items_live_subscription(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    topic: TopicFeed | StoredTopicFeed | None = None,
+    subscription: Subscription | None = None,
 ) -> DataFrame:
-    """Bring a consumer group's item ranking up to date, leaving the latest windows open.
+    """The item ranking of a consumer group, which commits its offsets as it reads.
 
-    ``output`` belongs to the group and holds its offsets, so each call reads only newer messages.
-    Give ``topic`` to read from a broker; without it, the stored copy of the topic stands in.
+    With a ``subscription``, each call takes what has arrived since the group's last commit, or
+    starts at the latest offsets if it has none, and leaves the newest windows open. Without one,
+    a new group reads the stored topic from its earliest offsets to its end, and closes them all.
     """
-    feed = topic or StoredTopicFeed(table_path(data_dir, "behavior_topic"))
-    return job_at(HotItemsJob, spark, feed, output).catch_up()
+    if subscription is not None:
+        return job_at(HotItemsJob, spark, subscription, output).catch_up()
+    folder, topic = output_dir(spark, output), table_feed(data_dir, "behavior_topic")
+    whole_topic = Subscription(topic, "item-ranking", f"{folder}/offsets", start=EARLIEST)
+    return run_to_end(HotItemsJob, spark, whole_topic, folder)
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -94,8 +94,3 @@ HOT_ITEMS_FROM_TOPIC = _top_items(
     sql.clocked(_MESSAGES, arrival="broker_ts, partition_id, msg_offset"),
     where=f"behavior = 'pv' AND {sql.reached_within(5_500_000)}",
 )
-
-CLOSED_HOT_ITEMS_FROM_TOPIC = f"""
-    SELECT * FROM ({HOT_ITEMS_FROM_TOPIC})
-    WHERE epoch_us(window_end) + 500000 <= (SELECT max(t) FROM {_MESSAGES})
-"""

@@ -6,18 +6,20 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from typing import Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import lookup
-from footfall.operators.timeline import small_table
+from footfall.operators.skew import attach_totals
 from footfall.sinks.files import Location
 from footfall.sources.tables import LINES, MESSAGES
 
 ORIGIN = "origin"
+EARLIEST, LATEST = "earliest", "latest"
+
+# Spark would otherwise pass over any file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "1000000d"
 
 
 @runtime_checkable
@@ -32,7 +34,7 @@ class Feed(Protocol):
 
 @dataclass(frozen=True)
 class FileFeed:
-    """A file, or a folder whose files arrive in the order of their modification times.
+    """A file, or a folder whose new files are taken oldest first, however old they are.
 
     Parquet files hold the job's input schema. With ``text``, the files hold plain log lines, which
     the job numbers in arrival order. ``batch_limit`` is the most files in a batch. Without it a
@@ -46,7 +48,7 @@ class FileFeed:
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         if self.text and schema != LINES:
             raise ValueError(f"text files hold log lines, but the job reads rows of {schema}")
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
         path = str(self.path)
@@ -63,6 +65,10 @@ class FileFeed:
             F.struct(*origin).alias(ORIGIN),
         )
 
+    def snapshot(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of the Parquet files that have arrived so far."""
+        return spark.read.schema(schema).parquet(str(self.path))
+
 
 def number_lines(lines: DataFrame, start: int) -> DataFrame:
     """Fill in ``seq`` for text lines, counting on from ``start`` by file and then by line.
@@ -77,31 +83,32 @@ def number_lines(lines: DataFrame, start: int) -> DataFrame:
         .groupBy(ORIGIN)
         .agg(F.count("*").alias("lines"), F.min("_row").alias("first_row"))
     )
-    lines_so_far = F.sum("lines").over(small_table("lines").orderBy(ORIGIN))
+    # One task adds these up. It gets a row per block, no more than Spark lists to plan the scan.
+    lines_so_far = F.sum("lines").over(Window.orderBy(ORIGIN))
     shift = lines_so_far - F.col("lines") - F.col("first_row") + start
-    shifted = lookup(scanned, blocks.select(ORIGIN, shift.alias("_shift")), [ORIGIN], "left")
+    shifted = attach_totals(scanned, blocks.select(ORIGIN, shift.alias("_shift")), [ORIGIN], "left")
     return shifted.withColumn("seq", F.col("_row") + F.col("_shift")).drop(ORIGIN, "_row", "_shift")
 
 
 @dataclass(frozen=True)
 class TopicFeed:
-    """A Kafka topic, read as a consumer group. Needs the ``spark-sql-kafka`` connector.
+    """A Kafka topic. Needs the ``spark-sql-kafka`` connector.
 
-    The group's offsets are kept in the job's checkpoint. While it has none, reading starts at the
-    latest offsets, or at ``starting_offsets`` (partition to first offset) if they are given.
+    A new checkpoint begins at ``starting_offsets``: the latest, the earliest, or a first offset for
+    each partition. To begin where the group left off instead, wrap the feed in a ``Subscription``.
     """
 
     brokers: str
     topic: str
     group: str
-    starting_offsets: Mapping[int, int] | None = None
+    starting_offsets: str | Mapping[int, int] = LATEST
     batch_limit: int | None = None
 
     def options(self) -> dict[str, str]:
         """The options of Spark's Kafka source."""
-        start = "latest"
-        if self.starting_offsets is not None:
-            start = json.dumps({self.topic: dict(self.starting_offsets)})
+        start = self.starting_offsets
+        if isinstance(start, Mapping):
+            start = json.dumps({self.topic: dict(start)})
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "kafka.group.id": self.group,
@@ -126,20 +133,3 @@ def as_messages(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("broker_ts"),
         F.col("value").alias("payload"),
     )
-
-
-@dataclass(frozen=True)
-class StoredTopicFeed(FileFeed):
-    """A stored copy of a topic, as seen by a consumer group that subscribed at ``joined_at``.
-
-    The group starts at the offsets that were the latest at that moment, so it gets only what the
-    broker took from then on. Without ``joined_at`` it was there before the first message.
-    """
-
-    joined_at: datetime | None = None
-
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        messages = super().stream(spark, schema)
-        if self.joined_at is None:
-            return messages
-        return messages.where(F.col("broker_ts") >= self.joined_at)
