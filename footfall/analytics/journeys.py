@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.events import CART, PURCHASE, VIEW, VISIT_GAP, having, is_behavior, views
-from footfall.functions.times import micros, micros_between
+from footfall.functions.times import SECOND, floor_div, micros, micros_between, utc_day
+from footfall.operators.companions import top_companions
 from footfall.operators.ranking import first_rows
+from footfall.operators.skew import SkewJoin
 from footfall.operators.timeline import EarlierMax, Following, Previous, RunningCount, Timeline
+from footfall.sinks.scratch import Stage
 
 
 def sessions(behavior: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -32,6 +35,55 @@ def sessions(behavior: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     )
 
 
+def page_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Per UTC day and URL, the requests that begin a visit, end one or both, and the time spent.
+
+    A visit is an address's requests up to a pause of ``gap`` or more, across midnight too. The time
+    on a page runs until the next request of the same visit.
+    """
+    timeline = Timeline.of(requests.select("seq", "ip", "url", "ts"), ["ip"], ["ts", "seq"])
+    linked = timeline.scan(before=Previous(F.col("ts")), after=Following(F.col("ts"))).rows
+    stay = F.when(micros_between("ts", "after") < micros(gap), micros_between("ts", "after"))
+    enters = F.coalesce(micros_between("before", "ts") >= micros(gap), F.lit(True))
+    return linked.groupBy(utc_day("ts").alias("event_day"), "url").agg(
+        F.count("*").alias("requests"),
+        F.count_if(enters).alias("entries"),
+        F.count_if(stay.isNull()).alias("exits"),
+        F.count_if(enters & stay.isNull()).alias("bounces"),
+        floor_div(F.sum(F.zeroifnull(stay)), micros(SECOND)).alias("dwell_seconds"),
+    )
+
+
+def bought_together(behavior: DataFrame, top: int = 5) -> DataFrame:
+    """For each item, the others that most baskets share with it, and how far that beats chance.
+
+    A basket is the set of items that one user buys on one UTC day.
+    """
+    purchases = having(behavior.where(F.col("behavior") == PURCHASE), "user_id", "item_id", "ts")
+    basket = F.struct("user_id", utc_day("ts").alias("day")).alias("basket")
+    contents = Stage(
+        purchases.select(basket, F.col("item_id").alias("item")).distinct(),
+        baskets=F.count_distinct("basket"),
+    )
+    holding = Stage(contents.rows.groupBy("item").count())
+    ranked = Stage(top_companions(contents.rows, top)).rows
+    contents.discard()
+    counted = ranked
+    for end in ("item", "other"):
+        named = holding.rows.toDF(end, f"with_{end}")
+        counted = SkewJoin(ranked, [end]).join(counted, named, table_bytes=holding.bytes)
+    confidence = F.col("shared") / F.col("with_item")
+    chance = F.try_divide("with_other", F.lit(contents.measures["baskets"]))
+    return counted.select(
+        F.col("item").alias("item_id"),
+        "rank_no",
+        F.col("other").alias("other_item_id"),
+        F.col("shared").alias("baskets"),
+        confidence.alias("confidence"),
+        (confidence / chance).alias("lift"),
+    )
+
+
 def transitions(rows: DataFrame, visitor: str, place: str, gap: timedelta = VISIT_GAP) -> DataFrame:
     """How often (``weight``) visitors go from one place (``src``) straight to another (``dst``)."""
     timeline = Timeline.of(rows, [visitor], ["ts", "seq"])

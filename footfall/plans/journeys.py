@@ -1,14 +1,23 @@
-"""Visits, moves and purchases in the behaviour table."""
+"""Visits, moves and purchases in the behaviour and access logs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics import journeys
-from footfall.plans.common import run_to_end, table_feed
-from footfall.sources.tables import read_table
+from footfall.plans.common import output_dir, run_to_end, table_feed
+from footfall.sinks.files import Location
+from footfall.sinks.scratch import Stage, passing_stages
+from footfall.sinks.tables import KeyedTable
+from footfall.sources import formats
+from footfall.sources.tables import LINES, read_table
 from footfall.streaming.matching import AbandonedCartsJob, ClicksAfterViewJob
 
+_PAGE_VISITS = (
+    "event_day date, url string, requests bigint, entries bigint, exits bigint, bounces bigint, "
+    "dwell_seconds bigint"
+)
+
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, separated by thirty idle minutes."""
@@ -20,6 +29,30 @@ def next_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.next_items(read_table(spark, data_dir, "user_behavior"))
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the five items most often bought with it, with confidence and lift."""
+    return journeys.bought_together(read_table(spark, data_dir, "user_behavior"))
+
+
+def page_visits_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """From raw access lines to each page's daily entries, exits, bounces and time spent.
+
+    The result is kept in the table ``visits`` and malformed lines in ``quarantine``. Running again
+    with the same ``output`` writes only what has changed since.
+    """
+    folder = Location(spark, output_dir(spark, output))
+    visits = KeyedTable(folder / "visits", _PAGE_VISITS, ["event_day", "url"])
+    quarantine = KeyedTable(folder / "quarantine", f"{LINES}, reason string", ["seq"])
+    with passing_stages():
+        lines = Stage(formats.ACCESS.parse(read_table(spark, data_dir, "access_lines"))).rows
+        for table, rows in (
+            (quarantine, lines.where("reason IS NOT NULL")),
+            (visits, journeys.page_visits(lines.where("reason IS NULL"))),
+        ):
+            table.replace(table.read(), rows, len(table.batch_ids()))
+    return visits.read()
+
+
 def view_cart_buy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, the users who view it, then put it in the cart, then buy it."""
     return journeys.purchase_funnel(read_table(spark, data_dir, "user_behavior"))

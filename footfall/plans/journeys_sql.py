@@ -56,3 +56,33 @@ CLICKS_AFTER_VIEW = f"""
         WHERE v.user_id = c.user_id AND v.t <= c.t AND v.t > c.t - {HOUR}
     )
 """
+
+PAGE_VISITS = f"""
+    WITH linked AS (
+        SELECT {sql.day()} AS event_day, url, lead(t) OVER visitor - t AS stay,
+            coalesce(t - lag(t) OVER visitor >= {30 * sql.MINUTE}, true) AS enters,
+            coalesce(stay >= {30 * sql.MINUTE}, true) AS leaves
+        FROM {sql.well_formed(sql.ACCESS_LINES)}
+        WINDOW visitor AS (PARTITION BY ip ORDER BY t, seq)
+    )
+    SELECT event_day, url, count(*) AS requests, count(*) FILTER (enters) AS entries,
+        count(*) FILTER (leaves) AS exits, count(*) FILTER (enters AND leaves) AS bounces,
+        CAST(sum(if(leaves, 0, stay)) // {sql.SECOND} AS BIGINT) AS dwell_seconds
+    FROM linked GROUP BY ALL
+"""
+
+ITEMS_BOUGHT_TOGETHER = f"""
+    WITH contents AS (
+        SELECT DISTINCT (user_id, {sql.day()}) AS basket, item_id
+        FROM {sql.records("user_behavior", "user_id", "item_id", "ts", where="behavior = 'buy'")}
+    ), counted AS (
+        SELECT *, count(*) OVER (PARTITION BY item_id) AS holding FROM contents
+    ), pairs AS (
+        SELECT a.item_id, b.item_id AS other_item_id, count(*) AS baskets,
+            count(*) / a.holding AS confidence,
+            confidence / (b.holding / (SELECT count(DISTINCT basket) FROM contents)) AS lift
+        FROM counted a JOIN counted b USING (basket) WHERE a.item_id != b.item_id
+        GROUP BY a.item_id, b.item_id, a.holding, b.holding
+    )
+    {sql.ranking("FROM pairs", "other_item_id", "baskets", 5, groups="item_id")}
+"""

@@ -1,5 +1,6 @@
 """Graph algorithms against brute force, both with broadcast and with salted joins."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from footfall.operators import graphs, skew
+from footfall.operators.companions import top_companions
 from footfall.plans import common_sql, journeys_sql
 from footfall.plans.networks import item_browse_rank
 from tests.helpers import assert_rows, run_sql, tuples
@@ -60,6 +62,30 @@ def test_distances_take_the_short_way_and_respect_direction(spark, joins):
     assert_rows(distances, [(0, 0), (1, 1), (2, 1), (3, 2), *[(leaf, 3) for leaf in leaves]])
 
 
+def test_a_long_chain_is_followed_and_peeled_to_its_end(spark):
+    chain = edge_frame(spark, [(n, n + 1) for n in range(41)] + [(n, 0) for n in range(1, 41)])
+    assert_rows(graphs.hop_distances(chain, spark.range(1)), [(n, n) for n in range(42)])
+    square = [(0, 0), (0, -1), (-1, 0), (-1, -1)]
+    zigzag = [(n + 1, n + step) for n in range(9) for step in (0, 1)]
+    core = graphs.bipartite_core(edge_frame(spark, square + zigzag), {"src": "a", "dst": "b"}, 2)
+    assert_rows(core, [(*link, 2, 2) for link in square])
+
+
+def test_companions_in_small_and_huge_baskets(spark, joins):
+    rng = random.Random(2)
+    sizes = [1, 2, 3, 5, 64] * 12 + [65, 90, 150, 200]
+    baskets = [rng.sample(range(-5, 220), size) for size in sizes]
+    shared = Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))
+    ranked = sorted((item, -count, other) for (item, other), count in shared.items())
+    expected = [
+        (item, other, -count, rank)
+        for _, rivals in itertools.groupby(ranked, key=lambda row: row[0])
+        for rank, (item, count, other) in zip(range(1, 4), rivals)
+    ]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    assert_rows(top_companions(spark.createDataFrame(rows, "basket long, item long"), 3), expected)
+
+
 def test_page_rank_with_a_hub_dead_ends_and_a_closed_loop(spark, joins):
     edges = [(1, 2, 1), (2, 1, 5), (3, 0, 2), *[(0, leaf, leaf) for leaf in range(1, 90)]]
     weighted = spark.createDataFrame(edges, "src bigint, dst bigint, weight bigint")
