@@ -10,6 +10,7 @@ from footfall.plans.common import output_dir, run_to_end, table_feed
 from footfall.sinks.scratch import store, write_parquet
 from footfall.sources.tables import read_table
 from footfall.streaming.ads import AdBlacklistJob, AdStatisticsJob
+from footfall.streaming.billing import AdBillingJob
 
 
 def ad_clicks_tagged(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,6 +66,13 @@ def ad_statistics_job(spark: SparkSession, data_dir: str, output: str | None = N
     return run_to_end(AdStatisticsJob, spark, table_feed(data_dir, "ad_click_lines"), output)
 
 
+def ad_daily_billing_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, cap: int = ads.DAILY_CAP
+) -> DataFrame:
+    """Stream the click log through a cap that resets at the collector's midnight, and bill it."""
+    return run_to_end(AdBillingJob, spark, table_feed(data_dir, "ad_click_log"), output, cap=cap)
+
+
 def ad_blacklist_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw click lines to their end through the cap, and return its warnings."""
     return run_to_end(AdBlacklistJob, spark, table_feed(data_dir, "ad_click_lines"), output)

@@ -88,3 +88,16 @@ AD_CLICK_ATTRIBUTION = f"""
         ON c.user_id = p.user_id AND c.t <= p.t AND c.t > p.t - {DAY}
     QUALIFY row_number() OVER (PARTITION BY p.seq ORDER BY c.t DESC, c.seq DESC) = 1
 """
+
+AD_DAILY_BILLING = f"""
+    WITH dated AS (
+        SELECT *, {sql.day("max(epoch_us(received_at)) OVER (ORDER BY seq)")} AS billing_day
+        FROM ad_click_log
+    ), numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, billing_day ORDER BY seq) AS n
+        FROM dated WHERE user_id IS NOT NULL AND ad_id IS NOT NULL
+    )
+    SELECT billing_day, ad_id, count(*) FILTER (n <= 100) AS passed,
+        count(*) FILTER (n > 100) AS blocked, count(*) FILTER (n = 101) AS warned_users
+    FROM numbered GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,28 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics import ads
-from footfall.functions.times import DAY, interval_text, utc_day
+from footfall.functions.times import utc_day
+from footfall.operators.ranking import first_rows
 from footfall.operators.sliding import SlidingWindow
 from footfall.sinks.counts import SlidingCountTable
 from footfall.sinks.tables import BatchTable
 from footfall.sources import formats
 from footfall.sources.tables import LINES
 from footfall.streaming.intake import LineIntake
-from footfall.streaming.job import Batch, StreamJob, watermarked
-from footfall.streaming.totals import unwind_totals
+from footfall.streaming.job import Batch, StreamJob
+
+
+def tag_within_cap(mixed: DataFrame, group: Sequence[str], cap: int) -> DataFrame:
+    """The clicks of a batch that pass or warn, with their ``status``. The others are left out.
+
+    The clicks come mixed with each group's new ``total``. A flood is cut to the clicks that can
+    matter before it is shuffled.
+    """
+    is_click = F.col("total").isNull()
+    firsts = first_rows(mixed.where(is_click).drop("total"), group, ["seq"], cap + 1, "click_no")
+    earlier = mixed.groupBy(*group).agg((F.max("total") - F.count_if(is_click)).alias("earlier"))
+    numbered = firsts.join(earlier.where("earlier > 0"), list(group), "left")
+    status = ads.cap_status(F.col("click_no") + F.zeroifnull("earlier"), cap)
+    return numbered.withColumn("status", status).where(F.col("status") != ads.DROP)
 
 
 @dataclass(kw_only=True)
 class ClickCapJob(StreamJob):
     """Passes each user's first ``cap`` clicks per ad and UTC day, and warns once about the rest.
 
-    Clicks count in arrival order, and Spark's state store holds the counters. By default they are
-    kept for good, so no click is too late. With ``retention``, a day's counters are dropped that
-    long after the day ends, and later clicks for it are ignored.
+    Clicks count in arrival order, and Spark's state store holds the counters. They are kept for
+    good, because a click may report any day. The billing job's counters end with their day.
     """
 
     cap: int = ads.DAILY_CAP
-    retention: timedelta | None = None
 
     def open(self) -> None:
         self.intake = LineIntake(self.outputs)
@@ -40,19 +53,13 @@ class ClickCapJob(StreamJob):
 
     def stream(self) -> DataFrame:
         lines = formats.AD_CLICK.parse(self.feed.stream(self.spark, LINES))
-        counters = (
-            watermarked(lines.where(F.col("reason").isNull()), self.retention)
-            .groupBy("user_id", "ad_id", F.window("ts", interval_text(DAY)))
-            .agg(F.count("*").alias("total"))
-            .select("user_id", "ad_id", utc_day("window.start").alias("event_day"), "total")
-        )
         dated = lines.withColumn("event_day", utc_day("ts"))
-        return dated.unionByName(counters, allowMissingColumns=True)
+        groups = dated.where(F.col("reason").isNull()).groupBy(*ads.CAP_GROUP)
+        return dated.unionByName(groups.agg(F.count("*").alias("total")), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        clicks = unwind_totals(self.intake.accept(rows, batch), ads.CAP_GROUP, F.lit(1))
-        relevant = clicks.where(F.col("total").between(1, self.cap + 1))
-        tagged = batch.hold(relevant.withColumn("status", ads.cap_status(F.col("total"), self.cap)))
+        mixed = self.intake.accept(rows, batch)
+        tagged = batch.hold(tag_within_cap(mixed, ads.CAP_GROUP, self.cap))
         self.warnings.write(ads.cap_warnings(tagged, self.cap).hint("rebalance"), batch.id)
         self.take_passed(tagged.where(F.col("status") == ads.PASS), batch)
 
