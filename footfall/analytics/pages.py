@@ -18,7 +18,7 @@ from footfall.operators.sliding import (
     window_counts,
     window_ranking,
 )
-from footfall.operators.timeline import RunningSum, Timeline
+from footfall.operators.timeline import EarlierMin, RunningCount, RunningSum, Timeline
 from footfall.sinks.scratch import Stage
 
 PAGE_WINDOW = SlidingWindow(10 * MINUTE, 5 * SECOND)
@@ -86,18 +86,32 @@ def audit_lateness(
 def count_revisions(
     access_log: DataFrame, window: SlidingWindow = PAGE_WINDOW, patience: Patience = PAGE_PATIENCE
 ) -> DataFrame:
-    """Every corrected count that a late request causes in a window already published.
+    """Every corrected count that a late request causes in a window already published."""
+    late = with_clock(requests(access_log)).where(patience.first_on_time(window) > window.first())
+    late = Stage(late).rows
+    # What came on time is everything, less the windows that had closed on each late request.
+    tardy = row_spans(late, ["url"], window, last=patience.last_closed(window))
+    punctual = row_spans(requests(access_log), ["url"], window).union(
+        tardy.withColumn("weight", -F.col("weight"))
+    )
+    return corrected_counts(late_spans(late, window, patience), punctual, window, patience)
+
+
+def late_spans(stamped: DataFrame, window: SlidingWindow, patience: Patience) -> DataFrame:
+    """For each request with a ``clock``, the span of closed windows that it revises, if any."""
+    first, last = patience.first_accepted(window), patience.last_closed(window)
+    spans = stamped.select("seq", "url", first.alias("first"), last.alias("last"))
+    return spans.where(F.col("first") <= F.col("last"))
+
+
+def corrected_counts(
+    late: DataFrame, earlier: DataFrame, window: SlidingWindow, patience: Patience
+) -> DataFrame:
+    """The URL's count in each window after each of the :func:`late_spans`, on top of ``earlier``.
 
     The clock never runs back, so all of a window's punctual requests arrive before any late one.
-    A corrected count is therefore the punctual count plus the request's number among the late.
+    A corrected count is therefore the earlier count plus the request's number among the late.
     """
-    stamped = Stage(with_clock(requests(access_log))).rows
-    late = stamped.select(
-        "seq",
-        "url",
-        patience.first_accepted(window).alias("first"),
-        F.least(patience.first_on_time(window) - 1, window.last()).alias("last"),
-    ).where(F.col("first") <= F.col("last"))
     revisions = late.withColumn("number", F.explode(F.sequence("first", "last"))).select(
         window.end(F.col("number")).alias("window_end"),
         "url",
@@ -107,9 +121,8 @@ def count_revisions(
     )
 
     block = -(-patience.lateness // window.slide) + 1
-    punctual = row_spans(stamped, ["url"], window, first=patience.first_on_time(window))
     revised_blocks = split_spans(late, block).select("url", "block").distinct()
-    nearby = split_spans(punctual, block).join(revised_blocks, ["url", "block"], "left_semi")
+    nearby = split_spans(earlier, block).join(revised_blocks, ["url", "block"], "left_semi")
     published = window_counts(nearby, ["url"], window, "requests").withColumns(
         {"is_late": F.lit(0), "seq": F.lit(0).cast("long")}
     )
@@ -121,6 +134,37 @@ def count_revisions(
     return corrected.where(F.col("is_late") == 1).select("seq", "window_end", "url", "requests")
 
 
+def changed_rankings(standing: DataFrame, corrections: DataFrame, top: int) -> DataFrame:
+    """A window's ranking after each correction that changes it, numbered by ``change`` from 1.
+
+    Counts only rise, so the first place is held by the best count so far. Whichever loses there,
+    the holder or the challenger, challenges the next place in the same way. Each place is thus one
+    running minimum, which can be split over tasks however many corrections a window gets.
+    """
+    entries = standing.select(
+        F.lit(0).alias("is_late"), F.col("rank_no").alias("seq"), "window_end", "url", "requests"
+    ).unionByName(corrections.withColumn("is_late", F.lit(1)))
+    timeline = Timeline.of(entries, ["window_end"], ["is_late", "seq"])
+    entry = F.struct((-F.col("requests")).alias("behind"), "url")
+    challenger, places = entry, []
+    for place in range(top):
+        timeline = timeline.scan(**{f"holder{place}": EarlierMin(challenger)})
+        holder = F.col(f"holder{place}")
+        others = F.when(holder["url"] != F.col("url"), holder)
+        places.append(others)
+        challenger = F.get(F.array_sort(F.array_compact(F.array(entry, *places))), place + 1)
+    ranking = F.slice(F.array_sort(F.array_compact(F.array(entry, *places))), 1, top)
+    is_change = (F.col("is_late") == 1) & F.array_contains(ranking, entry)
+    changes = timeline.scan(change=RunningCount(is_change)).rows.where(is_change)
+    return changes.select("window_end", "change", F.posexplode(ranking)).select(
+        "window_end",
+        "change",
+        (F.col("pos") + 1).alias("rank_no"),
+        "col.url",
+        (-F.col("col.behind")).alias("requests"),
+    )
+
+
 def revised_places(
     access_log: DataFrame,
     window: SlidingWindow = PAGE_WINDOW,

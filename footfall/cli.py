@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 import re
@@ -17,8 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall import plans
 from footfall.session import build_session
 from footfall.sinks.scratch import store
-from footfall.sources.feeds import Feed, FileFeed, TopicFeed
-from footfall.streaming import ads, ingestion, logins, matching, rankings, totals, traffic
+from footfall.sources.feeds import EARLIEST, LATEST, Feed, FileFeed, TopicFeed
+from footfall.sources.offsets import Subscription
+from footfall.streaming import (
+    ads,
+    billing,
+    consumers,
+    ingestion,
+    logins,
+    matching,
+    rankings,
+    totals,
+    traffic,
+)
 from footfall.streaming.job import JobError, StreamJob
 
 JOBS: dict[str, type[StreamJob]] = {
@@ -27,6 +39,7 @@ JOBS: dict[str, type[StreamJob]] = {
     "ingest-access-log": ingestion.IngestAccessLogJob,
     "ingest-ad-clicks": ingestion.IngestAdClicksJob,
     "ingest-logins": ingestion.IngestLoginsJob,
+    "consumer-groups": consumers.ConsumerGroupsJob,
     "hot-items": rankings.HotItemsJob,
     "hot-items-from-lines": rankings.HotItemsFromLinesJob,
     "landed-hot-items": rankings.LandedHotItemsJob,
@@ -39,6 +52,7 @@ JOBS: dict[str, type[StreamJob]] = {
     "approx-visitors": traffic.ApproxVisitorsJob,
     "ad-statistics": ads.AdStatisticsJob,
     "ad-blacklist": ads.AdBlacklistJob,
+    "ad-billing": billing.AdBillingJob,
     "login-fail": logins.LoginFailJob,
     "login-sequence": logins.LoginSequenceJob,
     "login-lockouts": logins.LoginLockoutJob,
@@ -66,13 +80,23 @@ def format_duration(duration: timedelta) -> str:
     return f"{counts[unit]:g}{unit}"
 
 
+def parse_offsets(text: str) -> str | dict[int, int]:
+    """``latest``, ``earliest``, or the first offset of each partition, as in ``0:150,1:98``."""
+    if text in (EARLIEST, LATEST):
+        return text
+    if not re.fullmatch(r"\d+:\d+(,\d+:\d+)*", text):
+        raise argparse.ArgumentTypeError(f"{text!r} is not latest, earliest or like 0:150,1:98")
+    return dict(map(int, pair.split(":")) for pair in text.split(","))
+
+
 # How a job's setting is read from the command line, by the annotation of its field.
 _SETTING_OPTIONS = {
     "int": {"type": int},
     "str": {"type": str},
     "bool": {"action": "store_true"},
     "timedelta": {"type": parse_duration, "metavar": "DURATION"},
-    "timedelta | None": {"type": parse_duration, "metavar": "DURATION"},
+    "str | None": {"type": str, "metavar": "PATH"},
+    "Mapping[str, Mapping[int, int]] | None": {"type": json.loads, "metavar": "JSON"},
     "Feed": {"type": FileFeed, "metavar": "PATH", "required": True},
 }
 _SETTING_HELP = {
@@ -83,15 +107,14 @@ _SETTING_HELP = {
     "slide": "the time from one window to the next",
     "disorder": "how long to wait for rows that are out of order",
     "lateness": "how much longer late rows may revise a published window",
-    "retention": "forget state, and ignore rows, this far behind; otherwise keep all",
     "top": "the number of places in a ranking",
     "size_log2": "the bits in a bitmap, as a power of two",
     "cap": "the clicks that one user may make on one ad in a day",
     "within": "the time within which two events match",
     "successes": "the successes that the longer form of the sequence holds",
     "failures": "the failures in a row that raise a lockout",
-    "horizon": "how far back every batch searches",
-    "recheck_every": "the batches between searches of older events",
+    "committed": "the Parquet table of the offsets that the groups have committed so far",
+    "starting_offsets": 'offsets that prevail over those, as in {"group": {"0": 1500}}',
     "behavior_feed": "the Parquet file or folder in which the views arrive",
 }
 
@@ -142,6 +165,19 @@ def _add_job_options(options: argparse.ArgumentParser, job: type[StreamJob]) ->
     source.add_argument(
         "--kafka", nargs=3, metavar=("BROKERS", "TOPIC", "GROUP"), help="if the job reads messages"
     )
+    options.add_argument(
+        "--subscribe",
+        nargs=2,
+        metavar=("GROUP", "FOLDER"),
+        help="read messages from the group's offsets in this commit log, and commit new ones to it",
+    )
+    options.add_argument(
+        "--start",
+        type=parse_offsets,
+        default=LATEST,
+        metavar="OFFSETS",
+        help="where a group without offsets begins: latest (the default), earliest, or 0:150,1:98",
+    )
     options.add_argument("--output", required=True, help="the folder of the job's tables")
     options.add_argument("--checkpoint", required=True, help="the folder from which it resumes")
     options.add_argument("--batch-limit", type=int, help="the most files, or messages, per batch")
@@ -168,9 +204,13 @@ def _add_job_options(options: argparse.ArgumentParser, job: type[StreamJob]) ->
 
 def _feed(arguments: argparse.Namespace) -> Feed:
     if arguments.kafka:
-        return TopicFeed(*arguments.kafka, batch_limit=arguments.batch_limit)
-    path = arguments.text or arguments.input
-    return FileFeed(path, text=bool(arguments.text), batch_limit=arguments.batch_limit)
+        feed = TopicFeed(*arguments.kafka, arguments.start, arguments.batch_limit)
+    else:
+        path = arguments.text or arguments.input
+        feed = FileFeed(path, text=bool(arguments.text), batch_limit=arguments.batch_limit)
+    if arguments.subscribe:
+        return Subscription(feed, *arguments.subscribe, arguments.start)
+    return feed
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import micros, period_start
-from footfall.operators.skew import lookup
+from footfall.operators.skew import attach_totals
 
 
 @dataclass(frozen=True)
@@ -26,32 +26,43 @@ class PartnerInterval:
     offset: timedelta
     length: timedelta
 
-    SUMMARY = "slot timestamp, latest bigint, next_earliest bigint"
-
     def __post_init__(self) -> None:
         if self.length <= timedelta(0):
             raise ValueError("the interval's length must be positive")
 
-    def summarise(self, partners: DataFrame) -> DataFrame:
-        """Reduce partners to one row per key and slot."""
+    def with_slot(self, rows: DataFrame) -> DataFrame:
+        """Add the ``slot`` in which each row's interval begins."""
+        return rows.withColumn("slot", period_start(F.timestamp_micros(self._start()), self.length))
+
+    def summarise(self, events: DataFrame, is_partner: Column) -> DataFrame:
+        """Per key and slot, the partners' times that matter, and the number of other ``rows``.
+
+        This is a single aggregation, so on a stream Spark's state store keeps it, and a batch gets
+        the summary of every slot that it has a row or a partner for.
+        """
         at, none = F.unix_micros("ts"), F.lit(None).cast("long")
-        slot_before = period_start(F.timestamp_micros(at - micros(self.length)), self.length)
-        marks = F.stack(F.lit(2), period_start("ts", self.length), at, none, slot_before, none, at)
-        marked = partners.select(*self.keys, marks.alias("slot", "latest", "next_earliest"))
-        return self.merge(marked)
-
-    def merge(self, summaries: DataFrame) -> DataFrame:
-        """Combine the summaries of several sets of partners."""
-        return summaries.groupBy(*self.keys, "slot").agg(
-            F.max("latest").alias("latest"), F.min("next_earliest").alias("next_earliest")
+
+        def mark(moment: Column, latest: Column, next_earliest: Column) -> Column:
+            slot = period_start(F.timestamp_micros(moment), self.length).alias("slot")
+            return F.struct(slot, latest.alias("latest"), next_earliest.alias("next_earliest"))
+
+        of_partner = F.array(mark(at, at, none), mark(at - micros(self.length), none, at))
+        marks = F.when(is_partner, of_partner).otherwise(F.array(mark(self._start(), none, none)))
+        marked = events.select(*self.keys, (~is_partner).alias("is_row"), F.inline(marks))
+        return marked.groupBy("slot", *self.keys).agg(
+            F.max("latest").alias("latest"),
+            F.min("next_earliest").alias("next_earliest"),
+            F.count_if("is_row").alias("rows"),
         )
 
     def match(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """Add ``matched``: whether the summarised partners include one for the row."""
-        start = F.unix_micros("ts") + micros(self.offset)
-        slotted = rows.withColumn("slot", period_start(F.timestamp_micros(start), self.length))
-        end = start + micros(self.length)
-        matched = (F.col("latest") >= start) | (F.col("next_earliest") < end)
-        return lookup(slotted, summary, [*self.keys, "slot"], "left").select(
+        """Add ``matched`` to rows with a slot: whether the summary has a partner for the row."""
+        end = self._start() + micros(self.length)
+        matched = (F.col("latest") >= self._start()) | (F.col("next_earliest") < end)
+        useful = summary.where("rows > 0 AND coalesce(latest, next_earliest) IS NOT NULL")
+        return attach_totals(rows, useful, ["slot", *self.keys], "left").select(
             *rows.columns, F.coalesce(matched, F.lit(False)).alias("matched")
         )
+
+    def _start(self) -> Column:
+        return F.unix_micros("ts") + micros(self.offset)

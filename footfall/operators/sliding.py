@@ -39,6 +39,15 @@ class SlidingWindow:
         """The greatest number of windows that hold one moment."""
         return -(-self.size // self.slide)
 
+    @property
+    def block_length(self) -> int:
+        """How many neighbouring windows share one entry in a stream's state."""
+        return min(-(-self.overlap // 2), MAX_COUNT_COLUMNS)
+
+    def number_after(self, moment: int) -> int:
+        """:meth:`first_ending_after` for a plain number."""
+        return (moment - micros(self.size)) // micros(self.slide) + 1
+
     def first_ending_after(self, moment: Column) -> Column:
         """The first window that ends after a moment given in epoch microseconds."""
         return floor_div(moment - micros(self.size), micros(self.slide)) + 1
@@ -57,12 +66,17 @@ class SlidingWindow:
 
 
 def row_spans(
-    rows: DataFrame, keys: Sequence[str], window: SlidingWindow, first: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    window: SlidingWindow,
+    first: Column | None = None,
+    last: Column | None = None,
 ) -> DataFrame:
-    """Count rows per key and span. ``first`` starts a late row's span after windows it missed."""
+    """Count rows per key and span. ``first`` and ``last`` narrow the windows that count a row."""
     first = window.first() if first is None else first
+    last = window.last() if last is None else last
     return (
-        rows.groupBy(*keys, first.alias("first"), window.last().alias("last"))
+        rows.groupBy(*keys, first.alias("first"), last.alias("last"))
         .agg(F.count("*").alias("weight"))
         .where(F.col("first") <= F.col("last"))
     )
@@ -109,24 +123,37 @@ def window_counts(
     return _sweep(pieces, partition, window, count).select("window_end", *keys, count)
 
 
-def touched_pieces(
-    fresh: DataFrame, stored: DataFrame, keys: Sequence[str], window: SlidingWindow
-) -> DataFrame:
-    """All spans, cut to the blocks in which their key has a ``fresh`` one, marked by ``news``."""
-    partition = [*keys, "block"]
-    additions = split_spans(fresh, window.overlap).withColumn("news", F.lit(1))
-    earlier = split_spans(stored, window.overlap).withColumn("news", F.lit(0))
-    blocks = additions.select(*partition).distinct()
-    return additions.unionByName(earlier.join(blocks, partition, "left_semi"))
-
-
 def changed_counts(
     fresh: DataFrame, stored: DataFrame, keys: Sequence[str], window: SlidingWindow, count: str
 ) -> DataFrame:
-    """:func:`window_counts` of both sets of spans, but only where a ``fresh`` span adds to them."""
+    """The counts of two sets of spans, cut into blocks, wherever a ``fresh`` one adds to them."""
     partition = [*keys, "block"]
-    pieces = _spread(touched_pieces(fresh, stored, keys, window), partition)
-    return _sweep(pieces, partition, window, count, "news").select("window_end", *keys, count)
+    both = fresh.withColumn("news", F.lit(1)).unionByName(stored.withColumn("news", F.lit(0)))
+    counts = _sweep(_spread(both, partition), partition, window, count, "news")
+    return counts.select("window_end", *keys, count)
+
+
+def block_counts(rows: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
+    """Per key and ``block`` of a few windows, the ``counts`` of rows in each of those windows.
+
+    This is a single aggregation, so on a stream Spark's state store keeps the counts, and a batch
+    reads, writes and emits only the blocks that its own rows lie in.
+    """
+    spans = rows.select(
+        *keys, window.first().alias("first"), window.last().alias("last"), F.lit(1).alias("weight")
+    )
+    pieces = split_spans(spans, window.block_length)
+    return _count_each_window(pieces.groupBy(*keys, "block"), window.block_length).select(
+        *keys, "block", "counts"
+    )
+
+
+def unpack_blocks(blocks: DataFrame, window: SlidingWindow, count: str) -> DataFrame:
+    """:func:`block_counts` as one row per ``window_end`` that has a count."""
+    counts = blocks.select("*", F.posexplode("counts").alias("offset", count))
+    number = F.col("block") * window.block_length + F.col("offset")
+    dated = counts.where(F.col(count) > 0).withColumn("window_end", window.end(number))
+    return dated.drop("block", "counts", "offset")
 
 
 def window_ranking(

@@ -6,6 +6,7 @@ from footfall.plans.common_sql import MINUTE, SECOND
 _WINDOW = (10 * MINUTE, 5 * SECOND)
 _REQUESTS = sql.windowed(sql.clocked(sql.records("access_log", "url", "ts")), *_WINDOW)
 _ON_TIME = sql.reached_within(SECOND)
+_EDITION = "window_end, seq"
 _ACCEPTED = sql.reached_within(61 * SECOND)
 
 
@@ -13,9 +14,9 @@ def _top_pages(windows: str, where: str = "true") -> str:
     return sql.ranking(sql.counts(windows, "url", "requests", where), "url", "requests", 3)
 
 
-def _reports(ranking: str) -> str:
+def _reports(ranking: str, groups: str = "window_end") -> str:
     return f"""
-        SELECT window_end, concat_ws(
+        SELECT {groups}, concat_ws(
             chr(10),
             repeat('=', 36),
             '时间: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S.0'),
@@ -26,7 +27,7 @@ def _reports(ranking: str) -> str:
             repeat('=', 36),
             chr(10)
         ) AS report
-        FROM ({ranking}) GROUP BY window_end
+        FROM ({ranking}) GROUP BY {groups}
     """
 
 
@@ -61,10 +62,21 @@ HOT_PAGES_REVISED_WINDOWS = f"""
     WHERE a.url IS DISTINCT FROM b.url
 """
 
-FIRST_AND_REVISED_PAGE_REPORTS = f"""
-    WITH punctual AS ({_reports(_top_pages(_REQUESTS, _ON_TIME))})
-    SELECT window_end, 0 AS revision, report FROM punctual
+_COUNTS_AFTER_LATE_REQUESTS = f"""
+    SELECT window_end, late.seq, late.url AS late_url, counted.url, count(*) AS requests
+    FROM (SELECT * FROM {_REQUESTS} WHERE {_ACCEPTED} AND NOT {_ON_TIME}) late
+    JOIN (SELECT * FROM {_REQUESTS} WHERE {_ACCEPTED}) counted USING (window_end)
+    WHERE counted.seq <= late.seq GROUP BY ALL
+"""
+
+_CHANGED_RANKINGS = f"""
+    SELECT * FROM ({sql.ranking(_COUNTS_AFTER_LATE_REQUESTS, "url", "requests", 3, _EDITION)})
+    QUALIFY bool_or(url = late_url) OVER (PARTITION BY window_end, seq)
+"""
+
+PAGE_REPORT_EDITIONS = f"""
+    SELECT window_end, 0 AS revision, report FROM ({_reports(_top_pages(_REQUESTS, _ON_TIME))})
     UNION ALL
-    SELECT window_end, 1, report FROM ({_reports(_top_pages(_REQUESTS, _ACCEPTED))})
-    ANTI JOIN punctual USING (window_end, report)
+    SELECT window_end, CAST(row_number() OVER (PARTITION BY window_end ORDER BY seq) AS INT), report
+    FROM ({_reports(_CHANGED_RANKINGS, _EDITION)})
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.analytics import visitors
+from footfall.analytics.events import views
 from footfall.functions.times import DAY, HOUR, utc_day
 from footfall.operators.bitmaps import count_bits
 from footfall.plans.common import output_dir, run_to_end, table_feed
@@ -59,7 +60,8 @@ def visitor_bitmap_merge(
 ) -> DataFrame:
     """Hourly and daily visitors, from stored bitmaps that take one load per arrival day."""
     table = VisitorBitmapTable(Location(spark, output_dir(spark, output)) / "bitmaps")
-    for _, load in daily_loads(read_table(spark, data_dir, "user_behavior")):
+    viewed = views(read_table(spark, data_dir, "user_behavior"), "user_id", "ts")
+    for _, load in daily_loads(viewed, "user_id", "behavior", "ts"):
         table.add(visitors.visitor_bitmaps(load))
     hourly = table.visitors(HOUR).select(F.lit("hour").alias("grain"), "*")
     return hourly.union(table.visitors(DAY).select(F.lit("day"), "*"))

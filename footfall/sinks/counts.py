@@ -8,54 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.bits import has_bits
 from footfall.functions.times import period_end
 from footfall.operators.bitmaps import count_bits, merge_bitmaps
-from footfall.operators.sliding import SlidingWindow, changed_counts, row_spans
+from footfall.operators.sliding import SlidingWindow, changed_counts, row_spans, split_spans
 from footfall.sinks.files import Location
+from footfall.sinks.scratch import passing_stages
 from footfall.sinks.tables import HistoryTable, KeyedTable
 
 
-class SpanTable(HistoryTable):
-    """All rows seen so far, reduced to weighted spans of windows per key."""
-
-    def __init__(self, folder: Location, keys: str, window: SlidingWindow) -> None:
-        schema = f"{keys}, first bigint, last bigint, first_end timestamp, weight bigint"
-        super().__init__(folder, schema, time="first_end", reduce=self._add_up)
-        self.keys = StructType.fromDDL(keys).names
-        self.window = window
-
-    def add(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
-        """Store the spans of a batch of rows with the keys and a ``ts``."""
-        spans = row_spans(rows, self.keys, self.window)
-        dated = spans.withColumn("first_end", self.window.end(F.col("first")))
-        self.write(dated, batch_id, label=label)
-
-    def fresh_and_nearby(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """A stored batch's own spans, and at least those earlier ones that overlap them."""
-        fresh = self.read_batches([batch_id]).select(*self.columns)
-        return fresh, self.read_near(batch_id, fresh.select("first_end"), self.window.size)
-
-    def _add_up(self, spans: DataFrame) -> DataFrame:
-        return spans.groupBy(*self.columns[:-1]).agg(F.sum("weight").alias("weight"))
-
-
 class SlidingCountTable(KeyedTable):
     """The latest count per window and key, however late the rows come.
 
-    Beside the counts it keeps the far smaller spans behind them, under ``_spans``. A batch reads
-    only the spans near its own times, and upserts only the counts that it changes.
+    Beside the counts it keeps the far smaller spans behind them, under ``_spans``, cut into blocks
+    of windows. A batch reads only the blocks of the keys that it adds to, and upserts only the
+    counts that it changes.
     """
 
     def __init__(self, folder: Location, keys: str, count: str, window: SlidingWindow) -> None:
-        self._spans = SpanTable(folder / "_spans", keys, window)
+        self._keys = StructType.fromDDL(keys).names
         self._count = count
+        self._window = window
+        pieces = f"block bigint, {keys}, first bigint, last bigint, weight bigint"
+        self._spans = HistoryTable(folder / "_spans", pieces, ["block", *self._keys], self._add_up)
         schema = f"window_end timestamp, {keys}, {count} bigint"
-        super().__init__(folder, schema, ["window_end", *self._spans.keys], time="window_end")
+        super().__init__(folder, schema, ["window_end", *self._keys])
 
     def add(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
         """Count a batch of rows with the keys and a ``ts``, unless it is counted already."""
-        self._spans.add(rows, batch_id, label)
+        spans = row_spans(rows, self._keys, self._window)
+        self._spans.write(split_spans(spans, self._window.overlap), batch_id, label)
         self._update_counts(batch_id)
 
     def add_load(self, rows: DataFrame, name: str) -> None:
@@ -67,29 +48,36 @@ class SlidingCountTable(KeyedTable):
             self.add(rows, len(spanned), label=name)
 
     def _update_counts(self, batch_id: int) -> None:
-        spans = self._spans
-        fresh, stored = spans.fresh_and_nearby(batch_id)
-        self.upsert(changed_counts(fresh, stored, spans.keys, spans.window, self._count), batch_id)
+        fresh = self._spans.read_batches([batch_id]).select(*self._spans.columns)
+        with passing_stages():
+            stored = self._spans.read(batch_id, keys=fresh.select(*self._spans.key))
+            counts = changed_counts(fresh, stored, self._keys, self._window, self._count)
+            self.upsert(counts, batch_id)
 
+    def _add_up(self, spans: DataFrame) -> DataFrame:
+        return spans.groupBy(*self._spans.columns[:-1]).agg(F.sum("weight").alias("weight"))
 
-class VisitorBitmapTable(KeyedTable):
-    """One bitmap per ``window_end``. Adding the same visitors again changes nothing."""
+
+class VisitorBitmapTable(HistoryTable):
+    """One bitmap per ``window_end``, to which each batch adds the bits that it sets."""
 
     def __init__(self, folder: Location) -> None:
         schema = "window_end timestamp, word bigint, bits bigint"
-        super().__init__(folder, schema, ["window_end", "word"], time="window_end")
-
-    def add(self, bitmaps: DataFrame, batch_id: int | None = None) -> None:
-        """Merge bitmaps into the stored ones, as the given batch or else as the next."""
-        batch_id = len(self.batch_ids()) if batch_id is None else batch_id
-        stored = self.read_near(batch_id, bitmaps.select("window_end"))
-        words = bitmaps.join(stored.withColumnRenamed("bits", "stored"), self.key, "left")
-        grown = words.where(~has_bits(F.col("stored"), F.col("bits")))
-        merged = F.col("bits").bitwiseOR(F.coalesce("stored", F.lit(0)))
-        self.upsert(grown.withColumn("bits", merged), batch_id)
+        key = ["window_end", "word"]
+        super().__init__(folder, schema, key, lambda words: merge_bitmaps(words, ["window_end"]))
+
+    def add(self, bitmaps: DataFrame) -> None:
+        """Merge bitmaps into the stored ones. Adding the same visitors again changes nothing."""
+        batch_id = len(self.batch_ids())
+        with passing_stages():
+            stored = self.read(batch_id, keys=bitmaps.select("window_end"))
+            words = bitmaps.join(stored.withColumnRenamed("bits", "stored"), self.key, "left")
+            unset = words.withColumn("bits", F.expr("bits & ~coalesce(stored, 0)"))
+            self.write(unset.where("bits != 0"), batch_id)
 
     def visitors(self, period: timedelta) -> DataFrame:
         """Visitors per period: the set bits in the union of the stored bitmaps that it covers."""
         last_moment = F.timestamp_micros(F.unix_micros("window_end") - 1)
-        words = self.read().withColumn("window_end", period_end(last_moment, period))
+        words = self.read_batches(self.batch_ids())
+        words = words.withColumn("window_end", period_end(last_moment, period))
         return count_bits(merge_bitmaps(words, ["window_end"]), ["window_end"], "visitors")

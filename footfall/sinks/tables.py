@@ -6,28 +6,17 @@ does nothing, and a replayed batch can read exactly what it saw the first time.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.times import DAY, END_OF_TIME, MINUTE, micros, period_no
+from footfall.operators.pruning import with_keys
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import write_parquet
 
-# Half-open ranges of epoch microseconds.
-TimeRanges = Sequence[tuple[int, int]]
-
 MERGE_EVERY = 16
-MERGE_LEVELS = 3
-
-# A read near some times lists the periods that hold them, and filters on a few ranges of those.
-NEAR_PERIOD = 10 * MINUTE
-MAX_PERIODS = 10_000
-MAX_RANGES = 16
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -49,7 +38,8 @@ class BatchTable:
 
     def batch_ids(self) -> list[int]:
         """The batches written so far, in order."""
-        return _partition_numbers(self.folder, "batch_id")
+        names = [name.partition("=") for name in self.folder.names()]
+        return sorted(int(number) for name, _, number in names if name == "batch_id")
 
     def labels(self) -> list[str]:
         """The labels of the batches that were given one."""
@@ -79,126 +69,85 @@ class BatchTable:
 
 
 class HistoryTable(BatchTable):
-    """A table that its job reads back in every batch, at a cost that does not grow with its age.
+    """A table whose job reads some of it back. ``reduce`` combines the rows of several batches.
 
-    Every ``MERGE_EVERY`` batches are also copied into one folder under ``_merged``, and so are
-    every ``MERGE_EVERY`` of those. The copies are sorted by the ``time`` column and laid out by
-    day, so a read of some times opens only their days. ``reduce`` combines several batches' rows.
+    So that such a read opens few files, every ``MERGE_EVERY`` folders of one size are copied into
+    one under ``_merged``. A copy is sorted by ``key``, so a read of some keys skips the rest.
     """
 
     def __init__(
         self,
         folder: Location,
         schema: str,
-        time: str | None = None,
+        key: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         super().__init__(folder, schema)
-        self._time = time
+        self.key = list(key)
         self._reduce = reduce
+        self._own_copies: dict[str, Location] = {}
 
-    def write(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
-        """Add a batch, unless it is there already. Batches are numbered from 0 without gaps."""
-        super().write(rows, batch_id, label)
-        lengths = [MERGE_EVERY**level for level in range(1, MERGE_LEVELS + 1)]
-        if due := [length for length in lengths if (batch_id + 1) % length == 0]:
-            self._merge(batch_id + 1 - max(due), batch_id)
-
-    def read(self, before: int | None = None, during: TimeRanges | None = None) -> DataFrame:
-        """The table as it is, or was ``before`` a batch; all of it, or ``during`` some times."""
-        last = max(self.batch_ids(), default=-1) if before is None else before - 1
-        return self._read_range(0, last, during)
-
-    def read_since(self, before: int, moment: int | None) -> DataFrame:
-        """The rows from a moment in epoch microseconds on; without one, all rows."""
-        return self.read(before, None if moment is None else [(moment, END_OF_TIME)])
-
-    def read_near(
-        self, before: int, times: DataFrame, reach: timedelta = timedelta(0)
+    def read(
+        self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
-        """At least the rows within ``reach`` of any timestamp in a DataFrame of one column."""
-        if before == 0:
-            return self.read(before)
-        periods = times.select(period_no(times.columns[0], NEAR_PERIOD)).distinct()
-        numbers = sorted(number for (number,) in periods.limit(MAX_PERIODS + 1).collect())
-        if len(numbers) > MAX_PERIODS:
-            return self.read(before)
-        length, margin = micros(NEAR_PERIOD), micros(reach)
-        during = [
-            (first * length - margin, (last + 1) * length + margin)
-            for first, last in covering_ranges(numbers, MAX_RANGES)
-        ]
-        return self.read(before, during)
-
-    def _merge(self, first: int, last: int) -> None:
-        day_no = period_no(self._time, DAY) if self._time else F.lit(0)
-        merged = self._read_range(first, last).withColumns(
-            {"batch_id": F.lit(last).cast("long"), "day_no": day_no}
-        )
-        in_order = merged.orderBy("day_no", self._time or self.columns[0], *self.columns)
-        target = self.folder / f"_merged/{first}-{last}"
-        target.publish(lambda path: write_parquet(in_order, path, "day_no"))
-
-    def _read_range(self, first: int, last: int, during: TimeRanges | None = None) -> DataFrame:
-        """Read the batches of a range from as few folders as possible."""
-        names = (self.folder / "_merged").names() if last + 1 >= MERGE_EVERY else []
-        merges = sorted(tuple(map(int, name.split("-"))) for name in names if name[0].isdigit())
-        longest = {start: end for start, end in merges if end <= last}
-        copies, singles = [], []
-        while first <= last:
-            if first in longest:
-                copies.append(self.folder / f"_merged/{first}-{longest[first]}")
-            else:
-                singles.append(first)
-            first = longest.get(first, first) + 1
-
-        rows = self.read_batches(singles)
-        if days := [day for copy in copies for day in _day_folders(copy, during)]:
-            rows = rows.unionByName(self._spark.read.schema(self._stored_schema).parquet(*days))
-        if during is not None:
-            conditions = [
-                f"`{self._time}` BETWEEN timestamp_micros({start}) AND timestamp_micros({end - 1})"
-                for start, end in during
-            ]
-            rows = rows.where(" OR ".join(conditions) or "false")
-        if self._reduce and len(copies) + len(singles) > 1:
+        """The table as it is, or was ``before`` a batch; all of it, or only some rows.
+
+        ``keys`` has some of the key's columns. ``where`` must treat all versions of a key alike.
+        """
+        if before is None:
+            runs = self._runs(max(self.batch_ids(), default=-1) + 1)
+        else:
+            runs = self._merged(self._runs(before))
+        rows = self._scan(runs)
+        if where is not None:
+            rows = rows.where(where)
+        if keys is not None and runs:
+            rows = with_keys(rows, keys)
+        if self._reduce and sum(map(len, runs)) > 1:
             rows = self._reduce(rows)
         return rows.select(*self.columns)
 
-
-def _day_folders(copy: Location, during: TimeRanges | None) -> list[str]:
-    length = micros(DAY)
-    return [
-        f"{copy.path}/day_no={day}"
-        for day in _partition_numbers(copy, "day_no")
-        if during is None or any(start // length <= day <= end // length for start, end in during)
-    ]
-
-
-def _partition_numbers(folder: Location, column: str) -> list[int]:
-    names = [name.partition("=") for name in folder.names()]
-    return sorted(int(number) for name, _, number in names if name == column)
-
-
-def covering_ranges(numbers: Sequence[int], most: int) -> list[tuple[int, int]]:
-    """At most ``most`` inclusive ranges that cover sorted numbers, leaving out the widest gaps."""
-    gaps = [(low, high) for low, high in zip(numbers, numbers[1:]) if high > low + 1]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1]
-    edges = [*numbers[:1], *[edge for gap in sorted(widest) for edge in gap], *numbers[-1:]]
-    return list(zip(edges[::2], edges[1::2]))
+    def _runs(self, end: int) -> list[range]:
+        """The batches up to ``end``, as the fewest copies and single batches that hold them."""
+        names = (self.folder / "_merged").names() if end >= MERGE_EVERY else []
+        copies = sorted(tuple(map(int, name.split("-"))) for name in names if name[0].isdigit())
+        longest = {start: stop for start, stop in copies if stop <= end}
+        runs, start = [], 0
+        while start < end:
+            runs.append(range(start, start := longest.get(start, start + 1)))
+        return runs
+
+    def _merged(self, runs: list[range]) -> list[range]:
+        size = MERGE_EVERY
+        while len(short := [run for run in runs if len(run) < size]) >= MERGE_EVERY:
+            older, parts = runs[: runs.index(short[0])], runs[runs.index(short[0]) :]
+            whole = range(parts[0].start, parts[-1].stop)
+            rows = self._reduce(self._scan(parts)) if self._reduce else self._scan(parts)
+            rows = rows.withColumn("batch_id", F.lit(whole[-1]).cast("long")).orderBy(*self.key)
+            copy = self._own_copies[self._path(whole)] = Location(self._spark, self._path(whole))
+            copy.publish(lambda path, rows=rows: write_parquet(rows, path))
+            for part in parts:
+                if superseded := self._own_copies.pop(self._path(part), None):
+                    superseded.discard()
+            runs, size = [*older, whole], size * MERGE_EVERY
+        return runs
+
+    def _scan(self, runs: list[range]) -> DataFrame:
+        singles = [run.start for run in runs if len(run) == 1]
+        rows = self.read_batches([n for n in singles if (self.folder / f"batch_id={n}").exists()])
+        if copies := [self._path(run) for run in runs if len(run) > 1]:
+            rows = rows.unionByName(self._spark.read.schema(self._stored_schema).parquet(*copies))
+        return rows
+
+    def _path(self, copy: range) -> str:
+        return f"{self.folder.path}/_merged/{copy.start}-{copy.stop}"
 
 
 class KeyedTable(HistoryTable):
-    """A log of upserts and deletions, in which a key's row from the latest batch counts.
+    """A log of upserts and deletions, in which a key's row from the latest batch counts."""
 
-    The ``time`` of a key must never change.
-    """
-
-    def __init__(
-        self, folder: Location, schema: str, key: Sequence[str], time: str | None = None
-    ) -> None:
-        super().__init__(folder, f"{schema}, deleted boolean", time, self._latest)
-        self.key = list(key)
+    def __init__(self, folder: Location, schema: str, key: Sequence[str]) -> None:
+        super().__init__(folder, f"{schema}, deleted boolean", key, self._latest)
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Set the keys of ``rows`` and take back the ``deleted``. A batch names each key once."""
@@ -208,35 +157,23 @@ class KeyedTable(HistoryTable):
             changes = changes.select(*self.columns).union(deletions.select(*self.columns))
         self.write(changes, batch_id)
 
-    def read(self, before: int | None = None, during: TimeRanges | None = None) -> DataFrame:
-        return super().read(before, during).where("NOT deleted").drop("deleted")
+    def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Write the fewest upserts and deletions that turn the ``old`` rows into the ``new``."""
+        fields = self.columns[:-1]
+        versions = old.select(*fields, F.lit(True).alias("deleted"))
+        versions = versions.union(new.select(*fields, F.lit(False)))
+        row = F.struct("deleted", F.struct(*fields).alias("row"))
+        both = versions.groupBy(*self.key).agg(F.min(row).alias("now"), F.max(row).alias("then"))
+        changes = both.where("now.deleted = then.deleted OR now.row != then.row")
+        self.write(changes.select("now.row.*", "now.deleted"), batch_id)
+
+    def read(
+        self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        return super().read(before, keys, where).where("NOT deleted").drop("deleted")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.key]
         return versions.groupBy(*self.key).agg(
             *[F.max_by(name, "batch_id").alias(name) for name in values]
         )
-
-
-class Carry:
-    """Rows that each batch hands to the next, such as the windows that are still open."""
-
-    def __init__(self, folder: Location, schema: str) -> None:
-        self.columns = StructType.fromDDL(schema).names
-        self._folder = folder
-        self._schema = schema
-        self._written: dict[int, Location] = {}
-
-    def read(self, batch_id: int) -> DataFrame:
-        """What the batch before this one left."""
-        spark = self._folder.spark
-        if batch_id == 0:
-            return no_rows(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(f"{self._folder.path}/{batch_id - 1}")
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Leave rows for the next batch, and free those of this run that no replay can need."""
-        target = self._written[batch_id] = self._folder / str(batch_id)
-        target.publish(functools.partial(write_parquet, rows.select(*self.columns)))
-        if superseded := self._written.pop(batch_id - 2, None):
-            superseded.discard()

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import period_start
+from footfall.functions.times import MINUTE, period_start
 from footfall.operators.bitmaps import build_bitmaps, merge_bitmaps, unset_in
 from footfall.sinks.files import Location
-from footfall.sinks.tables import NEAR_PERIOD, BatchTable, HistoryTable
+from footfall.sinks.tables import BatchTable, HistoryTable
 from footfall.sources.feeds import ORIGIN, number_lines
 from footfall.sources.formats import LineFormat
 from footfall.sources.tables import LINES, MESSAGES
@@ -64,6 +64,7 @@ class MessageIntake(LineIntake):
     schema = MESSAGES
     arrival = ("broker_ts", "partition_id", "msg_offset")
     _KEYS = ("partition_id", "broker_period")
+    _PERIOD = 10 * MINUTE
 
     def __init__(
         self, line_format: LineFormat, outputs: Location, state: Location, strict: bool = False
@@ -73,13 +74,13 @@ class MessageIntake(LineIntake):
         self._seen = HistoryTable(
             state / "seen_offsets",
             "partition_id bigint, broker_period timestamp, word bigint, bits bigint",
-            time="broker_period",
+            key=["broker_period", "partition_id", "word"],
             reduce=lambda words: merge_bitmaps(words, self._KEYS),
         )
 
     def accept(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        messages = rows.withColumn("broker_period", period_start("broker_ts", NEAR_PERIOD))
-        seen = self._seen.read_near(batch.id, messages.select("broker_period"))
+        messages = rows.withColumn("broker_period", period_start("broker_ts", self._PERIOD))
+        seen = self._seen.read(batch.id, keys=messages.select("broker_period"))
         unseen = unset_in(messages.distinct(), seen, self._KEYS, "msg_offset")
         decoded = batch.hold(self._format.decode(unseen))
         if not batch.is_last:

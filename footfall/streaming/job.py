@@ -12,7 +12,7 @@ import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field, fields
 from datetime import timedelta
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import END_OF_TIME, SECOND, interval_text, micros
-from footfall.session import STATE_STORE_SETTINGS, default_settings
+from footfall.session import prefer_rocksdb
 from footfall.sinks.files import Location
+from footfall.sinks.scratch import passing_stages
 from footfall.sinks.tables import BatchTable, no_rows
 from footfall.sources.feeds import Feed
+from footfall.sources.offsets import Subscription
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ class Batch:
     In the last batch of a finished job the clock is past every window and deadline.
     """
 
-    def __init__(self, batch_id: int, previous: dict[str, int], is_last: bool) -> None:
+    def __init__(self, batch_id: int, previous: dict[str, Any], is_last: bool) -> None:
         self.id = batch_id
         self.is_last = is_last
         self.previous = previous
@@ -55,10 +57,6 @@ class Batch:
         """The greatest event time so far, in epoch microseconds."""
         return self.memo.get("clock")
 
-    def behind_old_clock(self, age: timedelta) -> int | None:
-        """The moment ``age`` before :attr:`clock_before`, if there is one."""
-        return None if self.clock_before is None else self.clock_before - micros(age)
-
     def advance_clock(self, moment: int | None) -> None:
         """Move the clock to a moment, if that is later."""
         if moment is not None and (self.clock is None or moment > self.clock):
@@ -74,9 +72,9 @@ class Batch:
         self._held.append(rows.persist())
         return rows
 
-    def hold_events(self, events: DataFrame) -> DataFrame:
-        """Cache the batch's events, and advance the clock to their greatest ``ts``."""
-        self.advance_clock(self.hold(events).agg(F.max(F.unix_micros("ts"))).first()[0])
+    def hold_events(self, events: DataFrame, time: str = "ts") -> DataFrame:
+        """Cache the batch's events, and advance the clock to their greatest ``time``."""
+        self.advance_clock(self.hold(events).agg(F.max(F.unix_micros(time))).first()[0])
         return events
 
     def release(self) -> None:
@@ -90,9 +88,12 @@ class StreamJob(ABC):
 
     The fields that subclasses add are the job's settings. They are fixed for the life of a
     checkpoint, except for those declared with ``compare=False``. With ``console_rows``, that many
-    rows of whatever a batch writes are also printed, under the name of their table.
+    rows of whatever a batch writes are also printed, under the name of their table. An output
+    belongs to one checkpoint, unless the job's class says that it ``outlives_checkpoint``.
     """
 
+    outlives_checkpoint: ClassVar[bool] = False
+
     spark: SparkSession = field(compare=False)
     feed: Feed = field(compare=False)
     output: str = field(compare=False)
@@ -170,6 +171,8 @@ class StreamJob(ABC):
         settings = {f.name: str(getattr(self, f.name)) for f in fields(self) if f.compare}
         settings["job"] = type(self).__name__
         record, claim = self.state / "job.json", self.outputs / "_job.json"
+        if claim.exists() and self.outlives_checkpoint:
+            record.publish_json(claim.read_json())
         if not claim.exists() and not self._has_run():
             record.publish_json({"id": uuid.uuid4().hex, "settings": settings})
             claim.publish_json(record.read_json())
@@ -178,6 +181,8 @@ class StreamJob(ABC):
             raise JobError(f"{self.output} was not written from the checkpoint {self.checkpoint}")
         if original["settings"] != settings:
             raise JobError(f"the checkpoint was made with {original['settings']}, not {settings}")
+        if isinstance(self.feed, Subscription):
+            self.feed = self.feed.pinned(self.state / "first_offsets.json")
 
     def _drain(self, last_batch: int | None) -> None:
         query = self._start(last_batch, availableNow=True)
@@ -205,15 +210,15 @@ class StreamJob(ABC):
 
         self._check_locations()
         self._failure, self._may_replay = None, self._has_run()
-        with default_settings(self.spark, STATE_STORE_SETTINGS):
-            return (
-                self.stream()
-                .writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.state.path}/stream")
-                .foreachBatch(on_batch)
-                .trigger(**trigger)
-                .start()
-            )
+        prefer_rocksdb(self.spark)
+        return (
+            self.stream()
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.state.path}/stream")
+            .foreachBatch(on_batch)
+            .trigger(**trigger)
+            .start()
+        )
 
     def _run_batch(self, rows: DataFrame, batch_id: int, is_last: bool) -> None:
         memos = self.state / "memos"
@@ -224,7 +229,10 @@ class StreamJob(ABC):
                 # Spark's state store needs every batch evaluated, even if no write is left to do.
                 batch.hold(rows).count()
                 self._may_replay = False
-            self.process(rows, batch)
+            with passing_stages():
+                self.process(rows, batch)
+            if isinstance(self.feed, Subscription):
+                batch.memo["offsets"] = self.feed.commit(rows, previous.get("offsets"))
             (memos / f"{batch_id}.json").publish_json(batch.memo)
         finally:
             batch.release()
@@ -236,10 +244,6 @@ class StreamJob(ABC):
         for name, table in vars(self).items():
             if isinstance(table, BatchTable) and not name.startswith("_"):
                 print(f"{name}, batch {batch_id}")
-                written = table.read_batches([batch_id]).select(*table.columns)
-                written.show(self.console_rows, truncate=False)
-
-
-def watermarked(stream: DataFrame, retention: timedelta | None) -> DataFrame:
-    """Let Spark drop state, and rows, more than ``retention`` behind. Without it, keep all."""
-    return stream if retention is None else stream.withWatermark("ts", interval_text(retention))
+                written = [number for number in table.batch_ids()[-1:] if number >= batch_id]
+                rows = table.read_batches(written).select(*table.columns)
+                rows.show(self.console_rows, truncate=False)

@@ -1,6 +1,7 @@
 """Login warnings on a stream, found by the same searches that run on stored history.
 
-The state is rows of events, not one value per account, so no account's state has to fit a task.
+The state is rows of events, not one value per account, so no account's state has to fit a task. A
+batch searches only the accounts that it has news of, and writes only what changes for them.
 """
 
 from __future__ import annotations
@@ -9,21 +10,22 @@ from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics import logins
 from footfall.analytics.events import having
-from footfall.functions.times import HOUR, SECOND, micros
+from footfall.functions.times import SECOND, micros
 from footfall.operators.lateness import with_clock
 from footfall.operators.ranking import first_rows
-from footfall.operators.skew import lookup
+from footfall.operators.skew import attach_totals
 from footfall.operators.timeline import Previous, RunningCount
-from footfall.sinks.tables import BatchTable, Carry, HistoryTable, KeyedTable, no_rows
+from footfall.sinks.tables import BatchTable, HistoryTable, KeyedTable
 from footfall.sources import formats
 from footfall.sources.tables import LINES, SCHEMAS
 from footfall.streaming.intake import LineIntake
 from footfall.streaming.job import Batch, StreamJob
+from footfall.streaming.spool import Spool
 
 _EVENT = "seq bigint, user_id bigint, event_type string, ts timestamp"
 _WARNING = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, msg string"
@@ -46,35 +48,37 @@ class LoginWarningJob(StreamJob):
 
     def open(self) -> None:
         self.intake = LineIntake(self.outputs)
-        self._pending = Carry(self.state / "pending_events", _EVENT)
+        self._recent = Spool(self.state / "recent_events", _EVENT)
 
-    @abstractmethod
-    def matches(self, events: DataFrame) -> DataFrame:
-        """The warnings among some events, with the ``closing_ts`` of each one's last event."""
+    @property
+    def reach(self) -> timedelta:
+        """How far behind the clock an event is still handed to :meth:`search`."""
+        return self.disorder
 
     @abstractmethod
-    def still_needed(self, settled: DataFrame, batch: Batch) -> DataFrame:
-        """The settled events that a future match may depend on."""
+    def search(self, settled: DataFrame, batch: Batch) -> DataFrame:
+        """The warnings for some events, with the ``closing_ts`` of each one's last event."""
 
     def stream(self) -> DataFrame:
         return formats.LOGIN.parse(self.feed.stream(self.spark, LINES))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         lines = self.intake.accept(rows, batch)
+        if batch.clock is None:
+            return
         behind = F.coalesce(F.col("clock") - F.unix_micros("ts"), F.lit(0))
         fresh = with_clock(lines, start=batch.clock_before).where(behind <= micros(self.disorder))
-        events = fresh.select(*self._pending.columns).union(self._pending.read(batch.id))
+        fresh = batch.hold(fresh.select(*self._recent.columns))
+        if not batch.is_last:
+            within_reach = fresh.where(~_older("ts", batch.clock, self.reach))
+            self._recent.add(within_reach, batch, until=batch.clock + micros(self.reach))
 
-        now_settled = _older("closing_ts", batch.clock, self.disorder)
-        settled_before = _older("closing_ts", batch.clock_before, self.disorder)
-        due = self.matches(batch.hold(events)).where(now_settled & ~settled_before)
+        earlier = self._recent.read(batch).where(~_older("ts", batch.clock_before, self.reach))
+        settled = fresh.union(earlier).where(_older("ts", batch.clock, self.disorder))
+        was_settled = _older("closing_ts", batch.clock_before, self.disorder)
+        due = self.search(settled, batch).where(~was_settled)
         self.warnings.write(due.withColumn("msg", F.lit(logins.LOGIN_WARNING)), batch.id)
 
-        if not batch.is_last:
-            is_settled = _older("ts", batch.clock, self.disorder)
-            needed = self.still_needed(events.where(is_settled), batch).select(*events.columns)
-            self._pending.write(needed.union(events.where(~is_settled)), batch.id)
-
     def result(self) -> DataFrame:
         return self.warnings.read()
 
@@ -89,12 +93,13 @@ class LoginFailJob(LoginWarningJob):
         super().open()
         self.warnings = BatchTable(self.outputs / "warnings", f"first_seq bigint, {_WARNING}")
 
-    def matches(self, events: DataFrame) -> DataFrame:
-        pairs = logins.failure_pairs(events, self.within).where("within_bound")
-        return pairs.withColumn("closing_ts", F.col("last_fail_ts"))
+    @property
+    def reach(self) -> timedelta:
+        return self.disorder + self.within
 
-    def still_needed(self, settled: DataFrame, batch: Batch) -> DataFrame:
-        return settled.where(~_older("ts", batch.clock, self.disorder + self.within))
+    def search(self, settled: DataFrame, batch: Batch) -> DataFrame:
+        pairs = logins.failure_pairs(settled, self.within).where("within_bound")
+        return pairs.withColumn("closing_ts", F.col("last_fail_ts"))
 
 
 @dataclass(kw_only=True)
@@ -107,11 +112,16 @@ class LoginSequenceJob(LoginWarningJob):
         super().open()
         schema = f"first_seq bigint, with_successes boolean, {_WARNING}"
         self.warnings = BatchTable(self.outputs / "warnings", schema)
+        self._undecided = KeyedTable(self.state / "undecided", _EVENT, ["user_id", "seq"])
 
-    def matches(self, events: DataFrame) -> DataFrame:
+    def search(self, settled: DataFrame, batch: Batch) -> DataFrame:
+        kept = batch.hold(self._undecided.read(batch.id, keys=settled.select("user_id")))
+        events = settled.union(kept)
+        if not batch.is_last:
+            self._undecided.replace(kept, self._still_needed(events, batch), batch.id)
         return logins.failure_sequences(events, self.successes)
 
-    def still_needed(self, settled: DataFrame, batch: Batch) -> DataFrame:
+    def _still_needed(self, settled: DataFrame, batch: Batch) -> DataFrame:
         """The events around an account's last failure, if that leaves a match undecided.
 
         A failure decides every anchor before it. So a pair is open only if fewer than the required
@@ -133,86 +143,68 @@ class LoginSequenceJob(LoginWarningJob):
         has_open_pair = F.col("at_failure") - F.col("at_pair") < self.successes
         undecided = accounts.where(has_open_pair | F.col("just_failed"))
         distance = F.col("success_no") - F.col("at_failure")
-        return lookup(numbered, undecided, ["user_id"]).where(
+        return attach_totals(numbered, undecided, ["user_id"]).where(
             distance.between(1 - self.successes, self.successes + 1)
         )
 
 
-def _of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    return lookup(rows, accounts, ["user_id"], "left_semi")
-
-
-def _replace_accounts(rows: DataFrame, accounts: DataFrame, theirs: DataFrame) -> DataFrame:
-    return lookup(rows, accounts, ["user_id"], "left_anti").unionByName(theirs)
-
-
 @dataclass(kw_only=True)
 class LoginLockoutJob(StreamJob):
     """Raise one lockout for each unbroken run of failed logins, with late events of any age.
 
-    A lockout is written as soon as it is seen, and taken back if a late event changes its run.
-    Each batch searches only the events of the last ``horizon`` and the runs that lead into it.
-    Accounts with an older event are searched again in the archive of all events, every
-    ``recheck_every`` batches and when the job finishes.
+    After every batch the table holds exactly the lockouts of the events so far. A late failure
+    within a run corrects its lockout, and a late success that breaks the run takes it back.
+
+    New events can change only the runs within ``failures`` events of them. So an account's last few
+    events are context enough, and the archive is read just for the accounts with an older event.
     """
 
     failures: int = logins.LOCKOUT_FAILURES
-    horizon: timedelta = HOUR
-    recheck_every: int = 60
 
     def open(self) -> None:
         self.lockouts = KeyedTable(
             self.outputs / "lockouts",
             "first_seq bigint, user_id bigint, first_fail_ts timestamp, "
             "lock_seq bigint, lock_ts timestamp",
-            key=["first_seq", "lock_seq"],
-            time="lock_ts",
+            key=["first_seq"],
         )
-        self._archive = HistoryTable(self.state / "archive", _EVENT)
-        self._recent = Carry(self.state / "recent_events", _EVENT)
-        self._stale = Carry(self.state / "stale_accounts", "user_id bigint")
+        self._archive = HistoryTable(self.state / "archive", _EVENT, ["user_id", "ts", "seq"])
+        self._tails = KeyedTable(self.state / "tails", _EVENT, ["user_id", "seq"])
+        self._tail_length = 2 * self.failures
 
     def stream(self) -> DataFrame:
         events = having(self.feed.stream(self.spark, SCHEMAS["login_log"]), "user_id", "ts")
-        return events.select(*self._recent.columns)
+        return events.select(*self._archive.columns)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self._archive.write(batch.hold_events(rows), batch.id)
-        too_old = _older("ts", batch.clock_before, self.horizon)
-        in_reach = ~_older("lock_ts", batch.clock_before, self.horizon)
-
-        events = rows.where(~too_old).union(self._recent.read(batch.id))
-        found = logins.lockouts(events, self.failures).where(in_reach)
-        raised = self.lockouts.read_since(batch.id, batch.behind_old_clock(self.horizon))
-        stale = rows.where(too_old).select("user_id").union(self._stale.read(batch.id)).distinct()
-
-        is_due = batch.is_last or (batch.id + 1) % self.recheck_every == 0
-        if is_due and not stale.isEmpty():
-            archived = self._archive.read(batch.id + 1)
-            histories = batch.hold(_of_accounts(archived, stale))
-            events = _replace_accounts(events, stale, histories)
-            found_again = logins.lockouts(histories, self.failures)
-            found = _replace_accounts(batch.hold(found), stale, found_again)
-            ever_raised = _of_accounts(self.lockouts.read(batch.id), stale)
-            raised = _replace_accounts(raised, stale, ever_raised)
-            stale = no_rows(self.spark, stale.schema)
-
-        found, key = batch.hold(found), self.lockouts.key
-        new, undone = found.join(raised, key, "left_anti"), raised.join(found, key, "left_anti")
-        self.lockouts.upsert(new, batch.id, deleted=undone)
+        tails = batch.hold(self._tails.read(batch.id, keys=batch.hold(rows).select("user_id")))
+        context = batch.hold(self._context(rows, tails, batch)) if batch.id else tails
+        raised = logins.lockouts(context, self.failures)
+        self.lockouts.replace(raised, logins.lockouts(rows.union(context), self.failures), batch.id)
         if not batch.is_last:
-            self._stale.write(stale, batch.id)
-            self._recent.write(self._trim(events, batch), batch.id)
-
-    def _trim(self, events: DataFrame, batch: Batch) -> DataFrame:
-        """The events within the horizon, and the failures with which each account enters it."""
-        is_old = _older("ts", batch.clock, self.horizon)
-        newest_first = [F.desc("ts"), F.desc("seq")]
-        tail = first_rows(events.where(is_old), ["user_id"], newest_first, self.failures)
-        going_back = Window.partitionBy("user_id").orderBy("rank_no")
-        unbroken = F.bool_and(logins.failed()).over(going_back)
-        runs = tail.withColumn("unbroken", unbroken).where("unbroken").select(*events.columns)
-        return runs.union(events.where(~is_old))
+            self._archive.write(rows, batch.id)
+            self._tails.replace(tails, _latest(rows.union(tails), self._tail_length), batch.id)
+
+    def _context(self, rows: DataFrame, tails: DataFrame, batch: Batch) -> DataFrame:
+        """Each account's earlier events, from at least ``failures`` before its first new one."""
+        place = F.struct("ts", "seq")
+        firsts = rows.groupBy("user_id").agg(F.min(place).alias("first_new"))
+        is_before = place < F.col("first_new")
+        counted = tails.join(firsts, "user_id").groupBy("user_id", "first_new")
+        counted = counted.agg(F.count("*").alias("held"), F.count_if(is_before).alias("before"))
+        too_short = (F.col("held") == self._tail_length) & (F.col("before") < self.failures)
+        deep = batch.hold(counted.where(too_short).select("user_id", "first_new"))
+        if deep.isEmpty():
+            return tails
+        history = self._archive.read(batch.id, keys=deep.select("user_id"))
+        history = attach_totals(history, deep, ["user_id"])
+        nearby = history.where(~is_before).union(_latest(history.where(is_before), self.failures))
+        shallow = tails.join(deep, "user_id", "left_anti")
+        return shallow.unionByName(nearby.drop("first_new")).select(*rows.columns)
 
     def result(self) -> DataFrame:
         return self.lockouts.read()
+
+
+def _latest(events: DataFrame, count: int) -> DataFrame:
+    return first_rows(events, ["user_id"], [F.desc("ts"), F.desc("seq")], count).drop("rank_no")

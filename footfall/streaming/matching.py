@@ -1,8 +1,8 @@
 """Matching two kinds of event in time, whichever arrives first and however late.
 
 Spark's stream-to-stream joins drop late rows and pair every row of a key with every other. These
-jobs keep a summary of the one side and the unmatched rows of the other, and read back only the
-times that a batch touches.
+jobs keep a summary of the partners in Spark's state store, against which new rows are checked.
+Unmatched rows wait in a table, of which a batch reads only the keys that it brings a partner for.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.events import CART, PURCHASE, having, is_behavior, views
-from footfall.functions.times import HOUR, MINUTE, micros
+from footfall.functions.times import END_OF_TIME, HOUR, MINUTE, micros
 from footfall.operators.intervals import PartnerInterval
 from footfall.sinks.files import Location
-from footfall.sinks.tables import BatchTable, HistoryTable, KeyedTable
+from footfall.sinks.tables import BatchTable, KeyedTable
 from footfall.sources.feeds import Feed
 from footfall.sources.tables import SCHEMAS
 from footfall.streaming.job import Batch, StreamJob
@@ -27,25 +27,36 @@ _CLICK = "seq bigint, user_id bigint, ad_id bigint, ts timestamp"
 
 
 class Matcher:
-    """Remembers the partners seen so far, and the rows that are ``waiting`` for one."""
-
-    def __init__(self, state: Location, interval: PartnerInterval, schema: str) -> None:
-        self.waiting = KeyedTable(state / "waiting", schema, ["seq"], time="ts")
+    """Checks rows against all partners so far, and keeps those that are ``waiting`` for one."""
+
+    def __init__(
+        self, state: Location, interval: PartnerInterval, schema: str, is_partner: Column
+    ) -> None:
+        self._slot = ["slot", *interval.keys]
+        key = [*self._slot, "seq"]
+        self.waiting = KeyedTable(state / "waiting", f"{schema}, slot timestamp", key)
         self._interval = interval
-        keys = ", ".join(f"{key} bigint" for key in interval.keys)
-        self._partners = HistoryTable(
-            state / "partners", f"{keys}, {interval.SUMMARY}", time="slot", reduce=interval.merge
+        self._is_partner = is_partner
+
+    def stream(self, events: DataFrame) -> DataFrame:
+        """A stream of rows and partners, mixed with the summaries that they touch."""
+        summaries = self._interval.summarise(events, self._is_partner)
+        return events.unionByName(summaries, allowMissingColumns=True)
+
+    def advance(self, mixed: DataFrame, batch: Batch) -> DataFrame:
+        """The new rows (``is_new``) and the waiting ones with a new partner, with ``matched``."""
+        interval, is_event = self._interval, F.col("ts").isNotNull()
+        events = mixed.where(is_event).drop("slot", "latest", "next_earliest", "rows")
+        summary = mixed.where(~is_event).select(*self._slot, "latest", "next_earliest", "rows")
+        own = interval.summarise(events, self._is_partner)
+        own = own.toDF(*self._slot, "own_latest", "own_earliest", "own_rows")
+        revisited = summary.join(own, self._slot).where(
+            "rows > own_rows AND (latest = own_latest OR next_earliest = own_earliest)"
         )
-
-    def advance(self, rows: DataFrame, partners: DataFrame, batch: Batch) -> DataFrame:
-        """The new rows (``is_new``) and the waiting rows near a new partner, with ``matched``."""
-        interval = self._interval
-        reach = abs(interval.offset) + interval.length
-        self._partners.write(interval.summarise(partners), batch.id)
-        waiting = self.waiting.read_near(batch.id, partners.select("ts"), reach)
-        candidates = rows.select(*waiting.columns).withColumn("is_new", F.lit(True))
-        candidates = batch.hold(candidates.union(waiting.withColumn("is_new", F.lit(False))))
-        summary = self._partners.read_near(batch.id + 1, candidates.select("ts"), reach)
+        waiting = self.waiting.read(batch.id, keys=batch.hold(revisited.select(*self._slot)))
+        rows = interval.with_slot(events.where(~self._is_partner)).select(*waiting.columns)
+        candidates = rows.withColumn("is_new", F.lit(True))
+        candidates = candidates.union(waiting.withColumn("is_new", F.lit(False)))
         checked = batch.hold(interval.match(candidates, summary))
         self.waiting.upsert(
             checked.where("is_new AND NOT matched"),
@@ -67,30 +78,29 @@ class AbandonedCartsJob(StreamJob):
 
     def open(self) -> None:
         interval = PartnerInterval(["user_id", "item_id"], timedelta(0), self.within)
-        self._matcher = Matcher(self.state, interval, _CART)
-        self.alerts = KeyedTable(self.outputs / "alerts", _CART, ["seq"], time="ts")
+        self._matcher = Matcher(self.state, interval, _CART, is_behavior(PURCHASE))
+        self.alerts = KeyedTable(self.outputs / "alerts", _CART, ["seq"])
 
     def stream(self) -> DataFrame:
         behavior = self.feed.stream(self.spark, SCHEMAS["user_behavior"])
         steps = behavior.where(F.col("behavior").isin(CART, PURCHASE))
-        return having(steps, "user_id", "item_id", "ts").drop("category_id", "received_at")
+        steps = having(steps, "user_id", "item_id", "ts").drop("category_id", "received_at")
+        return self._matcher.stream(steps)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        batch.hold_events(rows)
-        carts, purchases = rows.where(is_behavior(CART)), rows.where(is_behavior(PURCHASE))
-        checked = self._matcher.advance(carts, purchases, batch)
-
-        was_due = self._is_due(batch.clock_before)
-        since = batch.behind_old_clock(self.within)
-        waiting = self._matcher.waiting.read_since(batch.id + 1, since)
-        now_due = waiting.where(self._is_due(batch.clock) & ~was_due)
-        came_overdue = checked.where(was_due).where("is_new AND NOT matched")
+        checked = self._matcher.advance(batch.hold_events(rows), batch)
+        was_due, is_due = self._is_due(batch.clock_before), self._is_due(batch.clock)
+        expiring = self._matcher.waiting.read(batch.id, where=is_due & ~was_due)
+        now_due = expiring.join(checked.where("matched"), "seq", "left_anti")
+        came_overdue = checked.where(is_due).where("is_new AND NOT matched")
         settled_late = checked.where(was_due).where("matched AND NOT is_new")
-        raised = now_due.union(came_overdue.select(*waiting.columns))
+        raised = now_due.union(came_overdue.select(*now_due.columns))
         self.alerts.upsert(raised, batch.id, deleted=settled_late)
 
     def _is_due(self, clock: int | None) -> Column:
-        return F.lit(False) if clock is None else F.unix_micros("ts") + micros(self.within) <= clock
+        if clock is None or clock == END_OF_TIME:
+            return F.lit(clock is not None)
+        return F.col("ts") <= F.timestamp_micros(F.lit(clock - micros(self.within)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -109,7 +119,7 @@ class ClicksAfterViewJob(StreamJob):
     def open(self) -> None:
         offset = timedelta(microseconds=1) - self.within
         interval = PartnerInterval(["user_id"], offset, self.within)
-        self._matcher = Matcher(self.state, interval, _CLICK)
+        self._matcher = Matcher(self.state, interval, _CLICK, ~F.col("is_click"))
         self.clicks = BatchTable(self.outputs / "matched_clicks", _CLICK)
 
     def stream(self) -> DataFrame:
@@ -118,11 +128,10 @@ class ClicksAfterViewJob(StreamJob):
         both = clicks.withColumn("is_click", F.lit(True)).unionByName(
             viewed.select("user_id", "ts", F.lit(False).alias("is_click")), allowMissingColumns=True
         )
-        return having(both, "user_id", "ts")
+        return self._matcher.stream(having(both, "user_id", "ts"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        batch.hold(rows)
-        checked = self._matcher.advance(rows.where("is_click"), rows.where("NOT is_click"), batch)
+        checked = self._matcher.advance(batch.hold(rows), batch)
         self.clicks.write(checked.where("matched"), batch.id)
 
     def result(self) -> DataFrame:

@@ -12,23 +12,26 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import items, pages
 from footfall.analytics.events import views
-from footfall.functions.times import MILLISECOND, SECOND
+from footfall.functions.times import END_OF_TIME, MILLISECOND, SECOND, micros
 from footfall.operators.lateness import Patience, with_clock
 from footfall.operators.ranking import first_rows
+from footfall.operators.skew import attach_totals
 from footfall.operators.sliding import (
     SlidingWindow,
+    block_counts,
     clip_spans,
     row_spans,
-    touched_pieces,
+    unpack_blocks,
     window_ranking,
 )
-from footfall.sinks.counts import SpanTable
-from footfall.sinks.tables import Carry, HistoryTable, KeyedTable
+from footfall.sinks.scratch import Stage
+from footfall.sinks.tables import HistoryTable, KeyedTable
 from footfall.sinks.text import in_window_ranges, write_reports
 from footfall.sources import formats
 from footfall.sources.tables import LINES, MESSAGES, SCHEMAS
 from footfall.streaming.intake import LineIntake, MessageIntake
 from footfall.streaming.job import Batch, StreamJob
+from footfall.streaming.spool import Spool
 
 _PLACE = ["window_end", "rank_no"]
 
@@ -37,8 +40,9 @@ _PLACE = ["window_end", "rank_no"]
 class ClosingWindowsJob(StreamJob):
     """Counts rows in sliding windows, and publishes each from when it closes until it expires.
 
-    The state is the spans of the windows that have not expired, so it covers little more than one
-    window's length however long the job runs. Reports show their times in ``zone``.
+    A batch sets aside the spans of its own rows, which are dropped when their last window expires.
+    It reads earlier spans only if it closes or revises a window, and then ranks only from the first
+    such window on. Reports show their times in ``zone``.
     """
 
     span_keys: ClassVar[str]
@@ -54,30 +58,46 @@ class ClosingWindowsJob(StreamJob):
         self.windows = SlidingWindow(self.window, self.slide)
         self.patience = Patience(self.disorder, self.lateness)
         schema = f"{self.span_keys}, first bigint, last bigint, weight bigint"
-        self._alive = Carry(self.state / "alive_spans", schema)
+        self._spans = Spool(self.state / "spans", schema)
 
     @abstractmethod
-    def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Advance the batch's clock and reduce its rows to spans."""
+    def stamped(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Advance the batch's clock, and return the rows that count, each with its ``clock``."""
 
     @abstractmethod
-    def publish(self, spans: DataFrame, batch: Batch) -> None:
-        """Publish what has changed among the closed windows, of which these are all the spans."""
+    def publish(self, stamped: DataFrame, fresh: DataFrame, due: range, batch: Batch) -> None:
+        """Publish what the batch's rows, reduced to ``fresh`` spans, change in the due windows."""
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        spans = self.count(rows, batch).unionByName(self._alive.read(batch.id))
+        stamped = self.stamped(rows, batch)
+        if batch.clock is None:
+            return
+        accepted = self.patience.first_accepted(self.windows)
+        fresh = row_spans(stamped, self._spans.columns[:-3], self.windows, accepted)
+        first = self.first_open(batch.clock_before)
+        if batch.id > 0:
+            (earliest,) = batch.hold(fresh).agg(F.min("first")).first()
+            first = first if earliest is None else min(first, earliest)
         if not batch.is_last:
-            clock = F.lit(batch.clock).cast("long")
-            alive = clip_spans(batch.hold(spans), self.patience.first_alive(self.windows, clock))
-            merged = alive.groupBy(*self._alive.columns[:-1]).agg(F.sum("weight").alias("weight"))
-            self._alive.write(merged, batch.id)
-            spans = clip_spans(spans, last=self.patience.first_open(self.windows, clock) - 1)
-        self.publish(spans, batch)
-
-    def revisable(self, table: HistoryTable, batch: Batch) -> DataFrame:
-        """What a table holds for the windows that had not expired when the batch began."""
-        expired = batch.behind_old_clock(self.disorder + self.lateness)
-        return table.read_since(batch.id, expired)
+            lifetime = micros(self.window + self.disorder + self.lateness)
+            self._spans.add(batch.hold(fresh), batch, until=batch.clock + lifetime)
+        if due := range(first, self.first_open(batch.clock)):
+            self.publish(stamped, fresh, due, batch)
+
+    def first_open(self, clock: int | None) -> int:
+        """The number of the first window that has not closed at a clock."""
+        moment = -END_OF_TIME if clock is None else clock - micros(self.disorder)
+        return self.windows.number_after(moment)
+
+    def with_earlier(self, spans: DataFrame, due: range, batch: Batch) -> DataFrame:
+        """Some spans and those of earlier batches, as far as they lie in the due windows."""
+        both = spans.unionByName(self._spans.read(batch))
+        return clip_spans(both, F.lit(due.start), F.lit(due.stop - 1))
+
+    def published(self, table: HistoryTable, due: range, batch: Batch) -> DataFrame:
+        """What earlier batches have written to a table for the due windows."""
+        is_due = F.col("window_end") >= self.windows.end(F.lit(due.start).cast("long"))
+        return table.read(batch.id, where=is_due if batch.clock_before is not None else None)
 
     def write_reports(self, reports: DataFrame, batch: Batch, *order: str) -> None:
         """Write the batch's reports, already in ranges of windows, as text under ``reports``."""
@@ -95,7 +115,7 @@ class RankingJob(ClosingWindowsJob):
         super().open()
         self.intake = LineIntake(self.outputs)
         schema = f"window_end timestamp, rank_no int, {self.span_keys}, {self.measure} bigint"
-        self.ranking = KeyedTable(self.outputs / "ranking", schema, _PLACE, time="window_end")
+        self.ranking = KeyedTable(self.outputs / "ranking", schema, _PLACE)
 
     def counted(self, events: DataFrame) -> DataFrame:
         """The events that count towards the ranking. The others only move the clock."""
@@ -105,16 +125,15 @@ class RankingJob(ClosingWindowsJob):
     def render(self, ranking: DataFrame) -> DataFrame:
         """One report per window."""
 
-    def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
+    def stamped(self, rows: DataFrame, batch: Batch) -> DataFrame:
         events = self.intake.accept(rows, batch)
-        stamped = with_clock(events, self.intake.arrival, start=batch.clock_before)
-        first = self.patience.first_accepted(self.windows)
-        return row_spans(self.counted(stamped), [self.key], self.windows, first)
+        return self.counted(with_clock(events, self.intake.arrival, start=batch.clock_before))
 
-    def publish(self, spans: DataFrame, batch: Batch) -> None:
+    def publish(self, stamped: DataFrame, fresh: DataFrame, due: range, batch: Batch) -> None:
+        spans = self.with_earlier(fresh, due, batch)
         ranking = window_ranking(spans, self.key, self.windows, self.measure, self.top)
-        if batch.id > 0:
-            standing = self.revisable(self.ranking, batch)
+        if due.start < self.first_open(batch.clock_before):
+            standing = self.published(self.ranking, due, batch)
             changes = batch.hold(ranking).join(standing, ranking.columns, "left_anti")
             ranking = ranking.join(changes, "window_end", "left_semi")
         self.ranking.upsert(ranking, batch.id)
@@ -188,44 +207,42 @@ class LivePageReportsJob(PageWindowsJob):
     """Publish each window's page report when it closes, and again when late requests change it.
 
     ``editions`` keeps every report published. Revision 0 shows the window as it was at the moment
-    it closed, even if late requests came in the same batch; each batch that changes the report
-    adds one more. A window with late requests only begins at revision 1.
+    it closed, and each late request that changes the report adds one more, wherever the batches
+    are cut. A window with late requests only begins at revision 1.
     """
 
-    span_keys = "edition string, url string"
+    span_keys = "url string"
 
     def open(self) -> None:
         super().open()
         schema = "window_end timestamp, revision int, report string"
-        self.editions = HistoryTable(self.outputs / "editions", schema, time="window_end")
+        self.editions = HistoryTable(self.outputs / "editions", schema, ["window_end", "revision"])
 
     def stream(self) -> DataFrame:
         return pages.requests(self.feed.stream(self.spark, SCHEMAS["access_log"]))
 
-    def count(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        stamped = with_clock(batch.hold_events(rows), start=batch.clock_before)
-        return pages.edition_spans(stamped, self.windows, self.patience)
-
-    def publish(self, spans: DataFrame, batch: Batch) -> None:
-        rankings = window_ranking(spans, "url", self.windows, "requests", self.top, ["edition"])
-        versions = pages.page_reports(rankings, ["edition"], self.zone).unionByName(
-            self.revisable(self.editions, batch), allowMissingColumns=True
-        )
-        windows = versions.groupBy("window_end").agg(
-            F.max(F.when(F.col("edition") == pages.FIRST, F.col("report"))).alias("punctual"),
-            F.max(F.when(F.col("edition") == pages.FINAL, F.col("report"))).alias("current"),
-            F.max_by("report", "revision").alias("published"),
-            F.max("revision").alias("revision"),
-        )
-        is_changed = ~F.col("current").eqNullSafe(F.coalesce("published", "punctual"))
-        due = F.create_map(
-            F.lit(0),
-            F.when(F.col("published").isNull(), F.col("punctual")),
-            F.coalesce("revision", F.lit(0)) + 1,
-            F.when(is_changed, F.col("current")),
+    def stamped(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        return batch.hold(with_clock(batch.hold_events(rows), start=batch.clock_before))
+
+    def publish(self, stamped: DataFrame, fresh: DataFrame, due: range, batch: Batch) -> None:
+        windows, patience = self.windows, self.patience
+        punctual = row_spans(stamped, ["url"], windows, patience.first_on_time(windows))
+        earlier = self.with_earlier(punctual, due, batch)
+        standing = Stage(window_ranking(earlier, "url", windows, "requests", self.top)).rows
+        late = pages.late_spans(stamped, windows, patience)
+        corrections = Stage(pages.corrected_counts(late, earlier, windows, patience)).rows
+
+        so_far = self.published(self.editions, due, batch).groupBy("window_end")
+        so_far = so_far.agg(F.max("revision").alias("revision"))
+        changes = pages.changed_rankings(standing, corrections, self.top)
+        revision = (F.zeroifnull("revision") + F.col("change")).cast("int")
+        revised = attach_totals(changes, so_far, ["window_end"], "left")
+        first_new = windows.end(F.lit(self.first_open(batch.clock_before)).cast("long"))
+        closed = standing.where(F.unix_micros("window_end") >= F.unix_micros(first_new))
+        rankings = closed.withColumn("revision", F.lit(0)).unionByName(
+            revised.withColumn("revision", revision).drop("change")
         )
-        editions = windows.select("window_end", F.explode(due).alias("revision", "report"))
-        self.editions.write(editions.where(F.col("report").isNotNull()), batch.id)
+        self.editions.write(pages.page_reports(rankings, ["revision"], self.zone), batch.id)
         published = in_window_ranges(self.editions.read_batches([batch.id]))
         self.write_reports(published, batch, "window_end", "revision")
 
@@ -237,8 +254,9 @@ class LivePageReportsJob(PageWindowsJob):
 class LandedHotItemsJob(StreamJob):
     """Keep the item ranking current from the landed behaviour table, with late views of any age.
 
-    Counts only rise, so a window's new leaders are among its old leaders and the items that were
-    just viewed. A late view therefore never makes the job rank a whole window again.
+    Spark's state store counts each item's views, and hands a batch the counts that it touches.
+    Counts only rise, so a window's new leaders are among those items and its old leaders. A late
+    view therefore never makes the job rank a whole window again.
     """
 
     window: timedelta = items.ITEM_WINDOW.size
@@ -248,23 +266,19 @@ class LandedHotItemsJob(StreamJob):
     def open(self) -> None:
         self.windows = SlidingWindow(self.window, self.slide)
         schema = "window_end timestamp, rank_no int, item_id bigint, views bigint"
-        self.ranking = KeyedTable(self.outputs / "ranking", schema, _PLACE, time="window_end")
-        self._spans = SpanTable(self.state / "item_spans", "item_id bigint", self.windows)
+        self.ranking = KeyedTable(self.outputs / "ranking", schema, _PLACE)
 
     def stream(self) -> DataFrame:
         viewed = views(self.feed.stream(self.spark, SCHEMAS["user_behavior"]), "item_id", "ts")
-        return viewed.select("item_id", "ts")
+        return unpack_blocks(block_counts(viewed, ["item_id"], self.windows), self.windows, "views")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self._spans.add(rows, batch.id)
-        fresh, stored = self._spans.fresh_and_nearby(batch.id)
-        touched = touched_pieces(fresh, stored, ["item_id"], self.windows)
-        # These counts are whole wherever the batch changes them, and never too high elsewhere.
-        challengers = window_ranking(touched, "item_id", self.windows, "views", self.top)
-        holders = self.ranking.read_near(batch.id, fresh.select("first_end"), 2 * self.window)
+        order = [F.desc("views"), "item_id"]
+        challengers = batch.hold(first_rows(rows, ["window_end"], order, self.top))
+        holders = self.ranking.read(batch.id, keys=challengers.select("window_end"))
         candidates = challengers.unionByName(holders).groupBy("window_end", "item_id")
         counts = candidates.agg(F.max("views").alias("views"))
-        ranking = first_rows(counts, ["window_end"], [F.desc("views"), "item_id"], self.top)
+        ranking = first_rows(counts, ["window_end"], order, self.top)
         self.ranking.upsert(ranking.join(holders, ranking.columns, "left_anti"), batch.id)
 
     def result(self) -> DataFrame:

@@ -12,18 +12,20 @@ from footfall.analytics import pages, visitors
 from footfall.analytics.events import views
 from footfall.analytics.sketches import visitor_sketch
 from footfall.functions.bits import BITMAP_SIZE_LOG2
-from footfall.functions.times import HOUR, MINUTE, interval_text, micros
-from footfall.operators.bitmaps import build_bitmaps, unset_in
+from footfall.functions.times import END_OF_TIME, HOUR, MINUTE, interval_text, micros
+from footfall.operators.bitmaps import build_bitmaps
 from footfall.operators.lateness import with_clock
-from footfall.operators.sliding import SlidingWindow, once_per_member, window_counts
-from footfall.sinks.counts import SlidingCountTable, SpanTable, VisitorBitmapTable
-from footfall.sinks.tables import BatchTable, Carry, KeyedTable
+from footfall.operators.sliding import SlidingWindow, block_counts, unpack_blocks
+from footfall.sinks.counts import VisitorBitmapTable
+from footfall.sinks.tables import BatchTable, KeyedTable
 from footfall.sources import formats
 from footfall.sources.tables import LINES, SCHEMAS
 from footfall.streaming.intake import LineIntake
-from footfall.streaming.job import Batch, StreamJob, watermarked
+from footfall.streaming.job import Batch, StreamJob
+from footfall.streaming.spool import Spool
 
 _VISITORS = "window_end timestamp, visitors bigint"
+_BIT = ("window_end", "bit_position")
 
 
 @dataclass(kw_only=True)
@@ -31,7 +33,7 @@ class UniqueVisitorsJob(StreamJob):
     """From behaviour lines to the exact number of viewing users per window, written once.
 
     A window closes when any line is ``disorder`` past its end, and later views for it are ignored.
-    The state is the distinct users of the open windows.
+    A batch sets aside its own users. They are counted when the window closes, and then dropped.
     """
 
     window: timedelta = HOUR
@@ -40,7 +42,7 @@ class UniqueVisitorsJob(StreamJob):
     def open(self) -> None:
         self.intake = LineIntake(self.outputs)
         self.counts = BatchTable(self.outputs / "visitors", _VISITORS)
-        self._open = Carry(self.state / "open_windows", "window_end timestamp, user_id bigint")
+        self._users = Spool(self.state / "users", "window_end timestamp, user_id bigint")
 
     def stream(self) -> DataFrame:
         return formats.BEHAVIOR.parse(self.feed.stream(self.spark, LINES))
@@ -50,12 +52,23 @@ class UniqueVisitorsJob(StreamJob):
         closes_at = F.unix_micros("window_end") + micros(self.disorder)
         visits = visitors.visits(with_clock(events, start=batch.clock_before), self.window)
         punctual = visits.where(F.col("clock").isNull() | (F.col("clock") < closes_at))
-        users = punctual.select(*self._open.columns).union(self._open.read(batch.id)).distinct()
-        is_closed = closes_at <= F.lit(batch.clock)
+        users = punctual.select(*self._users.columns)
+        if batch.clock is None:
+            return
         if not batch.is_last:
-            self._open.write(batch.hold(users).where(~is_closed), batch.id)
-        closed = users.where(is_closed).groupBy("window_end")
-        self.counts.write(closed.agg(F.count("*").alias("visitors")), batch.id)
+            last_end = (batch.clock // micros(self.window) + 1) * micros(self.window)
+            users = batch.hold(users.distinct())
+            self._users.add(users, batch, until=last_end + micros(self.disorder) - 1)
+        before, now = self._last_closed(batch.clock_before), self._last_closed(batch.clock)
+        if before < now:
+            just_closed = F.unix_micros("window_end").between(before + 1, now)
+            closed = users.union(self._users.read(batch)).where(just_closed).groupBy("window_end")
+            self.counts.write(closed.agg(F.count_distinct("user_id").alias("visitors")), batch.id)
+
+    def _last_closed(self, clock: int | None) -> int:
+        """The end of the last window that has closed at a clock, in epoch microseconds."""
+        moment = -END_OF_TIME if clock is None else clock - micros(self.disorder)
+        return moment - moment % micros(self.window)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -66,7 +79,8 @@ class BitmapVisitorsJob(StreamJob):
     """From behaviour lines to a live visitor count per window, reported at every view.
 
     ``bitmaps`` holds a bitmap of ``2 ** size_log2`` bits per window, ``counts`` the latest
-    counts, and ``updates`` the count after every view. Users who share a bit count as one.
+    counts, and ``updates`` the count after every view. Users who share a bit count as one. Spark's
+    state store counts the views of each bit, so a bit is new if all of them are in the batch.
     """
 
     window: timedelta = HOUR
@@ -75,24 +89,24 @@ class BitmapVisitorsJob(StreamJob):
     def open(self) -> None:
         self.intake = LineIntake(self.outputs)
         self.bitmaps = VisitorBitmapTable(self.outputs / "bitmaps")
-        self.counts = KeyedTable(self.outputs / "counts", _VISITORS, ["window_end"], "window_end")
+        self.counts = KeyedTable(self.outputs / "counts", _VISITORS, ["window_end"])
         self.updates = BatchTable(self.outputs / "updates", f"seq bigint, {_VISITORS}")
 
     def stream(self) -> DataFrame:
-        return formats.BEHAVIOR.parse(self.feed.stream(self.spark, LINES))
+        lines = formats.BEHAVIOR.parse(self.feed.stream(self.spark, LINES))
+        by_bit = self._visits(lines.where(F.col("reason").isNull())).groupBy(*_BIT)
+        return lines.unionByName(by_bit.agg(F.count("*").alias("total")), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         events = self.intake.accept(rows, batch)
-        visits = visitors.positioned_visits(events, self.window, self.size_log2)
-        visits = visits.select("seq", "window_end", "bit_position")
-        windows = visits.select("window_end").distinct()
-
-        stored = self.bitmaps.read_near(batch.id, windows)
-        firsts = visitors.first_visits(visits, ["seq"])
-        arrivals = batch.hold(unset_in(firsts, stored, ["window_end"], "bit_position"))
-        self.bitmaps.add(build_bitmaps(arrivals, ["window_end"], "bit_position"), batch.id)
-
-        so_far = self.counts.read_near(batch.id, windows).join(windows, "window_end", "left_semi")
+        visits = self._visits(events)
+        totals = events.where(F.col("total").isNotNull()).select(*_BIT, "total")
+        bits = visits.unionByName(totals, allowMissingColumns=True).groupBy(*_BIT)
+        is_new = (F.count("seq") == F.max("total")).alias("is_new")
+        arrivals = batch.hold(bits.agg(F.min("seq").alias("seq"), is_new).where("is_new"))
+        self.bitmaps.write(build_bitmaps(arrivals, ["window_end"], "bit_position"), batch.id)
+
+        so_far = self.counts.read(batch.id, keys=totals.select("window_end"))
         increments = arrivals.select("window_end", "seq", F.lit(1).alias("visitors")).unionByName(
             so_far.withColumn("seq", F.lit(-(2**63)))
         )
@@ -100,6 +114,9 @@ class BitmapVisitorsJob(StreamJob):
         self.counts.upsert(latest, batch.id)
         self.updates.write(visitors.with_visitors_so_far(visits, increments, ["seq"]), batch.id)
 
+    def _visits(self, events: DataFrame) -> DataFrame:
+        return visitors.positioned_visits(events, self.window, self.size_log2).select("seq", *_BIT)
+
     def result(self) -> DataFrame:
         return self.updates.read()
 
@@ -109,18 +126,16 @@ class ApproxVisitorsJob(StreamJob):
     """Estimate the visitors of every window from one fixed-size sketch in Spark's state store."""
 
     window: timedelta = HOUR
-    retention: timedelta | None = None
 
     def open(self) -> None:
         schema = "window_end timestamp, views bigint, visitors bigint"
-        self.counts = KeyedTable(self.outputs / "counts", schema, ["window_end"], "window_end")
+        self.counts = KeyedTable(self.outputs / "counts", schema, ["window_end"])
 
     def stream(self) -> DataFrame:
         viewed = views(self.feed.stream(self.spark, SCHEMAS["user_behavior"]), "user_id", "ts")
         estimate = F.hll_sketch_estimate(visitor_sketch())
         return (
-            watermarked(viewed, self.retention)
-            .groupBy(F.window("ts", interval_text(self.window)))
+            viewed.groupBy(F.window("ts", interval_text(self.window)))
             .agg(F.count("*").alias("views"), estimate.alias("visitors"))
             .select(F.col("window.end").alias("window_end"), "views", "visitors")
         )
@@ -136,8 +151,8 @@ class ApproxVisitorsJob(StreamJob):
 class SlidingVisitorsJob(StreamJob):
     """Track the exact number of distinct visitors, and the views, of every sliding window.
 
-    The state is one row per user and slide, not per user and window. A batch adds to the stored
-    counts the windows that its users cover now but did not cover before, however late they are.
+    Spark's state store counts each user's views per window. A user is new to a window if all those
+    views are in the batch, however late they are, and only the batch's own users are looked at.
     """
 
     window: timedelta = HOUR
@@ -146,32 +161,27 @@ class SlidingVisitorsJob(StreamJob):
     def open(self) -> None:
         self.windows = SlidingWindow(self.window, self.slide)
         schema = f"{_VISITORS}, views bigint"
-        self.counts = KeyedTable(self.outputs / "counts", schema, ["window_end"], "window_end")
-        self._spans = SpanTable(self.state / "user_spans", "user_id bigint", self.windows)
+        self.counts = KeyedTable(self.outputs / "counts", schema, ["window_end"])
 
     def stream(self) -> DataFrame:
         viewed = views(self.feed.stream(self.spark, SCHEMAS["user_behavior"]), "user_id", "ts")
-        return viewed.select("user_id", "ts")
+        totals = block_counts(viewed, ["user_id"], self.windows)
+        return viewed.select("user_id", "ts").unionByName(totals, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self._spans.add(rows, batch.id)
-        fresh, stored = self._spans.fresh_and_nearby(batch.id)
-        known = stored.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
-        covered_now = once_per_member(fresh.union(known), [], "user_id")
-        covered_before = once_per_member(known, [], "user_id")
-        newcomers = covered_now.union(covered_before.withColumn("weight", -F.col("weight")))
-        viewed = fresh.groupBy("first", "last").agg(F.sum("weight").alias("weight"))
-
-        so_far = self.counts.read_near(batch.id, fresh.select("first_end"), self.window)
-        for spans, name in ((newcomers, "visitors"), (viewed, "views")):
-            gains = window_counts(spans, [], self.windows, name).withColumn("changed", F.lit(True))
-            so_far = so_far.unionByName(gains, allowMissingColumns=True)
-        totals = so_far.groupBy("window_end").agg(
-            F.sum("visitors").alias("visitors"),
-            F.sum("views").alias("views"),
-            F.bool_or("changed").alias("changed"),
-        )
-        self.counts.upsert(totals.where("changed"), batch.id)
+        is_view = F.col("ts").isNotNull()
+        totals = batch.hold(rows).where(~is_view).selectExpr("user_id", "block", "counts AS totals")
+        own = block_counts(rows.where(is_view), ["user_id"], self.windows)
+        both = own.join(totals, ["user_id", "block"])
+        counts = both.select("block", "totals", F.posexplode("counts").alias("offset", "views"))
+        number = F.col("block") * self.windows.block_length + F.col("offset")
+        gains = counts.where("views > 0").groupBy(self.windows.end(number).alias("window_end"))
+        newcomers = F.count_if(F.expr("views = totals[offset]")).alias("visitors")
+        gains = batch.hold(gains.agg(newcomers, F.sum("views").alias("views")))
+
+        so_far = self.counts.read(batch.id, keys=gains.select("window_end"))
+        sums = [F.sum(name).alias(name) for name in ("visitors", "views")]
+        self.counts.upsert(gains.union(so_far).groupBy("window_end").agg(*sums), batch.id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -179,20 +189,25 @@ class SlidingVisitorsJob(StreamJob):
 
 @dataclass(kw_only=True)
 class PageViewCountsJob(StreamJob):
-    """Keep a table of the latest request count per URL and window, with late rows of any age."""
+    """Keep a table of the latest request count per URL and window, with late rows of any age.
+
+    Spark's state store holds the counts, and a batch upserts the blocks of windows that it touches.
+    """
 
     window: timedelta = pages.PAGE_WINDOW.size
     slide: timedelta = pages.PAGE_WINDOW.slide
 
     def open(self) -> None:
-        windows = SlidingWindow(self.window, self.slide)
-        self.counts = SlidingCountTable(self.outputs / "counts", "url string", "requests", windows)
+        self.windows = SlidingWindow(self.window, self.slide)
+        schema = "window_end timestamp, url string, requests bigint"
+        self.counts = KeyedTable(self.outputs / "counts", schema, ["window_end", "url"])
 
     def stream(self) -> DataFrame:
-        return pages.requests(self.feed.stream(self.spark, SCHEMAS["access_log"])).drop("seq")
+        requests = pages.requests(self.feed.stream(self.spark, SCHEMAS["access_log"]))
+        return block_counts(requests, ["url"], self.windows)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.counts.add(rows, batch.id)
+        self.counts.upsert(unpack_blocks(rows, self.windows, "requests"), batch.id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

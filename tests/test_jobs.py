@@ -1,6 +1,7 @@
 """What the streaming jobs write, and when. All lines, logins included, are made up."""
 
 import json
+import os
 from datetime import timedelta
 
 import pytest
@@ -8,18 +9,26 @@ import pytest
 from footfall.cli import JOBS, build_parser, find_queries, main
 from footfall.plans.ingestion import ingest_access_log, ingest_behavior, ingest_quarantine
 from footfall.plans.items import hot_items_live_subscription
-from footfall.sources.feeds import FileFeed, StoredTopicFeed, TopicFeed, as_messages
-from footfall.streaming.ads import AdBlacklistJob
+from footfall.sources.feeds import FileFeed, TopicFeed, as_messages
+from footfall.sources.offsets import Subscription
+from footfall.streaming.ads import AdBlacklistJob, AdStatisticsJob
+from footfall.streaming.billing import AdBillingJob
+from footfall.streaming.consumers import ConsumerGroupsJob
 from footfall.streaming.ingestion import IngestBehaviorTopicJob, IngestLoginsJob
 from footfall.streaming.intake import MalformedInputError
 from footfall.streaming.job import JobError
 from footfall.streaming.logins import LoginFailJob, LoginLockoutJob, LoginSequenceJob
 from footfall.streaming.matching import AbandonedCartsJob
-from footfall.streaming.rankings import HotItemsFromLinesJob, HotItemsJob, HotPagesJob
+from footfall.streaming.rankings import (
+    HotItemsFromLinesJob,
+    HotItemsJob,
+    HotPagesJob,
+    LivePageReportsJob,
+)
 from footfall.streaming.totals import RunningSumJob
 from footfall.streaming.traffic import ApproxVisitorsJob, BitmapVisitorsJob, UniqueVisitorsJob
 from tests.awkward_shop import as_table
-from tests.helpers import assert_rows, at, epoch, frame, tuples
+from tests.helpers import Site, assert_rows, at, epoch, frame, tuples
 
 SECOND = timedelta(seconds=1)
 
@@ -122,16 +131,72 @@ def test_a_feed_of_the_wrong_kind_is_refused(site):
 
 def test_a_group_starts_at_the_latest_offsets_and_then_resumes(spark, site):
     def views_in_first_window():
-        topic = StoredTopicFeed(site.inbox, joined_at=at(1))
-        ranking = hot_items_live_subscription(spark, "", site.output, topic)
+        group = Subscription(FileFeed(site.inbox), "ranking", site.folder / "commits")
+        ranking = hot_items_live_subscription(spark, "", site.output, group)
         return [row[2:] for row in tuples(ranking) if row[0] == at(300)]
 
-    site.deliver(messages((0, 6, 0), (1, 7, 0), (2, 9, 301)))
+    site.deliver(messages((0, 6, 0)))
+    assert views_in_first_window() == []
+    site.deliver(messages((1, 7, 0), (2, 9, 301)))
     assert views_in_first_window() == [(7, 1)]
     site.deliver(messages((3, 7, 0)))
     assert views_in_first_window() == [(7, 2)]
 
 
+def test_a_known_group_with_a_new_checkpoint_neither_skips_nor_repeats(spark, site):
+    def offsets_read(run, group="loader", start=None):
+        feed = Subscription(FileFeed(site.inbox), group, site.folder / "commits", start or {0: 1})
+        records = Site(spark, site.folder / run).start(IngestBehaviorTopicJob, feed).catch_up()
+        return sorted(offset for _, offset, *_ in tuples(records))
+
+    site.deliver(messages((0, 6, 0), (1, 6, 0), (2, 6, 0)))
+    assert offsets_read("first") == [1, 2]
+    site.deliver(messages((2, 6, 0), (3, 6, 0), (5, 6, 0)))
+    assert offsets_read("second") == [3, 5]
+    assert offsets_read("third") == []
+    assert offsets_read("fourth", group="Loader", start="earliest") == [0, 1, 2, 3, 5]
+
+
+def test_the_ranking_starts_from_the_offsets_that_a_delivery_stored(spark, site):
+    site.deliver(messages((0, 6, 0), (1, 6, 0), (2, 6, 0)))
+    given = {"ranking": {0: 1}, "at the end": {0: 3}, "past the end": {0: 4}}
+    groups = site.start(ConsumerGroupsJob, starting_offsets=given)
+    assert sorted(tuples(groups.catch_up())) == [
+        ("at the end", 0, 3, False, 3, 0, 0),
+        ("past the end", 0, 3, True, 3, 0, 0),
+        ("ranking", 0, 1, False, 3, 2, 0),
+    ]
+    site.deliver(messages((3, 8, 0)))
+    locations = ["--output", f"{site.folder}/ranked", "--checkpoint", f"{site.folder}/resumed"]
+    source = ["--input", str(site.inbox), "--subscribe", "ranking", f"{site.output}/offsets"]
+    main(["job", "hot-items", *source, *locations, "--until", "finished"], spark)
+    ranked = spark.read.parquet(f"{site.folder}/ranked/ranking")
+    assert set(tuples(ranked.select("item_id", "views"))) == {(8, 1)}
+
+    progress = site.step(groups, as_table("behavior_topic", [(1, 0, at(9), None)]))
+    assert progress[-2:] == [("ranking", 0, 1, False, 4, 3, 0), ("ranking", 1, 0, True, 1, 1, 1)]
+
+
+def test_a_month_old_file_that_is_delivered_later_is_loaded(site):
+    job = site.start(IngestLoginsJob, text=True)
+    site.step(job, logins("F"))
+    site.deliver(logins("SS"), name="restored.log")
+    os.utime(site.inbox / "restored.log", (epoch(-30 * 86_400),) * 2)
+    assert job.catch_up().count() == 3
+
+
+def test_each_late_request_that_changes_a_report_makes_an_edition(site):
+    times = [("/a", 1), ("/a", 2), ("/z", 11), ("/b", 3), ("/b", 4), ("/b", 5), ("/a", 6)]
+    rows = [(seq, None, None, url, at(time), at(0)) for seq, (url, time) in enumerate(times)]
+    job = site.start(LivePageReportsJob, window=10 * SECOND, slide=10 * SECOND, top=1)
+    editions = site.step(job, as_table("access_log", rows))
+    assert [(revision, report.splitlines()[2]) for _, revision, report in editions] == [
+        (0, "Top1:  页面URL=/a 访问量=2"),
+        (1, "Top1:  页面URL=/b 访问量=3"),
+        (2, "Top1:  页面URL=/a 访问量=3"),
+    ]
+
+
 def test_kafka_options_and_records(spark):
     assert TopicFeed("broker.example:9092", "behavior", "ranking").options() == {
         "kafka.bootstrap.servers": "broker.example:9092",
@@ -177,13 +242,32 @@ def test_the_cap_splits_clicks_names_itself_and_prints_both_outputs(site, capsys
     assert all(text in printed for text in ("passed, batch 0", "warnings, batch 1", "over 2 times"))
 
 
-def test_retention_forgets_old_days_without_warning_twice(site):
-    job = site.start(AdBlacklistJob, text=True, cap=1, retention=timedelta(hours=1))
+def test_no_click_is_too_old_and_nobody_is_warned_twice(site):
+    job = site.start(AdStatisticsJob, text=True, cap=1, window=SECOND, slide=SECOND)
     old, new = (f"7,31,north,lakeside,{epoch(time)}" for time in (0, 200_000))
-    for lines in ([old, old], [new], [old, old, new]):
-        warnings = site.step(job, lines)
-    assert [seq for seq, *_ in warnings] == [1, 5]
-    assert_rows(job.passed.read().select("seq"), [(0,), (2,)])
+    for lines in ([old, old], [new], [old, old.replace("7,", "8,", 1), new]):
+        counts = site.step(job, lines)
+    assert counts == [(at(1), "north", 2), (at(200_001), "north", 1)]
+    assert_rows(job.warnings.read().select("seq", "user_id"), [(1, 7), (5, 7)])
+
+
+def test_billing_days_never_reopen_and_their_counters_are_freed_across_restarts(spark, site):
+    def step(*clicks):
+        rows = [(seq, user, 31, None, None, None, at(43_200 + time)) for seq, user, time in clicks]
+        return site.step(site.start(AdBillingJob, cap=2), as_table("ad_click_log", rows))
+
+    today, tomorrow = at(0).date(), at(43_200).date()
+    assert step((0, 7, -3), (1, 7, -2), (2, 8, -1)) == [(today, 31, 3, 0, 0)]
+    assert step((3, 7, -1), (4, None, 0), (5, 7, -1)) == [
+        (today, 31, 3, 1, 1),
+        (tomorrow, 31, 1, 0, 0),
+    ]
+    assert step((6, 7, -300_000), (7, 7, 1), (8, 7, 2))[1] == (tomorrow, 31, 2, 2, 1)
+
+    billing = site.start(AdBillingJob, cap=2).billing
+    assert_rows(billing.passed.read().select("seq"), [(0,), (1,), (2,), (5,), (6,)])
+    assert_rows(billing.warnings.read().select("seq", "billing_day"), [(3, today), (7, tomorrow)])
+    assert spark.read.format("statestore").load(f"{billing.checkpoint}/stream").count() == 1
 
 
 def logins(history, start=0):
@@ -201,15 +285,25 @@ def test_a_success_within_the_disorder_still_separates_two_failures(site):
 def test_an_unfinished_sequence_is_kept_without_all_events_since(spark, site):
     job = site.start(LoginSequenceJob, text=True)
     assert site.step(job, logins("S" * 50 + "FF" + "S" * 200)) == []
-    assert spark.read.parquet(f"{site.checkpoint}/pending_events/0").count() < 20
+    assert spark.read.parquet(f"{site.checkpoint}/undecided").count() < 20
     warnings = site.step(job, logins("FSSSS", start=900))
     assert [row[:2] for row in warnings] == [(50, False), (50, True)]
 
 
-def test_a_late_success_takes_a_lockout_back(site):
-    def events(*rows):
-        return as_table("login_log", [(seq, 7, None, kind, at(t), at(t)) for seq, kind, t in rows])
+def events(*rows):
+    return as_table("login_log", [(seq, 7, None, kind, at(t), at(t)) for seq, kind, t in rows])
+
 
+def test_failures_that_are_two_hours_late_raise_a_lockout_at_once_and_correct_it(site):
+    job = site.start(LoginLockoutJob)
+    assert site.step(job, events(*[(n, "success", 7200 + n) for n in range(20)])) == []
+    late = [(20 + n, "fail", 2 * n) for n in range(5)]
+    assert site.step(job, events(*late)) == [(20, 7, at(0), 24, at(8))]
+    assert site.step(job, events((25, "fail", 1))) == [(20, 7, at(0), 23, at(6))]
+    assert_rows(job.lockouts.read_batches([2]).select("first_seq", "deleted"), [(20, False)])
+
+
+def test_a_late_success_takes_a_lockout_back(site):
     job, lockout = site.start(LoginLockoutJob, failures=2), [(0, 7, at(0), 1, at(2))]
     assert site.step(job, events((0, "fail", 0), (1, "fail", 2))) == lockout
     assert site.step(job, events((2, "fail", 3))) == lockout

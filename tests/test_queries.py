@@ -33,6 +33,7 @@ from tests.helpers import assert_matches_sql, plan_of
 QUERIES = [
     (ingestion.ingest_behavior, ingestion_sql.BEHAVIOR_RECORDS),
     (ingestion.ingest_behavior_topic, ingestion_sql.BEHAVIOR_MESSAGE_RECORDS),
+    (ingestion.consumer_group_resume_job, ingestion_sql.CONSUMER_GROUP_PROGRESS),
     (ingestion.ingest_access_log, ingestion_sql.ACCESS_RECORDS),
     (ingestion.ingest_ad_clicks, ingestion_sql.AD_CLICK_RECORDS),
     (ingestion.ingest_logins, ingestion_sql.LOGIN_RECORDS),
@@ -47,7 +48,7 @@ QUERIES = [
     (items.trending_items, items_sql.TRENDING_ITEMS),
     (items.item_view_counts_merge, items_sql.ITEM_VIEW_COUNTS),
     (items.hot_items_job, items_sql.HOT_ITEMS_FROM_TOPIC),
-    (items.hot_items_live_subscription, items_sql.CLOSED_HOT_ITEMS_FROM_TOPIC),
+    (items.hot_items_live_subscription, items_sql.HOT_ITEMS_FROM_TOPIC),
     (items.stream_hot_items, items_sql.HOT_ITEMS),
     (pages.page_view_counts, pages_sql.PAGE_VIEW_COUNTS),
     (pages.hot_pages, pages_sql.HOT_PAGES),
@@ -56,7 +57,7 @@ QUERIES = [
     (pages.page_count_revisions, pages_sql.PAGE_COUNT_REVISIONS),
     (pages.hot_pages_revised_windows, pages_sql.HOT_PAGES_REVISED_WINDOWS),
     (pages.hot_pages_job, pages_sql.HOT_PAGES_FROM_LINES),
-    (pages.hot_pages_live_reports, pages_sql.FIRST_AND_REVISED_PAGE_REPORTS),
+    (pages.hot_pages_live_reports, pages_sql.PAGE_REPORT_EDITIONS),
     (pages.stream_page_view_counts, pages_sql.PAGE_VIEW_COUNTS),
     (visitors.unique_visitors, visitors_sql.UNIQUE_VISITORS),
     (visitors.unique_visitors_bitmap, visitors_sql.BITMAP_VISITORS),
@@ -81,6 +82,7 @@ QUERIES = [
     (ads.hot_ads_per_province, ads_sql.HOT_ADS_PER_PROVINCE),
     (ads.ad_click_attribution, ads_sql.AD_CLICK_ATTRIBUTION),
     (ads.ad_statistics_job, ads_sql.AD_CLICKS_BY_PROVINCE_FROM_LINES),
+    (ads.ad_daily_billing_job, ads_sql.AD_DAILY_BILLING),
     (ads.ad_blacklist_job, ads_sql.AD_WARNINGS_FROM_LINES),
     (logins.login_fail_pairs, logins_sql.LOGIN_FAIL_PAIRS),
     (logins.login_next_failure, logins_sql.LOGIN_NEXT_FAILURE),
@@ -101,6 +103,8 @@ QUERIES = [
     (audiences.category_audience_overlap, audiences_sql.CATEGORY_AUDIENCE_OVERLAP),
     (journeys.user_sessions, journeys_sql.USER_SESSIONS),
     (journeys.next_viewed_items, journeys_sql.NEXT_VIEWED_ITEMS),
+    (journeys.items_bought_together, journeys_sql.ITEMS_BOUGHT_TOGETHER),
+    (journeys.page_visits_job, journeys_sql.PAGE_VISITS),
     (journeys.view_cart_buy_funnel, journeys_sql.VIEW_CART_BUY_FUNNEL),
     (journeys.stream_abandoned_carts, journeys_sql.ABANDONED_CARTS),
     (journeys.stream_clicks_after_view, journeys_sql.CLICKS_AFTER_VIEW),

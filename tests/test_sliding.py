@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from footfall.analytics import items, pages
 from footfall.operators.sliding import (
     SlidingWindow,
+    block_counts,
     changed_counts,
     distinct_spans,
     row_spans,
+    split_spans,
+    unpack_blocks,
     window_counts,
     window_ranking,
 )
@@ -60,9 +63,20 @@ def test_distinct_counts(events, size, slide):
     assert_rows(counts, tuples(by_spark(events, size, slide, F.count_distinct("member"))))
 
 
+@pytest.mark.parametrize(("size", "slide"), SHAPES)
+def test_counts_kept_in_blocks(events, size, slide):
+    window = sliding(size, slide)
+    counts = unpack_blocks(block_counts(events, ["key"], window), window, "n")
+    expected = tuples(by_spark(events, size, slide, F.count("*")))
+    assert_rows(counts.select("window_end", "key", "n"), expected)
+
+
 def test_only_changed_counts_are_reported(events):
     window, is_fresh = sliding(60, 5), F.col("member") == 0
-    fresh, stored = (row_spans(events.where(c), ["key"], window) for c in (is_fresh, ~is_fresh))
+    fresh, stored = (
+        split_spans(row_spans(events.where(condition), ["key"], window), window.overlap)
+        for condition in (is_fresh, ~is_fresh)
+    )
     before = by_spark(events.where(~is_fresh), 60, 5, F.count("*"))
     expected = by_spark(events, 60, 5, F.count("*")).subtract(before)
     assert_rows(changed_counts(fresh, stored, ["key"], window, "n"), tuples(expected))

@@ -10,10 +10,12 @@ from footfall.plans import items_sql, visitors_sql
 from footfall.sinks import tables
 from footfall.sinks.counts import SlidingCountTable, VisitorBitmapTable
 from footfall.sinks.files import Location
-from footfall.sinks.scratch import Stage, scratch_dir
-from footfall.sinks.tables import BatchTable, Carry, KeyedTable, covering_ranges
+from footfall.sinks.scratch import Stage, passing_stages, scratch_dir
+from footfall.sinks.tables import BatchTable, HistoryTable, KeyedTable
 from footfall.sources.tables import daily_loads, read_table
-from tests.helpers import assert_matches_sql, assert_rows, at, plan_of
+from footfall.streaming.job import Batch
+from footfall.streaming.spool import Spool
+from tests.helpers import assert_matches_sql, assert_rows, plan_of, tuples
 
 
 def test_a_batch_is_written_once_and_a_failed_write_shows_nothing(spark, tmp_path):
@@ -44,38 +46,58 @@ def test_upserts_and_deletions_survive_merges(spark, tmp_path, monkeypatch):
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 3
 
 
-def test_a_read_near_some_times_leaves_out_the_rest(spark, tmp_path):
+def test_a_copy_is_freed_once_a_larger_one_holds_it(spark, tmp_path, monkeypatch):
     folder = Location(spark, tmp_path)
-    table = KeyedTable(folder, "ts timestamp, n int", ["ts"], time="ts")
-    hours = spark.createDataFrame([(at(3600 * n), n) for n in range(48)], "ts timestamp, n int")
-    table.upsert(hours, 0)
-    near = table.read_near(1, hours.where("n IN (3, 40)").select("ts"), timedelta(hours=1))
-    assert_rows(near.select("n"), [(2,), (3,), (4,), (39,), (40,), (41,)])
-    assert "GreaterThanOrEqual(ts" in plan_of(near)
-
-
-@pytest.mark.parametrize(
-    ("numbers", "most", "ranges"),
-    [
-        ([], 2, []),
-        ([1, 2, 3], 2, [(1, 3)]),
-        ([1, 3, 9, 10], 3, [(1, 1), (3, 3), (9, 10)]),
-        ([1, 3, 9, 10], 2, [(1, 3), (9, 10)]),
-        ([1, 3, 9, 10], 1, [(1, 10)]),
-    ],
-)
-def test_covering_ranges(numbers, most, ranges):
-    assert covering_ranges(numbers, most) == ranges
-
-
-def test_a_run_removes_only_the_state_that_it_wrote(spark, tmp_path):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
+    table = HistoryTable(folder, "id bigint", ["id"])
+    for batch in (0, 1, 3):
+        table.write(spark.range(batch, batch + 1), batch)
+        assert table.read(batch + 1).count() == min(batch + 1, 3)
+    assert (folder / "_merged").names() == ["0-4"]
+
+
+def test_replacing_rows_writes_only_the_differences(spark, tmp_path):
+    table = KeyedTable(Location(spark, tmp_path), "key int, value int", ["key"])
+    old = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (5, None)], "key int, value int")
+    new = spark.createDataFrame([(1, 1), (2, None), (4, 4), (5, None)], "key int, value int")
+    table.upsert(old, 0)
+    table.replace(old, new, 1)
+    assert_rows(table.read_batches([1]), [(2, None, False, 1), (3, 3, True, 1), (4, 4, False, 1)])
+    assert_rows(table.read(), tuples(new))
+
+
+def test_a_read_of_some_keys_leaves_out_the_rest(spark, tmp_path):
+    table = KeyedTable(Location(spark, tmp_path), "ts timestamp, n bigint", ["ts", "n"])
+    rows = spark.range(6000).selectExpr("timestamp_seconds(id div 2) AS ts", "id AS n")
+    table.upsert(rows, 0)
+    few = table.read(1, keys=rows.where("n IN (3, 40)").select("ts"))
+    assert_rows(few.select("n"), [(2,), (3,), (40,), (41,)])
+    assert "In(ts" in plan_of(few) and "Join" not in plan_of(few)
+    many = table.read(1, keys=rows.where("n % 3 = 0"))
+    assert_rows(many.select("n"), [(n,) for n in range(0, 6000, 3)])
+    assert table.read(1, keys=rows.limit(0)).count() == 0
+
+
+def test_a_run_frees_what_has_expired_but_only_what_it_wrote(spark, tmp_path):
+    def batch(number):
+        return Batch(number, {"clock": 10 * number}, is_last=False)
+
     folder = Location(spark, tmp_path)
-    Carry(folder, "id bigint").write(spark.range(1), 0)
-    resumed = Carry(folder, "id bigint")
-    for batch in range(4):
-        resumed.write(spark.range(batch), batch)
+    Spool(folder, "id bigint").add(spark.range(1), batch(0), until=15)
+    resumed = Spool(folder, "id bigint")
+    for number in range(4):
+        resumed.add(spark.range(number, number + 1), batch(number), until=10 * number + 15)
     folder.discard()
-    assert sorted(folder.names()) == ["0", "2", "3"]
+    assert sorted(folder.names()) == ["0_15", "2_35", "3_45"]
+    assert_rows(resumed.read(batch(3)), [(2,)])
+
+
+def test_passing_stages_are_freed_and_others_stay(spark):
+    lasting = Stage(spark.range(3))
+    with passing_stages():
+        files = Stage(lasting.rows).rows.inputFiles()
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert lasting.rows.count() == 3
 
 
 def test_stages_lie_in_the_shared_folder_and_know_their_size(spark):
@@ -84,11 +106,14 @@ def test_stages_lie_in_the_shared_folder_and_know_their_size(spark):
     assert scratch_dir(spark, "test").startswith(shared)
     assert all(shared in file for file in stage.rows.inputFiles())
     assert (stage.size, stage.bytes) == (10, 1240)
+    assert Stage(stage.rows.selectExpr("struct(*) AS nested")).bytes == 1240 + 160
 
 
 @pytest.fixture(scope="module")
 def loads(spark, odd_shop):
-    first, second = daily_loads(read_table(spark, odd_shop, "user_behavior"))
+    behavior = read_table(spark, odd_shop, "user_behavior")
+    delivered = daily_loads(behavior, *behavior.columns)
+    first, second = [(day, Stage(load).rows) for day, load in delivered]
     return [second, first, second]
 
 
