@@ -5,6 +5,7 @@ session. Each gets its own ``tmp_path`` and ``site``; all other fixtures are sha
 ``monkeypatch`` or ``capsys`` run on their own, and so do all tests with ``--threads 1``.
 """
 
+import contextlib
 import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -44,7 +45,11 @@ def pytest_pyfunc_call(pyfuncitem):
         return None
     if OUTCOME not in pyfuncitem.stash:
         tests = [t for t in pyfuncitem.session.items if t.path == pyfuncitem.path and can_share(t)]
-        calls = [(test, arguments_of(test, pyfuncitem.funcargs["request"])) for test in tests]
+        calls = []
+        for test in tests:
+            # A test whose fixture skips is reported as skipped when its own turn comes.
+            with contextlib.suppress(pytest.skip.Exception):
+                calls.append((test, arguments_of(test, pyfuncitem.funcargs["request"])))
         with ThreadPoolExecutor(threads) as pool:
             for test, arguments in calls:
                 test.stash[OUTCOME] = pool.submit(test.function, **arguments)
@@ -103,17 +108,30 @@ def empty_shop(awkward_tables, tmp_path_factory):
     return awkward_shop.write_tables(emptied, tmp_path_factory.mktemp("empty"))
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
+class Shops(dict):
+    """Folders of tables by name. The sample tables are looked for only if a test asks for them."""
+
+    def __missing__(self, name):
+        return sample_tables({"small": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
 def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
-def shops(odd_shop, empty_shop, small_shop, large_shop):
+def shops(odd_shop, empty_shop):
     """Every folder of tables by name, for parametrized tests."""
-    return {"odd": odd_shop, "empty": empty_shop, "small": small_shop, "large": large_shop}
+    return Shops(odd=odd_shop, empty=empty_shop)

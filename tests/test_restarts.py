@@ -5,10 +5,13 @@ import itertools
 import random
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.plans import (
     ads_sql,
+    common_sql,
     ingestion_sql,
     items_sql,
     journeys_sql,
@@ -22,7 +25,10 @@ from footfall.sinks.files import Location
 from footfall.sources.feeds import FileFeed
 from footfall.sources.tables import table_path
 from footfall.streaming import ads, ingestion, logins, matching, rankings, totals, traffic
-from tests.helpers import Site, assert_matches_sql, assert_rows, cut, run_sql, tuples
+from footfall.streaming.billing import AdBillingJob
+from footfall.streaming.consumers import ConsumerGroupsJob
+from tests.awkward_shop import write_tables
+from tests.helpers import Site, assert_matches_sql, cut, tuples
 
 JOBS = [
     (ingestion.IngestAccessLogJob, "access_lines", ingestion_sql.ACCESS_RECORDS),
@@ -30,12 +36,14 @@ JOBS = [
     (rankings.HotItemsJob, "behavior_topic", items_sql.HOT_ITEMS_FROM_TOPIC),
     (rankings.LandedHotItemsJob, "user_behavior", items_sql.HOT_ITEMS),
     (rankings.HotPagesJob, "access_lines", pages_sql.HOT_PAGES_FROM_LINES),
+    (rankings.LivePageReportsJob, "access_log", pages_sql.PAGE_REPORT_EDITIONS),
     (traffic.PageViewCountsJob, "access_log", pages_sql.PAGE_VIEW_COUNTS),
     (traffic.UniqueVisitorsJob, "behavior_lines", visitors_sql.UNIQUE_VISITORS_FROM_LINES),
     (traffic.BitmapVisitorsJob, "behavior_lines", visitors_sql.RUNNING_VISITORS_FROM_LINES),
     (traffic.SlidingVisitorsJob, "user_behavior", visitors_sql.SLIDING_VISITORS),
     (ads.AdStatisticsJob, "ad_click_lines", ads_sql.AD_CLICKS_BY_PROVINCE_FROM_LINES),
     (ads.AdBlacklistJob, "ad_click_lines", ads_sql.AD_WARNINGS_FROM_LINES),
+    (AdBillingJob, "ad_click_log", ads_sql.AD_DAILY_BILLING),
     (logins.LoginFailJob, "login_lines", logins_sql.QUICK_FAIL_PAIRS_FROM_LINES),
     (logins.LoginSequenceJob, "login_lines", logins_sql.LOGIN_FAIL_SEQUENCE_FROM_LINES),
     (logins.LoginLockoutJob, "login_log", logins_sql.LOGIN_LOCKOUTS),
@@ -79,21 +87,73 @@ def limp(site, run):
             return result
 
 
+def closed_windows(lines, disorder):
+    def due(query):
+        clock = f"(SELECT max(t) FROM {lines})"
+        return f"FROM ({query}) WHERE epoch_us(window_end) + {disorder} <= {clock}"
+
+    return due
+
+
+def settled_logins(query):
+    """The same query, over only the lines that no later line can come before."""
+    lines = common_sql.well_formed(common_sql.LOGIN_LINES)
+    return f"""
+        WITH settled AS (
+            SELECT seq, raw_line FROM {common_sql.clocked(lines)}
+            WHERE t < (SELECT max(t) FROM {lines}) - 3000000 AND coalesce(clock - t, 0) <= 3000000
+        ) FROM ({query.replace("login_lines", "settled")})
+    """
+
+
+def overdue_carts(query):
+    where = "behavior IN ('cart', 'buy')"
+    steps = common_sql.records("user_behavior", "user_id", "item_id", "ts", where=where)
+    return f"FROM ({query}) WHERE epoch_us(ts) + 1800000000 <= (SELECT max(t) FROM {steps})"
+
+
+# For the jobs that wait for their clock, the part of the final result that is due before the end.
+DUE_SO_FAR = {
+    rankings.HotItemsJob: closed_windows(
+        common_sql.well_formed(common_sql.BEHAVIOR_MESSAGES), 500_000
+    ),
+    rankings.HotPagesJob: closed_windows(common_sql.well_formed(common_sql.ACCESS_LINES), 10**6),
+    rankings.LivePageReportsJob: closed_windows(common_sql.records("access_log", "url"), 10**6),
+    traffic.UniqueVisitorsJob: closed_windows(
+        common_sql.well_formed(common_sql.BEHAVIOR_LINES), 500_000
+    ),
+    logins.LoginFailJob: settled_logins,
+    logins.LoginSequenceJob: settled_logins,
+    matching.AbandonedCartsJob: overdue_carts,
+}
+
+
+def assert_up_to_date(site, result, tables, table, rows, sql):
+    """The result is what the SQL gives for the rows of a table that were delivered so far."""
+    folder = site.folder / f"after-{len(rows)}"
+    folder.mkdir()
+    assert_matches_sql(result, write_tables({**tables, table: rows}, folder), sql)
+
+
 @pytest.mark.parametrize(("job", "table", "sql"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
 def test_result_survives_batches_stops_and_crashes(site, awkward_tables, odd_shop, job, table, sql):
+    def check(result, *parts):
+        so_far = DUE_SO_FAR.get(job, str)(sql)
+        assert_up_to_date(site, result, awkward_tables, table, pa.concat_tables(parts), so_far)
+
     first, second, third, fourth = cut(awkward_tables[table], 4)
     site.deliver(first.slice(0, 0), first, second)
-    site.start(job).catch_up()
+    check(site.start(job).catch_up(), first, second)
     site.deliver(third)
-    limp(site, lambda: site.start(job).catch_up())
+    check(limp(site, lambda: site.start(job).catch_up()), first, second, third)
     site.deliver(fourth)
-    site.start(job).catch_up()
+    check(site.start(job).catch_up(), first, second, third, fourth)
     assert_matches_sql(limp(site, lambda: site.start(job).finish()), odd_shop, sql)
 
 
 def test_a_backfill_survives_crashes(site, odd_shop):
-    feed, hour = FileFeed(table_path(odd_shop, "ad_click_lines")), timedelta(hours=1)
-    warnings = limp(site, lambda: site.start(ads.AdBlacklistJob, feed, retention=hour).finish())
+    feed = FileFeed(table_path(odd_shop, "ad_click_lines"))
+    warnings = limp(site, lambda: site.start(ads.AdBlacklistJob, feed).finish())
     assert_matches_sql(warnings, odd_shop, ads_sql.AD_WARNINGS_FROM_LINES)
 
 
@@ -120,11 +180,14 @@ def test_no_row_is_too_late(site, awkward_tables, odd_shop, job, table, sql):
 
 
 @pytest.mark.parametrize("order", ["shuffled", "as sent"])
-def test_lockouts_are_rechecked_beyond_the_horizon(site, awkward_tables, odd_shop, order):
+def test_lockouts_are_right_after_every_batch(site, awkward_tables, order):
     events = awkward_tables["login_log"]
-    site.deliver(*cut(shuffled(events) if order == "shuffled" else events, 5))
-    job = site.start(logins.LoginLockoutJob, horizon=timedelta(minutes=5), recheck_every=2)
-    assert_matches_sql(job.finish(), odd_shop, logins_sql.LOGIN_LOCKOUTS)
+    parts = cut(shuffled(events) if order == "shuffled" else events, 5)
+    job, sql = site.start(logins.LoginLockoutJob), logins_sql.LOGIN_LOCKOUTS
+    for number, part in enumerate(parts, 1):
+        site.deliver(part)
+        so_far = pa.concat_tables(parts[:number])
+        assert_up_to_date(site, job.catch_up(), awkward_tables, "login_log", so_far, sql)
 
 
 def test_clicks_match_views_whichever_stream_is_ahead(site, awkward_tables, odd_shop):
@@ -144,10 +207,50 @@ def test_clicks_match_views_whichever_stream_is_ahead(site, awkward_tables, odd_
     assert_matches_sql(job().finish(), odd_shop, journeys_sql.CLICKS_AFTER_VIEW)
 
 
-def test_live_reports_begin_and_end_alike_however_batches_are_cut(site, awkward_tables, odd_shop):
+def test_six_files_give_the_editions_of_one(site, awkward_tables, odd_shop):
     site.deliver(*cut(awkward_tables["access_log"], 6))
-    editions = site.start(rankings.LivePageReportsJob).finish()
-    expected = sorted(tuples(run_sql(odd_shop, pages_sql.FIRST_AND_REVISED_PAGE_REPORTS)))
-    assert_rows(editions.where("revision = 0"), [row for row in expected if row[1] == 0])
-    latest = {window: report for window, _, report in sorted(tuples(editions))}
-    assert latest == {window: report for window, _, report in expected}
+    expected = DUE_SO_FAR[rankings.LivePageReportsJob](pages_sql.PAGE_REPORT_EDITIONS)
+    assert_matches_sql(site.start(rankings.LivePageReportsJob).catch_up(), odd_shop, expected)
+
+
+@pytest.mark.parametrize("checkpoints", ["kept", "lost"])
+def test_groups_get_each_message_once_through_crashes(site, awkward_tables, odd_shop, checkpoints):
+    def run():
+        if checkpoints == "lost" and len(list(site.output.glob("deliveries/batch_id=*"))) > 1:
+            site.checkpoint = site.folder / "new state"
+        return site.start(ConsumerGroupsJob, committed=committed).catch_up()
+
+    committed = table_path(odd_shop, "consumer_offsets")
+    site.deliver(*cut(shuffled(awkward_tables["behavior_topic"]), 2))
+    progress = limp(site, run)
+    assert_matches_sql(progress, odd_shop, ingestion_sql.CONSUMER_GROUP_PROGRESS)
+    deliveries = site.spark.read.parquet(f"{site.output}/deliveries")
+    keys = tuples(deliveries.select("group_id", "partition_id", "msg_offset"))
+    assert len(keys) == len(set(keys)) == sum(row[-2] for row in tuples(progress))
+    malformed = deliveries.where("outcome = 'quarantine' AND reason IS NOT NULL")
+    assert malformed.count() == sum(row[-1] for row in tuples(progress)) > 0
+
+
+def stored_rows(folder):
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [pytest.param(*case[:2], id=case[0].__name__) for case in JOBS[1:]],
+)
+def test_a_small_batch_after_a_large_one_writes_little_state(site, awkward_tables, job, table):
+    rows = awkward_tables[table]
+    site.deliver(rows.slice(0, len(rows) - 3))
+    query = site.start(job).start(every=timedelta(milliseconds=100))
+    try:
+        query.processAllAvailable()
+        before, batches = stored_rows(site.checkpoint), len(query.recentProgress)
+        site.deliver(rows.slice(len(rows) - 3))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    after = stored_rows(site.checkpoint)
+    assert sum(after[file] for file in after.keys() - before.keys()) <= 30
+    small = [progress for progress in query.recentProgress[batches:] if progress.batchId > 0]
+    assert sum(state.numRowsUpdated for one in small for state in one.stateOperators) <= 33
