@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import heapq
 import sys
 from array import array
@@ -12,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.columns import valid_text, with_fields
 from footfall.llm.vocabulary import Memo, Vocabulary, symbols_to_bytes
 from footfall.llm.words import word_runs
 from footfall.llm.workers import map_batches, map_texts
@@ -143,3 +146,23 @@ def decode_tokens(rows: DataFrame, tokenizer_path: str, ids_column: str = "token
     decoder = Decoder(Vocabulary(tokenizer_path))
     decoded = map_batches(rows.sparkSession, decoder, F.col(ids_column), "string")
     return rows.withColumn("decoded", decoded)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_tokens` in one Python worker per task, not two.
+
+    Also adds ``ids_sha256``, the digest of the ids as little-endian 32-bit integers.
+    """
+    vocabulary = Vocabulary(tokenizer_path)
+    both = functools.partial(_there_and_back, Encoder(vocabulary), Decoder(vocabulary))
+    fields = "token_ids array<int>, ids_sha256 string, decoded string"
+    return with_fields(docs, map_batches(docs.sparkSession, both, valid_text(text_column), fields))
+
+
+def _there_and_back(encode: Encoder, decode: Decoder, texts: pa.Array) -> pa.StructArray:
+    encoded = [encode(text.as_py()) for text in texts]
+    ids = pa.array(encoded, pa.list_(pa.int32()))
+    digests = pa.array([hashlib.sha256(own.astype("<u4")).hexdigest() for own in encoded])
+    return pa.StructArray.from_arrays(
+        [ids, digests, decode(ids)], ["token_ids", "ids_sha256", "decoded"]
+    )

@@ -11,6 +11,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """A text that Python can take: null is read as empty, and invalid UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def text_hash(text: Column | str) -> Column:
     """A 64-bit hash that tells apart different texts which were given the same id."""
     return F.xxhash64(text_or_empty(text))

@@ -6,13 +6,10 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.bpe import decode_tokens, encode_texts
+from footfall.llm.bpe import round_trip
 from footfall.llm.columns import fold, text_or_empty
 from footfall.llm.exact_dedup import find_copies
 from footfall.llm.language import LanguageModel, fit_languages, identify_languages
@@ -23,7 +20,6 @@ from footfall.llm.sharding import shard_table
 from footfall.llm.simhash import find_near_copies
 from footfall.llm.token_counts import count_tokens
 from footfall.llm.vocabulary import tokenizer_file
-from footfall.llm.workers import map_batches
 from footfall.sources.tables import table_path
 
 SHARDS = 16
@@ -126,13 +122,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids`` and ``decoded``, with ``n_tokens`` and a SHA-256 of each."""
     path = tokenizer_file(ENCODING_VOCABULARY, tokenizer_dir)
-    ids = F.col("token_ids")
-    return decode_tokens(encode_texts(docs, path), path).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("long"),
-            "ids_sha256": map_batches(docs.sparkSession, _digest_ids, ids, "string"),
-            "decoded_sha256": F.sha2("decoded", 256),
-        }
+    return round_trip(docs, path).withColumns(
+        {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     )
 
 
@@ -142,8 +133,3 @@ def token_digests(
     """Digests of each document's token ids, and of the text that they decode to."""
     encoded = encode_and_decode(read_corpus_table(spark, data_dir), tokenizer_dir)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
-
-
-def _digest_ids(lists: pa.ListArray) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from footfall.llm.columns import text_or_empty
+from footfall.llm.columns import valid_text
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import scratch_dir
 
@@ -70,7 +70,7 @@ def map_texts(
 ) -> Column:
     """Apply a function to each whole text. Null is read as empty, and invalid UTF-8 as U+FFFD."""
     each = functools.partial(_each_text, function, to_arrow_type(DataType.fromDDL(returns)))
-    return map_batches(spark, each, F.make_valid_utf8(text_or_empty(text)), returns)
+    return map_batches(spark, each, valid_text(text), returns)
 
 
 def _each_text(function: Callable[[str], Any], result: pa.DataType, texts: pa.Array) -> pa.Array:
