@@ -8,15 +8,16 @@ all text in between is kept, short lines too.
 
 from __future__ import annotations
 
+import functools
 import itertools
-import os
+import operator
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from footfall.llm.markup import Element, Line, strip_markup
+from footfall.llm.markup import Box, Line, strip_markup
 from footfall.llm.workers import map_texts
 
 WINDOW = 3
@@ -35,13 +36,17 @@ class Swell:
     last: int
     peak: int
 
-    @property
-    def home(self) -> tuple[str, ...]:
-        """The container that holds most of the text."""
+    @functools.cached_property
+    def home(self) -> tuple[Box | str, ...]:
+        """The place that holds most of the text, or the article element around that place."""
         lengths = Counter()
         for line in self.lines:
-            lengths[line.element.boxes] += _length(line)
-        return max(lengths, key=lengths.get)
+            lengths[line.place] += _length(line)
+        place = max(lengths, key=lengths.get)
+        for depth, box in enumerate(place, 1):
+            if isinstance(box, Box) and box.standing == 2:
+                return place[:depth]
+        return place
 
     @property
     def standing(self) -> int:
@@ -61,20 +66,32 @@ def _length(line: Line) -> int:
     return 0 if line.furniture or mostly_links else len(line.text) - line.linked
 
 
-def _blank_lines(before: Element, after: Element) -> int:
-    if before.standing != after.standing:
+def _blank_lines(before: Line, after: Line) -> int:
+    if before.element.standing != after.element.standing:
         return WINDOW
-    if before.boxes == after.boxes:
-        return 0
-    shared = len(os.path.commonprefix([before.boxes, after.boxes]))
-    return min(BLANKS_PER_BOX * (len(before.boxes) + len(after.boxes) - 2 * shared), WINDOW)
+    shared = sum(itertools.takewhile(bool, map(operator.eq, before.place, after.place)))
+    return min(BLANKS_PER_BOX * (len(before.place) + len(after.place) - 2 * shared), WINDOW)
+
+
+def _layout(place: tuple[Box | str, ...]) -> list[tuple[str] | str]:
+    return [(box.kind,) if isinstance(box, Box) else box for box in place]
+
+
+def _continues(swell: Swell, main: Swell) -> bool:
+    """Whether a swell is more of the article, beyond an advert, a list of links or a box's end."""
+    if swell is main or (main.home and swell.home == main.home):
+        return True
+    if swell.peak < SURGE or swell.standing != main.standing:
+        return False
+    is_twin = main.standing < 2 and _layout(swell.home) == _layout(main.home)
+    return is_twin or swell.home[: len(main.home)] == main.home
 
 
 def find_swells(lines: list[Line]) -> Iterator[Swell]:
     """Cut the distribution at its dive points, where a whole window holds no text."""
     lengths, numbers = [], []
     for number, line in enumerate(lines):
-        blanks = _blank_lines(lines[number - 1].element, line.element) if number else 0
+        blanks = _blank_lines(lines[number - 1], line) if number else 0
         lengths += [0] * blanks + [_length(line)]
         numbers += [number] * (blanks + 1)
     sums = [sum(lengths[start : start + WINDOW]) for start in range(len(lengths))]
@@ -88,33 +105,18 @@ def find_swells(lines: list[Line]) -> Iterator[Swell]:
 def main_text(page: str) -> str:
     """The article's blocks, joined by blank lines.
 
-    The weightiest swell is the article. An advert or a list of links may interrupt it, so it reaches
-    to any other swell in the same container that surges, or that is laid out just like it.
+    The weightiest swell is the article. It reaches to any other swell in the same place, and to
+    those that surge within that place or in one that is laid out just like it.
     """
     lines = strip_markup(page)
     swells = list(find_swells(lines))
     if not swells:
         return ""
     main = max(swells, key=lambda swell: swell.weight)
-    home = main.home
-
-    def inside(line: Line) -> bool:
-        element = line.element
-        within = element.boxes[: len(home)] == home or element.standing == 2
-        return within and element.standing == main.standing
-
-    def continues(swell: Swell) -> bool:
-        alike = bool(home) and swell.home == home
-        return swell is main or alike or (swell.peak >= SURGE and inside(swell.lines[0]))
-
-    parts = list(filter(continues, swells))
+    parts = [swell for swell in swells if _continues(swell, main)]
     surge, dive = parts[0].first, parts[-1].last + 1
-    kept = [
-        line
-        for number, line in enumerate(lines[surge:dive], surge)
-        if (_length(line) or (line.is_prose and not line.furniture))
-        and (inside(line) or main.first <= number <= main.last)
-    ]
+    between = (line for line in lines[surge:dive] if not line.furniture)
+    kept = [line for line in between if _length(line) or line.is_prose]
     if not any(line.element.block == "h1" for line in kept):
         # A title is often a link, or stands in a box of its own just above the text.
         above = lines[max(surge - WINDOW, 0) : surge]
@@ -126,8 +128,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add ``text``, the article of each whole page, in place of any column of that name.
 
     Character references are decoded, and white space within a block becomes one space. A null or
-    empty page, or one with nothing but furniture, gives the empty text. A page that is cut off gives
-    what it has. Of two equally weighty candidates the first wins, and repeated rows give the same
-    text. Nothing is shuffled.
+    empty page, or one with nothing but furniture, gives the empty text. A page that is cut off
+    gives what it has. Of two equally weighty candidates the first wins, and repeated rows give the
+    same text. Nothing is shuffled.
     """
     return pages.withColumn("text", map_texts(pages.sparkSession, main_text, html_column, "string"))

@@ -1,7 +1,7 @@
 """Stripping the markup from a page, which leaves one line for each block of text.
 
-Pages are often minified, cut off or badly nested, so lines come from the block tags and not from the
-source's line breaks, and the scan accepts any input in linear time.
+Pages are often minified, cut off or badly nested, so lines come from the block tags and not from
+the source's line breaks, and the scan accepts any input in linear time.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Class names that begin so describe the page, not the element, as in "has-sidebar" or "tag-social".
 _STATE_WORDS = frozenset("category has no tag with".split())
+# A header that is named after one of these is the article's own, as in "entry-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _DEEPEST_BOX = 64
 _MARKUP = re.compile(
@@ -48,25 +50,40 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass(slots=True, eq=False)
+class Box:
+    """A layout container, with its tag and class words as its ``kind``, and its number of lines."""
+
+    kind: str
+    standing: int
+    lines: int = 0
+
+
 @dataclass(slots=True)
 class Suspect:
-    """A form, or an element named like furniture, unless it turns out to wrap the whole page."""
+    """A form, or an element named like furniture, unless it turns out to wrap the article."""
 
+    name: str
     characters: int
     landmarks: int
 
+    def wraps_article(self, page_characters: int) -> bool:
+        """Whether it has a headline or the main content, and is an article or most of the page."""
+        is_large = 2 * self.characters > page_characters
+        return self.landmarks > 0 and (is_large or self.name == "article")
+
 
 @dataclass(slots=True)
 class Element:
     """An open element, with what it inherits from those around it.
 
-    ``boxes`` describes the layout containers that it lies in, outermost first. ``standing`` is 2
-    inside an article, 1 inside the main content, and else 0.
+    ``boxes`` are the containers that it lies in, outermost first. ``standing`` is 2 inside an
+    article, 1 inside the main content, and else 0.
     """
 
     name: str = ""
     block: str = ""
-    boxes: tuple[str, ...] = ()
+    boxes: tuple[Box, ...] = ()
     standing: int = 0
     link: bool = False
     unread: bool = False
@@ -76,11 +93,16 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, and how many of its characters belong to links."""
+    """The text of one block, and how many of its characters belong to links.
+
+    ``place`` lists its boxes. One that holds this line alone is given by its kind only, so that a
+    page with a box around each paragraph still has them all in one place.
+    """
 
     text: str
     linked: int
     element: Element
+    place: tuple[Box | str, ...] = ()
     furniture: bool = False
 
     @property
@@ -96,7 +118,9 @@ def _read_attributes(name: str, attributes: str) -> tuple[str, int, bool, bool]:
     words = []
     for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         own = [word.lower() for word in _NAME_WORD.findall(label)]
-        if _STATE_WORDS.isdisjoint(own[:-1]):
+        if own[-1:] == ["header"] and own[0] in _ARTICLE_WORDS:
+            words.append("title")
+        elif _STATE_WORDS.isdisjoint(own[:-1]):
             words += own
     roles = (name, values.get("role"), values.get("itemprop"))
     standing = 2 if "article" in roles or "articleBody" in roles else int("main" in roles)
@@ -114,11 +138,13 @@ class _Scan:
     linked: int = 0
     characters: int = 0
     landmarks: int = 0
+    after_break: bool = False
 
     def text(self, source: str) -> None:
         element = self.stack[-1]
         if source and not element.unread:
             self.pieces.append(_unescape(source))
+            self.after_break &= source.isspace()
             if element.link:
                 self.linked += len(" ".join(self.pieces[-1].split()))
 
@@ -126,6 +152,8 @@ class _Scan:
         if text := " ".join("".join(self.pieces).split()):
             self.lines.append(Line(text, self.linked, self.stack[-1]))
             self.characters += len(text)
+            for box in self.stack[-1].boxes:
+                box.lines += 1
         self.pieces, self.linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -135,17 +163,21 @@ class _Scan:
         if name == "a" or (name in _ITEMS and self.stack[-1].block == name):
             self.close(name)
         if name == "br":
+            # One break is white space within a block, and two in a row end it.
+            if self.after_break:
+                self.end_line()
             self.text(" ")
+            self.after_break = True
         if name in _VOID or (attributes.endswith("/") and name != "a"):
             return
         outer = self.stack[-1]
-        box, standing, suspect, hidden = _read_attributes(name, attributes)
+        kind, standing, suspect, hidden = _read_attributes(name, attributes)
         is_box = name in _BOXES and len(outer.boxes) < _DEEPEST_BOX
         is_block = name in _BLOCKS
         element = Element(
             name=name,
             block=name if is_block else outer.block,
-            boxes=(*outer.boxes, box) if is_box else outer.boxes,
+            boxes=(*outer.boxes, Box(kind, standing)) if is_box else outer.boxes,
             standing=max(standing, outer.standing),
             link=outer.link or (name == "a" and "href" in attributes.lower()),
             unread=outer.unread or hidden or name in _UNREAD or (suspect and not is_block),
@@ -155,7 +187,7 @@ class _Scan:
         if name in _FURNITURE and outer.furniture in ("", "header"):
             element.furniture = name
         if suspect and is_block:
-            element.suspect = Suspect(-self.characters, -self.landmarks)
+            element.suspect = Suspect(name, -self.characters, -self.landmarks)
         self.stack.append(element)
         self.open_names[name] += 1
         self.landmarks += name in ("h1", "main")
@@ -204,8 +236,9 @@ def strip_markup(page: str) -> list[Line]:
 
     for line in scan.lines:
         element, suspect = line.element, line.element.suspect
-        wrapper = suspect and suspect.landmarks and 2 * suspect.characters > scan.characters
+        line.place = tuple(box if box.lines > 1 else box.kind for box in element.boxes)
+        named = suspect and not suspect.wraps_article(scan.characters)
         # An article's own header is furniture too, but for the title in it.
         title = element.standing and element.block == "h1" and element.furniture in ("", "header")
-        line.furniture = bool(element.furniture or (suspect and not wrapper)) and not title
+        line.furniture = bool(element.furniture or named) and not title
     return scan.lines

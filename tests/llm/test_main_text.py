@@ -8,7 +8,9 @@ from footfall.llm.main_text import extract_main_text, main_text
 from tests.helpers import assert_rows
 from tests.llm.corpus import LONG_TEXT, prose
 
-FIRST, SECOND, ASIDE, REMARK = (" ".join(prose(n, size).split()) for n, size in enumerate((60, 50, 25, 200)))
+FIRST, SECOND, ASIDE, REMARK = (
+    " ".join(prose(seed, words).split()) for seed, words in enumerate((60, 50, 25, 200))
+)
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><h2>More</h2><p>{SECOND}</p><p>End.</p>"
 ARTICLE = "\n\n".join(["Title", FIRST, "Yes.", "More", SECOND, "End."])
 LINKS = "<ul>" + "<li><a href='/x'>Somewhere else</a>" * 5 + "</ul>"
@@ -21,7 +23,12 @@ LAYOUTS = {
         <div class="text">{BODY}</div><div class="side-bar widget">{ASIDE}</div></div>
         <div class="user_comments"><p>{REMARK}</div>""",
     "nameless boxes": f"""<div class="k1">{ASIDE}</div><div class="b">{LINKS}</div>
-        <div class="c">{BODY}</div><div class="d"><p>{REMARK}</p></div><div class="e">Small print""",
+        <div class="c">{BODY}</div><div class="d"><p>{REMARK}</p></div>
+        <div class="e">Small print""",
+    "bare boxes": f"<div>{ASIDE}</div><div>{BODY}</div><div><p>Small<p>print</div>",
+    "a box per section": f"<div>{ASIDE}</div><div>{BODY.replace('<h2', '</div><div><h2')}</div>",
+    "teasers": f"<article class=comments-open>{BODY}</article>" + f"<article><p>{REMARK}</article>",
+    "named title": "<div class=entry-header>" + BODY.replace("</h1>", "</h1></div><div>"),
     "table": f"<table><tr><td>{LINKS}<td class=x>{BODY}<td class=y>{ASIDE}</table>",
     "flat": f"<p>Welcome</p>{LINKS}{BODY}{LINKS}<p>Small print</p>",
     "all in a form": f"<form>{LINKS}<div>{BODY}</div></form><form><p>{ASIDE}<button>Go</form>",
@@ -31,8 +38,9 @@ LAYOUTS = {
     "title apart": "<div class=t>" + BODY.replace("</h1>", "</h1></div><div class=b>") + "</div>",
     "title in a header": "<article><header>" + BODY.replace("</h1>", "</h1><p>By me</header>"),
     "a box per paragraph": f"<div id=c>{BODY.replace('p>', 'div>')}</div>{LINKS}",
-    "hidden parts": f"""<title>{ASIDE}</title><script>x = "</p><p>{ASIDE}"</script><!-- <p>{ASIDE} -->
-        <article>{BODY}<p hidden>{ASIDE}<p style="display: none">{ASIDE}</p><STYLE>p {{}}</STYLE>""",
+    "hidden parts": f"""<title>{ASIDE}</title><script>x = "</p><p>{ASIDE}"</script>
+        <!-- <p>{ASIDE} --><article>{BODY}<p hidden>{ASIDE}
+        <p style="display: none">{ASIDE}</p><STYLE>p {{}}</STYLE>""",
     "cut off in a tag": f'<article>{BODY}</article><footer class="a',
 }
 
@@ -53,11 +61,12 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p><b>one<br><p>two<ul><li>three<li>four</ul>", "one\n\ntwo\n\nthree\n\nfour"),
         (f"<div class=ad>{ASIDE}</div><article><h1>Hi</h1><p>Hi</article>", "Hi\n\nHi"),
         (f"<nav>{LINKS}</nav>{LINKS}<footer>{ASIDE}</footer>", ""),
+        ("<td>one<br> <br/>two<br>three", "one\n\ntwo three"),
         ("no markup at all", "no markup at all"),
         ("<p>a<script>never closed <p>b", "a"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks_are_decoded_and_tidied(page, text):
     assert main_text(page) == text
