@@ -1,12 +1,12 @@
 """Linking all 64-bit fingerprints within a Hamming distance, by pigeonhole blocks.
 
-If the bits are cut into ``b`` blocks, two fingerprints that differ in at most ``k`` bits agree in at
-least ``b - k`` blocks (Manku, Jain and Das Sarma, 2007). So fingerprints are joined on every choice
-of that many blocks, and the distance is verified within each bucket.
+If the bits are cut into ``b`` blocks, two fingerprints that differ in at most ``k`` bits agree in
+at least ``b - k`` blocks (Manku, Jain and Das Sarma, 2007). So fingerprints are joined on every
+choice of that many blocks, and the distance is verified within each bucket.
 
 A crowded bucket is never compared pair by pair. The bits in which its members still differ are cut
-into ``k + 1`` blocks, and they are joined on each of those in turn, until all buckets are small. The
-same argument holds at every depth, so no link is lost.
+into ``k + 1`` blocks, and they are joined on each of those in turn, until all buckets are small.
+The same argument holds at every depth, so no link is lost.
 """
 
 from __future__ import annotations

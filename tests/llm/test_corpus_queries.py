@@ -64,7 +64,8 @@ def test_languages_on_held_out_labels_which_change_no_answer(spark, small_shop,
     rows = sorted(stored_rows(small_shop, "documents", "doc_id", "text", "lang"))
     answers = sorted(tuples(queries.document_languages(spark, small_shop)))
     assert [answer[:2] for answer in answers] == [(n, fold_of(n, 4) == 2) for n, *_ in rows]
-    held_out = [(row[2] == found, score) for row, (_, held, found, score) in zip(rows, answers) if held]
+    truth = {doc_id: lang for doc_id, _, lang in rows}
+    held_out = [(truth[n] == found, score) for n, held, found, score in answers if held]
     accuracy, confidence = np.mean(held_out, axis=0)
     assert accuracy > 0.97 and confidence == pytest.approx(accuracy, abs=0.03)
 
@@ -92,7 +93,8 @@ def test_the_mix(spark, small_shop):
 
 
 def test_token_counts_and_digests(spark, small_shop, texts, vocabularies):
-    counts = [(n, len(text.encode()), len(library_ids(vocabularies["bytes"], text))) for n, text in texts]
+    path = vocabularies["bytes"]
+    counts = [(n, len(text.encode()), len(library_ids(path, text))) for n, text in texts]
     counted = queries.token_counts(spark, small_shop).drop("fit_chars")
     assert_rows(counted, [(*row, row[-1] > 1024) for row in counts])
     digests = [token_digests_by_hand(vocabularies["words"], *row) for row in texts]
@@ -128,9 +130,9 @@ def test_each_stage_decides_on_all_that_the_one_before_kept(spark, small_shop, t
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
-def test_every_stage_takes_odd_rows(spark, vocabularies, name, stage, rows):
-    docs = cluttered(spark, rows)
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows(spark, vocabularies, name, rows):
+    docs, stage = cluttered(spark, rows), dict(corpus_pipeline.STAGES)[name]
     result = Stage(stage(spark, docs, "")).rows
     if name == corpus_pipeline.STAGES[-1][0]:
         digests = [token_digests_by_hand(vocabularies["words"], *row[:2]) for row in rows]

@@ -67,10 +67,9 @@ def test_a_saved_history_removes_repeats_unless_its_text_is_gone(spark, tmp_path
     History.of(old).index.save(f"{tmp_path}/index")
     history = History(old.where("doc_id != 3"), DigestIndex.load(spark, f"{tmp_path}/index"))
     new = [(4, "again"), (10, "seen"), (11, "new"), (12, "new"), (13, "withdrawn")]
-    assert_rows(
-        find_copies(documents(spark, new), history).select(*VERDICT),
-        [(4, 4, 1, True), (10, 2, 1, False), (11, 12, 2, False), (12, 12, 2, True), (13, 13, 1, True)],
-    )
+    found = find_copies(documents(spark, new), history).select(*VERDICT)
+    repeats = [(10, 2, 1, False), (11, 12, 2, False)]
+    assert_rows(found, [*repeats, (4, 4, 1, True), (12, 12, 2, True), (13, 13, 1, True)])
 
 
 def test_colliding_digests_lose_no_text_and_nothing_needs_a_broadcast(spark, monkeypatch):
@@ -87,5 +86,6 @@ def test_lookups_of_one_digest_are_spread_over_tasks(spark):
     rows = session.range(6000).selectExpr("id", "id AS row", digest)
     found = DigestIndex.build(rows.where("id < 3000"), 3000).look_up(rows, 6000)
     answers = tuples(found.select("id", "winner", F.spark_partition_id()))
-    assert all(winner == (2997 if n % 3 == 0 else n if n < 3000 else None) for n, winner, _ in answers)
+    for n, winner, _ in answers:
+        assert winner == (2997 if n % 3 == 0 else n if n < 3000 else None)
     assert max(Counter(task for *_, task in answers).values()) < 1500

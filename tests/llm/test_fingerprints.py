@@ -59,7 +59,7 @@ def test_versions_are_updated_exactly_and_likeness_follows_the_shared_paragraphs
     def lines(start):
         return "\n".join(f"line {n}" for n in range(start, start + 40))
 
-    pairs = [(lines(n), lines(n + moved), 1 - moved / 40) for n in range(0, 900, 45) for moved in (10, 40)]
+    pairs = [(lines(n), lines(n + by), 1 - by / 40) for n in range(0, 900, 45) for by in (10, 40)]
     exact = [(None, "", 1.0), ("a", None, 0.0), (None, "a", 0.0), ("a\nb", "b\na", 1.0)]
     rows = spark.createDataFrame(pairs + exact, "text string, other string, shared double")
     compared = compare_versions(rows, {"new": "other"})

@@ -26,20 +26,21 @@ def skewed_rows():
 def targets_by_hand(sizes, recipe):
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
     weights = {name: recipe.weights[n % len(recipe.weights)] for n, name in enumerate(names)}
+    supply = {name: recipe.max_repeats * sizes[name] for name in names}
     targets, volume = {}, Fraction(recipe.volume) * sum(sizes.values())
     while weights:
         level = (volume - sum(targets.values())) / sum(weights.values())
-        full = [name for name in weights if level * weights[name] > recipe.max_repeats * sizes[name]]
+        full = [name for name in weights if level * weights[name] > supply[name]]
         if not full:
             return targets | {name: level * weight for name, weight in weights.items()}
         for name in full:
-            targets[name] = recipe.max_repeats * sizes[name]
+            targets[name] = supply[name]
             del weights[name]
     return targets
 
 
 def assert_near_targets(plan, rows, recipe):
-    words = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, _, source in rows]
+    words = [(n, source, len((text or "").encode().split())) for n, text, _, source in rows]
     sizes, planned = Counter(), defaultdict(list)
     for _, source, size in words:
         sizes[source] += size
@@ -49,10 +50,12 @@ def assert_near_targets(plan, rows, recipe):
     assert Counter(found) == Counter(words)
     for source, target in targets_by_hand(sizes, recipe).items():
         own, rate = planned[source], Fraction(target) / (sizes[source] or 1)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        (stated,) = {(row.source_size, row.target) for row in own}
+        assert stated == (sizes[source], pytest.approx(target))
         assert {row.copies for row in own} <= {math.floor(rate), math.ceil(rate)}
         assert abs(sum(row.copies for row in own) - rate * len(own)) <= 1
-        assert abs(sum(row.copies * row.size for row in own) - target) <= max(row.size for row in own)
+        taken = sum(row.copies * row.size for row in own)
+        assert abs(taken - target) <= max(row.size for row in own)
 
 
 @pytest.mark.parametrize(

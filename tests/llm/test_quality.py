@@ -82,7 +82,7 @@ def test_without_labels_every_text_scores_one_half(spark):
 
 def test_a_sample_keeps_its_bounds_and_the_rare_label(spark):
     rows = [(n, prose(n % 90, 10), "common") for n in range(300)]
-    docs = documents(spark, [*rows, (300, LONG_TEXT, "rare"), (301, "short", "rare"), (302, "none")])
+    docs = documents(spark, [*rows, (300, LONG_TEXT, "rare"), (301, "short", "rare"), (302, "no")])
 
     def sample(parts):
         spread = docs.repartition(parts)
