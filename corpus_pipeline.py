@@ -6,6 +6,9 @@ every column unchanged, whatever it is called, and an empty input gives an empty
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import queries
@@ -13,7 +16,9 @@ from footfall.llm.exact_dedup import drop_copies
 from footfall.llm.language import keep_identified
 from footfall.llm.mixing import mix_sources
 from footfall.llm.simhash import drop_near_copies
-from footfall.sinks.scratch import Stage
+from footfall.session import build_session
+from footfall.sinks.files import Location
+from footfall.sinks.scratch import passing_stages, scratch_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +58,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, storing what each one hands to the next."""
-    docs, stored = queries.read_corpus_table(spark, sf_dir), None
+    """Apply the stages to a folder's ``documents``.
+
+    What a stage hands on is stored in the shared folder, so a lost executor costs one stage's tasks
+    at most. Its working tables and its input are freed as soon as that is done.
+    """
+    docs, spent = queries.read_corpus_table(spark, sf_dir), None
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        spent, stored = stored, Stage(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        folder = Location(spark, scratch_dir(spark, name))
+        with passing_stages():
+            kept = stage(spark, docs, sf_dir)
+            folder.create(kept.write.parquet)
         if spent:
             spent.discard()
-        docs = stored.rows
+        docs, spent = spark.read.schema(kept.schema).parquet(folder.path), folder
     return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    arguments = parser.parse_args(argv)
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
