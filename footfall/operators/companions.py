@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ranking import first_rows
-from footfall.operators.skew import SkewJoin, attach_totals, lookup
+from footfall.operators.skew import SkewJoin, attach_totals
 from footfall.sinks.scratch import Stage
 
 LARGEST_SMALL_BASKET = 64

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import micros
-from footfall.operators.skew import MAX_SLICES, HotKeys
+from footfall.operators.skew import LEAST_ROWS_OF_SLICE, MAX_SLICES, SLICES_PER_PARTITION
 from footfall.operators.sliding import SlidingWindow
 from footfall.operators.timeline import EarlierMax, Timeline, position_of
 from footfall.session import shuffle_partitions
@@ -31,26 +31,41 @@ def with_clock(
     """Add ``clock``, the greatest earlier ``time`` in epoch microseconds; null for the first row.
 
     ``logs`` are columns whose values each have their own clock, and ``start`` is the clock that
-    earlier batches left behind. A single log is cut into one range of the arrival order per task,
-    and only the ranges' borders and greatest times are collected.
+    earlier batches left behind.
     """
     moment = F.unix_micros(time)
-    if logs:
-        timeline = Timeline.of(rows, logs, arrival).scan(clock=EarlierMax(moment))
-        return timeline.rows.withColumn("clock", F.greatest("clock", F.lit(start).cast("long")))
+    stamped = None if logs else _clock_by_fixed_ranges(rows, arrival, moment, start)
+    if stamped is not None:
+        return stamped
+    timeline = Timeline.of(rows, logs, arrival).scan(clock=EarlierMax(moment))
+    return timeline.rows.withColumn("clock", F.greatest("clock", F.lit(start).cast("long")))
 
-    ranges = min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
+
+def _clock_by_fixed_ranges(
+    rows: DataFrame, arrival: Sequence[str], moment: Column, start: int | None
+) -> DataFrame | None:
+    """The clock from equally wide ranges of the arrival order, unless one of them is overfull.
+
+    This needs no sample and no join: only each range's size and greatest time are collected.
+    """
+    partitions = min(shuffle_partitions(rows.sparkSession), MAX_SLICES // SLICES_PER_PARTITION)
     position = position_of(rows, arrival[0])
-    ranged = HotKeys.at_quantiles(rows, position, ranges).with_slice(rows, "_range", [position])
-    peaks = dict(ranged.groupBy("_range").agg(F.max(moment)).collect())
-    clocks = [start]
-    for number in range(ranges - 1):
-        clocks.append(max({clocks[-1], peaks.get(number)} - {None}, default=None))
+    low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
+    shift = ((high - low) // (SLICES_PER_PARTITION * partitions)).bit_length()
+    number = (F.shiftright(position, shift) - (low >> shift)).cast("int")
+    ranges = rows.groupBy(number).agg(F.max(moment), F.count("*")).collect()
+    sizes = [size for *_, size in ranges]
+    if max(sizes, default=0) > 2 * sum(sizes) / partitions + LEAST_ROWS_OF_SLICE:
+        return None
+
+    peaks, clocks = {place: peak for place, peak, _ in ranges}, [start]
+    for place in range(max(peaks, default=0)):
+        clocks.append(max({clocks[-1], peaks.get(place)} - {None}, default=None))
     at_border = F.expr(f"from_json('{json.dumps(clocks)}', 'array<bigint>')[_range]")
     in_order = Window.partitionBy("_range").orderBy(*arrival)
     within = F.max(moment).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spread = ranged.repartitionById(ranges, "_range")
-    return spread.withColumn("clock", F.greatest(within, at_border)).drop("_range")
+    ranged = rows.withColumn("_range", number)
+    return ranged.withColumn("clock", F.greatest(within, at_border)).drop("_range")
 
 
 @dataclass(frozen=True)

@@ -53,13 +53,6 @@ class HotKeys:
         cuts = hot.selectExpr(f"explode({spaced})").collect()
         return cls(tuple(keys), tuple(sorted(tuple(cut) for (cut,) in cuts)))
 
-    @classmethod
-    def at_quantiles(cls, rows: DataFrame, position: Column, slices: int) -> HotKeys:
-        """Cut all rows, as if of one key, into equal slices. This takes one pass and no sample."""
-        shares = F.expr(f"from_json('{[n / slices for n in range(slices)]}', 'array<double>')")
-        (borders,) = rows.agg(F.percentile_approx(position, shares, 10 * slices)).first()
-        return cls((), tuple((0, border) for border in (borders or [])[1:]))
-
     def __bool__(self) -> bool:
         return bool(self.cuts)
 

@@ -98,15 +98,20 @@ def test_scans_of_a_hot_key_do_not_double_the_plan(spark, odd_shop, query):
 
 
 @pytest.mark.parametrize("start", [None, 40_000_000])
-def test_the_clock_is_the_greatest_earlier_time(spark, start):
-    rows = sorted(make_rows(EVEN, 0.3), key=lambda row: row[1:3])
+@pytest.mark.parametrize("outliers", [[], [-(2**63), 2**63 - 1]], ids=["even", "bunched"])
+def test_the_clock_is_the_greatest_earlier_time(spark, start, outliers):
+    rows = [(key, tick + 3, *rest) for key, tick, *rest in make_rows(EVEN, 0.3)]
+    rows += [("key", tick, tick, 5) for tick in outliers]
+    rows.sort(key=lambda row: row[1:3])
     timed = spark.createDataFrame(rows, SCHEMA).withColumn("ts", F.timestamp_seconds("value"))
     clock, expected = start, []
     for *_, seq, value in rows:
         expected.append((seq, clock))
         if value is not None and (clock is None or value * 10**6 > clock):
             clock = value * 10**6
-    assert_rows(with_clock(timed, ["tick", "seq"], start=start).select("seq", "clock"), expected)
+    stamped = with_clock(timed, ["tick", "seq"], start=start)
+    assert ("_slice" in plan_of(stamped)) == bool(outliers)
+    assert_rows(stamped.select("seq", "clock"), expected)
 
 
 def skewed(spark, size=90_000):
