@@ -87,10 +87,14 @@ class Location:
         """Publish a small JSON file."""
         return self.publish_bytes(json.dumps(value).encode())
 
-    def read_json(self) -> Any:
-        """The content of a small JSON file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
+
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        return json.loads(self.read_bytes())

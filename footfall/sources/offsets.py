@@ -5,6 +5,7 @@ Spark neither reads nor commits a Kafka group's offsets, so they are kept in a t
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -20,7 +21,7 @@ GROUP_PARTITION = ["group_id", "partition_id"]
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
-    """The last ``next_offset`` that each group committed for each partition, even if it is lower."""
+    """The last ``next_offset`` that each group committed per partition, even if it is lower."""
     successful = commits.where(F.col("next_offset").isNotNull())
     latest = F.max_by("next_offset", "seq").alias("next_offset")
     return successful.groupBy(*GROUP_PARTITION).agg(latest)
@@ -51,7 +52,8 @@ class Subscription:
 
     ``commits`` is the folder of a :class:`CommitLog`, to which a job adds the group's next offsets
     after every batch. A group without any begins at ``start``: the latest offsets, the earliest,
-    or a first offset for each partition. A partition that has no offset is read from its start.
+    or a first offset for each partition. A batch that was cut short is not committed, so resume
+    its checkpoint once before giving that up.
     """
 
     topic: FileFeed | TopicFeed
@@ -82,13 +84,25 @@ class Subscription:
         firsts = ", ".join(f"{partition}L, {offset}L" for partition, offset in self.start.items())
         return messages.where(f"(msg_offset < map({firsts})[partition_id]) IS NOT TRUE")
 
-    def commit(self, messages: DataFrame, reached: Mapping[str, int] | None) -> dict[str, int]:
-        """Commit the offsets after some messages, and return them to be ``reached`` next time."""
+    def commit(
+        self, messages: DataFrame, planned: Location, reached: Mapping[str, int] | None
+    ) -> dict[str, int]:
+        """Commit the offsets after a batch, and return them to be ``reached`` next time.
+
+        ``planned`` is the batch's entry in Spark's offset log. For a broker that names the end of
+        every partition, also of the quiet ones, and no message has to be fetched again.
+        """
         spark = messages.sparkSession
+        if isinstance(self.topic, FileFeed):
+            ends = {str(partition): end for partition, _, end in offset_ranges(messages).collect()}
+        elif planned.exists():
+            ends = json.loads(planned.read_bytes().splitlines()[-1])[self.topic.topic]
+        else:
+            ends = {}
         given = self.start if isinstance(self.start, Mapping) else {}
         offsets = {str(partition): offset for partition, offset in (reached or given).items()}
-        for partition, _, end in offset_ranges(messages).collect():
-            offsets[str(partition)] = max(end, offsets.get(str(partition), end))
+        for partition, end in ends.items():
+            offsets[partition] = max(end, offsets.get(partition, end))
         if offsets != reached:
             self._write(spark, offsets)
         return offsets

@@ -105,7 +105,7 @@ class AdBillingJob(StreamJob):
         latest = F.timestamp_micros(F.greatest("clock", F.unix_micros("received_at")))
         dated = stamped.withColumn("midnight", period_start(latest, DAY))
         self._dated.add(having(dated, "user_id", "ad_id"), batch, until=batch.clock - 1)
-        self.billing.catch_up()
+        self.billing.take_arrivals()
 
     def result(self) -> DataFrame:
         return self.billing.result()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import END_OF_TIME, SECOND, interval_text, micros
+from footfall.functions.times import END_OF_TIME, SECOND, interval_text
 from footfall.session import prefer_rocksdb
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import passing_stages
@@ -129,10 +129,14 @@ class StreamJob(ABC):
         self._refuse_if_finished()
         return self._start(None, processingTime=interval_text(every))
 
-    def catch_up(self) -> DataFrame:
+    def take_arrivals(self) -> None:
         """Process all input that has arrived, and stop. Open windows and matches stay open."""
         self._refuse_if_finished()
         self._drain(None)
+
+    def catch_up(self) -> DataFrame:
+        """:meth:`take_arrivals`, and return the result so far."""
+        self.take_arrivals()
         return self.result()
 
     def finish(self) -> DataFrame:
@@ -232,7 +236,8 @@ class StreamJob(ABC):
             with passing_stages():
                 self.process(rows, batch)
             if isinstance(self.feed, Subscription):
-                batch.memo["offsets"] = self.feed.commit(rows, previous.get("offsets"))
+                planned = self.state / f"stream/offsets/{batch_id}"
+                batch.memo["offsets"] = self.feed.commit(rows, planned, previous.get("offsets"))
             (memos / f"{batch_id}.json").publish_json(batch.memo)
         finally:
             batch.release()

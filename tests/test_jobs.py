@@ -9,6 +9,7 @@ import pytest
 from footfall.cli import JOBS, build_parser, find_queries, main
 from footfall.plans.ingestion import ingest_access_log, ingest_behavior, ingest_quarantine
 from footfall.plans.items import hot_items_live_subscription
+from footfall.sinks.files import Location
 from footfall.sources.feeds import FileFeed, TopicFeed, as_messages
 from footfall.sources.offsets import Subscription
 from footfall.streaming.ads import AdBlacklistJob, AdStatisticsJob
@@ -214,6 +215,16 @@ def test_kafka_options_and_records(spark):
     assert tuples(records) == [(2, 5, at(0), b"x")]
 
 
+def test_a_broker_group_commits_its_quiet_partitions_too(spark, tmp_path):
+    # A made-up entry of Spark's offset log: its version, the batch's settings, and the offsets.
+    (tmp_path / "0").write_text('v1\n{}\n{"behavior":{"0":12,"1":7}}')
+    topic = TopicFeed("broker.example:9092", "behavior", "ranking")
+    group, folder = Subscription(topic, "ranking", tmp_path / "commits"), Location(spark, tmp_path)
+    assert group.pinned(folder / "first.json").start == "latest"
+    group.commit(frame(spark, "behavior_topic", []), folder / "0", None)
+    assert group.pinned(folder / "second.json").start == {0: 12, 1: 7}
+
+
 def test_an_hour_is_counted_once_when_any_line_closes_it(site):
     job = site.start(UniqueVisitorsJob, text=True)
     assert site.step(job, [f"7,1,1,pv,{epoch(0)}", f"9,1,1,buy,{epoch(3600)}"]) == []
