@@ -46,7 +46,7 @@ class BatchTable:
         files = [self.folder / f"batch_id={number}/_label.json" for number in self.batch_ids()]
         return [file.read_json() for file in files if file.exists()]
 
-    def write(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
+    def write(self, rows: DataFrame, batch_id: int, label: str | None = None) -> Location:
         """Add a batch, and with it any label, unless the batch is there already."""
 
         def fill(path: str) -> None:
@@ -54,7 +54,9 @@ class BatchTable:
             if label is not None:
                 Location(self._spark, f"{path}/_label.json").publish_json(label)
 
-        (self.folder / f"batch_id={batch_id}").publish(fill)
+        folder = self.folder / f"batch_id={batch_id}"
+        folder.publish(fill)
+        return folder
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -72,7 +74,8 @@ class HistoryTable(BatchTable):
     """A table whose job reads some of it back. ``reduce`` combines the rows of several batches.
 
     So that such a read opens few files, every ``MERGE_EVERY`` folders of one size are copied into
-    one under ``_merged``. A copy is sorted by ``key``, so a read of some keys skips the rest.
+    one under ``_merged``. A copy is sorted by ``key``, so a read of some keys skips the rest. It
+    frees the copies that it replaces and, if the table is ``private`` to its job, the batches too.
     """
 
     def __init__(
@@ -81,11 +84,19 @@ class HistoryTable(BatchTable):
         schema: str,
         key: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame] | None = None,
+        private: bool = False,
     ) -> None:
         super().__init__(folder, schema)
         self.key = list(key)
         self._reduce = reduce
-        self._own_copies: dict[str, Location] = {}
+        self._private = private
+        self._own: dict[range, Location] = {}
+
+    def write(self, rows: DataFrame, batch_id: int, label: str | None = None) -> Location:
+        folder = super().write(rows, batch_id, label)
+        if self._private:
+            self._own[range(batch_id, batch_id + 1)] = folder
+        return folder
 
     def read(
         self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None
@@ -123,11 +134,13 @@ class HistoryTable(BatchTable):
             older, parts = runs[: runs.index(short[0])], runs[runs.index(short[0]) :]
             whole = range(parts[0].start, parts[-1].stop)
             rows = self._reduce(self._scan(parts)) if self._reduce else self._scan(parts)
+            if not older and "deleted" in self.columns:
+                rows = rows.where("NOT deleted")
             rows = rows.withColumn("batch_id", F.lit(whole[-1]).cast("long")).orderBy(*self.key)
-            copy = self._own_copies[self._path(whole)] = Location(self._spark, self._path(whole))
+            copy = self._own[whole] = Location(self._spark, self._path(whole))
             copy.publish(lambda path, rows=rows: write_parquet(rows, path))
             for part in parts:
-                if superseded := self._own_copies.pop(self._path(part), None):
+                if superseded := self._own.pop(part, None):
                     superseded.discard()
             runs, size = [*older, whole], size * MERGE_EVERY
         return runs
@@ -146,8 +159,10 @@ class HistoryTable(BatchTable):
 class KeyedTable(HistoryTable):
     """A log of upserts and deletions, in which a key's row from the latest batch counts."""
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str]) -> None:
-        super().__init__(folder, f"{schema}, deleted boolean", key, self._latest)
+    def __init__(
+        self, folder: Location, schema: str, key: Sequence[str], private: bool = False
+    ) -> None:
+        super().__init__(folder, f"{schema}, deleted boolean", key, self._latest, private)
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Set the keys of ``rows`` and take back the ``deleted``. A batch names each key once."""

@@ -74,6 +74,7 @@ class ConsumerGroupsJob(StreamJob):
             "word bigint, partition_id bigint, bits bigint",
             ["word", "partition_id"],
             reduce=lambda words: merge_bitmaps(words, ["partition_id"]),
+            private=True,
         )
 
     def stream(self) -> DataFrame:

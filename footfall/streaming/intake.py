@@ -76,6 +76,7 @@ class MessageIntake(LineIntake):
             "partition_id bigint, broker_period timestamp, word bigint, bits bigint",
             key=["broker_period", "partition_id", "word"],
             reduce=lambda words: merge_bitmaps(words, self._KEYS),
+            private=True,
         )
 
     def accept(self, rows: DataFrame, batch: Batch) -> DataFrame:

@@ -28,6 +28,7 @@ from footfall.streaming.job import Batch, StreamJob
 from footfall.streaming.spool import Spool
 
 _EVENT = "seq bigint, user_id bigint, event_type string, ts timestamp"
+_BY_ACCOUNT = ("user_id", "seq")
 _WARNING = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, msg string"
 
 
@@ -112,7 +113,7 @@ class LoginSequenceJob(LoginWarningJob):
         super().open()
         schema = f"first_seq bigint, with_successes boolean, {_WARNING}"
         self.warnings = BatchTable(self.outputs / "warnings", schema)
-        self._undecided = KeyedTable(self.state / "undecided", _EVENT, ["user_id", "seq"])
+        self._undecided = KeyedTable(self.state / "undecided", _EVENT, _BY_ACCOUNT, private=True)
 
     def search(self, settled: DataFrame, batch: Batch) -> DataFrame:
         kept = batch.hold(self._undecided.read(batch.id, keys=settled.select("user_id")))
@@ -168,8 +169,8 @@ class LoginLockoutJob(StreamJob):
             "lock_seq bigint, lock_ts timestamp",
             key=["first_seq"],
         )
-        self._archive = HistoryTable(self.state / "archive", _EVENT, ["user_id", "ts", "seq"])
-        self._tails = KeyedTable(self.state / "tails", _EVENT, ["user_id", "seq"])
+        self._archive = HistoryTable(self.state / "archive", _EVENT, _BY_ACCOUNT, private=True)
+        self._tails = KeyedTable(self.state / "tails", _EVENT, _BY_ACCOUNT, private=True)
         self._tail_length = 2 * self.failures
 
     def stream(self) -> DataFrame:

@@ -34,7 +34,7 @@ class Matcher:
     ) -> None:
         self._slot = ["slot", *interval.keys]
         key = [*self._slot, "seq"]
-        self.waiting = KeyedTable(state / "waiting", f"{schema}, slot timestamp", key)
+        self.waiting = KeyedTable(state / "waiting", f"{schema}, slot timestamp", key, private=True)
         self._interval = interval
         self._is_partner = is_partner
 

@@ -183,7 +183,8 @@ def test_a_takeover_cannot_make_its_first_login_normal(spark):
 def test_anomaly_scores_agree_with_verdicts_that_they_never_saw(spark, small_shop, tmp_path):
     scored = predictions.login_anomaly_scores(spark, small_shop, tmp_path)
     scores = dict(tuples(scored.select("seq", "score")))
-    verdicts = run_sql(small_shop, "SELECT seq, is_attack FROM login_labels WHERE is_attack NOTNULL")
+    decided = "SELECT seq, is_attack FROM login_labels WHERE is_attack IS NOT NULL"
+    verdicts = run_sql(small_shop, decided)
     auc = area_under_roc(scores, {seq: label for seq, label in tuples(verdicts) if seq in scores})
     assert evaluation(tmp_path)["auc"] == pytest.approx(auc)
     assert auc > 0.7

@@ -46,14 +46,16 @@ def test_upserts_and_deletions_survive_merges(spark, tmp_path, monkeypatch):
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 3
 
 
-def test_a_copy_is_freed_once_a_larger_one_holds_it(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("private", [False, True])
+def test_what_a_larger_copy_holds_is_freed(spark, tmp_path, monkeypatch, private):
     folder = Location(spark, tmp_path)
     monkeypatch.setattr(tables, "MERGE_EVERY", 2)
-    table = HistoryTable(folder, "id bigint", ["id"])
+    table = HistoryTable(folder, "id bigint", ["id"], private=private)
     for batch in (0, 1, 3):
         table.write(spark.range(batch, batch + 1), batch)
         assert table.read(batch + 1).count() == min(batch + 1, 3)
     assert (folder / "_merged").names() == ["0-4"]
+    assert table.batch_ids() == ([] if private else [0, 1, 3])
 
 
 def test_replacing_rows_writes_only_the_differences(spark, tmp_path):
