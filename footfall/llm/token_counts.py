@@ -1,134 +1,139 @@
-"""The exact token count of every prefix of a text, by dynamic programming.
+"""The exact token count of every prefix of a text.
 
-A sequence of tokens is what BPE gives for its bytes exactly if that holds for each two neighbours
-in it (Berglund and van der Merwe, 2023). So of all tokens that end at some byte, just one fits the
-last token of the prefix before it, and the count there is that prefix's count plus one. One pass
-fills a table from which any truncation or budget is read off, without encoding anything.
+One pass fills a table from which any truncation or budget is read off, without encoding anything.
+The words' own tables come from dynamic programming, once for each distinct word of a few megabytes.
+Here they are chained, and mended where cutting the text would change how it falls into words.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-import operator
 import re
-import sys
-from array import array
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import with_fields
-from footfall.llm.vocabulary import LONGEST_MEMO_KEY, Memo, Vocabulary, symbols_to_bytes
-from footfall.llm.workers import map_texts
+from footfall.llm.columns import valid_text, with_fields
+from footfall.llm.prefix_tables import PrefixTables
+from footfall.llm.vocabulary import Vocabulary
+from footfall.llm.workers import map_batches
 
-CHARACTERS_AT_ONCE = 1 << 18
+TEXTS_AT_ONCE = 2048
+CHARACTERS_AT_ONCE = 1 << 22
+PASSAGE_CHARACTERS = 1 << 16
 
-# Unicode's white space. No word reaches from another character into it, so a text's count is the
-# sum over its fields: runs of white space, each with the other characters that follow.
+# Unicode's white space. No word reaches into it from another character, so a text can be cut there.
 _WIDE_SPACES = [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SPACES = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, _WIDE_SPACES))
-_FIELD = re.compile(f"[{_SPACES}]*[^{_SPACES}]*")
-# Words that fall apart into two when their last letter is cut off.
-_LONG_CONTRACTIONS = frozenset([b"'re", b"'ve", b"'ll"])
-_STARTS_CHARACTER = bytes(not 0x80 <= byte < 0xC0 for byte in range(0x100))
+_IS_SPACE = np.isin(np.arange(max(_WIDE_SPACES) + 2), list(map(ord, _SPACES)))
+_UP_TO_SPACE = re.compile(f"[{_SPACES}]*[^{_SPACES}]*")
+# White space gives up its last character to what follows, but not if the prefix ends with it.
+_RUN_OF_SPACES = re.compile(f"[{_SPACES}][{_SPACES}]+")
+# These words fall apart into two when their last letter is cut off.
+_LONG_CONTRACTION = re.compile("'(?:re|ve|ll)")
 
 
 class PrefixCounter:
-    """Gives a text's table: entry ``n`` is the number of tokens in its first ``n`` code points."""
+    """Gives each text's table: entry ``n`` is the token count of its first ``n`` code points."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         if vocabulary.lower_cases or vocabulary.word_end:
             raise ValueError("prefix counts need a vocabulary that leaves the text as it is")
         self._vocabulary = vocabulary
-        self._origins = {token: (-1, token, token) for token in vocabulary.byte_ids}
-        merges = [
-            (rank, left, right)
-            for left, partners in enumerate(vocabulary.ranks)
-            for right, rank in partners.items()
-        ]
-        for rank, left, right in sorted(merges):
-            if left in self._origins and right in self._origins:
-                if self._stay_apart((left, right), rank):
-                    self._origins[vocabulary.merged[rank]] = (rank, left, right)
-        self._ids = {symbols_to_bytes(vocabulary.tokens[token]): token for token in self._origins}
-        self._fits = Memo(self._stay_apart)
-        self._word_tables = Memo(self._fill_table)
-        self._field_steps = Memo(self._steps_of_field)
-
-    def __call__(self, text: str) -> np.ndarray:
-        steps = array("h", [0])
-        for stretch, special in self._vocabulary.stretches(text):
-            # Until its last character, a special token is ordinary text.
-            ordinary, start = stretch + special[:-1], 0
-            while start < len(ordinary):
-                end = _FIELD.match(ordinary, start + CHARACTERS_AT_ONCE).end()
-                fields = _FIELD.findall(ordinary, start, end)
-                steps.frombytes(b"".join(map(self._field_steps.__getitem__, fields)))
-                start = end
-            if special:
-                steps.append(1 - sum(steps[len(steps) - len(special) + 1 :]))
-        return np.frombuffer(steps, np.int16).cumsum(dtype=np.int32)
-
-    def _stay_apart(self, pair: tuple[int, int], limit: int = sys.maxsize) -> bool:
-        """Whether BPE builds both tokens before any merge below ``limit`` crosses between them.
-
-        Their merges are undone, latest first. Whichever two parts then touch must not have been
-        able to merge sooner than the merge just undone.
+        self._tables = PrefixTables(vocabulary)
+
+    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+        cut, ahead = itertools.tee(self._passages(texts))
+        counted = zip(cut, self._in_bundles(passage for _, passage, _ in ahead))
+        for _, passages in itertools.groupby(counted, key=lambda entry: entry[0][0]):
+            table = [np.zeros(1, np.int32)]
+            for (_, _, special), counts in passages:
+                if special:
+                    counts = np.append(counts, counts[-len(special)] + 1)
+                if len(counts) > 1:
+                    table.append(counts[1:] + (table[-1][-1] - counts[0]))
+            yield np.concatenate(table)
+
+    def _passages(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
+        """Numbered texts in bounded pieces, each with any special token that it lacks the end of.
+
+        Until its last character, a special token is ordinary text.
         """
-        (left, right), ranks, origins = pair, self._vocabulary.ranks, self._origins
-        while ranks[left].get(right, limit) >= limit:
-            left_rank, _, left_edge = origins[left]
-            right_rank, right_edge, _ = origins[right]
-            if left_rank > right_rank:
-                left, limit = left_edge, left_rank
-            elif right_rank >= 0:
-                right, limit = right_edge, right_rank + 1
-            else:
-                return True
-        return False
-
-    def _fill_table(self, word: bytes) -> bytes:
-        """For each byte of a word, the last token and the count of the prefix that it ends.
-
-        The table of a known word that this one begins with is carried on, not filled again.
-        """
-        known = min(len(word) - 1, LONGEST_MEMO_KEY)
-        while known and word[:known] not in self._word_tables:
-            known -= 1
-        table = array("i", self._word_tables.get(word[:known], b""))
-        token_of, fits = self._ids.get, self._fits
-        for end in range(known + 1, len(word) + 1):
-            for start in range(end - 1, 0, -1):
-                token = token_of(word[start:end])
-                if token is not None and fits[table[2 * start - 2], token]:
-                    table.extend((token, table[2 * start - 1] + 1))
-                    break
-            else:
-                table.extend((token_of(word[:end]), 1))
-        return table.tobytes()
-
-    def _word_counts(self, word: bytes) -> list[int]:
-        """The count after each character of a word."""
-        counts = array("i", self._word_tables[word])[1::2].tolist()
-        if word.isascii():
-            return counts
-        return list(itertools.compress(counts, word[1:].translate(_STARTS_CHARACTER) + b"\1"))
-
-    def _steps_of_field(self, field: str) -> bytes:
-        """By how much each character of a field changes the count, as 16-bit integers."""
-        counts = [0]
-        for word in self._vocabulary.words(field):
-            own = self._word_counts(word)
-            counts += map(counts[-1].__add__, own) if counts[-1] else own
-            if word in _LONG_CONTRACTIONS:
-                counts[-2] = counts[-3] + 1
-        # White space gives up its last character to what follows, but not if it ends the prefix.
-        spaces = len(field) - len(field.lstrip(_SPACES))
-        if spaces > 1:
-            counts[spaces] = self._word_counts(field[:spaces].encode())[-1]
-        return array("h", map(operator.sub, counts[1:], counts)).tobytes()
+        for number, text in enumerate(texts):
+            for stretch, special in self._vocabulary.stretches(text):
+                start = 0
+                while len(stretch) > (end := _cut_after(stretch, start + PASSAGE_CHARACTERS)):
+                    yield number, stretch[start:end], ""
+                    start = end
+                yield number, stretch[start:] + special[:-1], special
+
+    def _in_bundles(self, passages: Iterator[str]) -> Iterator[np.ndarray]:
+        bundle, size = [], 0
+        for passage in passages:
+            bundle.append(passage)
+            if (size := size + len(passage)) >= CHARACTERS_AT_ONCE:
+                yield from self._count(bundle)
+                bundle, size = [], 0
+        if bundle:
+            yield from self._count(bundle)
+
+    def _count(self, passages: list[str]) -> list[np.ndarray]:
+        """The table of each passage, but for a constant that is added to all of its entries."""
+        runs = [list(_RUN_OF_SPACES.finditer(passage)) for passage in passages]
+        spaces = list({run[0] for own in runs for run in own})
+        tables = self._chain_words(passages + spaces)
+        alone = {run: own[-1] - own[0] for run, own in zip(spaces, tables[len(passages) :])}
+        for passage, table, own_runs in zip(passages, tables, runs):
+            for run in own_runs:
+                table[run.end()] = table[run.start()] + alone[run[0]]
+            for contraction in _LONG_CONTRACTION.finditer(passage):
+                table[contraction.end() - 1] = table[contraction.end() - 2] + 1
+        return tables[: len(passages)]
+
+    def _chain_words(self, passages: list[str]) -> list[np.ndarray]:
+        fields, character_starts = _split_fields(passages)
+        fields = fields.dictionary_encode()
+        offsets = np.append(0, pc.binary_length(fields.dictionary).to_numpy().cumsum())
+        distinct = _run_together(fields.dictionary, offsets).to_pylist()
+        words = list(itertools.chain.from_iterable(map(self._vocabulary.words, distinct)))
+        steps = np.diff(self._tables.fill(words), prepend=np.int32(0))
+        steps[np.cumsum([0, *map(len, words)])[:-1]] = 1
+
+        steps = pa.ListArray.from_arrays(offsets, steps).take(fields.indices).flatten().to_numpy()
+        totals = np.append(np.int32(0), steps.cumsum(dtype=np.int32))[character_starts]
+        borders = itertools.accumulate(map(len, passages), initial=0)
+        return [totals[start : end + 1] for start, end in itertools.pairwise(borders)]
+
+
+def _split_fields(passages: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The passages cut wherever white space begins, and the byte at which each character starts."""
+    text = "".join([*passages, " "])
+    data = text.encode()
+    starts = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 != 2)
+    is_space = _IS_SPACE.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
+    cuts = np.append(True, is_space[1:] > is_space[:-1])
+    cuts[np.cumsum(list(map(len, passages)))] = True
+    return _strings(pa.py_buffer(data), starts[cuts]), starts
+
+
+def _run_together(fields: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Fields joined wherever white space still parts them, so that they are cut in few calls."""
+    rest = pc.binary_length(pc.utf8_ltrim(fields, _SPACES)).to_numpy()
+    parted = (rest < np.diff(offsets))[1:] & (rest > 0)[:-1]
+    return _strings(fields.buffers()[2], np.delete(offsets, np.flatnonzero(parted) + 1))
+
+
+def _strings(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data)
+
+
+def _cut_after(text: str, position: int) -> int:
+    return _UP_TO_SPACE.match(text, position).end()
 
 
 def with_prefix_counts(
@@ -139,8 +144,8 @@ def with_prefix_counts(
     It has one entry more than the text has code points, so null and empty texts give ``[0]``. A
     column of that name is replaced.
     """
-    counter = PrefixCounter(Vocabulary(tokenizer_path))
-    table = map_texts(docs.sparkSession, counter, text_column, "array<int>")
+    tables = functools.partial(_whole_tables, PrefixCounter(Vocabulary(tokenizer_path)))
+    table = map_batches(docs.sparkSession, tables, valid_text(text_column), "array<int>")
     return docs.withColumn("prefix_tokens", table)
 
 
@@ -171,10 +176,17 @@ def count_tokens(
         raise ValueError(f"limit must not be negative, got {limit}")
     answers = functools.partial(_answer, PrefixCounter(Vocabulary(tokenizer_path)), limit)
     fields = "n_tokens bigint, over_limit boolean, fit_chars bigint"
-    return with_fields(docs, map_texts(docs.sparkSession, answers, text_column, fields))
+    text = valid_text(text_column)
+    return with_fields(docs, map_batches(docs.sparkSession, answers, text, fields, TEXTS_AT_ONCE))
+
+
+def _whole_tables(counter: PrefixCounter, texts: pa.Array) -> pa.Array:
+    return pa.array(counter(texts.to_pylist()), pa.list_(pa.int32()))
 
 
-def _answer(counter: PrefixCounter, limit: int, text: str) -> tuple[int, bool, int]:
-    table = counter(text)
-    total = int(table[-1])
-    return total, total > limit, len(text) - int((table[::-1] <= limit).argmax())
+def _answer(counter: PrefixCounter, limit: int, texts: pa.Array) -> pa.StructArray:
+    tables = counter(texts.to_pylist())
+    totals, fits = np.array([(own[-1], np.flatnonzero(own <= limit)[-1]) for own in tables]).T
+    return pa.StructArray.from_arrays(
+        [totals, totals > limit, fits], ["n_tokens", "over_limit", "fit_chars"]
+    )

@@ -46,7 +46,11 @@ def _shipped_archives(context: SparkContext) -> list[str]:
 
 
 def map_batches(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], values: Column, returns: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    values: Column,
+    returns: str,
+    rows_at_once: int = ROWS_PER_RESULT,
 ) -> Column:
     """Apply a function from one Arrow array to another of the same length.
 
@@ -58,8 +62,8 @@ def map_batches(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_RESULT):
-                yield shared.value(batch.slice(start, ROWS_PER_RESULT))
+            for start in range(0, len(batch), rows_at_once):
+                yield shared.value(batch.slice(start, rows_at_once))
 
     # The result is repeatable. The mark keeps Spark from computing it a second time for a filter.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footfall.llm import vocabulary
+from footfall.llm import prefix_tables, token_counts, vocabulary
 from footfall.llm.bpe import Decoder, Encoder, decode_tokens, encode_texts, merge_long, merge_short
 from footfall.llm.token_counts import (
     PrefixCounter,
@@ -58,15 +58,22 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(vocabularies, kind)
     agrees()
 
 
-def test_every_prefix_of_any_text_has_the_count_of_its_own_encoding(vocabularies):
+@pytest.mark.parametrize("in_tiny_pieces", [False, True])
+def test_every_prefix_has_the_count_of_its_own_encoding(vocabularies, monkeypatch, in_tiny_pieces):
+    if in_tiny_pieces:
+        monkeypatch.setattr(token_counts, "PASSAGE_CHARACTERS", 2)
+        monkeypatch.setattr(token_counts, "CHARACTERS_AT_ONCE", 9)
+        monkeypatch.setattr(prefix_tables, "LONGEST_SHORT_WORD", 4)
+        monkeypatch.setattr(prefix_tables, "REMEMBERED_PAIRS", 7)
     path = vocabularies["bytes"]
     counter = PrefixCounter(Vocabulary(path))
 
     @many_examples
-    @given(TEXTS)
-    def agrees(text):
-        prefixes = [text[:end] for end in range(len(text) + 1)]
-        assert counter(text).tolist() == [len(library_ids(path, prefix)) for prefix in prefixes]
+    @given(st.lists(TEXTS, max_size=3))
+    def agrees(texts):
+        for text, table in zip(texts, counter(texts), strict=True):
+            prefixes = [text[:end] for end in range(len(text) + 1)]
+            assert table.tolist() == [len(library_ids(path, prefix)) for prefix in prefixes]
 
     agrees()
 
@@ -81,7 +88,7 @@ def test_the_heap_merges_as_the_rank_array_does(vocabularies, word):
 def test_one_huge_word_takes_no_quadratic_time(vocabularies):
     path, word = vocabularies["bytes"], "ha" * 20_000 + "a" * 60_001
     assert Encoder(Vocabulary(path))(word).tolist() == library_ids(path, word)
-    assert PrefixCounter(Vocabulary(path))(word)[-1] == len(library_ids(path, word))
+    assert next(PrefixCounter(Vocabulary(path))([word]))[-1] == len(library_ids(path, word))
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
