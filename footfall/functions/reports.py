@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +19,14 @@ PAGE_LINE = "Top%d:  页面URL=%s 访问量=%d"
 
 def report_text(line: str, key: str, count: str, zone: str = "UTC") -> Column:
     """An aggregate that renders the ranked rows of one ``window_end``, one ``line`` for each."""
-    rendered = F.format_string(line, "rank_no", key, count).alias("text")
+    rendered = _fill(line, F.col("rank_no"), F.col(key), F.col(count)).alias("text")
     lines = F.sort_array(F.collect_list(F.struct("rank_no", rendered)))["text"]
     layout = f"{RULE}\n{HEADING}\n%s\n{RULE}\n\n"
-    return F.format_string(layout, time_text("window_end", zone), F.array_join(lines, "\n"))
+    return _fill(layout, time_text("window_end", zone), F.array_join(lines, "\n"))
+
+
+def _fill(layout: str, *values: Column) -> Column:
+    """Like ``format_string``, but without parsing the layout again for every row."""
+    first, *rest = map(F.lit, re.split("%[ds]", layout))
+    pairs = ((value.cast("string"), text) for value, text in zip(values, rest, strict=True))
+    return F.concat(first, *itertools.chain.from_iterable(pairs))

@@ -64,7 +64,7 @@ def _clock_by_fixed_ranges(
     at_border = F.expr(f"from_json('{json.dumps(clocks)}', 'array<bigint>')[_range]")
     in_order = Window.partitionBy("_range").orderBy(*arrival)
     within = F.max(moment).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    ranged = rows.withColumn("_range", number)
+    ranged = rows.withColumn("_range", number).repartitionById(partitions, "_range")
     return ranged.withColumn("clock", F.greatest(within, at_border)).drop("_range")
 
 
