@@ -11,7 +11,7 @@ from typing import Any
 import regex
 from tokenizers import Tokenizer
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 170_000
 LONGEST_MEMO_KEY = 48
 
 # The byte-level alphabet: visible bytes stand for themselves, the others follow from U+0100 on.
