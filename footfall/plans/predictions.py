@@ -17,8 +17,9 @@ from footfall.models import anomalies, forecast, fraud, propensity, segments
 from footfall.models.classifier import evaluate_scores, score_users
 from footfall.models.recommender import Recommender, evaluate_hits
 from footfall.plans.common import output_dir, report
+from footfall.sinks.files import Location
 from footfall.sinks.scratch import Stage, passing_stages, store
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table, table_path
 
 EVENT_CUTOFF = datetime(2024, 3, 1, tzinfo=timezone.utc)
 VERDICT_CUTOFF = date(2024, 3, 7)
@@ -104,14 +105,15 @@ def login_anomaly_scores(
 ) -> DataFrame:
     """How surprising each login's hour, address and pace are after its account's earlier ones.
 
-    The scores are in bits. Staff verdicts play no part in them, and only serve to evaluate them.
+    The scores are in bits. Staff verdicts, if there are any, serve only to evaluate them.
     """
     folder = output_dir(spark, output)
     with passing_stages():
         attempts = Stage(anomalies.describe_attempts(read_table(spark, data_dir, "login_log"))).rows
         store(anomalies.learn_habits(attempts), f"{folder}/model")
         scores = store(anomalies.score_attempts(attempts), f"{folder}/scores")
-    verdicts = having(read_table(spark, data_dir, "login_labels"), "is_attack")
-    verdicts = verdicts.select("seq", F.col("is_attack").cast("double").alias("label"))
-    report(spark, f"{folder}/evaluation.json", evaluate_scores(scores.join(verdicts, "seq")))
+    if Location(spark, table_path(data_dir, "login_labels")).exists():
+        verdicts = having(read_table(spark, data_dir, "login_labels"), "is_attack")
+        verdicts = verdicts.select("seq", F.col("is_attack").alias("label"))
+        report(spark, f"{folder}/evaluation.json", evaluate_scores(scores.join(verdicts, "seq")))
     return scores
