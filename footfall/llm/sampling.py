@@ -46,11 +46,16 @@ def draw_sample(candidates: DataFrame, texts: DataFrame, bounds: SampleBounds) -
     """
     labelled = candidates.where(F.col("label").isNotNull()).select("label", "draw", "bytes")
     distinct = Stage(labelled.distinct(), labels=F.count_distinct("label"))
+    if not distinct.size:
+        return Sample([], [], np.zeros(0))
     if distinct.measures["labels"] > bounds.rows:
         raise ValueError(f"{bounds.rows} rows cannot hold {distinct.measures['labels']} labels")
-    share = bounds.rows // max(distinct.measures["labels"], 1)
+    share = bounds.rows // distinct.measures["labels"]
     population = dict(distinct.rows.groupBy("label").count().collect())
-    drawn = first_rows(distinct.rows, ["label"], ["draw"], share).collect()
+    # Draws are uniform, so all but about twice a label's share can be dropped where they lie.
+    sizes = F.create_map(*[F.lit(value) for entry in population.items() for value in entry])
+    likely = (F.col("draw") / 2.0**64 + 0.5) * sizes[F.col("label")] <= 2 * share + 50
+    drawn = first_rows(distinct.rows.where(likely), ["label"], ["draw"], share).collect()
     distinct.discard()
 
     chosen, room = [], bounds.bytes
