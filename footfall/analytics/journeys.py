@@ -67,13 +67,14 @@ def bought_together(behavior: DataFrame, top: int = 5) -> DataFrame:
     )
     holding = Stage(contents.rows.groupBy("item").count())
     ranked = Stage(top_companions(contents.rows, top)).rows
+    all_baskets = contents.measures["baskets"]
     contents.discard()
     counted = ranked
     for end in ("item", "other"):
         named = holding.rows.toDF(end, f"with_{end}")
         counted = SkewJoin(ranked, [end]).join(counted, named, table_bytes=holding.bytes)
     confidence = F.col("shared") / F.col("with_item")
-    chance = F.try_divide("with_other", F.lit(contents.measures["baskets"]))
+    chance = F.try_divide("with_other", F.lit(all_baskets))
     return counted.select(
         F.col("item").alias("item_id"),
         "rank_no",

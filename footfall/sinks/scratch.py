@@ -64,6 +64,7 @@ class Stage:
 
     Unlike a cached DataFrame it survives the loss of executors. It knows its number of rows
     (``size``), its size in memory (``bytes``) and the value of any named aggregate (``measures``).
+    One pass finds them all when the first is asked for, which must be before the stage is freed.
     """
 
     def __init__(self, rows: DataFrame, **measures: Column) -> None:
@@ -73,11 +74,21 @@ class Stage:
         if (passing := _PASSING.get()) is not None:
             passing.append(self)
         self.rows = spark.read.schema(rows.schema).parquet(self._location.path)
-        measures.update(size=F.count("*"), bytes=F.sum(row_bytes(rows)))
-        measured = self.rows.agg(*[measure.alias(name) for name, measure in measures.items()])
-        self.measures: dict[str, Any] = measured.first().asDict()
-        self.size: int = self.measures["size"]
-        self.bytes: int = self.measures["bytes"] or 0
+        self._aggregates = measures
+
+    @functools.cached_property
+    def measures(self) -> dict[str, Any]:
+        wanted = {**self._aggregates, "size": F.count("*"), "bytes": F.sum(row_bytes(self.rows))}
+        measured = self.rows.agg(*[measure.alias(name) for name, measure in wanted.items()])
+        return measured.first().asDict()
+
+    @property
+    def size(self) -> int:
+        return self.measures["size"]
+
+    @property
+    def bytes(self) -> int:
+        return self.measures["bytes"] or 0
 
     def discard(self) -> None:
         """Free the files once nothing reads them any more."""

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.analytics import items, visitors
 from footfall.analytics.events import views
@@ -111,6 +112,16 @@ def test_stages_lie_in_the_shared_folder_and_know_their_size(spark):
     assert Stage(stage.rows.selectExpr("struct(*) AS nested")).bytes == 1240 + 160
 
 
+def test_a_stage_is_read_for_its_measures_only_on_demand_and_once(spark):
+    unasked = Stage(spark.range(3), trap=F.max(F.raise_error("measured")))
+    with pytest.raises(Exception, match="measured"):
+        assert unasked.size
+    asked = Stage(spark.range(3), top=F.max("id"))
+    assert asked.size == 3
+    asked.discard()
+    assert asked.measures["top"] == 2
+
+
 @pytest.fixture(scope="module")
 def loads(spark, odd_shop):
     behavior = read_table(spark, odd_shop, "user_behavior")
