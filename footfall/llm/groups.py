@@ -12,6 +12,8 @@ from footfall.operators.ranking import first_rows
 from footfall.session import shuffle_partitions
 from footfall.sinks.scratch import Stage
 
+HASH_TABLE_BYTES = 32 << 20
+
 
 def spread_join(
     rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "inner"
@@ -27,6 +29,30 @@ def spread_join(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_texts(docs: DataFrame, table: Stage, key: str, matches: Column, how: str) -> DataFrame:
+    """Join documents to a narrow table without sorting their texts. ``how`` is inner or left.
+
+    A table that fits ``HASH_TABLE_BYTES`` is broadcast. A larger one is cut into hash tables of
+    that size, and the texts stream past them after one shuffle. ``matches`` says how many documents
+    a row of the table stands for. A key with more than a task's share of them is spread over all
+    tasks, and there are fewer such keys than tasks.
+    """
+    if table.bytes <= HASH_TABLE_BYTES:
+        return docs.join(F.broadcast(table.rows), key, how)
+    tasks = max(shuffle_partitions(docs.sparkSession), table.bytes // HASH_TABLE_BYTES + 1)
+    (total,) = table.rows.agg(F.sum(matches)).first()
+    is_hot, lane = matches > total / tasks, spare_name(docs, "_lane")
+
+    hot = F.broadcast(table.rows.where(is_hot).select(key, F.lit(tasks).alias(lane)).distinct())
+    # Repeated rows may be equal in every column, so only where they lie tells them apart.
+    own_lane = F.zeroifnull(F.spark_partition_id() % F.col(lane))
+    salted = docs.join(hot, key, "left").withColumn(lane, own_lane).repartition(tasks, key, lane)
+    every_lane = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(lane) - 1)))
+    copies = table.rows.join(hot, key, "left").withColumn(lane, every_lane)
+    hashed = copies.repartition(tasks, key, lane).hint("shuffle_hash")
+    return salted.join(hashed, [key, lane], how).drop(lane)
+
+
 def with_total_before(
     rows: DataFrame, name: str, value: Column, key: Column, order: Sequence[Column | str]
 ) -> DataFrame:
@@ -57,7 +83,7 @@ def repeat_rows(docs: DataFrame, identity: dict[str, Column], plan: DataFrame) -
     ``plan`` has one row per row of ``docs``: its ``copies``, and the columns that ``identity``
     derives from a document. Rows that are equal in those, nulls included, cannot be told apart;
     if their number is to change, one of them supplies all the copies. Only the changes are joined,
-    so the texts are shuffled once at most.
+    so the texts are shuffled once at most, and not sorted.
     """
     key, change, copy = (spare_name(docs, name) for name in ("_identity", "_change", "_copy"))
     counts = F.struct(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
@@ -67,7 +93,7 @@ def repeat_rows(docs: DataFrame, identity: dict[str, Column], plan: DataFrame) -
     changes = Stage(totals.where(rows != copies), ambiguous=F.bool_or(ambiguous))
 
     own = F.struct(*[value.alias(name) for name, value in identity.items()])
-    joined = docs.withColumn(key, own).join(changes.rows, key, "left")
+    joined = join_texts(docs.withColumn(key, own), changes, key, rows, "left")
     chosen = joined.where(~ambiguous)
     if changes.measures["ambiguous"]:
         by_content = F.xxhash64(F.to_json(F.struct("*")))

@@ -16,7 +16,7 @@ SYLLABLES = {
 # Names that the operators use for results or along the way, and some that are awkward to quote.
 CLASHING_NAMES = """score Lang_Pred shard slot fingerprint copies row rows id label draw size
     digest text_hash token_ids n_tokens rank_no a.b `c` _fields _piece _number _identity _change
-    _copy _salt _prediction _metadata""".split()
+    _copy _salt _lane _prediction _metadata""".split()
 
 
 def prose(seed, words=120, lang="north"):
