@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.columns import text_hash, text_or_empty
 from footfall.llm.digest_index import DigestIndex
-from footfall.llm.groups import repeat_rows, spread_join
-from footfall.operators.skew import lookup
+from footfall.llm.groups import join_texts, repeat_rows, spread_join
 from footfall.sinks.scratch import Stage
 
 
@@ -80,14 +79,14 @@ def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty("text"), 256))
 
 
-def _locator(document: Column, hashed: Column) -> Column:
+def _locator(document: str, hashed: str) -> Column:
     """What a text is fetched by. As a struct, it also matches where the id is null."""
-    return F.struct(document.alias("id"), hashed.alias("text_hash"))
+    return F.struct(F.col(document).alias("id"), F.col(hashed).alias("text_hash"))
 
 
 def _located(docs: DataFrame) -> DataFrame:
-    locator = _locator(_id(), text_hash("text"))
-    return docs.select(locator.alias("locator"), text_or_empty("text").alias("text"))
+    rows = docs.select(_id(), text_hash("text"), text_or_empty("text")).toDF("id", "hash", "text")
+    return rows.select(_locator("id", "hash").alias("locator"), "text")
 
 
 def _elect(rows: DataFrame, key: str) -> DataFrame:
@@ -97,29 +96,31 @@ def _elect(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _check_bytes(claims: DataFrame, texts: DataFrame) -> DataFrame:
-    """Regroup, by their texts themselves, the repeats whose winner has other bytes or is gone."""
-    repeats = claims.where("NOT id <=> winner").withColumns(
-        {
-            "own": _locator(F.col("id"), F.col("text_hash")),
-            "original": _locator(F.col("winner"), F.col("text_hash")),
-        }
-    )
-    wanted = Stage(repeats.selectExpr("stack(2, own, original) AS locator").distinct())
-    fetched = Stage(lookup(texts, wanted.rows, ["locator"], "left_semi", wanted.bytes).distinct())
-    originals = fetched.rows.toDF("original", "expected")
-    pairs = spread_join(repeats, originals, "original", "row", "left")
-    pairs = pairs.join(fetched.rows.toDF("own", "text"), "own")
-    refuted = Stage(pairs.where("NOT text <=> expected").select(*claims.columns, "text"))
+    """Regroup, by their texts themselves, the repeats whose winner has other bytes or is gone.
+
+    The repeats and their winners are fetched and grouped by their bytes, so copies merge in the
+    task that reads them. A group that its winner did not fall into is refuted.
+    """
+    repeats = claims.where("NOT id <=> winner").withColumn("locator", _locator("id", "text_hash"))
+    both = F.explode(F.array("locator", _locator("winner", "text_hash"))).alias("locator")
+    wanted = Stage(repeats.select(both, "winner").groupBy("locator", "winner").count())
+    fetched = join_texts(texts, wanted, "locator", F.col("count"), "inner")
+    fetched = fetched.withColumn("original", _locator("winner", "locator.text_hash"))
+    has_winner = F.bool_or(F.col("locator") == F.col("original")).alias("has_winner")
+    strays = Stage(fetched.groupBy("original", "text").agg(has_winner).where("NOT has_winner"))
+    if strays.size:
+        misled = fetched.join(strays.rows, ["original", "text"], "left_semi")
+        misled = misled.select("locator", "text").distinct()
+        refuted = Stage(repeats.join(misled, "locator").select(*claims.columns, "text")).rows
+        confirmed = claims.join(refuted, "row", "left_anti")
+        claims = confirmed.unionByName(_elect(refuted, "text").drop("text"))
     wanted.discard()
-    fetched.discard()
-    if not refuted.size:
-        return claims
-    confirmed = claims.join(refuted.rows, "row", "left_anti")
-    return confirmed.unionByName(_elect(refuted.rows, "text").drop("text"))
+    strays.discard()
+    return claims
 
 
 def _verdicts(claims: DataFrame) -> DataFrame:
-    grouped = claims.withColumn("group", _locator(F.col("winner"), F.col("text_hash")))
+    grouped = claims.withColumn("group", _locator("winner", "text_hash"))
     staying = F.min(F.when(F.expr("id <=> winner"), F.col("row"))).alias("staying")
     groups = grouped.groupBy("group").agg(F.count("*").alias("group_size"), staying)
     contested = groups.where("group_size > 1 OR staying IS NULL")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import exact_dedup
+from footfall.llm import exact_dedup, groups
 from footfall.llm.digest_index import DigestIndex
 from footfall.llm.exact_dedup import History, drop_copies, find_copies
 from footfall.llm.perfect_hash import PerfectHash
@@ -75,6 +75,7 @@ def test_a_saved_history_removes_repeats_unless_its_text_is_gone(spark, tmp_path
 def test_colliding_digests_lose_no_text_and_nothing_needs_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda: F.expr("unhex(sha2(right(text, 1), 256))"))
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(groups, "HASH_TABLE_BYTES", 10_000)
     assert_rows(find_copies(documents(spark, SKEWED)).select(*VERDICT), verdicts_by_hand(SKEWED))
 
 
