@@ -14,10 +14,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import spare_name, with_fields
+from footfall.llm.model_files import load_arrays, save_arrays
 from footfall.llm.sampling import Sample, SampleBounds, draw_sample, text_summary
 from footfall.llm.workers import map_texts, ship_library
 
@@ -95,6 +96,17 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that later loads need no labels."""
+        save_arrays(spark, path, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a model that was saved."""
+        arrays = load_arrays(spark, path)
+        languages, temperature = arrays.pop("languages"), arrays.pop("temperature")
+        return cls(tuple(languages.tolist()), temperature=float(temperature), **arrays)
+
     def logits(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The evidence for each language, before calibration."""
         return (values @ self.weights.take(self.rows.take(features), axis=0)).astype(np.float64)
@@ -231,7 +243,8 @@ def identify_languages(
 
     Both depend on the whole text and nothing else, so repeated rows get the same answer. A null
     or empty text, a text without a letter, and any text under a model that knows no language is
-    ``und`` with score 0. Nothing is shuffled.
+    ``und`` with score 0. A tie goes to the first language by name, and no rows give no rows.
+    Nothing is shuffled.
     """
     return with_fields(docs, map_texts(docs.sparkSession, model.predict, text_column, _PREDICTION))
 

@@ -11,23 +11,24 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.model_files import load_arrays, save_arrays
 from footfall.llm.sampling import Sample, SampleBounds, draw_sample, text_summary
 from footfall.llm.workers import map_texts
 
-CHUNK = 128
-STRIDE = 120
+CHUNK = 256
+STRIDE = 248
 WIDTH = 4
 EMBEDDING = 8
 FILTERS = 32
 HIDDEN = 16
 PADDING = 256
-CHUNKS_AT_ONCE = 32
+CHUNKS_AT_ONCE = 16
 
 TEXTS_PER_STEP = 32
-CHUNKS_PER_TEXT = 4
+CHUNKS_PER_TEXT = 2
 LEARNING_RATE = 0.01
 WEIGHT_DECAY = 0.1
 
@@ -58,6 +59,15 @@ class ByteNetwork(NamedTuple):
             output_bias=normal(0, 1),
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights to a new file, so that later loads are scored alike."""
+        save_arrays(spark, path, self._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ByteNetwork:
+        """Read a network that was saved."""
+        return cls(**load_arrays(spark, path))
+
     def probability(self, text: str) -> float:
         """How likely a whole text is to be good."""
         symbols = _symbols(text)
@@ -177,7 +187,8 @@ def score_quality(docs: DataFrame, network: ByteNetwork, text_column: str = "tex
     """Add ``score``, from 0 to 1, in place of any column of that name. Nothing is shuffled.
 
     A score depends on the text alone, so repeated rows score alike. Null is scored as the empty
-    text, which is one chunk of padding. A long text is scored whole, a few chunks at a time.
+    text, which is one chunk of padding. A long text is scored whole, a few chunks at a time. No
+    rows give no rows.
     """
     score = map_texts(docs.sparkSession, network.probability, text_column, "double")
     return docs.withColumn("score", score)
