@@ -7,6 +7,7 @@ every column unchanged, whatever it is called, and an empty input gives an empty
 from __future__ import annotations
 
 import argparse
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +77,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """:func:`run`, but every stage's table stays in ``work_dir``, under the stage's name.
+
+    A table appears whole or not at all, so a run that was cut short goes on from the first stage
+    that has none. A folder that was begun with other input files is refused.
+    """
+    docs, work = queries.read_corpus_table(spark, sf_dir), Location(spark, work_dir)
+    files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+    claim = work / "_input.json"
+    claim.publish_json(files)
+    if claim.read_json() != files:
+        raise ValueError(f"{work_dir} holds the stages of other input than {sf_dir}")
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
+        folder = work / name
+        if not folder.exists():
+            with passing_stages():
+                folder.publish(stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.schema(docs.schema).parquet(folder.path)
+    return last(spark, docs, sf_dir)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    parser.add_argument("--work", help="a folder that keeps finished stages for a later attempt")
     arguments = parser.parse_args(argv)
-    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    spark = build_session("corpus-pipeline")
+    if arguments.work:
+        tokens = run_resumably(spark, arguments.data, arguments.work)
+    else:
+        tokens = run(spark, arguments.data)
+    tokens.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
