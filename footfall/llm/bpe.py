@@ -130,7 +130,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
 
     No tokens are added, and none are cut off however long a text or a word is. The string of a
     special token becomes that token. Null and empty texts give no ids, and repeated rows are each
-    encoded. Nothing is shuffled.
+    encoded. Of equal ranks the leftmost merges first. No rows give no rows; nothing is shuffled.
     """
     encoder = Encoder(Vocabulary(tokenizer_path))
     ids = map_texts(docs.sparkSession, encoder, text_column, "array<int>")

@@ -91,7 +91,8 @@ def with_fingerprint(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add each whole text's ``fingerprint``, in place of any column of that name.
 
     A null or empty text, or one of line breaks alone, has the zero vector. Equal texts, and so
-    repeated rows, have equal fingerprints. Nothing is shuffled.
+    repeated rows, have equal fingerprints, of one width however long the texts are. No rows give
+    no rows, and nothing is shuffled.
     """
     return docs.withColumn("fingerprint", multiset_hash(paragraphs(text_column)))
 

@@ -130,6 +130,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     Character references are decoded, and white space within a block becomes one space. A null or
     empty page, or one with nothing but furniture, gives the empty text. A page that is cut off
     gives what it has. Of two equally weighty candidates the first wins, and repeated rows give the
-    same text. Nothing is shuffled.
+    same text. A page is read in linear time however long it is. No rows give no rows, and nothing
+    is shuffled.
     """
     return pages.withColumn("text", map_texts(pages.sparkSession, main_text, html_column, "string"))

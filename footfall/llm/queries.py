@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.llm.bpe import round_trip
 from footfall.llm.columns import fold, text_or_empty
 from footfall.llm.exact_dedup import find_copies
+from footfall.llm.fingerprints import to_hex, with_fingerprint
 from footfall.llm.language import LanguageModel, fit_languages, identify_languages
 from footfall.llm.main_text import extract_main_text
 from footfall.llm.mixing import Recipe, plan_mix
@@ -70,6 +71,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which is the same for any order of its paragraphs."""
+    docs = with_fingerprint(read_corpus_table(spark, data_dir))
+    return docs.select("doc_id", to_hex(F.col("fingerprint")).alias("fingerprint"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and how much of its text fits into 1,024 of them."""
     path = tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)

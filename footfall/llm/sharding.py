@@ -103,7 +103,7 @@ def shard_table(spark: SparkSession, path: str, shards: int, seed: int = 0) -> D
     position alone, so the same files and seed give the same result on any cluster and after any
     retry, and content plays no part: nulls, empty or long texts and repeated rows each get a slot
     of their own. With fewer rows than shards, the last shards are empty. Columns named ``shard``
-    or ``slot`` are replaced. One row count per file is collected.
+    or ``slot`` are replaced, and no rows give no rows. One row count per file is collected.
     """
     if shards < 1 or seed < 0:
         raise ValueError(f"need at least one shard and a seed of 0 or more, got {shards}, {seed}")

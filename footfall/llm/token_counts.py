@@ -170,7 +170,7 @@ def count_tokens(
     They are read off each whole text's table in the task that fills it, and replace any columns of
     those names. No tokens are added, and the string of a special token counts as one. Null and
     empty texts have no tokens, and repeated rows are each counted. The time is linear in a text's
-    length, even if it is a single word. Nothing is shuffled.
+    length, even if it is a single word. No rows give no rows, and nothing is shuffled.
     """
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
