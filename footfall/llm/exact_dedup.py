@@ -124,7 +124,7 @@ def _verdicts(claims: DataFrame) -> DataFrame:
     staying = F.min(F.when(F.expr("id <=> winner"), F.col("row"))).alias("staying")
     groups = grouped.groupBy("group").agg(F.count("*").alias("group_size"), staying)
     contested = groups.where("group_size > 1 OR staying IS NULL")
-    return spread_join(grouped, contested, "group", "row", "left").select(
+    return spread_join(grouped, contested, "group", "row").select(
         F.col("id").alias("doc_id"),
         F.col("winner").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -15,18 +15,17 @@ from footfall.sinks.scratch import Stage
 HASH_TABLE_BYTES = 32 << 20
 
 
-def spread_join(
-    rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows to a table with one row per key, spreading each key's rows over all tasks.
+def spread_join(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Left-join rows to a table with one row per key, spreading each key's rows over all tasks.
 
     A row of the table is copied only for the salts that its key's rows really have, so a rare key
-    costs one copy and a hot key one per partition. ``how`` is ``inner`` or ``left``.
+    costs one copy and a hot key one per partition. An inner join would let Spark broadcast the
+    rows, and all those of a key would then come out of the one task that made its copies.
     """
     salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
 def join_texts(docs: DataFrame, table: Stage, key: str, matches: Column, how: str) -> DataFrame:

@@ -34,3 +34,15 @@ def test_a_large_table_is_joined_without_a_sort_or_a_crowded_task(spark, monkeyp
     placed = tuples(joined.select("count", F.spark_partition_id()))
     assert Counter(count for count, _ in placed) == {2000: 2000, 1: 1999, None: 1}
     assert max(Counter(task for _, task in placed).values()) < 1000
+
+
+def test_a_hot_group_stays_spread_when_its_rows_are_few_enough_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(0, 4000, 1, 8).selectExpr("id", "if(id % 2 = 0, -1, id) AS key")
+    joined = groups.spread_join(rows, rows.where("key != 1").groupBy("key").count(), "key", "id")
+
+    placed = tuples(joined.select("count", F.spark_partition_id()))
+    assert max(Counter(task for _, task in placed).values()) < 1500
+    assert Counter(count for count, _ in placed) == {2000: 2000, 1: 1999, None: 1}
