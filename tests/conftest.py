@@ -70,6 +70,13 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.shuffle.partitions": "4",
+            # On a local disk, the default manager starts several processes for each rename.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
+            # With one class loader for all sessions, a restarted stream finds its code compiled.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
