@@ -2,6 +2,7 @@
 
 Each runs to its fixed point, and writes its intermediate results to the shared folder. A table of
 nodes is broadcast only if its measured size allows; otherwise the edges of hubs are salted.
+PageRank's scores are never broadcast, as all of them change with every step.
 """
 
 from __future__ import annotations
@@ -170,8 +171,7 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and less than 1, got {damping}")
-    # Edges are stored by target, so each task adds up most of a node's inflow before the shuffle.
-    moves = Stage(edges.repartitionByRange("dst", "src"))
+    moves = Stage(edges)
     by_source = SkewJoin(moves.rows, ["src"])
     out_weights = nodes.toDF("node").withColumn("out_weight", F.lit(0))
     out_weights = out_weights.union(moves.rows.select("src", "weight"))
@@ -192,7 +192,9 @@ def page_rank(
             shares = scores.select(
                 F.col("node").alias("src"), F.try_divide("score", "out_weight").alias("share")
             )
-            flows = by_source.join(moves.rows, shares, table_bytes=ranks.bytes).select(
+            # Without the hint Spark would collect and broadcast any shares that look small, step
+            # after step. A hash join also spares each step a sort of the edges.
+            flows = by_source.join(moves.rows, shares.hint("shuffle_hash")).select(
                 F.col("dst").alias("node"),
                 (F.col("share") * F.col("weight") * damping).alias("score"),
             )

@@ -11,7 +11,8 @@ from footfall.operators import graphs, skew
 from footfall.operators.companions import top_companions
 from footfall.plans import common_sql, journeys_sql
 from footfall.plans.networks import item_browse_rank
-from tests.helpers import assert_rows, run_sql, tuples
+from footfall.sinks.scratch import Stage
+from tests.helpers import assert_rows, plan_of, run_sql, tuples
 
 
 @pytest.fixture(params=["broadcast", "salted"])
@@ -93,6 +94,25 @@ def test_page_rank_with_a_hub_dead_ends_and_a_closed_loop(spark, joins):
     assert scores == pytest.approx(stationary_scores(range(95), edges, damping=0.3), rel=1e-6)
 
 
+@pytest.mark.parametrize("leaves, is_salted", [(5, False), (200, True)])
+def test_page_rank_never_broadcasts_its_scores(spark, monkeypatch, leaves, is_salted):
+    plans = []
+
+    def recorded(rows, **measures):
+        rows.collect()  # Spark settles on a kind of join only while the plan runs.
+        plans.append(plan_of(rows))
+        return Stage(rows, **measures)
+
+    monkeypatch.setattr(graphs, "Stage", recorded)
+    edges = [(1, 0, 2), *[(0, leaf, leaf) for leaf in range(1, leaves)]]
+    weighted = spark.createDataFrame(edges, "src bigint, dst bigint, weight bigint")
+    scores = dict(tuples(graphs.page_rank(spark.range(leaves), weighted, damping=0.3)))
+    assert scores == pytest.approx(stationary_scores(range(leaves), edges, damping=0.3), rel=1e-6)
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+    assert any("_salt" in plan for plan in plans) == is_salted
+
+
 @pytest.mark.parametrize("shop", ["small", "odd", "empty"])
 def test_item_browse_rank_is_the_stationary_distribution(spark, shops, shop):
     data_dir = shops[shop]
