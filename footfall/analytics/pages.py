Shuffle each span about once in hot_pages_revised_windows

Symptom: hot_pages_revised_windows shuffled 157 MB for a 13 MB access log of 700,000 rows.
Evidence: Every request was copied for both editions and each copy cut into three blocks before the shuffle to the ranking lanes, which alone moved 3,274,341 rows and 75 MB.
Fix: Both editions share one span with a second weight until they are ranked, and window_ranking cuts spans into blocks after its shuffle, for the other rankings too. Nothing is broadcast.
Effect: at 1 GB of input CPU 503 -> 450 s, shuffle 1.82 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 303 -> 114 MB; at 6 GB of input CPU 1255 -> 834 s, shuffle 5.71 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 479 -> 418 s, shuffle 1.72 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 303 -> 114 MB.

@@ -27,6 +27,7 @@ TOP_PAGES = 3
 
 # The editions of a window's counts: as first published, and with all accepted late requests.
 FIRST, FINAL = "first", "final"
+EDITION_WEIGHTS = {FIRST: "on_time", FINAL: "weight"}
 
 
 def requests(access_log: DataFrame) -> DataFrame:
@@ -55,12 +56,16 @@ def page_reports(ranking: DataFrame, groups: Sequence[str] = (), zone: str = "UT
 
 
 def edition_spans(stamped: DataFrame, window: SlidingWindow, patience: Patience) -> DataFrame:
-    """The spans of requests with a ``clock``, for both values of ``edition``."""
-    editions = F.create_map(
-        F.lit(FIRST), patience.first_on_time(window), F.lit(FINAL), patience.first_accepted(window)
-    )
-    counted = stamped.select("url", "ts", F.explode(editions).alias("edition", "start"))
-    return row_spans(counted, ["edition", "url"], window, first=F.col("start"))
+    """The spans of requests with a ``clock``, and how much of their ``weight`` came ``on_time``.
+
+    Both editions share a request's span. Only a late one has another, for the windows it revises.
+    """
+    late = F.col("is_late")
+    first = F.when(late, patience.first_accepted(window)).otherwise(patience.first_on_time(window))
+    last = F.when(late, patience.last_closed(window)).otherwise(window.last())
+    counted = stamped.withColumn("is_late", F.explode(F.lit([False, True])))
+    spans = row_spans(counted, ["url", "is_late"], window, first, last)
+    return spans.withColumn("on_time", F.when(late, 0).otherwise(F.col("weight"))).drop("is_late")
 
 
 def audit_lateness(
@@ -173,7 +178,7 @@ def revised_places(
 ) -> DataFrame:
     """The places of a ranking at which late requests replaced the URL first published."""
     spans = edition_spans(with_clock(requests(access_log)), window, patience)
-    rankings = window_ranking(spans, "url", window, "requests", top, groups=["edition"])
+    rankings = window_ranking(spans, "url", window, "requests", top, editions=EDITION_WEIGHTS)
     places = rankings.groupBy("window_end", "rank_no").agg(
         *[
             F.max(F.when(F.col("edition") == edition, F.col(name))).alias(f"{edition}_{name}")

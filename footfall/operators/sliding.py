@@ -8,7 +8,7 @@ shuffled volume is the same whether a row lies in 12 windows or in 720.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -21,6 +21,8 @@ from footfall.session import shuffle_partitions
 
 MAX_LANES = 1_024
 MAX_COUNT_COLUMNS = 12
+# A span is two blocks long, so one in eight crosses the border of a stretch and is shuffled twice.
+BLOCKS_PER_STRETCH = 16
 
 
 @dataclass(frozen=True)
@@ -163,29 +165,36 @@ def window_ranking(
     count: str,
     top: int,
     groups: Sequence[str] = (),
+    editions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The ``top`` keys of every window and group, by count descending and then by key.
 
     Keys compete first in hash lanes of a block of windows, where the long tail drops out before
     it is expanded to single windows. A key drops out only if it cannot rank, so the result is
     exact. The lanes also spread a crowded period over the cluster.
+
+    With ``editions``, the same spans give one ranking per ``edition``. Each name maps to the column
+    that it counts, which is ``weight`` or a part of it.
     """
     length = max(1, window.overlap // 2)
-    lanes = min(max(1, shuffle_partitions(spans.sparkSession) // 2), MAX_LANES)
-    lane = F.col("block") * lanes + F.pmod(F.xxhash64(key), F.lit(lanes))
-    rivals = ["lane", *groups]
-    pieces = _spread(split_spans(spans, length).withColumn("lane", lane), rivals)
-    by_key = pieces.groupBy(key, *rivals, "block")
+    rivals = ["block", "lane", *groups]
+    pieces = split_spans(_deal_to_lanes(spans, [key, *groups], length), length)
+    by_key = pieces.groupBy(key, *rivals)
 
-    if length <= MAX_COUNT_COLUMNS:
+    if length <= MAX_COUNT_COLUMNS and not editions:
         contenders = _contenders(_count_each_window(by_key, length), rivals, key, top)
         number = F.col("block") * length + F.col("offset")
         counts = contenders.select("*", F.posexplode("counts").alias("offset", count))
         counts = counts.where(F.col(count) > 0).withColumn("window_end", window.end(number))
     else:
-        contenders = _contenders(_list_pieces(by_key, length), rivals, key, top)
-        counts = _sweep(contenders.select("*", F.inline("pieces")), [key, *rivals], window, count)
-
+        parts = sorted(set(editions.values()) - {"weight"}) if editions else []
+        contenders = _contenders(_list_pieces(by_key, length, parts), rivals, key, top)
+        listed = contenders.select("*", F.inline("pieces"))
+        counts = _sweep(listed, [key, *rivals], window, count, parts=parts)
+
+    if editions:
+        counts = _edition_counts(counts, key, count, top, groups, editions)
+        groups = [*groups, "edition"]
     ranked = first_rows(counts, ["window_end", *groups], [F.desc(count), key], top)
     return ranked.select("window_end", *groups, "rank_no", key, count)
 
@@ -204,6 +213,19 @@ def _spread(pieces: DataFrame, partition: Sequence[str]) -> DataFrame:
     return pieces.repartition(shuffle_partitions(pieces.sparkSession), *partition)
 
 
+def _deal_to_lanes(spans: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """Shuffle spans to a ``lane`` per key and stretch of blocks, before they are cut into blocks.
+
+    The lanes of a stretch go to different tasks, and a hot key changes lane with every stretch.
+    """
+    partitions = shuffle_partitions(spans.sparkSession)
+    lanes = min(max(1, partitions // 2), MAX_LANES)
+    cut = split_spans(spans, length * BLOCKS_PER_STRETCH).withColumnRenamed("block", "stretch")
+    lane = F.col("stretch") * lanes + F.pmod(F.xxhash64(*keys, "stretch"), F.lit(lanes))
+    dealt = cut.withColumn("lane", F.pmod(lane, F.lit(partitions)).cast("int"))
+    return dealt.drop("stretch").repartitionById(partitions, "lane")
+
+
 def _count_each_window(by_key: GroupedData, length: int) -> DataFrame:
     """A key's ``counts`` in the windows of a short block, with the least and the greatest."""
     sums = [
@@ -214,16 +236,18 @@ def _count_each_window(by_key: GroupedData, length: int) -> DataFrame:
     return by_key.agg(F.array(*sums).alias("counts")).withColumns(bounds)
 
 
-def _list_pieces(by_key: GroupedData, length: int) -> DataFrame:
+def _list_pieces(by_key: GroupedData, length: int, parts: Sequence[str]) -> DataFrame:
     """A key's ``pieces`` in a long block, with bounds on its count in any of the block's windows.
 
-    The list is bounded by the window's shape, as it has one piece per span and not per row.
+    The list is bounded by the window's shape, as it has one piece per span and not per row. The
+    bounds also hold for each of the ``parts`` of the weight.
     """
     covers_block = F.col("last") - F.col("first") == length - 1
+    least = F.least("weight", *parts) if parts else F.col("weight")
     return by_key.agg(
-        F.sum(F.when(covers_block, F.col("weight")).otherwise(0)).alias("at_least"),
+        F.sum(F.when(covers_block, least).otherwise(0)).alias("at_least"),
         F.sum("weight").alias("at_most"),
-        F.collect_list(F.struct("first", "last", "weight")).alias("pieces"),
+        F.collect_list(F.struct("first", "last", "weight", *parts)).alias("pieces"),
     )
 
 
@@ -239,18 +263,46 @@ def _contenders(bounds: DataFrame, rivals: Sequence[str], key: str, top: int) ->
     return barred.where(F.col("bar").isNull() | (standing("at_most") <= F.col("bar")))
 
 
+def _edition_counts(
+    counts: DataFrame,
+    key: str,
+    count: str,
+    top: int,
+    groups: Sequence[str],
+    editions: Mapping[str, str],
+) -> DataFrame:
+    """The count per ``edition`` of the keys that may lead their lane in it.
+
+    Where all editions agree on a count, one row without an edition is sorted and shuffled for them.
+    A window's editions end up in the same task.
+    """
+    contest, edition = ["window_end", *groups], F.col("edition")
+    names, values = F.lit(list(editions)), F.array(*editions.values())
+    disagree = F.array_min(values) < F.array_max(values)
+    entries = (
+        counts.withColumn("edition", F.explode_outer(F.when(disagree, names)))
+        .withColumn(count, F.coalesce(F.map_from_arrays(names, values)[edition], values[0]))
+        .where(F.col(count) > 0)
+    )
+    leaders = first_rows(entries, [*contest, "lane", "edition"], [F.desc(count), key], top)
+    stands_for = F.when(edition.isNull(), names).otherwise(F.array(edition))
+    return _spread(leaders, contest).withColumn("edition", F.explode(stands_for))
+
+
 def _sweep(
     pieces: DataFrame,
     partition: Sequence[str],
     window: SlidingWindow,
     count: str,
     wanted: str = "weight",
+    parts: Sequence[str] = (),
 ) -> DataFrame:
     """Sum the edges of each partition's pieces, and repeat every level until the next edge.
 
-    A window is reported if the pieces that cover it have a positive sum of ``wanted``.
+    A window is reported if the pieces that cover it have a positive sum of ``wanted``. Any
+    ``parts`` of the weight are summed beside it.
     """
-    summed = sorted({"weight", wanted})
+    summed = sorted({"weight", wanted, *parts})
     edges = F.array(
         F.struct(F.col("first").alias("at"), *summed),
         F.struct((F.col("last") + 1).alias("at"), *[(-F.col(name)).alias(name) for name in summed]),

@@ -8,7 +8,7 @@ from footfall.operators.sliding import SlidingWindow
 from footfall.plans.ads import ad_clicks_tagged
 from footfall.plans.journeys import page_visits_job
 from tests.awkward_shop import as_table, write_tables
-from tests.helpers import assert_rows, at, frame, tuples
+from tests.helpers import assert_rows, at, epoch, frame, tuples
 
 TICK = 1e-6
 MIDNIGHT = 43_200
@@ -83,6 +83,17 @@ def test_only_accepted_late_requests_replace_a_page(spark):
     assert_rows(pages.revised_places(log, HOURLY), [(at(3600), *row) for row in expected])
 
 
+def test_revised_places_skip_nulls_and_count_repeats_on_both_sides_of_the_epoch(spark):
+    zero = -epoch(0)
+    ignored = [(None, at(zero + 900)), ("/b", None)]
+    rows = [*ignored, ("/z", at(zero + 6)), *[("", at(zero - 10))] * 2, ("/a", at(zero - 1))]
+    log = frame(spark, "access_log", [(n, None, "GET", *row, at(0)) for n, row in enumerate(rows)])
+    first = [(at(zero + end), 1, None, None, "", 2) for end in (-5, 0, 5)]
+    second = [(at(zero + end), 2, None, None, "/a", 1) for end in (0, 5)]
+    assert_rows(pages.revised_places(log), first + second)
+    assert_rows(pages.revised_places(log.where("seq < 2")), [])
+
+
 def test_a_visitor_is_lost_from_half_a_second_after_the_hour(spark):
     rows = [(9, "buy", 3600.5 - TICK), (1, "pv", 0), (9, "buy", 3600.5), (1, "pv", 1), (2, "pv", 2)]
     log = actions(spark, *[(user, 5, kind, time) for user, kind, time in rows])

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.analytics import items, pages
+from footfall.operators.lateness import with_clock
 from footfall.operators.sliding import (
     SlidingWindow,
     block_counts,
@@ -56,6 +57,21 @@ def test_counts_and_rankings(events, size, slide):
     assert_rows(window_ranking(spans, "key", window, "n", 4), tuples(leaders))
 
 
+@pytest.mark.parametrize(("size", "slide"), SHAPES)
+def test_each_edition_ranks_as_it_would_alone(events, size, slide):
+    window, in_part = sliding(size, slide), (F.col("key") + F.col("member")) % 3 == 0
+    spans = row_spans(events, ["key", "member"], window)
+    spans = spans.withColumn("part", F.when(in_part, F.col("weight")).otherwise(0))
+    ranking = window_ranking(spans, "key", window, "n", 4, editions={"a": "part", "b": "weight"})
+
+    rank = F.row_number().over(Window.partitionBy("end").orderBy(F.desc("n"), "key")).alias("rank")
+    some, every = (
+        by_spark(rows, size, slide, F.count("*")).select("end", F.lit(edition), rank, "key", "n")
+        for edition, rows in (("a", events.where(in_part)), ("b", events))
+    )
+    assert_rows(ranking, tuples(some.union(every).where("rank <= 4")))
+
+
 @pytest.mark.parametrize(("size", "slide"), SHAPES)
 def test_distinct_counts(events, size, slide):
     window = sliding(size, slide)
@@ -95,6 +111,14 @@ def test_the_item_ranking_reads_three_columns_and_shuffles_three_times(spark, sm
     assert plan.count("Exchange") == 3
 
 
+def test_both_editions_of_the_page_ranking_share_their_spans_and_four_shuffles(spark):
+    rows = [(seq, None, "GET", f"/{seq}", at(seq), at(seq)) for seq in range(20)]
+    log = frame(spark, "access_log", rows)
+    stamped = with_clock(pages.requests(log))
+    assert pages.edition_spans(stamped, pages.PAGE_WINDOW, pages.PAGE_PATIENCE).count() == 20
+    assert plan_of(pages.revised_places(log)).count("Exchange") == 4
+
+
 def viewed(spark, item_ids):
     rows = [(seq, 1, item, 1, "pv", at(0), at(0)) for seq, item in enumerate(item_ids)]
     return frame(spark, "user_behavior", rows)
