Keep counters in ad_daily_billing_job only for days that span batches

Symptom: ad_daily_billing_job read 3,019,807 rows for a click log of 1,000,000.
Evidence: All 994,010 dated clicks were scanned a second time to fill the state store and counted again to subtract them from it, also for days that begin and end in the same batch.
Fix: Clicks of such a whole day are marked, and both the counters' Parquet scan and the recount skip them. Days open at either end of a batch keep their counters, so backfills and catch-ups gain and a batch within one day does not.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 711 -> 634 s, shuffle 0.97 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 5.79 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2204 -> 1602 s, shuffle 5.76 -> 4.67 GB, spill 1.42 -> 1.65 GB, read 38.06 -> 34.06 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 794 -> 562 s, shuffle 0.98 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 5.69 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics import ads
@@ -22,15 +22,19 @@ from footfall.streaming.intake import LineIntake
 from footfall.streaming.job import Batch, StreamJob
 
 
-def tag_within_cap(mixed: DataFrame, group: Sequence[str], cap: int) -> DataFrame:
+def tag_within_cap(
+    mixed: DataFrame, group: Sequence[str], cap: int, counted: Column | None = None
+) -> DataFrame:
     """The clicks of a batch that pass or warn, with their ``status``. The others are left out.
 
     The clicks come mixed with each group's new ``total``. A flood is cut to the clicks that can
-    matter before it is shuffled.
+    matter before it is shuffled. If only some groups can have earlier clicks, ``counted`` picks
+    their rows, and the others need no total.
     """
     is_click = F.col("total").isNull()
     firsts = first_rows(mixed.where(is_click).drop("total"), group, ["seq"], cap + 1, "click_no")
-    earlier = mixed.groupBy(*group).agg((F.max("total") - F.count_if(is_click)).alias("earlier"))
+    groups = (mixed if counted is None else mixed.where(counted)).groupBy(*group)
+    earlier = groups.agg((F.max("total") - F.count_if(is_click)).alias("earlier"))
     numbered = firsts.join(earlier.where("earlier > 0"), list(group), "left")
     status = ads.cap_status(F.col("click_no") + F.zeroifnull("earlier"), cap)
     return numbered.withColumn("status", status).where(F.col("status") != ads.DROP)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics import ads
 from footfall.analytics.events import having
-from footfall.functions.times import DAY, period_start, utc_day
+from footfall.functions.times import DAY, micros, period_start, utc_day
 from footfall.operators.lateness import with_clock
 from footfall.sinks.tables import BatchTable, KeyedTable
 from footfall.sources.feeds import FileFeed
@@ -18,17 +18,32 @@ from footfall.streaming.ads import tag_within_cap
 from footfall.streaming.job import Batch, StreamJob
 from footfall.streaming.spool import Spool
 
-_DATED = f"{SCHEMAS['ad_click_log']}, midnight timestamp"
+_DATED = f"{SCHEMAS['ad_click_log']}, midnight timestamp, whole_day boolean"
 _GROUP = ("user_id", "ad_id", "midnight")
 _SUMS = ("passed", "blocked", "warned_users")
 
 
+def _is_whole_day(batch: Batch) -> Column:
+    """Whether the day from ``midnight`` both begins and ends within a batch."""
+    start = F.unix_micros("midnight")
+    is_over = start + micros(DAY) <= batch.clock
+    return is_over if batch.clock_before is None else is_over & (start > batch.clock_before)
+
+
+def _needs_counter() -> Column:
+    """Whether other batches may have clicks of a row's day."""
+    return ~F.col("whole_day").eqNullSafe(True)
+
+
 @dataclass(kw_only=True)
 class DatedClickCapJob(StreamJob):
     """Caps clicks that come with the ``midnight`` at which their billing day began.
 
     Those days never run back. So Spark's watermark frees a day's counters as soon as the next day
     has begun, and yet no click can be behind it.
+
+    A stored counter only carries a count from batch to batch. The clicks of a ``whole_day`` are all
+    in one batch and are counted there, so the scan that feeds the state store skips them.
     """
 
     cap: int
@@ -43,14 +58,15 @@ class DatedClickCapJob(StreamJob):
 
     def stream(self) -> DataFrame:
         clicks = self.feed.stream(self.spark, _DATED)
-        groups = clicks.withWatermark("midnight", "1 second").groupBy(*_GROUP)
+        counted = clicks.where(_needs_counter())
+        groups = counted.withWatermark("midnight", "1 second").groupBy(*_GROUP)
         return clicks.unionByName(groups.agg(F.count("*").alias("total")), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         if not batch.hold(rows).count():
             return
         rows = rows.withColumn("billing_day", utc_day("midnight"))
-        tagged = batch.hold(tag_within_cap(rows, _GROUP, self.cap))
+        tagged = batch.hold(tag_within_cap(rows, _GROUP, self.cap, _needs_counter()))
         passes, warns = F.col("status") == ads.PASS, F.col("status") == ads.WARN
         self.passed.write(tagged.where(passes), batch.id)
         message = F.lit(ads.CAP_WARNING.format(cap=self.cap))
@@ -104,7 +120,8 @@ class AdBillingJob(StreamJob):
         stamped = with_clock(rows, start=batch.clock_before, time="received_at")
         latest = F.timestamp_micros(F.greatest("clock", F.unix_micros("received_at")))
         dated = stamped.withColumn("midnight", period_start(latest, DAY))
-        self._dated.add(having(dated, "user_id", "ad_id"), batch, until=batch.clock - 1)
+        clicks = having(dated, "user_id", "ad_id").withColumn("whole_day", _is_whole_day(batch))
+        self._dated.add(clicks, batch, until=batch.clock - 1)
         self.billing.take_arrivals()
 
     def result(self) -> DataFrame:

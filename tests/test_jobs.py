@@ -281,6 +281,41 @@ def test_billing_days_never_reopen_and_their_counters_are_freed_across_restarts(
     assert spark.read.format("statestore").load(f"{billing.checkpoint}/stream").count() == 1
 
 
+def test_only_billing_days_that_span_batches_get_counters(spark, site):
+    def step(*clicks):
+        rows = [(seq, user, 31, None, None, None, at(time)) for seq, user, time in clicks]
+        return site.step(site.start(AdBillingJob, cap=2), as_table("ad_click_log", rows))
+
+    def counted_days():
+        batch_id = billing.totals.batch_ids()[-1]
+        reader = spark.read.format("statestore").option("batchId", batch_id)
+        return reader.load(f"{billing.checkpoint}/stream").select("key.midnight")
+
+    billing = site.start(AdBillingJob, cap=2).billing
+    days = one, two, three, four = [43_200 + 86_400 * day for day in range(4)]
+    step((0, 7, one), (1, 7, two), (2, 7, three - 1e-6))
+    assert_rows(counted_days(), [(at(two),)])
+    step((3, 7, two), (4, 7, three), (5, 7, one), (6, 7, three), (7, 7, three), (8, 7, four))
+    assert_rows(counted_days(), [(at(two),), (at(four),)])
+
+    sums = [(1, 0, 0), (2, 1, 1), (2, 2, 1), (2, 1, 1)]
+    expected = [(at(day).date(), 31, *row) for day, row in zip(days, sums)]
+    assert step((9, 7, four), (10, 7, four), (11, None, four + 86_400)) == expected
+    assert_rows(billing.warnings.read().select("seq"), [(3,), (6,), (10,)])
+
+
+@pytest.mark.parametrize("batch_limit", [None, 1], ids=["backfill", "live"])
+def test_billing_counts_repeats_and_undated_clicks_but_no_null_keys(site, batch_limit):
+    clicks = [(0, 7, 31, None), (1, None, 31, at(0)), (2, 7, None, at(0)), *[(3, 7, 31, at(1))] * 4]
+    rows = [(seq, user, ad, None, None, None, time) for seq, user, ad, time in clicks]
+    log = as_table("ad_click_log", rows)
+    site.deliver(log.slice(0, 0), log)
+    job = site.start(AdBillingJob, FileFeed(site.inbox, batch_limit=batch_limit), cap=2)
+    assert_rows(job.finish(), [(None, 31, 1, 0, 0), (at(0).date(), 31, 2, 2, 1)])
+    assert_rows(job.billing.passed.read().select("seq"), [(0,), (3,), (3,)])
+    assert_rows(job.billing.warnings.read().select("seq"), [(3,)])
+
+
 def logins(history, start=0):
     kinds = {"F": "fail", "S": "success"}
     return [f"7,192.0.2.1,{kinds[kind]},{epoch(start + n)}" for n, kind in enumerate(history)]
