Read and count the views once in stream_sliding_visitors

Symptom: stream_sliding_visitors read 6,201,891 rows for a behaviour log of 2,600,000.
Evidence: The views were scanned once for the state store and again for the batch, cached, counted a second time and joined to the first counts, although the two are equal when one batch holds all input.
Fix: A backfill takes its own counts as the totals, so it needs no second scan, cache of the views, join or stored counts. A live job runs as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 516 -> 209 s, shuffle 0.74 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1739 -> 414 s, shuffle 4.41 -> 1.46 GB, spill 1.59 -> 0.00 GB, read 21.81 -> 0.71 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 445 -> 187 s, shuffle 0.71 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -160,6 +160,10 @@ class StreamJob(ABC):
             self._run_batch(no_rows(self.spark, self.stream().schema), last, is_last=True)
         return self.result()
 
+    def is_backfill(self) -> bool:
+        """Whether :meth:`finish` takes all input in one batch. A restart gets the same answer."""
+        return self._ending.exists() and self._ending.read_json()["backfill"]
+
     def _has_run(self) -> bool:
         return (self.state / "stream").exists()
 

@@ -153,6 +153,7 @@ class SlidingVisitorsJob(StreamJob):
 
     Spark's state store counts each user's views per window. A user is new to a window if all those
     views are in the batch, however late they are, and only the batch's own users are looked at.
+    A backfill has a single batch, whose own counts are the totals, so it reads and counts once.
     """
 
     window: timedelta = HOUR
@@ -165,14 +166,13 @@ class SlidingVisitorsJob(StreamJob):
 
     def stream(self) -> DataFrame:
         viewed = views(self.feed.stream(self.spark, SCHEMAS["user_behavior"]), "user_id", "ts")
+        if self.is_backfill():
+            return viewed.select("user_id", "ts")
         totals = block_counts(viewed, ["user_id"], self.windows)
         return viewed.select("user_id", "ts").unionByName(totals, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        is_view = F.col("ts").isNotNull()
-        totals = batch.hold(rows).where(~is_view).selectExpr("user_id", "block", "counts AS totals")
-        own = block_counts(rows.where(is_view), ["user_id"], self.windows)
-        both = own.join(totals, ["user_id", "block"])
+        both = self._counts_and_totals(rows, batch)
         counts = both.select("block", "totals", F.posexplode("counts").alias("offset", "views"))
         number = F.col("block") * self.windows.block_length + F.col("offset")
         gains = counts.where("views > 0").groupBy(self.windows.end(number).alias("window_end"))
@@ -183,6 +183,15 @@ class SlidingVisitorsJob(StreamJob):
         sums = [F.sum(name).alias(name) for name in ("visitors", "views")]
         self.counts.upsert(gains.union(so_far).groupBy("window_end").agg(*sums), batch.id)
 
+    def _counts_and_totals(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Per user and block of windows, the batch's ``counts`` and the ``totals`` so far."""
+        is_view = F.col("ts").isNotNull()
+        own = block_counts(rows.where(is_view), ["user_id"], self.windows)
+        if self.is_backfill():
+            return own.withColumn("totals", F.col("counts"))
+        totals = batch.hold(rows).where(~is_view).selectExpr("user_id", "block", "counts AS totals")
+        return own.join(totals, ["user_id", "block"])
+
     def result(self) -> DataFrame:
         return self.counts.read()
 

@@ -27,7 +27,12 @@ from footfall.streaming.rankings import (
     LivePageReportsJob,
 )
 from footfall.streaming.totals import RunningSumJob
-from footfall.streaming.traffic import ApproxVisitorsJob, BitmapVisitorsJob, UniqueVisitorsJob
+from footfall.streaming.traffic import (
+    ApproxVisitorsJob,
+    BitmapVisitorsJob,
+    SlidingVisitorsJob,
+    UniqueVisitorsJob,
+)
 from tests.awkward_shop import as_table
 from tests.helpers import Site, assert_rows, at, epoch, frame, tuples
 
@@ -316,6 +321,28 @@ def test_billing_counts_repeats_and_undated_clicks_but_no_null_keys(site, batch_
     assert_rows(job.billing.warnings.read().select("seq"), [(3,)])
 
 
+def test_a_backfill_of_sliding_visitors_scans_its_views_once(site):
+    site.deliver(as_table("user_behavior", [(0, 7, 4001, 12, "pv", at(0), at(0))]))
+    job = site.start(SlidingVisitorsJob, FileFeed(site.inbox))
+    assert_rows(job.finish(), [(at(300 * step), 1, 1) for step in range(1, 13)])
+    assert job.stream()._jdf.queryExecution().analyzed().collectLeaves().size() == 1
+
+
+@pytest.mark.parametrize("run", ["backfill", "file by file", "resumed"])
+def test_sliding_visitors_count_repeats_and_late_views_but_no_nulls(site, run):
+    def deliver(*actions):
+        rows = [(0, user, None, None, kind, time, at(0)) for user, kind, time in actions]
+        site.deliver(as_table("user_behavior", rows))
+
+    feed = FileFeed(site.inbox, batch_limit=1 if run == "file by file" else None)
+    job = site.start(SlidingVisitorsJob, feed, window=2 * SECOND, slide=SECOND)
+    deliver(*[(7, "pv", at(1))] * 2, (None, "pv", at(1)), (8, "pv", None), (8, None, at(1)))
+    if run == "resumed":
+        job.catch_up()
+    deliver((7, "pv", at(0)), (8, "pv", at(2)), (9, "PV", at(2)))
+    assert_rows(job.finish(), [(at(1), 1, 1), (at(2), 1, 3), (at(3), 2, 3), (at(4), 1, 1)])
+
+
 def logins(history, start=0):
     kinds = {"F": "fail", "S": "success"}
     return [f"7,192.0.2.1,{kinds[kind]},{epoch(start + n)}" for n, kind in enumerate(history)]

@@ -157,6 +157,19 @@ def test_a_backfill_survives_crashes(site, odd_shop):
     assert_matches_sql(warnings, odd_shop, ads_sql.AD_WARNINGS_FROM_LINES)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        pytest.param(*case, id=case[0].__name__)
+        for case in JOBS
+        if case[0] in (traffic.SlidingVisitorsJob, AdBillingJob)
+    ],
+)
+def test_a_backfill_without_stored_counters_survives_crashes(site, odd_shop, job, table, sql):
+    feed = FileFeed(table_path(odd_shop, table))
+    assert_matches_sql(limp(site, lambda: site.start(job, feed).finish()), odd_shop, sql)
+
+
 def shuffled(table, seed=3):
     return table.take(random.Random(seed).sample(range(len(table)), len(table)))
 
